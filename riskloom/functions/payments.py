@@ -42,11 +42,6 @@ def clip(amount: Column, low: float, high: float) -> Column:
     return F.when(amount < low, low).when(amount > high, high).otherwise(amount)
 
 
-def exact_amount(amount: Column) -> Column:
-    """The amount as a decimal, whose sums do not depend on row order and can be taken back without residue."""
-    return amount.cast("decimal(38, 10)")
-
-
 def derived_features(card_mean: Column) -> dict[str, Column]:
     """The five ``DERIVED_FEATURES`` by name, given the mean amount of the payment's card."""
     seconds, amount = F.col(TIME), F.col(AMOUNT)

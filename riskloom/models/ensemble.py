@@ -13,7 +13,7 @@ from riskloom.models.network import Network
 from riskloom.models.scoring import HISTORY
 from riskloom.operators.batches import map_vectors
 from riskloom.operators.history import HISTORY_LENGTH
-from riskloom.operators.metrics import ranking_summary
+from riskloom.operators.metrics import best_threshold
 from riskloom.schema import FEATURES
 from riskloom.sources import files
 
@@ -59,8 +59,7 @@ class Ensemble:
     def calibrate(self, raw_scores: DataFrame, weights: dict[str, float] = STANDARD_WEIGHTS) -> "BlendSettings":
         """Settings with the largest error and the best threshold. The labelled ``raw_scores`` are read twice."""
         settings = self.scale_errors(raw_scores, weights)
-        best = ranking_summary(settings.blend(raw_scores), "score").select("best.threshold").first()
-        return settings.with_threshold(best.threshold)
+        return replace(settings, threshold=best_threshold(settings.blend(raw_scores), "score"))
 
 
 @dataclass(frozen=True)
@@ -73,9 +72,6 @@ class BlendSettings:
     threshold: float | None = None
     alarm_threshold: float | None = None
 
-    def with_threshold(self, threshold: float | None) -> "BlendSettings":
-        return replace(self, threshold=threshold)
-
     def blend(self, raw_scores: DataFrame) -> DataFrame:
         """Add ``ae_score`` and the blended ``score``."""
         scaled = raw_scores.withColumn("ae_score", normalized_error(F.col("recon_error"), self.largest_error))

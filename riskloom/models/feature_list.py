@@ -1,11 +1,11 @@
 """The saved feature list, which turns raw payments into the vectors that saved models expect."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
@@ -57,14 +57,15 @@ class FeatureList:
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
-    def with_vectors(self, payments: DataFrame, cards: CardMeans) -> DataFrame:
-        """Add the derived features and ``features``, the model vector. Works on streams too."""
-        stored = [name for name in self.names if name not in DERIVED_FEATURES]
-        require_columns(payments, [TIME, AMOUNT, CARD, *stored], "the saved feature list")
+    def with_vectors(self, payments: DataFrame, cards: CardMeans, keep: Sequence[str] = ()) -> DataFrame:
+        """The columns ``keep``, each feature's own column, and ``features``, the model vector. Works on streams too."""
+        inputs = [TIME, AMOUNT, CARD, *(name for name in self.names if name not in DERIVED_FEATURES)]
+        require_columns(payments, inputs, "the saved feature list")
+        needed = payments.selectExpr(*map(quoted, dict.fromkeys([*keep, *inputs])))
         text = set(text_columns(payments))
         vector = fragments.array(feature.entry_sql(feature.name in text) for feature in self.features)
-        derived = cards.attach(payments).withColumns(derived_features(cards.own_or_overall()))
-        return derived.withColumn(FEATURES, F.expr(vector))
+        derived = cards.attach(needed).withColumns(derived_features(cards.own_or_overall()))
+        return derived.selectExpr("*", f"{vector} AS {FEATURES}")
 
     def audit(self, payments: DataFrame, cards: CardMeans) -> DataFrame:
         """Per feature: gaps that get filled, text that is not listed, and the mean standardised value."""

@@ -6,13 +6,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.models import layers
 from riskloom.operators.scaling import Scaler
 
 # Matrix products treat the last rows of an odd-sized input differently, which changes their last bits.
 # Padding to one size that every vector width divides makes equal inputs score exactly equally.
-SCORING_BLOCK = 192
+SCORING_BLOCK = 384
 
 WEIGHT_SCHEMA = pa.schema(
     [
@@ -54,7 +55,7 @@ class Network:
 
     @classmethod
     def from_table(cls, table: pa.Table, name: str, scaler: Scaler) -> "Network":
-        rows = table.to_pandas().query("network == @name").sort_values(["layer_no", "row_no"])
+        rows = table.filter(pc.field("network") == name).to_pandas().sort_values(["layer_no", "row_no"])
         if rows.empty:
             raise ValueError(f"the weight table holds no network named {name!r}")
         found = defaultdict(dict)
@@ -91,7 +92,8 @@ class Network:
     ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
         """Apply to standardised (row, feature) or (row, step, feature) input; with ``rng``, as in training.
 
-        Also returns the function from the output's gradient to the gradient of ``weights``.
+        Only the final step leaves the last LSTM. Also returns the function from the output's gradient to the
+        gradient of ``weights``.
         """
         last_lstm = max((i for i, layer in enumerate(self.layers) if layer.kind == "lstm"), default=None)
         if last_lstm is not None:
@@ -104,7 +106,9 @@ class Network:
                 x, back = layers.norm(layer.params, x, tracking)
             else:
                 x, back = layers.dense(layer.params, x, layer.kind)
-            x, mask = x[-1] if layer_no == last_lstm else x, None
+            if layer_no == last_lstm:
+                x = x[-1]
+            mask = None
             if rng and layer.dropout:
                 mask = (rng.random(x.shape, dtype=np.float32) >= layer.dropout) * x.dtype.type(1 / (1 - layer.dropout))
                 x = x * mask
@@ -113,8 +117,11 @@ class Network:
         def gradient(dy: np.ndarray) -> np.ndarray:
             pieces = []
             for layer_no, back, mask in reversed(trail):
-                dy = dy if mask is None else dy * mask
-                dy, found = back(np.pad(dy[None], ((steps - 1, 0), (0, 0), (0, 0))) if layer_no == last_lstm else dy)
+                if mask is not None:
+                    dy = dy * mask
+                if layer_no == last_lstm:
+                    dy = np.pad(dy[None], ((steps - 1, 0), (0, 0), (0, 0)))
+                dy, found = back(dy)
                 params = self.layers[layer_no].params
                 pieces[:0] = [found[name].ravel() if name in found else np.zeros_like(params[name]) for name in params]
             return np.concatenate(pieces)

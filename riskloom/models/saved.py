@@ -1,8 +1,8 @@
 """A deployed bundle: the saved model tables of a data folder, and the payment history beside them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,46 +14,62 @@ from riskloom.models.network import Network
 from riskloom.operators.cards import CardMeans
 from riskloom.runtime import concurrently
 from riskloom.schema import FEATURES
-from riskloom.sources.tables import collect_model, read_table
+from riskloom.sources.tables import collect_model, read_table, spread
 
+FEATURE_LIST = "model_features"
 TREES = "tree_nodes"
 NETWORKS = "network_weights"
 
 
+def read_model_table(spark: SparkSession, folder: str, name: str) -> pa.Table:
+    return collect_model(read_table(spark, folder, name))
+
+
+def _read_models(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict:
+    reads = (partial(read_model_table, spark, data_dir, name) for name in (FEATURE_LIST, *tables))
+    feature_table, *model_tables = concurrently(spark, *reads)
+    features, stored = FeatureList.from_table(feature_table), dict(zip(tables, model_tables))
+    models = {"features": features}
+    if TREES in stored:
+        models["forest"] = Forest.from_table(stored[TREES], features.names)
+    if NETWORKS in stored:
+        models["autoencoder"] = Network.from_table(stored[NETWORKS], "autoencoder", features.autoencoder_scaler)
+        models["sequence_model"] = Network.from_table(stored[NETWORKS], "sequence", features.sequence_scaler)
+    return models
+
+
 @dataclass(frozen=True)
 class SavedModels:
-    features: FeatureList
+    """The feature list and card means that make model vectors, and those models whose table was asked for."""
+
+    read_payments: Callable[[], DataFrame]
     cards: CardMeans
-    tables: dict[str, pa.Table]
+    features: FeatureList
+    forest: Forest | None = None
+    autoencoder: Network | None = None
+    sequence_model: Network | None = None
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, data_dir: str, tables: Sequence[str] = (), cards: CardMeans | None = None
-    ) -> "SavedModels":
-        """Read the feature list and the named model ``tables``. Card means default to those of ``payments``."""
-
-        def fetch(name: str) -> pa.Table:
-            return collect_model(read_table(spark, data_dir, name))
-
-        means, features, *fetched = concurrently(
-            spark,
-            lambda: cards or CardMeans.fit(read_table(spark, data_dir, "payments")),
-            *(partial(fetch, name) for name in ("model_features", *tables)),
+    def load(cls, spark: SparkSession, data_dir: str, *tables: str, cards: CardMeans | None = None) -> "SavedModels":
+        """Read the feature list and the models in ``tables``. Given ``cards``, the history is not needed."""
+        read_payments = cache(partial(read_table, spark, data_dir, "payments"))
+        means, models = concurrently(
+            spark, lambda: cards or CardMeans.fit(read_payments()), lambda: _read_models(spark, data_dir, tables)
         )
-        return cls(FeatureList.from_table(features), means, dict(zip(tables, fetched)))
-
-    def vectors(self, payments: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep`` and each payment's model vector."""
-        return self.features.with_vectors(payments, self.cards).select(*keep, FEATURES)
+        return cls(read_payments, means, **models)
 
-    def forest(self) -> Forest:
-        return Forest.from_table(self.tables[TREES], self.features.names)
+    @property
+    def payments(self) -> DataFrame:
+        return self.read_payments()
 
-    def autoencoder(self) -> Network:
-        return Network.from_table(self.tables[NETWORKS], "autoencoder", self.features.autoencoder_scaler)
+    @property
+    def ensemble(self) -> Ensemble:
+        return Ensemble(self.forest, self.autoencoder, self.sequence_model)
 
-    def sequence_model(self) -> Network:
-        return Network.from_table(self.tables[NETWORKS], "sequence", self.features.sequence_scaler)
+    def vectors(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and the model vector of each payment or message in ``rows``."""
+        return self.features.with_vectors(rows, self.cards, keep).select(*keep, FEATURES)
 
-    def ensemble(self) -> Ensemble:
-        return Ensemble(self.forest(), self.autoencoder(), self.sequence_model())
+    def payment_vectors(self, *keep: str) -> DataFrame:
+        """``vectors`` of the whole history, spread over all cores."""
+        return self.vectors(spread(self.payments), *keep)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
@@ -58,17 +58,20 @@ def with_attributions(vectors: DataFrame, forest: Forest, n_reasons: int = N_REA
 
 
 def mean_abs_attributions(forest: Forest) -> Column:
-    """The aggregate ``mean_abs_attributions``: one mean per feature."""
+    """The aggregate ``means``: each feature's mean absolute attribution."""
     means = fragments.array(f"avg(abs(attributions[{i}]))" for i in range(len(forest.feature_names)))
-    return F.expr(means).alias("mean_abs_attributions")
+    return F.expr(f"{means} AS means")
 
 
 def rank_features(summary: DataFrame, forest: Forest) -> DataFrame:
-    """Turn one row with ``mean_abs_attributions`` into a row per feature with its ``importance_rank``."""
-    means = summary.selectExpr("*", "posexplode(mean_abs_attributions) AS (column_no, mean_abs_attribution)")
-    rank = F.row_number().over(Window.orderBy(F.desc("mean_abs_attribution"), "column_no"))
-    ranked = means.withColumns({"importance_rank": rank, "feature": F.expr(name_of(forest.feature_names))})
-    return ranked.drop("mean_abs_attributions", "column_no")
+    """Turn a row with ``means`` into a row per feature, with ``mean_abs_attribution`` and ``importance_rank``."""
+    largest_first = "sort_array(transform(means, (mean, number) -> struct(-mean AS lead, number, mean)))"
+    return summary.selectExpr("*", f"posexplode({largest_first}) AS (place, entry)").selectExpr(
+        "* EXCEPT (means, place, entry)",
+        "place + 1 AS importance_rank",
+        f"{name_of(forest.feature_names, 'entry.number')} AS feature",
+        "entry.mean AS mean_abs_attribution",
+    )
 
 
 def with_reconstruction_error(vectors: DataFrame, autoencoder: Network) -> DataFrame:

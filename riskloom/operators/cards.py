@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import nullable_double
-from riskloom.functions.payments import exact_amount
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import materialize
 from riskloom.schema import AMOUNT, CARD, require_columns
@@ -17,13 +16,22 @@ BYTES_PER_CARD = 48
 
 
 def card_measures() -> dict[str, Column]:
-    """What one payment adds to its card's totals."""
-    return {"n_payments": F.lit(1), "total_amount": exact_amount(F.col(AMOUNT))}
+    """What one payment adds to its card's totals.
+
+    Amounts are summed as decimals, so a total does not depend on row order and a corrected amount leaves no
+    residue. Only amounts that could overflow that sum are added up as doubles.
+    """
+    fits = f"abs({AMOUNT}) < 1e15"
+    return {
+        "n_payments": F.lit(1),
+        "total_amount": F.expr(f"CAST(IF({fits}, {AMOUNT}, 0) AS DECIMAL(38, 10))"),
+        "total_outsized": F.expr(f"IF({fits}, 0D, {AMOUNT})"),
+    }
 
 
 def mean_amount() -> Column:
     """The mean behind the sums of ``card_measures``."""
-    return F.expr("try_divide(double(total_amount), n_payments)")
+    return F.expr("try_divide(double(total_amount) + total_outsized, n_payments)")
 
 
 @dataclass(frozen=True)

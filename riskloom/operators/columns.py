@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
-from riskloom.operators.ordering import running_totals, with_position
+from riskloom.operators.ordering import with_position
+from riskloom.operators.selection import quantiles
 from riskloom.schema import UNKNOWN, text_columns
 
-# The sketch's rank error is at most one part in this many.
-SKETCH_ACCURACY = 2500
+# A KLL sketch of this size (Karnin et al. 2016) has a rank error of about 0.04%.
+SKETCH_SIZE = 8192
 
 
 def stack_numbers(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -57,37 +58,27 @@ def column_presence(rows: DataFrame, min_present: float = 0.5) -> DataFrame:
     return counted.selectExpr("inline(described)").withColumn("kept", F.expr(f"n_present >= n_rows * {min_present}"))
 
 
-def exact_quantile(values: DataFrame, value: str, q: float, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., n_values, quantile): the value at place ``q * (n - 1)``, linearly interpolated.
-
-    The built-in ``percentile`` gathers a group's distinct values in one task; this keeps them distributed.
-    """
-    counts = values.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
-    placed = running_totals(counts, ["value"], ["n"], by).withColumn("place", (F.col("total_n") - 1) * q)
-    around = placed.where("running_n > floor(place) AND running_n - n <= ceil(place)")
-    return around.groupBy(*by).agg(
-        F.max("total_n").alias("n_values"),
-        F.expr("min(value) + (max(value) - min(value)) * max(place - floor(place)) AS quantile"),
-    )
-
-
-def exact_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(column_name, n_present, median_value); the median is null for a column without values."""
-    medians = for_every_column(exact_quantile(stack_numbers(rows, names), "value", 0.5, ["column_no"]), names)
-    return medians.selectExpr("column_name", "coalesce(n_values, 0) AS n_present", "quantile AS median_value")
+def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, float | None]]:
+    """Each column's number of values and its median, which is None if it has none."""
+    return dict(zip(names, quantiles(rows, [quoted(name) for name in names], 0.5)))
 
 
 def estimated_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(column_name, n_present, median_estimate), from mergeable sketches; only those are shuffled."""
-    stacked = stack_numbers(rows, names)
-    sketched = stacked.groupBy("column_no").agg(
-        F.count("*").alias("n_present"), F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median_estimate")
+    """(column_name, n_present, median_estimate) from one scan; only mergeable sketches are shuffled."""
+    sketches = (f"kll_sketch_agg_double({fragments.number(name)}, {SKETCH_SIZE})" for name in names)
+    sketched = rows.selectExpr(f"{fragments.array(sketches, 'BINARY')} AS sketches")
+    return sketched.selectExpr("posexplode(sketches) AS (column_no, sketch)").selectExpr(
+        f"{name_of(names)} AS column_name",
+        "kll_sketch_get_n_double(sketch) AS n_present",
+        "IF(n_present > 0, kll_sketch_get_quantile_double(sketch, 0.5D), NULL) AS median_estimate",
     )
-    return for_every_column(sketched, names).fillna({"n_present": 0})
 
 
 def category_codes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """(column_name, category, code, n_rows): each value's 0-based rank in its column, in code point order."""
     counts = stack_categories(rows, names).groupBy("column_no", "category").agg(F.count("*").alias("n_rows"))
-    ranked = with_position(counts, ["category"], by=["column_no"])
-    return ranked.selectExpr(f"{name_of(names)} AS column_name", "category", "int(position) AS code", "n_rows")
+    ranked, _ = with_position(counts, ["column_no", "category"])
+    per_column = F.broadcast(ranked.groupBy("column_no").agg(F.min("position").alias("first")))
+    return ranked.join(per_column, "column_no").selectExpr(
+        f"{name_of(names)} AS column_name", "category", "int(position - first) AS code", "n_rows"
+    )

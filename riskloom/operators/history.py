@@ -41,7 +41,7 @@ def over_preceding(
 
 def _overlapping_blocks(rows: DataFrame, order: Sequence[str], reach: int) -> DataFrame:
     own, last = f"flow_place DIV {BLOCK_ROWS}", f"(flow_place + {reach}) DIV {BLOCK_ROWS}"
-    numbered = with_position(rows, order, name="flow_place")
+    numbered, _ = with_position(rows, order, name="flow_place")
     copied = numbered.selectExpr("*", f"explode(sequence({own}, {last})) AS block_no")
     return copied.withColumn("is_overlap", F.expr(f"block_no != {own}")).drop("flow_place")
 

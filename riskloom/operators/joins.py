@@ -7,12 +7,16 @@ from riskloom.runtime import task_count
 from riskloom.schema import ID, require_columns
 
 MAX_BROADCAST_BYTES = 64 << 20
-BUSY_KEY_ROWS = 50_000
+BUSY_KEY_ROWS = 20_000
 MAX_BUSY_KEYS = 100_000
 # A key with BUSY_KEY_ROWS rows shows up about this often in the sample that looks for it.
 SIGHTINGS_PER_BUSY_KEY = 50
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def busy_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys to share among several tasks, as (busy_key, n_shares); None if there are none.
 
@@ -48,7 +52,7 @@ def _replicate(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Left-join ``table``, whose keys are unique: by broadcast if its measured size allows, else salted."""
-    if table_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, "left")
     busy = busy_keys(rows, key)
     if busy is None:

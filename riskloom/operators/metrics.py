@@ -2,18 +2,25 @@
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.columns import SKETCH_ACCURACY, exact_quantile, for_every_column, stack_numbers
+from riskloom.operators.columns import for_every_column, stack_numbers
+from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.ordering import running_totals
+from riskloom.operators.selection import quantiles
+from riskloom.runtime import task_count
 from riskloom.schema import CLASS_NAMES, LABEL
 
 ALARM_QUANTILE = 0.95
 MAX_SCORE_BINS = 1000
+# An approximate percentile's rank error is at most one part in this many.
+SKETCH_ACCURACY = 2500
 
 
 def _labelled_scores(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +59,7 @@ def _summarize(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # tpr - fpr times both class sizes. As a decimal it neither overflows nor blurs a tie.
     gain = """CAST(running_n_fraud AS DECIMAL(18)) * CAST(total_n_legit AS DECIMAL(18))
               - CAST(running_n_legit AS DECIMAL(18)) * CAST(total_n_fraud AS DECIMAL(18))"""
-    best = f"""max(IF({gain} > 0, struct(
+    best = f"""max(IF(n_fraud > 0 AND {gain} > 0, struct(
         {gain} AS gain,
         threshold,
         try_divide(running_n_fraud, total_n_fraud) AS tpr,
@@ -79,16 +86,75 @@ def ranking_summary(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Data
     return _summarize(threshold_counts(rows, score, by), by)
 
 
-def rank_columns(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """``ranking_summary`` of several score columns in one pass, a row per ``column_name``."""
-    summary = ranking_summary(stack_numbers(rows, scores, [LABEL]), "value", ["column_no"])
-    return for_every_column(summary, scores).fillna({"n_scored": 0, "n_fraud": 0})
+def screen_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``ranking_summary`` of many columns, a row per ``column_name``. Repeated values are shuffled only once."""
+    summary = ranking_summary(stack_numbers(rows, names, [LABEL]), "value", ["column_no"])
+    return for_every_column(summary, names).fillna({"n_scored": 0, "n_fraud": 0})
 
 
-def rankings(rows: DataFrame, scores: Sequence[str]) -> Mapping[str, Row]:
-    """``roc_auc``, ``average_precision`` and the best ``threshold`` of each score column, by its name."""
-    summary = rank_columns(rows, scores).select("column_name", "roc_auc", "average_precision", "best.threshold")
-    return {row.column_name: row for row in summary.collect()}
+def roc_auc(rows: DataFrame, score: str, by: str) -> DataFrame:
+    """(by, roc_auc) for each value of an integer column, as a rank sum. ``rows`` is scanned twice and sorted once.
+
+    Each fraud is entered twice, just before and just after the legitimate rows with its score. The
+    legitimate rows ahead of an entry then count a tied pair once and a pair in the right order twice.
+    """
+    entries = _labelled_scores(rows, score, [by]).selectExpr(
+        # Sorting is quickest when its first key already tells most rows apart.
+        f"{by} * 4096D + least(greatest(threshold, -1024), 1024) AS rough_order",
+        by,
+        "threshold + 0 AS score",
+        f"explode(IF({LABEL} = 1, array(-1, 1), array(0))) AS side",
+    )
+    # The partition of origin lets a very common score span several ranges.
+    order, spread = entries.columns, entries.withColumn("origin", F.spark_partition_id())
+    ordered = spread.repartitionByRange(task_count(rows.sparkSession), *order, "origin").sortWithinPartitions(*order)
+    placed = ordered.selectExpr(
+        by, "side", "spark_partition_id() AS range_no", f"monotonically_increasing_id() % {1 << 33} AS place"
+    )
+    ranges = placed.groupBy(by, "range_no").agg(
+        F.expr("count_if(side != 0) AS n_entries"),
+        F.expr("count_if(side = 0) AS n_legit"),
+        F.expr("sum(abs(side) * place) - count_if(side != 0) * min(place) AS rank_sum"),
+    )
+    earlier = F.sum("n_legit").over(Window.partitionBy(by).orderBy("range_no")) - F.col("n_legit")
+    legit_ahead = "rank_sum - n_entries * (n_entries - 1) DIV 2 + n_entries * double(n_earlier)"
+    auc = F.expr(f"try_divide(sum({legit_ahead}), double(sum(n_entries)) * sum(n_legit)) AS roc_auc")
+    return ranges.withColumn("n_earlier", earlier).groupBy(by).agg(auc)
+
+
+def column_aucs(rows: DataFrame, scores: Sequence[str]) -> dict[str, float | None]:
+    """The exact AUC of each of several score columns that have no gaps.
+
+    While the frauds' scores are few enough to broadcast, legitimate rows are ranked against them where they
+    lie. Beyond that, all scores are sorted.
+    """
+    n_fraud, n_legit = rows.agg(*class_counts()).first()
+    if not (n_fraud and n_legit):
+        return dict.fromkeys(scores)
+    if not fits_broadcast(8 * n_fraud * len(scores)):
+        found = dict(roc_auc(stack_numbers(rows, scores, [LABEL]), "value", "column_no").collect())
+        return {name: found[column_no] for column_no, name in enumerate(scores)}
+
+    frauds = rows.where(f"{LABEL} = 1").selectExpr(*scores).toArrow()
+    shared = rows.sparkSession.sparkContext.broadcast([np.sort(column.to_numpy()) for column in frauds.columns])
+
+    def count_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wins = np.zeros(len(scores))
+        for batch in batches:
+            for column_no, fraud in enumerate(shared.value):
+                legit = np.sort(batch[column_no].to_numpy())
+                beaten = sum(np.searchsorted(fraud, legit, side).sum() for side in ("left", "right")) / 2
+                wins[column_no] += len(fraud) * len(legit) - beaten
+        yield pa.record_batch({"column_no": np.arange(len(wins)), "wins": wins})
+
+    counted = rows.where(f"{LABEL} = 0").selectExpr(*scores).mapInArrow(count_wins, "column_no bigint, wins double")
+    wins = dict(counted.groupBy("column_no").sum("wins").collect())
+    return {name: wins[column_no] / (n_fraud * n_legit) for column_no, name in enumerate(scores)}
+
+
+def best_threshold(rows: DataFrame, score: str) -> float | None:
+    """The ``best`` threshold of ``ranking_summary``."""
+    return ranking_summary(rows, score).select("best.threshold").first().threshold
 
 
 def estimated_ranking(rows: DataFrame, score: str) -> DataFrame:
@@ -120,7 +186,8 @@ def _rank_bins(scores: DataFrame, edges: list[float]) -> DataFrame:
 
 def alarm_threshold(rows: DataFrame, score: str, q: float = ALARM_QUANTILE) -> float | None:
     """The exact ``q`` quantile of the legitimate rows' scores; None without such rows."""
-    return exact_quantile(rows.where(f"{LABEL} = 0"), score, q).first().quantile
+    ((_, threshold),) = quantiles(rows.where(f"{LABEL} = 0"), [score], q)
+    return threshold
 
 
 def estimated_alarm_threshold(rows: DataFrame, score: str, q: float = ALARM_QUANTILE) -> float | None:

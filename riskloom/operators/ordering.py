@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize
+from riskloom.sources.tables import local_table
 
 Order = Sequence[str | Column]
 
@@ -22,15 +23,16 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Add each row's 0-based place in ``order`` within its group. Group columns must not be null."""
-    ranged = _sorted_ranges(rows, [*by, *order])
-    spans = ranged.groupBy(*by, "range_no").agg(F.count("*").alias("n"), F.min("range_place").alias("first"))
-    before = F.sum("n").over(Window.partitionBy(*by).orderBy("range_no")) - F.col("n")
-    shifts = spans.select(*by, "range_no", (before - F.col("first")).alias("range_shift"))
-    # Without groups there is one shift per partition. With groups, Spark measures them before it broadcasts.
-    shifted = ranged.join(shifts if by else F.broadcast(shifts), [*by, "range_no"])
-    return shifted.withColumn(name, F.expr("range_place + range_shift")).drop("range_no", "range_place", "range_shift")
+def with_position(rows: DataFrame, order: Order, name: str = "position") -> tuple[DataFrame, int]:
+    """Add each row's 0-based place in ``order``; also return the number of rows. The result is cheap to reread."""
+    ranged = _sorted_ranges(rows, order)
+    shifts, n_rows = [], 0
+    for range_no, first, size in sorted(ranged.groupBy("range_no").agg(F.min("range_place"), F.count("*")).collect()):
+        shifts.append((range_no, n_rows - first))
+        n_rows += size
+    per_partition = F.broadcast(local_table(rows.sparkSession, shifts, "range_no int, range_shift bigint"))
+    numbered = ranged.join(per_partition, "range_no").withColumn(name, F.expr("range_place + range_shift"))
+    return numbered.drop("range_no", "range_place", "range_shift"), n_rows
 
 
 def running_totals(rows: DataFrame, order: Order, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

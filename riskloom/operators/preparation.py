@@ -98,8 +98,7 @@ class Preparation:
         def learn_numbers() -> tuple[dict, CardMeans]:
             # The derived features need a filled card and amount even where those columns are dropped.
             names = [name for name in numeric if name in usable or name in (CARD, AMOUNT)]
-            found = {row.column_name: row.median_value for row in exact_medians(joined, names).collect()}
-            medians = {name: found[name] for name in names}
+            medians = {name: median for name, (_, median) in exact_medians(joined, names).items()}
             return medians, CardMeans.fit(_filled(joined.select(CARD, AMOUNT), medians))
 
         (medians, cards), codes = concurrently(

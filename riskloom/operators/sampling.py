@@ -5,68 +5,30 @@ with that key. The rows themselves are never sorted or shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.fragments import quoted
 from riskloom.operators.ordering import with_position
+from riskloom.operators.selection import order_statistics
 from riskloom.schema import ID, LABEL, TIME_ORDER
 
 SEED = 42
-HISTOGRAM_BITS = 10
 
 Periods = Mapping[str, int]
 
 
-def draw(seed: int, *keys: str | Column) -> Column:
-    """A random 64-bit integer per key. Different values of one integer key never draw the same."""
-    return F.xxhash64(F.lit(seed), *keys)
+def draw(seed: int, purpose: str, key: str) -> str:
+    """SQL for a random 64-bit integer per key. Different values of an integer key never draw the same."""
+    return f"xxhash64('{purpose}:{seed}', {key})"
 
 
-def uniform(seed: int, *keys: str | Column) -> Column:
-    """A random double in [0, 1) per key."""
-    return F.shiftrightunsigned(draw(seed, *keys), 11) / float(1 << 53)
-
-
-def _cutoffs(rows: DataFrame, stratum: Column, drawn: Column, quotas: Callable[[dict], dict]) -> dict:
-    """Per stratum, the smallest draw with at least its quota of rows at or below it.
-
-    ``quotas`` turns stratum sizes into quotas. Each pass counts a histogram and enters the bin with the cut.
-    """
-    draws = rows.select(stratum.alias("stratum"), drawn.alias("draw"))
-    remaining, cutoffs, shift = None, {}, 64
-    while True:
-        shift = max(0, shift - HISTOGRAM_BITS)
-        histogram = draws.groupBy("stratum", F.shiftright("draw", shift)).agg(
-            F.count("*").alias("n"), F.min("draw").alias("low"), F.max("draw").alias("high")
-        )
-        bins = defaultdict(list)
-        for span in sorted(histogram.collect(), key=lambda span: span.low):
-            bins[span.stratum].append(span)
-        if remaining is None:
-            remaining = quotas({name: sum(span.n for span in spans) for name, spans in bins.items()})
-
-        undecided = []
-        for name, spans in bins.items():
-            for span in spans:
-                if remaining[name] <= span.n:
-                    break
-                remaining[name] -= span.n
-            if remaining[name] == 0:
-                continue
-            if remaining[name] == span.n or span.low == span.high:
-                cutoffs[name] = span.high
-            else:
-                undecided.append(F.col("stratum").eqNullSafe(name) & F.col("draw").between(span.low, span.high))
-        if not undecided:
-            return cutoffs
-        draws = draws.where(reduce(or_, undecided))
+def uniform(seed: int, purpose: str, key: str) -> str:
+    """SQL for a random double in [0, 1) per key."""
+    return f"shiftrightunsigned({draw(seed, purpose, key)}, 11) / {1 << 53}"
 
 
 def sample_exact(rows: DataFrame, n: int, key: str | None = ID, seed: int = SEED) -> DataFrame:
@@ -74,33 +36,31 @@ def sample_exact(rows: DataFrame, n: int, key: str | None = ID, seed: int = SEED
 
     A table without one (``key=None``) is drawn by whole rows, so exact copies share their luck.
     """
-    drawn = draw(seed, key or F.expr(f"struct({', '.join(map(quoted, rows.columns))})"))
-    cutoffs = _cutoffs(rows, F.lit("all"), drawn, lambda sizes: {name: min(n, size) for name, size in sizes.items()})
-    if not cutoffs:
-        return rows.limit(0)
-    chosen = rows.where(drawn <= cutoffs["all"])
-    return chosen if key else chosen.orderBy(drawn).limit(n)
+    drawn = draw(seed, "sample", key or ", ".join(map(quoted, rows.columns)))
+    _, (cutoff,) = order_statistics(rows, [drawn], lambda sizes: [[n - 1] if 0 < n < sizes[0] else []])
+    if not cutoff:
+        return rows if n else rows.limit(0)
+    chosen = rows.where(f"{drawn} <= {cutoff[0]}L")
+    return chosen if key else chosen.withColumn("luck", F.expr(drawn)).orderBy("luck").limit(n).drop("luck")
 
 
-def class_quotas(sizes: Mapping, share: float) -> dict:
+def class_quotas(sizes: Sequence[int], share: float) -> list[int]:
     """Divide ``ceil(share * n)`` places among the classes in proportion, by largest remainder."""
-    total = sum(sizes.values())
+    total = sum(sizes)
     places = math.ceil(Fraction(str(share)) * total)
-    quotas = {name: places * size // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(places * sizes[name] % total), str(name)))
-    for name in by_remainder[: places - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
+    quotas, remainders = zip(*(divmod(places * size, total or 1) for size in sizes))
+    favoured = sorted(range(len(sizes)), key=lambda c: -remainders[c])[: places - sum(quotas)]
+    return [quota + (c in favoured) for c, quota in enumerate(quotas)]
 
 
-def with_stratified_split(
-    rows: DataFrame, test_share: float = 0.2, key: str = ID, label: str = LABEL, seed: int = SEED
-) -> DataFrame:
+def with_stratified_split(rows: DataFrame, test_share: float = 0.2, key: str = ID, seed: int = SEED) -> DataFrame:
     """Add ``data_split``: 'test' for a random share of each class and 'train' for the rest."""
-    drawn = draw(seed, F.lit("split"), key)
-    cutoffs = _cutoffs(rows, F.col(label), drawn, lambda sizes: class_quotas(sizes, test_share))
-    held_out = (F.col(label).eqNullSafe(name) & (drawn <= cutoff) for name, cutoff in cutoffs.items())
-    return rows.withColumn("data_split", F.when(reduce(or_, held_out, F.lit(False)), "test").otherwise("train"))
+    classes = [f"IF({LABEL} = {label}, {draw(seed, 'split', key)}, NULL)" for label in (0, 1)]
+    _, cutoffs = order_statistics(
+        rows, classes, lambda sizes: [[quota - 1] if quota else [] for quota in class_quotas(sizes, test_share)]
+    )
+    held_out = " OR ".join(f"{drawn} <= {cutoff[0]}L" for drawn, cutoff in zip(classes, cutoffs) if cutoff)
+    return rows.withColumn("data_split", F.expr(f"IF({held_out or 'false'}, 'test', 'train')"))
 
 
 def period_sizes(n: int, test_share: float = 0.2, validation_share: float = 0.1) -> Periods:
@@ -120,8 +80,8 @@ def split_in_order(
     rows: DataFrame, order: Sequence[str] = TIME_ORDER, test_share: float = 0.2, validation_share: float = 0.1
 ) -> tuple[DataFrame, Periods]:
     """Add ``data_split`` by ``period_sizes`` along a unique ``order``; also return those sizes."""
-    numbered = with_position(rows.select(*order), order)
-    sizes = period_sizes(numbered.count(), test_share, validation_share)
+    numbered, n_rows = with_position(rows.select(*order), order)
+    sizes = period_sizes(n_rows, test_share, validation_share)
     starts = numbered.where(F.col("position").isin(sizes["train"], sizes["train"] + sizes["validation"]))
     first_rows = {row.position: row for row in starts.collect()}
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,23 @@ def feature_moments(vectors: DataFrame, populations: Mapping[str, str]) -> DataF
 
     ``populations`` gives each name its SQL condition. A constant feature gets scale 1.
     """
-    stacked = vectors.selectExpr("*", f"posexplode({FEATURES}) AS (column_no, value)")
-
-    def moments(name: str, condition: str) -> str:
-        x = f"IF({condition}, value, NULL)"
-        return f"""struct({fragments.text(name)} AS population,
-                          IF(min({x}) = max({x}), min({x}), avg({x})) AS mean_value,
-                          IF(min({x}) = max({x}), 1, stddev_pop({x})) AS scale_value)"""
-
-    described = F.expr(f"array({', '.join(moments(*population) for population in populations.items())})")
-    per_feature = stacked.groupBy("column_no").agg(described.alias("described"))
-    return per_feature.selectExpr("column_no", "inline(described)").where("mean_value IS NOT NULL")
+    belongs = ", ".join(f"IF({condition}, {fragments.text(name)}, NULL)" for name, condition in populations.items())
+    members = vectors.select(array_to_vector(FEATURES).alias("vector"), F.expr(f"array({belongs}) AS populations"))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("vector"))
+    summaries = (
+        members.selectExpr("vector", "explode(populations) AS population")
+        .where("population IS NOT NULL")
+        .groupBy("population")
+        .agg(summary.alias("summary"))
+    )
+    figures = (vector_to_array(F.col(f"summary.{name}")).alias(name) for name in ("mean", "variance", "min", "max"))
+    per_feature = F.posexplode(F.arrays_zip(*figures)).alias("column_no", "x")
+    return summaries.select("population", "summary.count", per_feature).selectExpr(
+        "population",
+        "column_no",
+        "IF(x.min = x.max, x.min, x.mean) AS mean_value",
+        "IF(x.min = x.max OR x.variance = 0, 1, sqrt(x.variance * (count - 1) / count)) AS scale_value",
+    )
 
 
 @dataclass(frozen=True)

@@ -15,14 +15,15 @@ from riskloom.operators.versions import current_versions
 from riskloom.plans.preparing import SAMPLE_ROWS
 from riskloom.runtime import new_folder
 from riskloom.schema import AMOUNT, CARD, FEATURES, ID, LABEL, NOT_FEATURES, TIME, TIME_ORDER, numeric_columns
-from riskloom.sources.tables import read_spread, read_table, write_table
+from riskloom.sources.tables import read_table, write_table
 
 NEIGHBOUR_TOLERANCE = 1.0
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw payments into the ordered numeric vectors that the saved models expect."""
-    return SavedModels.load(spark, data_dir).vectors(read_table(spark, data_dir, "payments"), ID, LABEL)
+    saved = SavedModels.load(spark, data_dir)
+    return saved.vectors(saved.payments, ID, LABEL)
 
 
 def feed_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +68,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all payments in time order, and cut them into training, validation and test periods."""
     payments = read_table(spark, data_dir, "payments").select(*TIME_ORDER)
-    period = sampling.period_of(sampling.period_sizes(payments.count()), lambda cut: F.col("row_position") < cut)
-    numbered = with_position(payments, TIME_ORDER, name="row_position")
+    numbered, n_rows = with_position(payments, TIME_ORDER, name="row_position")
+    period = sampling.period_of(sampling.period_sizes(n_rows), lambda cut: F.col("row_position") < cut)
     return numbered.select(ID, "row_position", period.alias("data_split"))
 
 
 def _fraud_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SavedModels.load(spark, data_dir).vectors(read_table(spark, data_dir, "payments").where(f"{LABEL} = 1"), ID)
+    saved = SavedModels.load(spark, data_dir)
+    return saved.vectors(saved.payments.where(f"{LABEL} = 1"), ID)
 
 
 def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def oversample_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sequence_examples(spark: SparkSession, data_dir: str, out_dir: str | None, by: str | None) -> DataFrame:
     keys = [ID, by, LABEL] if by else [ID, LABEL]
-    vectors = SavedModels.load(spark, data_dir).vectors(read_table(spark, data_dir, "payments"), *keys, TIME, AMOUNT)
+    saved = SavedModels.load(spark, data_dir)
+    vectors = saved.vectors(saved.payments, *keys, TIME, AMOUNT)
     recalled = {"history_ids": ID, "history_amounts": AMOUNT, HISTORY: FEATURES}
     examples = history.sequences(vectors, recalled, by).select(*keys, *recalled)
     return write_table(examples, f"{out_dir or new_folder(spark, 'sequences')}/examples").drop(HISTORY)
@@ -112,7 +115,7 @@ def global_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def trailing_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every standardised feature over each payment and the five before it in the whole flow."""
     saved = SavedModels.load(spark, data_dir)
-    vectors = saved.vectors(read_table(spark, data_dir, "payments"), *TIME_ORDER)
+    vectors = saved.vectors(saved.payments, *TIME_ORDER)
     standardized = vectors.withColumn(FEATURES, saved.features.sequence_scaler.column())
     smoothed = history.with_trailing_means(standardized, width=len(saved.features.names))
     return smoothed.select(ID, "n_in_frame", "feature_means")

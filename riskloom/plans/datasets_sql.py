@@ -49,7 +49,8 @@ FROM (SELECT a.transaction_id, b.transaction_id AS neighbour_id, list_distance(a
       FROM frauds a JOIN frauds b ON a.transaction_id != b.transaction_id)
 QUALIFY neighbour_rank <= 5"""
 
-_HISTORY_LISTS = "list(transaction_id) OVER earlier AS history_ids, list(transaction_amt) OVER earlier AS history_amounts"
+_HISTORY_LISTS = """
+    list(transaction_id) OVER earlier AS history_ids, list(transaction_amt) OVER earlier AS history_amounts"""
 
 CARD_SEQUENCES = f"""
 SELECT transaction_id, card1, is_fraud, {_HISTORY_LISTS} FROM payments WHERE card1 IS NOT NULL

@@ -1,9 +1,9 @@
 """Jobs that measure how well the gateway's score, single features and the saved models find fraud."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.decisions import FRAUD_CUTOFF, exceeds, nullable_double, share
+from riskloom.functions.decisions import FRAUD_CUTOFF, GUARD, exceeds, nullable_double, share
 from riskloom.functions.payments import WEEK, period_start
 from riskloom.models import scoring
 from riskloom.models.ensemble import SCORE_COLUMNS
@@ -11,11 +11,11 @@ from riskloom.models.forest import Forest
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.operators import metrics
 from riskloom.operators.profiling import fraud_counts
-from riskloom.plans.scores import ensemble_entries, score_payments
+from riskloom.plans.scores import assess_ensemble, ensemble_entries, score_payments
 from riskloom.runtime import concurrently, materialize, new_folder
 from riskloom.schema import AMOUNT, LABEL, NOT_FEATURES, TIME, numeric_columns
 from riskloom.sources.run_log import RunLog
-from riskloom.sources.tables import read_spread, read_table
+from riskloom.sources.tables import local_table, read_table
 
 GATEWAY_SCORE = "gateway_score"
 TREES_PER_STAGE = 100
@@ -52,29 +52,24 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every numeric column, however sparse, for how well it alone separates fraud."""
     payments = read_table(spark, data_dir, "payments")
-    ranked = metrics.rank_columns(payments, numeric_columns(payments, NOT_FEATURES))
+    ranked = metrics.screen_columns(payments, numeric_columns(payments, NOT_FEATURES))
     return ranked.selectExpr("column_name AS feature", "n_scored AS n_present", "n_fraud", "roc_auc")
 
 
-def _described(ranked: DataFrame, numbers: dict[str, tuple[int, ...]], *names: str) -> DataFrame:
-    """The ``roc_auc`` of each ranked column, led by the ``numbers`` that say what the column was."""
-    lookup = ", ".join(f"'{column}', array({', '.join(map(str, values))})" for column, values in numbers.items())
-    fields = (f"map({lookup})[column_name][{place}] AS {name}" for place, name in enumerate(names))
-    return ranked.selectExpr(*fields, "roc_auc")
-
-
 def auc_by_stage(vectors: DataFrame, forest: Forest, every: int = TREES_PER_STAGE) -> DataFrame:
     """(boosting_round, n_trees, roc_auc) after each tree whose number ``every`` divides, and after the last."""
     trees = forest.tree_numbers
-    stages = {f"margin_{t}": (t, n_trees) for n_trees, t in enumerate(trees, 1) if t % every == 0 or t == trees[-1]}
-    margins = scoring.with_staged_margins(vectors, forest, [tree_no for tree_no, _ in stages.values()])
-    return _described(metrics.rank_columns(margins, list(stages)), stages, "boosting_round", "n_trees")
+    stages = [tree_no for tree_no in trees if tree_no % every == 0 or tree_no == trees[-1]]
+    margins = materialize(scoring.with_staged_margins(vectors, forest, stages))
+    aucs = metrics.column_aucs(margins, [f"margin_{tree_no}" for tree_no in stages])
+    rows = [(tree_no, trees.index(tree_no) + 1, auc) for tree_no, auc in zip(stages, aucs.values())]
+    return local_table(vectors.sparkSession, rows, "boosting_round int, n_trees int, roc_auc double")
 
 
 def staged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how the saved tree model's AUC grows as trees are added."""
-    saved = SavedModels.load(spark, data_dir, [TREES])
-    return auc_by_stage(saved.vectors(read_spread(spark, data_dir, "payments"), LABEL), saved.forest())
+    saved = SavedModels.load(spark, data_dir, TREES)
+    return auc_by_stage(saved.payment_vectors(LABEL), saved.forest)
 
 
 def _decision_quality(flagged: Column) -> list[Column]:
@@ -91,16 +86,16 @@ def _decision_quality(flagged: Column) -> list[Column]:
 
 def weekly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the saved tree model week by week, to see whether it needs retraining."""
-    saved = SavedModels.load(spark, data_dir, [TREES])
+    saved = SavedModels.load(spark, data_dir, TREES)
     week_no = (period_start(F.col(TIME), WEEK) / WEEK).cast("bigint")
-    vectors = saved.vectors(read_spread(spark, data_dir, "payments").withColumn("week_no", week_no), "week_no", LABEL)
-    scored = materialize(scoring.with_tree_scores(vectors, saved.forest()))
+    vectors = saved.payment_vectors(TIME, LABEL).withColumn("week_no", week_no).drop(TIME)
+    scored = materialize(scoring.with_tree_scores(vectors, saved.forest))
     weeks = scored.groupBy("week_no").agg(
         *fraud_counts(),
         F.avg("fraud_probability").alias("mean_probability"),
         *_decision_quality(exceeds(F.col("fraud_probability"))),
     )
-    ranked = metrics.ranking_summary(scored, "fraud_probability", ["week_no"]).select("week_no", "roc_auc")
+    ranked = metrics.roc_auc(scored, "fraud_probability", "week_no")
     figures = "n_payments", "n_fraud", "n_flagged", "mean_probability", "roc_auc", "fraud_precision", "fraud_recall"
     return weeks.join(ranked, "week_no").select("week_no", *figures)
 
@@ -108,26 +103,22 @@ def weekly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three saved models and their blend: mean score, AUC and the quality of their decisions."""
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
-    blended = ensemble.scale_errors(raw_scores).blend(raw_scores)
-    ranks, alarm_threshold = concurrently(
-        spark,
-        lambda: metrics.rankings(blended, list(SCORE_COLUMNS.values())),
-        lambda: metrics.alarm_threshold(blended, "ae_score"),
-    )
-    thresholds = {"autoencoder": alarm_threshold, "ensemble": ranks["score"].threshold}
+    settings, aucs = assess_ensemble(ensemble, raw_scores)
+    alarm_score = settings.alarm_threshold and settings.alarm_threshold / (settings.largest_error + GUARD)
+    thresholds = {"autoencoder": alarm_score, "ensemble": settings.threshold}
 
     def describe(model: str, score: str) -> Column:
         threshold = thresholds.get(model, FRAUD_CUTOFF)
         return F.struct(
             F.lit(model).alias("model_name"),
             F.avg(score).alias("mean_score"),
-            nullable_double(ranks[score].roc_auc).alias("roc_auc"),
+            nullable_double(aucs[score]).alias("roc_auc"),
             nullable_double(threshold).alias("threshold"),
             *_decision_quality(exceeds(F.col(score), threshold)),
         )
 
-    described = blended.agg(F.array(*(describe(*model) for model in SCORE_COLUMNS.items())).alias("models"))
-    return described.select(F.inline("models"))
+    described = F.array(*(describe(*model) for model in SCORE_COLUMNS.items()))
+    return settings.blend(raw_scores).agg(described.alias("models")).select(F.inline("models"))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,28 +135,28 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the standard ensemble weights against every other split into positive tenths, by exact AUC."""
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
     triples = {f"blend_{t}_{a}": (t, a, 10 - t - a) for t in range(1, 9) for a in range(1, 10 - t)}
-    sums = (f"({t} * tree_score + {a} * ae_score + {s} * seq_score) / 10 AS {name}" for name, (t, a, s) in triples.items())
-    blends = ensemble.scale_errors(raw_scores).blend(raw_scores).selectExpr(LABEL, *sums)
-    ranked = _described(metrics.rank_columns(blends, list(triples)), triples, "tree_tenths", "ae_tenths", "seq_tenths")
-    best_first = Window.orderBy(F.desc("roc_auc"), F.desc("tree_tenths"), F.desc("ae_tenths"))
-    return ranked.withColumn("is_best", F.row_number().over(best_first) == 1)
+    formula = "({} * tree_score + {} * ae_score + {} * seq_score) / 10"
+    scores = ensemble.scale_errors(raw_scores).blend(raw_scores)
+    blends = scores.selectExpr(LABEL, *(f"{formula.format(*tenths)} AS {name}" for name, tenths in triples.items()))
+    aucs = metrics.column_aucs(blends, list(triples))
+    best = max(triples, key=lambda name: (aucs[name] or 0, triples[name]))
+    rows = [(*tenths, aucs[name], name == best) for name, tenths in triples.items()]
+    return local_table(spark, rows, "tree_tenths int, ae_tenths int, seq_tenths int, roc_auc double, is_best boolean")
 
 
 def run_metrics_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate each saved model and the ensemble, append a run for each to the run log, and return the log."""
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
-    settings = ensemble.scale_errors(raw_scores)
-    ranks, alarm_threshold = concurrently(
+    (settings, aucs), (precision,) = concurrently(
         spark,
-        lambda: metrics.rankings(settings.blend(raw_scores), ["tree_score", "recon_error", "seq_score", "score"]),
-        lambda: metrics.alarm_threshold(raw_scores, "recon_error"),
+        lambda: assess_ensemble(ensemble, raw_scores),
+        lambda: metrics.ranking_summary(raw_scores, "tree_score").select("average_precision").first(),
     )
-    trees, blend = ranks["tree_score"], ranks["score"]
     tree_params = {"n_estimators": len(ensemble.forest.tree_numbers), "max_depth": ensemble.forest.max_depth}
 
     log = RunLog(spark, f"{out_dir or new_folder(spark, 'evaluation')}/run_log")
-    log.append("trees_v1", {"auc_roc": trees.roc_auc, "avg_precision": trees.average_precision}, tree_params)
-    log.append("autoencoder_v1", {"auc_roc": ranks["recon_error"].roc_auc, "threshold": alarm_threshold})
-    log.append("sequence_v1", {"auc_roc": ranks["seq_score"].roc_auc})
-    log.append("ensemble_v1", ensemble_entries(settings.with_threshold(blend.threshold), blend.roc_auc))
+    log.append("trees_v1", {"auc_roc": aucs["tree_score"], "avg_precision": precision}, tree_params)
+    log.append("autoencoder_v1", {"auc_roc": aucs["ae_score"], "threshold": settings.alarm_threshold})
+    log.append("sequence_v1", {"auc_roc": aucs["seq_score"]})
+    log.append("ensemble_v1", ensemble_entries(settings, aucs["score"]))
     return log.read().select("experiment", "run_name", "entry_kind", "entry_name", "entry_value")

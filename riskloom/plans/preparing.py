@@ -15,7 +15,7 @@ from riskloom.runtime import concurrently, new_folder
 from riskloom.schema import AMOUNT, CARD, ID, LABEL, NOT_FEATURES, numeric_columns, require_columns, text_columns
 from riskloom.sources import files
 from riskloom.sources.csv_tables import write_csv
-from riskloom.sources.tables import read_spread, read_table, write_table
+from riskloom.sources.tables import local_table, read_spread, read_table, write_table
 
 SAMPLE_ROWS = 10_000
 
@@ -107,11 +107,12 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "payments")
     names = numeric_columns(payments, (ID, LABEL))
     medians, n_rows = concurrently(spark, lambda: columns.exact_medians(payments, names), payments.count)
-    return medians.selectExpr("column_name", f"{n_rows} - n_present AS n_missing", "median_value")
+    found = [(name, n_rows - n_present, median) for name, (n_present, median) in medians.items()]
+    return local_table(spark, found, "column_name string, n_missing bigint, median_value double")
 
 
 def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each numeric column's median, within 0.1% by rank, without shuffling any values."""
+    """Estimate each numeric column's median, within 0.1% by rank, in a single scan."""
     payments = read_table(spark, data_dir, "payments")
     return columns.estimated_medians(payments, numeric_columns(payments, (ID, LABEL)))
 

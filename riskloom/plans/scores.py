@@ -16,28 +16,29 @@ from riskloom.runtime import concurrently, materialize, new_folder
 from riskloom.schema import CARD, FEATURES, ID, LABEL, TIME_ORDER
 from riskloom.sources import files
 from riskloom.sources.run_log import RunLog
-from riskloom.sources.tables import read_spread, read_table, write_table
+from riskloom.sources.tables import read_spread, write_table
 
 DECISION_COLUMNS = (*SCORE_COLUMNS.values(), "threshold", "prediction")
 
 
 def tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every payment with the saved boosted trees: margin, probability, decision and risk level."""
-    saved = SavedModels.load(spark, data_dir, [TREES])
-    scored = scoring.with_tree_scores(saved.vectors(read_spread(spark, data_dir, "payments"), ID), saved.forest())
+    saved = SavedModels.load(spark, data_dir, TREES)
+    scored = scoring.with_tree_scores(saved.payment_vectors(ID), saved.forest)
     probability = F.col("fraud_probability")
     return scored.select("*", prediction(probability), risk_level(probability).alias("risk_level"))
 
 
 def _reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved = SavedModels.load(spark, data_dir, [NETWORKS])
-    vectors = saved.vectors(read_spread(spark, data_dir, "payments"), ID, LABEL)
-    return materialize(scoring.with_reconstruction_error(vectors, saved.autoencoder()))
+    saved = SavedModels.load(spark, data_dir, NETWORKS)
+    vectors = saved.payment_vectors(ID, LABEL)
+    return materialize(scoring.with_reconstruction_error(vectors, saved.autoencoder))
 
 
 def with_alarms(errors: DataFrame, threshold: float | None) -> DataFrame:
     """Add the autoencoder's ``threshold`` and ``prediction`` to rows with a ``recon_error``."""
-    return errors.select("*", nullable_double(threshold).alias("threshold"), prediction(F.col("recon_error"), threshold))
+    decision = prediction(F.col("recon_error"), threshold)
+    return errors.select("*", nullable_double(threshold).alias("threshold"), decision)
 
 
 def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +62,17 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each payment from its card's five previous payments with the saved sequence model."""
-    saved = SavedModels.load(spark, data_dir, [NETWORKS])
-    vectors = saved.vectors(read_table(spark, data_dir, "payments"), CARD, *TIME_ORDER)
+    saved = SavedModels.load(spark, data_dir, NETWORKS)
+    vectors = saved.vectors(saved.payments, CARD, *TIME_ORDER)
     examples = history.sequences(vectors, {scoring.HISTORY: FEATURES}).select(ID, CARD, scoring.HISTORY)
-    scored = scoring.with_sequence_probability(examples, saved.sequence_model())
+    scored = scoring.with_sequence_probability(examples, saved.sequence_model)
     return scored.select("*", prediction(F.col("fraud_probability")))
 
 
 def score_payments(spark: SparkSession, data_dir: str, *keep: str) -> tuple[Ensemble, DataFrame]:
     """The saved ensemble, and every payment's columns ``keep`` with its raw scores, computed once."""
-    saved = SavedModels.load(spark, data_dir, [TREES, NETWORKS])
-    ensemble = saved.ensemble()
-    return ensemble, materialize(ensemble.with_raw_scores(saved.vectors(read_spread(spark, data_dir, "payments"), *keep)))
+    saved = SavedModels.load(spark, data_dir, TREES, NETWORKS)
+    return saved.ensemble, materialize(saved.ensemble.with_raw_scores(saved.payment_vectors(*keep)))
 
 
 def ensemble_entries(settings: BlendSettings, auc: float | None) -> dict[str, float | None]:
@@ -81,29 +81,35 @@ def ensemble_entries(settings: BlendSettings, auc: float | None) -> dict[str, fl
     return {"ensemble_auc": auc, **weights, "optimal_threshold": settings.threshold}
 
 
-def report_decisions(decided: DataFrame, out_dir: str) -> dict:
-    """Report the mean score and AUC of each model and of the blend, and the blend's per-class figures."""
-    names = list(SCORE_COLUMNS.values())
-    ranks, means, classes = concurrently(
-        decided.sparkSession,
-        lambda: metrics.rankings(decided, names),
-        decided.agg(*(F.avg(name).alias(name) for name in names)).first,
-        lambda: metrics.class_figures(decided),
+def assess_ensemble(ensemble: Ensemble, raw_scores: DataFrame) -> tuple[BlendSettings, dict[str, float | None]]:
+    """From labelled raw scores: the settings with both thresholds, and the AUC of each score column."""
+    settings = ensemble.scale_errors(raw_scores)
+    blended = settings.blend(raw_scores)
+    threshold, alarm_threshold, aucs = concurrently(
+        raw_scores.sparkSession,
+        lambda: metrics.best_threshold(blended, "score"),
+        lambda: metrics.alarm_threshold(raw_scores, "recon_error"),
+        lambda: metrics.column_aucs(blended, list(SCORE_COLUMNS.values())),
     )
-    models = {model: {"mean_score": means[name], "roc_auc": ranks[name].roc_auc} for model, name in SCORE_COLUMNS.items()}
-    files.write_report(decided.sparkSession, out_dir, {"models": models, "classes": classes})
-    return models
+    return replace(settings, threshold=threshold, alarm_threshold=alarm_threshold), aucs
+
+
+def report_decisions(decided: DataFrame, aucs: dict[str, float | None], out_dir: str) -> None:
+    """Report the mean score and AUC of each model and of the blend, and the blend's per-class figures."""
+    spark = decided.sparkSession
+    averages = decided.selectExpr(*(f"avg({name}) AS {name}" for name in SCORE_COLUMNS.values()))
+    means, classes = concurrently(spark, averages.first, lambda: metrics.class_figures(decided))
+    models = {model: {"mean_score": means[name], "roc_auc": aucs[name]} for model, name in SCORE_COLUMNS.items()}
+    files.write_report(spark, out_dir, {"models": models, "classes": classes})
 
 
 def settle_ensemble(ensemble: Ensemble, raw_scores: DataFrame, out_dir: str, log: RunLog) -> DataFrame:
     """Calibrate on labelled raw scores and decide on them; save the settings, report, and log the run."""
-    spark = raw_scores.sparkSession
-    settings, alarm_threshold = concurrently(
-        spark, lambda: ensemble.calibrate(raw_scores), lambda: metrics.alarm_threshold(raw_scores, "recon_error")
-    )
-    replace(settings, alarm_threshold=alarm_threshold).save(spark, out_dir)
+    settings, aucs = assess_ensemble(ensemble, raw_scores)
+    settings.save(raw_scores.sparkSession, out_dir)
     decided = settings.decide(raw_scores)
-    log.append("ensemble_v1", ensemble_entries(settings, report_decisions(decided, out_dir)["ensemble"]["roc_auc"]))
+    report_decisions(decided, aucs, out_dir)
+    log.append("ensemble_v1", ensemble_entries(settings, aucs["score"]))
     return decided
 
 
@@ -115,17 +121,17 @@ def ensemble_score(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return decided.select(ID, LABEL, *DECISION_COLUMNS)
 
 
-def _with_card_histories(saved: SavedModels, payments: DataFrame) -> DataFrame:
-    recalled = history.with_card_history(saved.vectors(payments, LABEL, CARD, *TIME_ORDER), {scoring.HISTORY: FEATURES})
+def _with_card_histories(saved: SavedModels) -> DataFrame:
+    vectors = saved.vectors(saved.payments, LABEL, CARD, *TIME_ORDER)
+    recalled = history.with_card_history(vectors, {scoring.HISTORY: FEATURES})
     return recalled.select(ID, LABEL, "has_history", FEATURES, scoring.HISTORY)
 
 
 def ensemble_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the saved models with each card's real history, counting a score on the threshold as fraud."""
-    saved = SavedModels.load(spark, data_dir, [TREES, NETWORKS])
-    ensemble, inputs = saved.ensemble(), _with_card_histories(saved, read_table(spark, data_dir, "payments"))
-    raw_scores = materialize(ensemble.with_raw_scores(inputs))
-    decided = ensemble.calibrate(raw_scores).decide(raw_scores, inclusive=True)
+    saved = SavedModels.load(spark, data_dir, TREES, NETWORKS)
+    raw_scores = materialize(saved.ensemble.with_raw_scores(_with_card_histories(saved)))
+    decided = saved.ensemble.calibrate(raw_scores).decide(raw_scores, inclusive=True)
     return decided.select(ID, "has_history", *DECISION_COLUMNS)
 
 
@@ -134,7 +140,6 @@ class Deployment:
     """The saved models with fixed settings and card means: all it takes to decide on unlabelled payments."""
 
     saved: SavedModels
-    ensemble: Ensemble
     settings: BlendSettings
 
     @classmethod
@@ -145,24 +150,23 @@ class Deployment:
         """
         is_calibrated = BlendSettings.are_saved(spark, folder)
         cards = CardMeans.load(spark, folder) if is_calibrated else None
-        saved = SavedModels.load(spark, data_dir, [TREES, NETWORKS], cards)
-        ensemble = saved.ensemble()
+        saved = SavedModels.load(spark, data_dir, TREES, NETWORKS, cards=cards)
         if not is_calibrated:
-            payments = read_spread(spark, data_dir, "payments")
-            inputs = _with_card_histories(saved, payments) if with_history else saved.vectors(payments, LABEL)
+            inputs = _with_card_histories(saved) if with_history else saved.payment_vectors(LABEL)
             calibrated, _ = concurrently(
                 spark,
-                lambda: ensemble.calibrate(materialize(ensemble.with_raw_scores(inputs))),
+                lambda: saved.ensemble.calibrate(materialize(saved.ensemble.with_raw_scores(inputs))),
                 lambda: saved.cards.save(folder),
             )
             calibrated.save(spark, folder)
+            saved = replace(saved, cards=CardMeans.load(spark, folder))
         settings = BlendSettings.load(spark, folder)
-        settings.check_fits(ensemble)
-        return cls(replace(saved, cards=cards or CardMeans.load(spark, folder)), ensemble, settings)
+        settings.check_fits(saved.ensemble)
+        return cls(saved, settings)
 
     def decide(self, vectors: DataFrame) -> DataFrame:
         """Score, blend and decide, row by row. Works on streams too."""
-        return self.settings.decide(self.ensemble.with_raw_scores(vectors))
+        return self.settings.decide(self.saved.ensemble.with_raw_scores(vectors))
 
 
 def score_feed_with_saved_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

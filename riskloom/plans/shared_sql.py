@@ -72,7 +72,8 @@ vectors AS MATERIALIZED (
 
 # Needs model_vectors. A leaf is its own child, so a walk may take more steps than it needs.
 TREE_SCORES = """
-placed_nodes AS (SELECT *, row_number() OVER (PARTITION BY tree_no ORDER BY node_depth, node_id) AS place FROM tree_nodes),
+placed_nodes AS (
+    SELECT *, row_number() OVER (PARTITION BY tree_no ORDER BY node_depth, node_id) AS place FROM tree_nodes),
 trees AS MATERIALIZED (
     SELECT node.tree_no, range(1, max(node.node_depth) + 2) AS levels,
            list(coalesce(feature_no, 0) + 1 ORDER BY node.place) AS tested,
@@ -83,7 +84,8 @@ trees AS MATERIALIZED (
     GROUP BY node.tree_no),
 reached AS (
     SELECT row_key, tree_no, leaves[list_reduce(levels, lambda here, depth:
-               CASE WHEN features[tested[here]] <= thresholds[here] THEN lefts[here] ELSE rights[here] END)] AS leaf_value
+               CASE WHEN features[tested[here]] <= thresholds[here] THEN lefts[here] ELSE rights[here] END
+           )] AS leaf_value
     FROM vectors, trees),
 tree_scores AS (
     SELECT row_key, sum(leaf_value) AS margin, 1 / (1 + exp(-margin)) AS tree_score FROM reached GROUP BY row_key)"""
@@ -212,7 +214,8 @@ SEQUENCE_SCORES = f"""
 {_lstm_with_norm(0, "SELECT row_key, history[{step}] AS x FROM histories")},
 {_lstm_with_norm(2, "SELECT row_key, x FROM lstm0_{step}")},
 sequence_scores AS MATERIALIZED (
-    SELECT row_key, x[1] AS seq_score FROM ({_dense_stack("SELECT row_key, x FROM lstm2_5", "sequence", range(4, 6))}))"""
+    SELECT row_key, x[1] AS seq_score
+    FROM ({_dense_stack("SELECT row_key, x FROM lstm2_5", "sequence", range(4, 6))}))"""
 
 FIVE_BEFORE = "ORDER BY transaction_dt, transaction_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING"
 

@@ -27,13 +27,20 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For sessions that this package starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint once nothing refers to it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
 
 
 def build_session(name: str = "riskloom", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").config(map=settings or {})
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark

@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -34,10 +35,26 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def _draft_beside(location) -> str:
+    """A new hidden path, which Spark's readers skip."""
+    return f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}"
+
+
+def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless the folder ``path`` exists, let ``write`` fill a draft and then give the draft that name."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        return
+    draft = _draft_beside(location)
+    write(draft)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a hidden draft and rename it, so that no reader ever sees half a file."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    _, draft = _locate(spark, _draft_beside(location))
     stream = system.create(draft)
     try:
         stream.write(content)

@@ -16,7 +16,7 @@ from riskloom.sources.csv_tables import read_csv
 CSV_COLUMN_ALIASES = {"TransactionID": ID, "isFraud": LABEL, "TransactionDT": TIME, "TransactionAmt": AMOUNT}
 
 MAX_MODEL_ROWS = 1_000_000
-SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,14 +34,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise MissingInputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for heavy per-row work. Only a table too small to occupy every core is shuffled."""
-    rows = read_table(spark, folder, name)
+def spread(table: DataFrame) -> DataFrame:
+    """Ready a table that was just read for heavy per-row work. It is shuffled only if too small to fill all cores."""
+    spark, parts = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    parts = rows.inputFiles()
-    if len(parts) >= cores or sum(files.size(spark, unquote(p)) for p in parts) > cores * SMALL_SCAN_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, ID) if ID in rows.columns else rows.repartition(cores)
+    if len(parts) >= cores or sum(files.size(spark, unquote(part)) for part in parts) >= cores * SMALLEST_SPLIT_BYTES:
+        return table
+    return table.repartition(cores, ID) if ID in table.columns else table.repartition(cores)
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table``, then ``spread``."""
+    return spread(read_table(spark, folder, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -50,10 +54,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def collect_model(parameters: DataFrame) -> pa.Table:

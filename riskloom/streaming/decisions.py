@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.ensemble import SCORE_COLUMNS
-from riskloom.models.forest import Forest
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.models.scoring import HISTORY
 from riskloom.operators.history import with_card_history
 from riskloom.operators.ordering import first_per_group
+from riskloom.operators.versions import as_oldest_version
 from riskloom.plans.explanations import explain_flagged, explanation_records, reason_rows
 from riskloom.plans.scores import Deployment
 from riskloom.runtime import materialize, new_folder, task_count
 from riskloom.schema import CARD, FEATURES, ID, MESSAGE_KEY, RECEIVED, TIME, TIME_ORDER
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
-from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill
+from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
 from riskloom.streaming.monitors import latest_per_card
 
 ALERT_SCHEMA = f"""transaction_idx bigint, fraud_probability double, is_fraud boolean, risk_level string,
@@ -49,10 +49,10 @@ def stream_ensemble_decisions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def start_fraud_alerts(
-    feed: DataFrame, saved: SavedModels, forest: Forest, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
+    feed: DataFrame, saved: SavedModels, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append a JSON record per flagged message to ``alerts``. Only flagged messages are remembered."""
-    records = explanation_records(explain_flagged(saved.vectors(feed, *MESSAGE_KEY), forest), RECEIVED)
+    records = explanation_records(explain_flagged(saved.vectors(feed, *MESSAGE_KEY), saved.forest), RECEIVED)
     writer = records.dropDuplicates(["transaction_idx", RECEIVED]).writeStream.format("json").trigger(**trigger)
     return writer.start(f"{out_dir}/alerts", checkpointLocation=f"{out_dir}/checkpoint")
 
@@ -60,8 +60,8 @@ def start_fraud_alerts(
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish an explained JSON alert for every live message that the tree model flags."""
     out_dir = out_dir or new_folder(spark, "alert-stream")
-    saved = SavedModels.load(spark, data_dir, [TREES])
-    start = partial(start_fraud_alerts, saved=saved, forest=saved.forest(), out_dir=out_dir)
+    saved = SavedModels.load(spark, data_dir, TREES)
+    start = partial(start_fraud_alerts, saved=saved, out_dir=out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, start)
     reasons = reason_rows(spark.read.schema(ALERT_SCHEMA).json(f"{out_dir}/alerts"))
     return reasons.select(
@@ -77,17 +77,16 @@ class ArrivalDecisions:
     does not enter the history again. If messages come in order, batching has no effect on any decision.
     """
 
-    def __init__(self, deployment: Deployment, payments: DataFrame, folder: str):
-        self._deployment, self._payments, self._folder = deployment, payments, folder
-        self._tables = KeyedTables(payments.sparkSession, f"{folder}/tables", {"cards": CARD, "decisions": ID})
+    def __init__(self, deployment: Deployment, folder: str):
+        self._deployment, self._payments, self._folder = deployment, deployment.saved.payments, folder
+        self._tables = KeyedTables(self._payments.sparkSession, f"{folder}/tables", {"cards": CARD, "decisions": ID})
         if not self._tables.exist():
-            stored = self._vectors(payments.withColumn(RECEIVED, F.lit(None).cast("bigint")))
+            stored = self._vectors(as_oldest_version(self._payments))
             nothing = self._decide(stored.limit(0).withColumn("is_correction", F.lit(False)), stored.limit(0))
             self._tables.upsert(cards=latest_per_card(stored, ARRIVAL_ORDER), decisions=nothing)
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
+        return start_batches(feed, self.apply, self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Decide on the payments that are new in ``batch``. Repeating a batch changes nothing."""
@@ -110,10 +109,9 @@ class ArrivalDecisions:
 
     def _decide(self, arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         flow = earlier.unionByName(arrivals.where("NOT is_correction"), allowMissingColumns=True)
-        # Earlier payments have no is_correction, which puts them first even if a message was held up.
-        recalled = with_card_history(
-            flow.withColumn("step", F.struct(*TIME_ORDER, FEATURES)), {"steps": "step"}, ("is_correction", *ARRIVAL_ORDER)
-        )
+        steps = flow.withColumn("step", F.struct(*TIME_ORDER, FEATURES))
+        # Earlier payments have a null is_correction, which puts them first even if a message was held up.
+        recalled = with_card_history(steps, {"steps": "step"}, ("is_correction", *ARRIVAL_ORDER))
         corrections = arrivals.where("is_correction").withColumn("has_history", F.lit(False))
         pending = recalled.where("is_correction IS NOT NULL").unionByName(corrections, allowMissingColumns=True)
         described = [*MESSAGE_KEY, CARD, TIME, "is_correction", "has_history"]
@@ -128,6 +126,6 @@ def stream_decisions_at_arrival(spark: SparkSession, data_dir: str, out_dir: str
     """Decide on each live payment at once and for good, from the card history that has arrived so far."""
     out_dir = out_dir or new_folder(spark, "arrival-stream")
     deployment = Deployment.open(spark, data_dir, f"{out_dir}/settings", with_history=True)
-    decisions = ArrivalDecisions(deployment, read_table(spark, data_dir, "payments"), out_dir)
+    decisions = ArrivalDecisions(deployment, out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, decisions.start)
     return decisions.read()

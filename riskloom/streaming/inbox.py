@@ -27,7 +27,7 @@ class Inbox:
 
     def deliver(self, number: int, rows: DataFrame) -> None:
         """Land a numbered delivery, unless it has landed before."""
-        deliver_once(self.spark, self.folder, number, rows.write.mode("append").parquet)
+        deliver_once(self.spark, self.folder, number, rows.write.parquet)
 
     def stream(self) -> DataFrame:
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
@@ -35,10 +35,14 @@ class Inbox:
 
 
 def deliver_once(spark: SparkSession, folder: str, number: int, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a delivery's subfolder, unless an earlier run has completed it."""
-    path = f"{folder}/delivery-{number:06}"
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        write(path)
+    """Let ``write`` fill a delivery's subfolder, which appears whole, unless an earlier run has done so."""
+    files.create_once(spark, f"{folder}/delivery-{number:06}", write)
+
+
+def start_batches(rows: DataFrame, apply: Callable[[DataFrame], None], folder: str, trigger: dict) -> StreamingQuery:
+    """Pass each micro-batch to ``apply``, which must not mind getting one again after a restart."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def backfill(feed: DataFrame, out_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.joins import with_suffixes
 from riskloom.runtime import concurrently, new_folder
 from riskloom.schema import AMOUNT, ID, LABEL, MESSAGE_KEY
-from riskloom.sources import csv_records, deliveries
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources import csv_records, deliveries, files
+from riskloom.sources.tables import local_table, read_table, write_table
 from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, Inbox, deliver_once
 
 LEDGER_SCHEMA = """file_name string, n_records bigint, n_accepted bigint, n_rejected bigint,
@@ -18,16 +18,21 @@ LEDGER_SCHEMA = """file_name string, n_records bigint, n_accepted bigint, n_reje
 
 
 def _ledger_entries(intake: csv_records.Intake) -> DataFrame:
-    entries = (
-        intake.accepted.selectExpr("file_name", "1", "1", "0", LABEL, AMOUNT)
-        .union(intake.rejected.selectExpr("file_name", "1", "0", "1", "0", "0"))
-        .union(intake.file_names.selectExpr("file_name", "0", "0", "0", "0", "0"))
+    accepted = intake.accepted.selectExpr("file_name", "true AS is_accepted", LABEL, AMOUNT)
+    rejected = intake.rejected.selectExpr("file_name", "false AS is_accepted")
+    records = accepted.unionByName(rejected, allowMissingColumns=True)
+    # The bare names give an export without records its line of zeros.
+    return (
+        records.unionByName(intake.file_names, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.expr("count(is_accepted) AS n_records"),
+            F.expr("count_if(is_accepted) AS n_accepted"),
+            F.expr("count_if(NOT is_accepted) AS n_rejected"),
+            F.expr(f"count_if({LABEL} = 1) AS n_fraud"),
+            F.expr(f"coalesce(sum({AMOUNT}), 0) AS total_amount"),
+        )
     )
-    return _per_file(entries.toDF("file_name", "n_records", "n_accepted", "n_rejected", "n_fraud", "total_amount"))
-
-
-def _per_file(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 
 def start_csv_ingest(
@@ -49,8 +54,11 @@ def start_csv_ingest(
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """What each export has brought so far."""
-    return _per_file(spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger").drop("batch_no"))
+    """What each export has brought so far. The parts of a long one may have come in different batches."""
+    if not files.exists(spark, f"{out_dir}/ledger"):
+        return local_table(spark, [], LEDGER_SCHEMA)
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger").drop("batch_no")
+    return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,8 +98,8 @@ def stream_identity_join(spark: SparkSession, data_dir: str, out_dir: str | None
     feed, identity = read_table(spark, data_dir, "payment_feed"), read_table(spark, data_dir, "payment_identity")
     feed_inbox = Inbox(spark, f"{out_dir}/feed_inbox", feed.schema)
     identity_inbox = Inbox(spark, f"{out_dir}/identity_inbox", identity.schema)
-    for number, (messages, facts) in enumerate(zip(deliveries.by_arrival(feed), deliveries.by_key(identity, ID))):
-        concurrently(spark, partial(feed_inbox.deliver, number, messages), partial(identity_inbox.deliver, number, facts))
+    for turn, (messages, facts) in enumerate(zip(deliveries.by_arrival(feed), deliveries.by_key(identity, ID))):
+        concurrently(spark, partial(feed_inbox.deliver, turn, messages), partial(identity_inbox.deliver, turn, facts))
         start_identity_join(feed_inbox.stream(), identity_inbox.stream(), out_dir).awaitTermination()
     enriched = read_enriched(spark, out_dir)
     return enriched.select(*MESSAGE_KEY, AMOUNT, "has_identity", "device", "device_info", "id_score")

@@ -17,7 +17,7 @@ from riskloom.runtime import materialize, new_folder
 from riskloom.schema import CARD, FEATURES, ID, LABEL, RECEIVED, TIME, TIME_ORDER
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
-from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill
+from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
 
 
 class HourlyFraudRate:
@@ -29,12 +29,12 @@ class HourlyFraudRate:
             "n_labelled": F.expr(f"int({LABEL} IS NOT NULL)"),
             "n_fraud": F.expr(f"int({LABEL} <=> 1)"),
         }
+        hour_start = period_start(F.col(TIME), HOUR)
+        self._hours = CorrectableTotals(spark, f"{folder}/tables", "hour_start", hour_start, measures)
         self._folder = folder
-        self._hours = CorrectableTotals(spark, f"{folder}/tables", "hour_start", period_start(F.col(TIME), HOUR), measures)
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        writer = feed.select(ID, RECEIVED, TIME, LABEL).writeStream.foreachBatch(lambda batch, _: self._hours.apply(batch))
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/checkpoint")
+        return start_batches(feed.select(ID, RECEIVED, TIME, LABEL), self._hours.apply, self._folder, trigger)
 
     def read(self) -> DataFrame:
         hours = self._hours.read().where("n_payments > 0")
@@ -63,26 +63,21 @@ class CardRisk:
     to a correction, and so needs an older payment back.
     """
 
-    def __init__(self, saved: SavedModels, payments: DataFrame, folder: str):
-        self._saved, self._network, self._payments, self._folder = saved, saved.sequence_model(), payments, folder
-        self._tables = KeyedTables(payments.sparkSession, f"{folder}/tables", {"cards": CARD, "versions": ID})
+    def __init__(self, saved: SavedModels, folder: str):
+        self._saved, self._folder = saved, folder
+        self._tables = KeyedTables(saved.payments.sparkSession, f"{folder}/tables", {"cards": CARD, "versions": ID})
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(payments))
+            stored = self._vectors(as_oldest_version(saved.payments))
             self._tables.upsert(cards=self._card_rows(stored), versions=stored.limit(0))
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
+        return start_batches(feed, self.apply, self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert the cards that ``batch`` changes. Repeating a batch changes nothing."""
         known = self._tables.read("versions", only=batch).select(ID, RECEIVED)
         changes = materialize(newer_versions(self._vectors(batch), known).drop("replaced"))
-
-        held = self._tables.read("cards").selectExpr(CARD, f"inline(arrays_zip(latest_ids, latest_times)) AS ({ID}, {TIME})")
-        rewritten = held.join(changes.selectExpr(ID, f"{CARD} AS new_card", f"{TIME} AS new_time"), ID)
-        short = materialize(rewritten.where(f"NOT new_card <=> {CARD} OR new_time < {TIME}").select(CARD).distinct())
-
+        short = materialize(self._cards_losing_a_payment(changes))
         gaining = changes.select(CARD).distinct().join(short, CARD, "left_anti")
         earlier = self._tables.read("cards", only=gaining).selectExpr(CARD, "inline(latest)")
         if not short.isEmpty():
@@ -98,9 +93,16 @@ class CardRisk:
     def _vectors(self, rows: DataFrame) -> DataFrame:
         return self._saved.vectors(rows, CARD, RECEIVED, *TIME_ORDER)
 
+    def _cards_losing_a_payment(self, changes: DataFrame) -> DataFrame:
+        """The cards with a kept payment that ``changes`` moves to another card or to an earlier time."""
+        kept = self._tables.read("cards").selectExpr(CARD, "inline(arrays_zip(latest_ids, latest_times))")
+        rewritten = kept.toDF("old_card", ID, "old_time").join(changes, ID)
+        moved = rewritten.where(f"NOT {CARD} <=> old_card OR {TIME} < old_time")
+        return moved.selectExpr(f"old_card AS {CARD}").distinct()
+
     def _all_payments_of(self, cards: DataFrame) -> DataFrame:
         versions = self._tables.read("versions")
-        stored = self._payments.join(cards, CARD, "left_semi").join(versions, ID, "left_anti")
+        stored = self._saved.payments.join(cards, CARD, "left_semi").join(versions, ID, "left_anti")
         return self._vectors(as_oldest_version(stored)).unionByName(versions.join(cards, CARD, "left_semi"))
 
     def _card_rows(self, vectors: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
@@ -110,7 +112,8 @@ class CardRisk:
             cards = cards.join(emptied, CARD, "full")
         listed = materialize(cards.selectExpr("*", f"latest.{ID} AS latest_ids", f"latest.{TIME} AS latest_times"))
         is_full = F.array_size("latest").eqNullSafe(HISTORY_LENGTH)
-        scored = with_sequence_probability(listed.where(is_full).withColumn(HISTORY, F.col(f"latest.{FEATURES}")), self._network)
+        histories = listed.where(is_full).withColumn(HISTORY, F.col(f"latest.{FEATURES}"))
+        scored = with_sequence_probability(histories, self._saved.sequence_model)
         rows = scored.unionByName(listed.where(~is_full), allowMissingColumns=True)
         return rows.withColumnRenamed("fraud_probability", "next_fraud_probability")
 
@@ -118,6 +121,6 @@ class CardRisk:
 def stream_card_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each card's latest five payments from the live feed, and the risk of its next payment."""
     out_dir = out_dir or new_folder(spark, "card-risk-stream")
-    risk = CardRisk(SavedModels.load(spark, data_dir, [NETWORKS]), read_table(spark, data_dir, "payments"), out_dir)
+    risk = CardRisk(SavedModels.load(spark, data_dir, NETWORKS), out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, risk.start)
     return risk.read()

@@ -3,14 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.operators import boxes, history, joins, neighbours, selection
 from riskloom.runtime import build_session
+from tests.awkward import awkward_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -33,3 +35,28 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(small_data, tmp_path_factory) -> str:
+    return awkward_folder(small_data, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Shrink the size limits, so that small inputs take the routes that large and skewed ones do."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BUSY_KEY_ROWS", 20)
+    monkeypatch.setattr(history, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(boxes, "BOX_POINTS", 8)
+    monkeypatch.setattr(boxes, "LEVELS_PER_PASS", 2)
+    monkeypatch.setattr(neighbours, "TILE_RESIDENTS", 12)
+    monkeypatch.setattr(neighbours, "TILE_VISITORS", 40)
+    monkeypatch.setattr(selection, "BINS_PER_DOUBLING", 1)
+    monkeypatch.setattr(selection, "BINS_PER_SPAN", 8)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -1,16 +1,18 @@
 """Helpers for comparing results and for building small inputs."""
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from riskloom.sources.tables import local_table
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -24,9 +26,18 @@ def stored(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
-def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
-    names = spark.createDataFrame([], schema).columns
-    return local_table(spark, [dict(zip(names, row)) for row in rows], schema)
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def report_in(folder: Path) -> dict:
+    return json.loads((folder / "report.json").read_text())
 
 
 def _close(a, b) -> bool:
