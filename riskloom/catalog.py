@@ -82,6 +82,9 @@ JOBS = {
         evaluation.weekly_model_quality,
         evaluation.feature_auc,
         evaluation.approx_roc_summary,
+        evaluation.precision_recall_curve,
+        evaluation.probability_calibration,
+        evaluation.feed_decision_quality,
         stages.run_all_stages,
         stages.ensemble_time_holdout,
         intake.stream_csv_ingest,

@@ -11,9 +11,10 @@ from riskloom.models.forest import Forest
 from riskloom.models.layers import sigmoid
 from riskloom.models.network import Network
 from riskloom.models.scoring import HISTORY
+from riskloom.operators import metrics
 from riskloom.operators.batches import map_vectors
 from riskloom.operators.history import HISTORY_LENGTH
-from riskloom.operators.metrics import best_threshold
+from riskloom.runtime import concurrently
 from riskloom.schema import FEATURES
 from riskloom.sources import files
 
@@ -57,9 +58,8 @@ class Ensemble:
         return BlendSettings(dict(weights), self.forest.feature_names, largest)
 
     def calibrate(self, raw_scores: DataFrame, weights: dict[str, float] = STANDARD_WEIGHTS) -> "BlendSettings":
-        """Settings with the largest error and the best threshold. The labelled ``raw_scores`` are read twice."""
-        settings = self.scale_errors(raw_scores, weights)
-        return replace(settings, threshold=best_threshold(settings.blend(raw_scores), "score"))
+        """Complete settings from labelled ``raw_scores``, which are read several times."""
+        return self.scale_errors(raw_scores, weights).with_thresholds(raw_scores)
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,15 @@ class BlendSettings:
     threshold: float | None = None
     alarm_threshold: float | None = None
 
+    def with_thresholds(self, raw_scores: DataFrame) -> "BlendSettings":
+        """These settings with both thresholds chosen on labelled ``raw_scores``."""
+        best, alarm = concurrently(
+            raw_scores.sparkSession,
+            lambda: metrics.best_threshold(self.blend(raw_scores), "score"),
+            lambda: metrics.alarm_threshold(raw_scores, "recon_error"),
+        )
+        return replace(self, threshold=best, alarm_threshold=alarm)
+
     def blend(self, raw_scores: DataFrame) -> DataFrame:
         """Add ``ae_score`` and the blended ``score``."""
         scaled = raw_scores.withColumn("ae_score", normalized_error(F.col("recon_error"), self.largest_error))

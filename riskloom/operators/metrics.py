@@ -55,6 +55,17 @@ def roc_points(rows: DataFrame, score: str) -> DataFrame:
     return points.union(origin)
 
 
+def precision_recall_points(rows: DataFrame, score: str) -> DataFrame:
+    """The effect of flagging from each fraud's score upwards. Any other threshold only loses precision."""
+    gains = threshold_counts(rows, score).where("n_fraud > 0")
+    return gains.selectExpr(
+        "threshold",
+        "running_n_fraud + running_n_legit AS n_flagged",
+        "running_n_fraud / n_flagged AS fraud_precision",
+        "running_n_fraud / total_n_fraud AS fraud_recall",
+    )
+
+
 def _summarize(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # tpr - fpr times both class sizes. As a decimal it neither overflows nor blurs a tie.
     gain = """CAST(running_n_fraud AS DECIMAL(18)) * CAST(total_n_legit AS DECIMAL(18))

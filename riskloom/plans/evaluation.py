@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import FRAUD_CUTOFF, GUARD, exceeds, nullable_double, share
 from riskloom.functions.payments import WEEK, period_start
 from riskloom.models import scoring
-from riskloom.models.ensemble import SCORE_COLUMNS
+from riskloom.models.ensemble import SCORE_COLUMNS, BlendSettings
 from riskloom.models.forest import Forest
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.operators import metrics
 from riskloom.operators.profiling import fraud_counts
-from riskloom.plans.scores import assess_ensemble, ensemble_entries, score_payments
+from riskloom.operators.versions import current_versions
+from riskloom.plans.scores import Deployment, assess_ensemble, ensemble_entries, score_payments
 from riskloom.runtime import concurrently, materialize, new_folder
-from riskloom.schema import AMOUNT, LABEL, NOT_FEATURES, TIME, numeric_columns
+from riskloom.schema import AMOUNT, ID, LABEL, NOT_FEATURES, TIME, numeric_columns
 from riskloom.sources.run_log import RunLog
-from riskloom.sources.tables import local_table, read_table
+from riskloom.sources.tables import local_table, read_spread, read_table
 
 GATEWAY_SCORE = "gateway_score"
 TREES_PER_STAGE = 100
+PROBABILITY_BANDS = 10
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_points(read_table(spark, data_dir, "payments"), GATEWAY_SCORE)
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many payments must be flagged, and at what precision, to catch each share of the fraud."""
+    return metrics.precision_recall_points(read_table(spark, data_dir, "payments"), GATEWAY_SCORE)
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the gateway score ranks fraud, by exact ROC AUC and average precision."""
     return metrics.ranking_summary(read_table(spark, data_dir, "payments"), GATEWAY_SCORE).drop("best")
@@ -100,10 +107,21 @@ def weekly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.join(ranked, "week_no").select("week_no", *figures)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the three saved models and their blend: mean score, AUC and the quality of their decisions."""
-    ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
-    settings, aucs = assess_ensemble(ensemble, raw_scores)
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the tree model's stated probability against the real fraud share, in ten bands.
+
+    Oversampling and the fraud weight inflate the probabilities, so readers of an explanation need this scale.
+    """
+    saved = SavedModels.load(spark, data_dir, TREES)
+    scored = scoring.with_tree_scores(saved.payment_vectors(LABEL), saved.forest)
+    band_no = F.expr(f"least(int(fraud_probability * {PROBABILITY_BANDS}), {PROBABILITY_BANDS - 1}) AS band_no")
+    return scored.groupBy(band_no).agg(
+        *fraud_counts(), F.avg("fraud_probability").alias("mean_probability"), F.avg(LABEL).alias("fraud_share")
+    )
+
+
+def _compare_models(blended: DataFrame, settings: BlendSettings, aucs: dict[str, float | None]) -> DataFrame:
+    """A row per model and one for the blend, each judged at its own threshold."""
     alarm_score = settings.alarm_threshold and settings.alarm_threshold / (settings.largest_error + GUARD)
     thresholds = {"autoencoder": alarm_score, "ensemble": settings.threshold}
 
@@ -118,7 +136,24 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     described = F.array(*(describe(*model) for model in SCORE_COLUMNS.items()))
-    return settings.blend(raw_scores).agg(described.alias("models")).select(F.inline("models"))
+    return blended.agg(described.alias("models")).select(F.inline("models"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the three saved models and their blend: mean score, AUC and the quality of their decisions."""
+    ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
+    settings, aucs = assess_ensemble(ensemble, raw_scores)
+    return _compare_models(settings.blend(raw_scores), settings, aucs)
+
+
+def feed_decision_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge the deployed models on new feed payments whose label has come in, which calibration never saw."""
+    deployment = Deployment.open(spark, data_dir, f"{out_dir or new_folder(spark, 'feed-quality')}/settings")
+    saved, feed = deployment.saved, current_versions(read_spread(spark, data_dir, "payment_feed"))
+    corrected = saved.payments.select(ID).join(feed.select(ID), ID, "left_semi")
+    unseen = feed.where(f"{LABEL} IS NOT NULL").join(corrected, ID, "left_anti")
+    blended = materialize(deployment.decide(saved.vectors(unseen, LABEL)))
+    return _compare_models(blended, deployment.settings, metrics.column_aucs(blended, list(SCORE_COLUMNS.values())))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the evaluation jobs in DuckDB SQL."""
 
-from riskloom.plans.shared_sql import PAYMENT_CELLS, TREE_SCORES, blended, model_vectors, ranking
+from riskloom.plans.shared_sql import CURRENT_FEED, PAYMENT_CELLS, STORED, TREE_SCORES, blended, model_vectors, ranking
 
 _GATEWAY = ranking("SELECT 0 AS series, gateway_score AS score, is_fraud FROM payments")
 
@@ -12,6 +12,11 @@ FROM curve
 UNION ALL
 SELECT 0, NULL, 0, 0, 0 / nullif(sum(pos), 0), 0 / nullif(sum(neg), 0) FROM curve"""
 
+PRECISION_RECALL_CURVE = f"""
+WITH {_GATEWAY}
+SELECT score AS threshold, tp + fp AS n_flagged, tp / (tp + fp) AS fraud_precision, tp / all_pos AS fraud_recall
+FROM curve WHERE pos > 0"""
+
 RANKING_METRICS = f"""
 WITH {_GATEWAY}
 SELECT count(*) AS n_scored, count(*) FILTER (is_fraud = 1) AS n_fraud, (SELECT roc_auc FROM ranking) AS roc_auc,
@@ -48,7 +53,7 @@ SELECT series AS feature, count(score) AS n_present, count(score) FILTER (is_fra
 FROM numbers LEFT JOIN ranking USING (series) GROUP BY ALL"""
 
 STAGED_AUC = f"""
-WITH RECURSIVE {model_vectors()}, {TREE_SCORES},
+WITH {model_vectors()}, {TREE_SCORES},
 stages AS (
     SELECT tree_no AS series, row_number() OVER (ORDER BY tree_no)::INTEGER AS n_trees
     FROM tree_nodes WHERE node_depth = 0 QUALIFY tree_no % 100 = 0 OR tree_no = max(tree_no) OVER ()),
@@ -61,7 +66,7 @@ _PRECISION_AND_RECALL = """
     coalesce(avg((score > threshold)::INTEGER) FILTER (is_fraud = 1), 0) AS fraud_recall"""
 
 WEEKLY_MODEL_QUALITY = f"""
-WITH RECURSIVE {model_vectors()}, {TREE_SCORES},
+WITH {model_vectors()}, {TREE_SCORES},
 weekly AS MATERIALIZED (
     SELECT floor(transaction_dt / 604800)::BIGINT AS series, tree_score AS score, is_fraud, 0.5 AS threshold
     FROM inputs JOIN tree_scores USING (row_key)),
@@ -71,34 +76,55 @@ SELECT series AS week_no, count(*) AS n_payments, count(*) FILTER (is_fraud = 1)
        {_PRECISION_AND_RECALL}
 FROM weekly JOIN ranking USING (series) GROUP BY ALL"""
 
-MODEL_COMPARISON = f"""
-WITH RECURSIVE {blended()},
+PROBABILITY_CALIBRATION = f"""
+WITH {model_vectors()}, {TREE_SCORES}
+SELECT least(floor(10 * tree_score), 9)::INTEGER AS band_no, count(*) AS n_payments,
+       count(*) FILTER (is_fraud = 1) AS n_fraud, avg(tree_score) AS mean_probability,
+       n_fraud / n_payments AS fraud_share
+FROM inputs JOIN tree_scores USING (row_key) GROUP BY 1"""
+
+
+def _compared(source: str, judged_on_stored: bool) -> str:
+    """Thresholds come from the stored payments in ``source``; the figures from those, or from the others."""
+    return f"""
+{blended(source)},
 models AS (
-    SELECT unnest(['trees', 'autoencoder', 'sequence', 'ensemble']) AS series,
-           unnest([tree_score, ae_score, seq_score, blended.score]) AS score, is_fraud
-    FROM blended),
+    SELECT *, model_name || is_stored AS series
+    FROM (SELECT unnest(['trees', 'autoencoder', 'sequence', 'ensemble']) AS model_name,
+                 unnest([tree_score, ae_score, seq_score, blended.score]) AS score,
+                 is_fraud, received_dt IS NULL AS is_stored
+          FROM blended)),
 {ranking("FROM models")},
-limits AS (
-    SELECT series, roc_auc,
-           CASE series WHEN 'autoencoder' THEN (SELECT quantile_cont(ae_score, 0.95) FROM blended WHERE is_fraud = 0)
-                       WHEN 'ensemble' THEN best_threshold ELSE 0.5 END AS threshold
-    FROM ranking)
-SELECT series AS model_name, avg(score) AS mean_score, roc_auc, threshold,
+limits(model_name, threshold) AS (
+    SELECT unnest(['trees', 'sequence']), 0.5
+    UNION ALL SELECT 'ensemble', (SELECT best_threshold FROM ranking WHERE series = 'ensemble' || true)
+    UNION ALL SELECT 'autoencoder', quantile_cont(ae_score, 0.95)
+              FROM blended WHERE is_fraud = 0 AND received_dt IS NULL)
+SELECT model_name, avg(score) AS mean_score, roc_auc, threshold,
        count(*) FILTER (score > threshold) AS n_flagged, {_PRECISION_AND_RECALL},
        coalesce(2 * fraud_precision * fraud_recall / nullif(fraud_precision + fraud_recall, 0), 0) AS fraud_f1
-FROM models JOIN limits USING (series) GROUP BY series, roc_auc, threshold"""
+FROM limits LEFT JOIN (FROM models JOIN ranking USING (series) WHERE is_stored = {judged_on_stored}) USING (model_name)
+GROUP BY model_name, roc_auc, threshold"""
+
+
+MODEL_COMPARISON = f"WITH {_compared(STORED, judged_on_stored=True)}"
+
+_NEWLY_LABELLED = "FROM current_feed ANTI JOIN payments USING (transaction_id) WHERE is_fraud IS NOT NULL"
+
+FEED_DECISION_QUALITY = f"""
+WITH {CURRENT_FEED}, {_compared(f"{STORED} UNION ALL BY NAME {_NEWLY_LABELLED}", judged_on_stored=False)}"""
 
 _ALARM = "(SELECT quantile_cont(recon_error, 0.95) FROM blended WHERE is_fraud = 0)"
 
 MODEL_AGREEMENT = f"""
-WITH RECURSIVE {blended()}
+WITH {blended()}
 SELECT tree_score > 0.5 AS tree_flag, coalesce(recon_error > {_ALARM}, false) AS ae_flag, seq_score > 0.5 AS seq_flag,
        count(*) AS n_payments, count(*) FILTER (is_fraud = 1) AS n_fraud,
        coalesce(sum(transaction_amt) FILTER (is_fraud = 1), 0) AS fraud_amount
 FROM blended GROUP BY 1, 2, 3"""
 
 BLEND_WEIGHT_SEARCH = f"""
-WITH RECURSIVE {blended()},
+WITH {blended()},
 triples AS (
     SELECT 10 * t + a AS series, t::INTEGER AS tree_tenths, a::INTEGER AS ae_tenths, (10 - t - a)::INTEGER AS seq_tenths
     FROM (SELECT t, unnest(range(1, 10 - t)) AS a FROM range(1, 9) tenths(t))),
@@ -111,7 +137,7 @@ SELECT tree_tenths, ae_tenths, seq_tenths, roc_auc,
 FROM triples LEFT JOIN ranking USING (series)"""
 
 RUN_METRICS_LOG = f"""
-WITH RECURSIVE {blended()},
+WITH {blended()},
 runs AS (
     SELECT unnest(['trees_v1', 'autoencoder_v1', 'sequence_v1', 'ensemble_v1']) AS series,
            unnest([tree_score, recon_error, seq_score, blended.score]) AS score, is_fraud

@@ -83,15 +83,13 @@ def ensemble_entries(settings: BlendSettings, auc: float | None) -> dict[str, fl
 
 def assess_ensemble(ensemble: Ensemble, raw_scores: DataFrame) -> tuple[BlendSettings, dict[str, float | None]]:
     """From labelled raw scores: the settings with both thresholds, and the AUC of each score column."""
-    settings = ensemble.scale_errors(raw_scores)
-    blended = settings.blend(raw_scores)
-    threshold, alarm_threshold, aucs = concurrently(
+    scaled = ensemble.scale_errors(raw_scores)
+    settings, aucs = concurrently(
         raw_scores.sparkSession,
-        lambda: metrics.best_threshold(blended, "score"),
-        lambda: metrics.alarm_threshold(raw_scores, "recon_error"),
-        lambda: metrics.column_aucs(blended, list(SCORE_COLUMNS.values())),
+        lambda: scaled.with_thresholds(raw_scores),
+        lambda: metrics.column_aucs(scaled.blend(raw_scores), list(SCORE_COLUMNS.values())),
     )
-    return replace(settings, threshold=threshold, alarm_threshold=alarm_threshold), aucs
+    return settings, aucs
 
 
 def report_decisions(decided: DataFrame, aucs: dict[str, float | None], out_dir: str) -> None:

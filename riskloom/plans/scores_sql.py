@@ -14,7 +14,7 @@ from riskloom.plans.shared_sql import (
 )
 
 TREE_DECISIONS = f"""
-WITH RECURSIVE {model_vectors()}, {TREE_SCORES}
+WITH {model_vectors()}, {TREE_SCORES}
 SELECT transaction_id, margin, tree_score AS fraud_probability, (tree_score > 0.5)::INTEGER AS prediction,
        {RISK_LEVEL} AS risk_level
 FROM inputs JOIN tree_scores USING (row_key)"""
@@ -32,15 +32,15 @@ SELECT transaction_id, card1, seq_score AS fraud_probability, (seq_score > 0.5):
 FROM inputs JOIN histories USING (row_key) JOIN sequence_scores USING (row_key) WHERE has_history"""
 
 ENSEMBLE_SCORE = f"""
-WITH RECURSIVE {decided()}
+WITH {decided()}
 SELECT transaction_id, is_fraud, tree_score, ae_score, seq_score, score, threshold, prediction FROM decided"""
 
 ENSEMBLE_WITH_HISTORY = f"""
-WITH RECURSIVE {decided(histories=CARD_HISTORIES)}
+WITH {decided(histories=CARD_HISTORIES)}
 SELECT transaction_id, has_history, tree_score, ae_score, seq_score, score, threshold,
        coalesce(score >= threshold, false)::INTEGER AS prediction
 FROM decided JOIN histories USING (row_key)"""
 
 SCORE_FEED_WITH_SAVED_CONFIG = f"""
-WITH RECURSIVE {CURRENT_FEED}, {decided(f"{STORED} UNION ALL BY NAME FROM current_feed")}
+WITH {CURRENT_FEED}, {decided(f"{STORED} UNION ALL BY NAME FROM current_feed")}
 SELECT transaction_id, tree_score, ae_score, seq_score, score, prediction FROM decided WHERE received_dt IS NOT NULL"""

@@ -19,7 +19,7 @@ SELECT m.transaction_id, received_dt, transaction_amt, i.transaction_id IS NOT N
 FROM messages m LEFT JOIN payment_identity i ON m.transaction_id = i.transaction_id"""
 
 MESSAGE_DECISIONS = f"""
-WITH RECURSIVE {MESSAGES}, {decided(f"{STORED} UNION ALL BY NAME FROM messages")}
+WITH {MESSAGES}, {decided(f"{STORED} UNION ALL BY NAME FROM messages")}
 SELECT transaction_id, received_dt, score, prediction FROM decided WHERE received_dt IS NOT NULL"""
 
 FRAUD_ALERTS = f"""
