@@ -13,7 +13,7 @@ from riskloom.operators.scaling import Scaler
 
 # Matrix products treat the last rows of an odd-sized input differently, which changes their last bits.
 # Padding to one size that every vector width divides makes equal inputs score exactly equally.
-SCORING_BLOCK = 384
+SCORING_BLOCK = 192
 
 WEIGHT_SCHEMA = pa.schema(
     [

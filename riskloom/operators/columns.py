@@ -4,6 +4,7 @@ Columns are stacked into (column_no, value) rows, so the plan has one small aggr
 table is, and repeated values are combined before anything is shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
+from riskloom.operators.joins import attach_identity, with_suffixes
 from riskloom.operators.ordering import with_position
 from riskloom.operators.selection import quantiles
-from riskloom.schema import UNKNOWN, text_columns
+from riskloom.schema import ID, UNKNOWN, text_columns
 
+# A column is kept as a feature if at least this share of its values is present.
+MIN_PRESENT = 0.5
+BITS_PER_WORD = 32
 # A KLL sketch of this size (Karnin et al. 2016) has a rank error of about 0.04%.
 SKETCH_SIZE = 8192
 
@@ -44,18 +49,32 @@ def for_every_column(stats: DataFrame, names: Sequence[str]) -> DataFrame:
     return columns.join(stats, "column_no", "left").drop("column_no")
 
 
-def column_presence(rows: DataFrame, min_present: float = 0.5) -> DataFrame:
-    """(column_name, column_kind, n_rows, n_present, kept); a column is kept from ``min_present`` on."""
-    text = set(text_columns(rows))
-
-    def describe(name: str, kind: str) -> str:
+def _presence_bits(rows: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, str]]:
+    """The id and one bit per column, packed into bigints; and for each column, the SQL that tests its bit."""
+    words, tests = defaultdict(list), {}
+    for column_no, (name, kind) in enumerate(rows.dtypes):
+        word, bit = f"{prefix}_{column_no // BITS_PER_WORD}", 1 << column_no % BITS_PER_WORD
         value = fragments.number(name) if kind in ("float", "double") else quoted(name)
-        return f"""named_struct('column_name', {fragments.text(name)},
-                                'column_kind', '{"text" if name in text else "numeric"}',
-                                'n_rows', count(*), 'n_present', count({value}))"""
-
-    counted = rows.selectExpr(f"array({', '.join(describe(*column) for column in rows.dtypes)}) AS described")
-    return counted.selectExpr("inline(described)").withColumn("kept", F.expr(f"n_present >= n_rows * {min_present}"))
+        words[word].append(f"IF({value} IS NULL, 0L, {bit}L)")
+        tests[name] = f"{word} & {bit} != 0"
+    return rows.selectExpr(ID, *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items())), tests
+
+
+def joined_presence(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> DataFrame:
+    """(column_name, column_kind, n_rows, n_present, kept) of the identity join, which here moves only bits."""
+    payments, identity = with_suffixes(payments, identity)
+    text = {*text_columns(payments), *text_columns(identity)}
+    (left, left_tests), (right, right_tests) = _presence_bits(payments, "own"), _presence_bits(identity, "joined")
+    del right_tests[ID]
+    bits = attach_identity(left, right).drop(ID)
+    described = (
+        f"""struct({fragments.text(name)} AS column_name, '{"text" if name in text else "numeric"}' AS column_kind,
+                   coalesce(sum(n), 0) AS n_rows, coalesce(sum(IF({test}, n, 0)), 0) AS n_present)"""
+        for name, test in (left_tests | right_tests).items()
+    )
+    patterns = bits.groupBy(bits.columns).agg(F.count("*").alias("n"))
+    counted = patterns.selectExpr(f"array({', '.join(described)}) AS described").selectExpr("inline(described)")
+    return counted.withColumn("kept", F.col("n_present") >= F.col("n_rows") * min_present)
 
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, float | None]]:

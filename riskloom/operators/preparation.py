@@ -13,7 +13,7 @@ from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
 from riskloom.functions.payments import DERIVED_FEATURES, derived_features
 from riskloom.operators.cards import CardMeans
-from riskloom.operators.columns import category_codes, column_presence, exact_medians
+from riskloom.operators.columns import MIN_PRESENT, category_codes, exact_medians
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import concurrently, materialize
 from riskloom.schema import (
@@ -88,23 +88,24 @@ class Preparation:
         return [*self.kept, *DERIVED_FEATURES]
 
     @classmethod
-    def fit(cls, joined: DataFrame, min_present: float = 0.5) -> "Preparation":
+    def fit(cls, joined: DataFrame, min_present: float = MIN_PRESENT) -> "Preparation":
         """Learn from payments with their identity columns. ``joined`` is scanned several times."""
         require_columns(joined, REQUIRED_COLUMNS, "preparation")
-        numeric, text = numeric_columns(joined, NOT_FEATURES), text_columns(joined)
-        full_enough = {row.column_name for row in column_presence(joined, min_present).where("kept").collect()}
-        usable = full_enough & {*numeric, *text} - set(NOT_FEATURES)
+        text = [name for name in text_columns(joined) if name not in NOT_FEATURES]
+        n_rows, *text_counts = joined.selectExpr("count(*)", *(f"count({quoted(name)})" for name in text)).first()
+        kept_text = [name for name, n in zip(text, text_counts) if n >= min_present * n_rows]
 
-        def learn_numbers() -> tuple[dict, CardMeans]:
+        def learn_numbers() -> tuple[list[str], dict, CardMeans]:
+            found = exact_medians(joined, numeric_columns(joined, NOT_FEATURES))
+            kept = [name for name, (n, _) in found.items() if n >= min_present * n_rows]
             # The derived features need a filled card and amount even where those columns are dropped.
-            names = [name for name in numeric if name in usable or name in (CARD, AMOUNT)]
-            medians = {name: median for name, (_, median) in exact_medians(joined, names).items()}
-            return medians, CardMeans.fit(_filled(joined.select(CARD, AMOUNT), medians))
+            medians = {name: median for name, (_, median) in found.items() if name in (*kept, CARD, AMOUNT)}
+            return kept, medians, CardMeans.fit(_filled(joined.select(CARD, AMOUNT), medians))
 
-        (medians, cards), codes = concurrently(
-            joined.sparkSession, learn_numbers, lambda: TextCodes.fit(joined, [name for name in text if name in usable])
+        (kept_numbers, medians, cards), codes = concurrently(
+            joined.sparkSession, learn_numbers, lambda: TextCodes.fit(joined, kept_text)
         )
-        return cls([name for name in joined.columns if name in usable], medians, codes, cards)
+        return cls([name for name in joined.columns if name in (*kept_numbers, *kept_text)], medians, codes, cards)
 
     def transform(self, joined: DataFrame) -> DataFrame:
         """Id, label, time, the kept columns and the derived features. No row depends on another.

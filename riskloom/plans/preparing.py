@@ -99,7 +99,7 @@ def identity_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each joined column's kind, how full it is, and whether preparation keeps it."""
     payments, identity = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
-    return columns.column_presence(attach_identity(payments, identity))
+    return columns.joined_presence(payments, identity)
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
