@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The probabilities above which a payment is flagged, and above which its risk is high.
 FRAUD_CUTOFF = 0.5
 HIGH_RISK_CUTOFF = 0.8
 # Keeps a denominator that may be zero positive.

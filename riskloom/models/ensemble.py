@@ -18,6 +18,7 @@ from riskloom.runtime import concurrently
 from riskloom.schema import FEATURES
 from riskloom.sources import files
 
+# Each model's share of the blend.
 STANDARD_WEIGHTS = {"tree_score": 0.7, "ae_score": 0.2, "seq_score": 0.1}
 SCORE_COLUMNS = {"trees": "tree_score", "autoencoder": "ae_score", "sequence": "seq_score", "ensemble": "score"}
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import busy_keys, with_shares
+from riskloom.operators.joins import busy_keys
 from riskloom.operators.ordering import with_position
 from riskloom.schema import CARD, FEATURES, TIME_ORDER
 
@@ -28,13 +28,14 @@ def over_preceding(
     group = [by] if by else []
     if by is None:
         blocks = _overlapping_blocks(rows, order, reach)
-    elif (busy := busy_keys(rows, by)) is None:
-        return rows.withColumns(columns(Window.partitionBy(by).orderBy(*order)))
+    elif busy := busy_keys(rows, by):
+        is_busy = F.coalesce(F.col(by).isin([key for key in busy if key is not None]), F.lit(False))
+        if None in busy:
+            is_busy |= F.col(by).isNull()
+        ordinary = rows.where(~is_busy).selectExpr("*", "0L AS block_no", "false AS is_overlap")
+        blocks = ordinary.unionByName(_overlapping_blocks(rows.where(is_busy), [by, *order], reach))
     else:
-        marked = with_shares(rows, by, busy)
-        ordinary = marked.where("n_shares IS NULL").selectExpr("*", "0L AS block_no", "false AS is_overlap")
-        crowded = _overlapping_blocks(marked.where("n_shares IS NOT NULL"), [by, *order], reach)
-        blocks = ordinary.unionByName(crowded).drop("n_shares")
+        return rows.withColumns(columns(Window.partitionBy(by).orderBy(*order)))
     window = Window.partitionBy(*group, "block_no").orderBy(*order)
     return blocks.withColumns(columns(window)).where("NOT is_overlap").drop("block_no", "is_overlap")
 
@@ -90,19 +91,15 @@ def sequences(
 
 
 def with_trailing_means(
-    vectors: DataFrame,
-    width: int,
-    by: str | None = None,
-    order: Sequence[str] = TIME_ORDER,
-    preceding: int = HISTORY_LENGTH,
+    vectors: DataFrame, by: str | None = None, order: Sequence[str] = TIME_ORDER, preceding: int = HISTORY_LENGTH
 ) -> DataFrame:
     """Add ``feature_means`` over each vector and up to ``preceding`` before it, and their number ``n_in_frame``."""
+    steps_back = range(preceding + 1)
 
-    def means(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(-preceding, 0)
-        return {
-            "n_in_frame": F.count("*").over(frame).cast("int"),
-            "feature_means": F.array(*(F.expr(f"avg({FEATURES}[{i}])").over(frame) for i in range(width))),
-        }
+    def frame(window: WindowSpec) -> dict[str, Column]:
+        return {"frame": F.array_compact(F.array(*(F.lag(FEATURES, back).over(window) for back in steps_back)))}
 
-    return over_preceding(vectors, means, by, order, preceding)
+    total = " + ".join(f"coalesce(get(frame, {back})[i], 0)" for back in steps_back)
+    framed = over_preceding(vectors, frame, by, order, preceding).withColumn("n_in_frame", F.array_size("frame"))
+    means = F.expr(f"transform({FEATURES}, (x, i) -> ({total}) / n_in_frame)")
+    return framed.withColumn("feature_means", means).drop("frame")

@@ -1,10 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.runtime import task_count
 from riskloom.schema import ID, require_columns
+from riskloom.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 64 << 20
 BUSY_KEY_ROWS = 20_000
@@ -17,45 +20,50 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
-def busy_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys to share among several tasks, as (busy_key, n_shares); None if there are none.
+def busy_keys(rows: DataFrame, key: str) -> dict:
+    """The values of ``key`` that are too common for one task, each with the number of shares it should get.
 
     The estimate decides only how work is divided, never a result. A stream has no busy keys, because its
     trigger bounds each batch.
     """
     if rows.isStreaming:
-        return None
-    spark = rows.sparkSession
+        return {}
     fraction = min(1.0, SIGHTINGS_PER_BUSY_KEY / BUSY_KEY_ROWS)
-    sightings = rows.select(F.col(key).alias("busy_key")).sample(fraction, seed=1).groupBy("busy_key").count()
-    n_shares = F.least(F.ceil(F.col("count") / (fraction * BUSY_KEY_ROWS)), F.lit(task_count(spark))).cast("int")
-    busiest = sightings.where(n_shares > 1).orderBy(F.desc("count")).limit(MAX_BUSY_KEYS)
-    found = busiest.select("busy_key", n_shares.alias("n_shares")).toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    per_share, most_shares = fraction * BUSY_KEY_ROWS, task_count(rows.sparkSession)
+    sightings = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
+    busiest = sightings.where(F.col("count") > per_share).orderBy(F.desc("count")).limit(MAX_BUSY_KEYS)
+    return {value: min(math.ceil(seen / per_share), most_shares) for value, seen in busiest.collect()}
 
 
-def with_shares(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
-    """Add ``n_shares`` from the result of ``busy_keys``; null for an ordinary key."""
-    return rows.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("busy_key")), "left").drop("busy_key")
+def _with_shares(rows: DataFrame, key: str, busy: dict) -> DataFrame:
+    """Add ``n_shares``, which is null for an ordinary key."""
+    schema = f"busy_key {rows.schema[key].dataType.simpleString()}, n_shares int"
+    shares = F.broadcast(local_table(rows.sparkSession, list(busy.items()), schema))
+    return rows.join(shares, F.col(key).eqNullSafe(F.col("busy_key")), "left").drop("busy_key")
 
 
-def _scatter(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+def _scatter(rows: DataFrame, key: str, busy: dict) -> DataFrame:
     """Deal a busy key's rows to its shares by input partition, which also separates exact copies."""
     share = F.coalesce(F.pmod(F.spark_partition_id(), "n_shares"), F.lit(0))
-    return with_shares(rows, key, busy).withColumn("share_no", share).drop("n_shares")
+    return _with_shares(rows, key, busy).withColumn("share_no", share).drop("n_shares")
 
 
-def _replicate(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+def _replicate(rows: DataFrame, key: str, busy: dict) -> DataFrame:
     """Copy a busy key's row to each of its shares."""
-    return with_shares(rows, key, busy).selectExpr("*", "explode(sequence(0, coalesce(n_shares, 1) - 1)) AS share_no")
+    return _with_shares(rows, key, busy).selectExpr("*", "explode(sequence(0, coalesce(n_shares, 1) - 1)) AS share_no")
+
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, table_bytes: int, same_keys: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``table``, whose keys are unique: by broadcast if its measured size allows, else salted.
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
-    """Left-join ``table``, whose keys are unique: by broadcast if its measured size allows, else salted."""
+    Where ``rows`` is costly to compute, ``same_keys`` is a cheaper frame in which to look for busy keys.
+    """
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, "left")
-    busy = busy_keys(rows, key)
-    if busy is None:
+    busy = busy_keys(rows if same_keys is None else same_keys, key)
+    if not busy:
         return rows.join(table, key, "left")
     joined = _scatter(rows, key, busy).join(_replicate(table, key, busy), [key, "share_no"], "left")
     return joined.drop("share_no", "n_shares")
@@ -79,7 +87,7 @@ def attach_identity(payments: DataFrame, identity: DataFrame, indicator: str | N
     """
     left, right = with_suffixes(payments, identity.withColumn("_matched", F.lit(True)))
     busy = busy_keys(identity, ID)
-    if busy is None:
+    if not busy:
         joined = left.join(right, ID, "left")
     else:
         # A busy id has identity rows for certain, so a share that received none must not add a row.

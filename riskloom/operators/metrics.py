@@ -183,6 +183,7 @@ def estimated_ranking(rows: DataFrame, score: str) -> DataFrame:
 
 
 def _rank_bins(scores: DataFrame, edges: list[float]) -> DataFrame:
+    """There are two bins per edge at most, so one window may hold them all."""
     splits = sorted({-math.inf, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
     binned = Bucketizer(splits=splits, inputCol="threshold", outputCol="bin").transform(scores)
     counts = binned.groupBy("bin").agg(F.min("threshold").alias("threshold"), *class_counts())

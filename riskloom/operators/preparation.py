@@ -60,16 +60,19 @@ class TextCodes:
         measured = table.groupBy("column_name").agg(F.expr(extent)).collect()
         return cls(table, {name: found.asDict() for name, found in sorted(measured)})
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each learned text column by its codes. Text that was not learned takes the next code."""
+    def encode(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Replace each learned text column by its codes. Text that was not learned takes the next code.
+
+        ``source`` holds the same text before any join, and is sampled if a dictionary is too large to broadcast.
+        """
         short = {name: e for name, e in self.extents.items() if e["n_codes"] == len(e["first_categories"])}
         rows = rows.withColumns({name: F.expr(place_among(name, e["first_categories"])) for name, e in short.items()})
         for name, extent in self.extents.items():
             if name in short:
                 continue
             codes = self.table.where(F.col("column_name") == name).selectExpr("category AS _text", "code AS _code")
-            keyed = rows.withColumn("_text", F.expr(f"coalesce(string({quoted(name)}), '{UNKNOWN}')"))
-            coded = lookup_join(keyed, codes, "_text", extent["n_bytes"])
+            text = f"coalesce(string({quoted(name)}), '{UNKNOWN}') AS _text"
+            coded = lookup_join(rows.selectExpr("*", text), codes, "_text", extent["n_bytes"], source.selectExpr(text))
             rows = coded.withColumn(name, F.expr(f"coalesce(_code, {extent['n_codes']})")).drop("_text", "_code")
         return rows
 
@@ -117,7 +120,8 @@ class Preparation:
         filled = _filled(joined.selectExpr(*map(quoted, inputs)), self.medians)
         derived = self.cards.attach(filled).withColumns(derived_features(self.cards.own_or_overall()))
         keys = f"bigint({ID}) AS {ID}", f"int({LABEL}) AS {LABEL}", f"bigint({TIME}) AS {TIME}"
-        return self.codes.encode(derived).selectExpr(*keys, *map(quoted, dict.fromkeys([*self.features, CARD])))
+        encoded = self.codes.encode(derived, joined)
+        return encoded.selectExpr(*keys, *map(quoted, dict.fromkeys([*self.features, CARD])))
 
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession

@@ -117,5 +117,4 @@ def trailing_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = SavedModels.load(spark, data_dir)
     vectors = saved.vectors(saved.payments, *TIME_ORDER)
     standardized = vectors.withColumn(FEATURES, saved.features.sequence_scaler.column())
-    smoothed = history.with_trailing_means(standardized, width=len(saved.features.names))
-    return smoothed.select(ID, "n_in_frame", "feature_means")
+    return history.with_trailing_means(standardized).select(ID, "n_in_frame", "feature_means")

@@ -32,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a checkpoint once nothing refers to it, which a long-running stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _setup_lock = threading.RLock()
@@ -46,9 +48,14 @@ def build_session(name: str = "riskloom", master: str | None = None, settings: d
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in ``SESSION_DEFAULTS`` without overriding any choice of the session's owner."""
-    for key, value in SESSION_DEFAULTS.items():
+    """Fill in ``SESSION_DEFAULTS``, and a shuffle partition per core on a single machine. Nothing is overridden."""
+    sized = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if _is_local(spark) else {}
+    for key, value in (SESSION_DEFAULTS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -62,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         named = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not named and not context.master.startswith("local"):
+            if not named and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="riskloom-"))
         return named or context.getCheckpointDir()

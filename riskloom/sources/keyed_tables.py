@@ -31,7 +31,17 @@ class KeyedTables:
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with ``only``, just those whose key occurs there."""
-        return self._current(name, files.read_json(self.spark, self._index)[name], only)
+        entry, key = files.read_json(self.spark, self._index)[name], self.keys[name]
+
+        def scan(parts: list[str]) -> DataFrame:
+            rows = self._scan(entry, parts)
+            return rows if only is None else rows.join(only.select(key), key, "left_semi")
+
+        base = scan([entry["base"]]).drop("change_no")
+        if not entry["changes"]:
+            return base
+        changed = scan(entry["changes"])
+        return base.join(changed.select(key), key, "left_anti").unionByName(_newest(changed, key))
 
     def upsert(self, **changes: DataFrame) -> None:
         """Insert or replace rows in the named tables, in all of them or in none. The first call creates them."""
@@ -40,29 +50,23 @@ class KeyedTables:
         files.write_json(self.spark, self._index, index | dict(zip(changes, concurrently(self.spark, *writes))))
 
     def _add(self, name: str, entry: dict | None, rows: DataFrame) -> dict:
+        """Write ``rows``, and return the table's new entry. Many change sets are merged; the base never is."""
         part = f"{name}/{uuid.uuid4().hex}"
         if entry is None:
             rows.write.parquet(f"{self.folder}/{part}")
-            return {"schema": rows.schema.jsonValue(), "base": part, "changes": []}
-        conformed = rows.to(StructType.fromJson(entry["schema"]).toNullable())
+            return {"schema": rows.schema.toNullable().jsonValue(), "base": part, "changes": []}
+        conformed = rows.to(StructType.fromJson(entry["schema"]))
         conformed.withColumn("change_no", F.lit(len(entry["changes"]))).write.parquet(f"{self.folder}/{part}")
-        entry = entry | {"changes": [*entry["changes"], part]}
-        if len(entry["changes"]) > MAX_CHANGE_SETS:
-            return self._add(name, None, self._current(name, entry))
-        return entry
+        parts = [*entry["changes"], part]
+        if len(parts) > MAX_CHANGE_SETS:
+            return self._add(name, entry | {"changes": []}, _newest(self._scan(entry, parts), self.keys[name]))
+        return entry | {"changes": parts}
 
-    def _current(self, name: str, entry: dict, only: DataFrame | None = None) -> DataFrame:
-        key = self.keys[name]
+    def _scan(self, entry: dict, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"]).add("change_no", "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
-        def scan(parts: list[str]) -> DataFrame:
-            schema = StructType.fromJson(entry["schema"]).add("change_no", "integer")
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-            return rows if only is None else rows.join(only.select(key), key, "left_semi")
 
-        base = scan([entry["base"]]).drop("change_no")
-        if not entry["changes"]:
-            return base
-        changed = scan(entry["changes"])
-        age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("change_no")))
-        newest = changed.withColumn("change_age", age).where("change_age = 1").drop("change_age", "change_no")
-        return base.join(changed.select(key), key, "left_anti").unionByName(newest)
+def _newest(changes: DataFrame, key: str) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("change_no")))
+    return changes.withColumn("change_age", age).where("change_age = 1").drop("change_age", "change_no")
