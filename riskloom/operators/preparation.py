@@ -113,8 +113,11 @@ class Preparation:
     def transform(self, joined: DataFrame) -> DataFrame:
         """Id, label, time, the kept columns and the derived features. No row depends on another.
 
-        A card column too sparse to be a feature comes last, since sequences are still grouped by it.
+        New payments need no label column. A card column too sparse to be a feature comes last, since
+        sequences are still grouped by it.
         """
+        if LABEL not in joined.columns:
+            joined = joined.withColumn(LABEL, F.lit(None))
         inputs = list(dict.fromkeys([*REQUIRED_COLUMNS, *self.kept]))
         require_columns(joined, inputs, "the saved preparation")
         filled = _filled(joined.selectExpr(*map(quoted, inputs)), self.medians)

@@ -19,7 +19,7 @@ from riskloom.schema import CARD, FEATURES, ID, MESSAGE_KEY, RECEIVED, TIME, TIM
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
 from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
-from riskloom.streaming.monitors import latest_per_card
+from riskloom.streaming.monitors import last_five, latest_per_card
 
 ALERT_SCHEMA = f"""transaction_idx bigint, fraud_probability double, is_fraud boolean, risk_level string,
                    top_reasons array<struct<feature: string, contribution_pct: double, direction: string>>,
@@ -81,7 +81,7 @@ class ArrivalDecisions:
         self._deployment, self._payments, self._folder = deployment, deployment.saved.payments, folder
         self._tables = KeyedTables(self._payments.sparkSession, f"{folder}/tables", {"cards": CARD, "decisions": ID})
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(self._payments))
+            stored = self._vectors(as_oldest_version(last_five(self._payments)))
             nothing = self._decide(stored.limit(0).withColumn("is_correction", F.lit(False)), stored.limit(0))
             self._tables.upsert(cards=latest_per_card(stored, ARRIVAL_ORDER), decisions=nothing)
 

@@ -49,11 +49,15 @@ def stream_hourly_fraud_rate(spark: SparkSession, data_dir: str, out_dir: str |
     return rates.read()
 
 
+def last_five(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """Each card's last five rows."""
+    return first_per_group(rows.where(F.col(CARD).isNotNull()), [CARD], list(map(F.desc, order)), HISTORY_LENGTH)
+
+
 def latest_per_card(vectors: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """(card1, latest): each card's last five rows as an array of (order..., features), oldest first."""
-    carded = vectors.where(F.col(CARD).isNotNull())
-    last = first_per_group(carded, [CARD], [F.desc(name) for name in order], HISTORY_LENGTH)
-    return last.groupBy(CARD).agg(F.sort_array(F.collect_list(F.struct(*order, FEATURES))).alias("latest"))
+    """(card1, latest): the ``last_five`` as an array of (order..., features), oldest first."""
+    latest = F.sort_array(F.collect_list(F.struct(*order, FEATURES)))
+    return last_five(vectors, order).groupBy(CARD).agg(latest.alias("latest"))
 
 
 class CardRisk:
@@ -67,7 +71,7 @@ class CardRisk:
         self._saved, self._folder = saved, folder
         self._tables = KeyedTables(saved.payments.sparkSession, f"{folder}/tables", {"cards": CARD, "versions": ID})
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(saved.payments))
+            stored = self._vectors(as_oldest_version(last_five(saved.payments)))
             self._tables.upsert(cards=self._card_rows(stored), versions=stored.limit(0))
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:

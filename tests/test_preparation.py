@@ -62,6 +62,7 @@ def test_saved_state_handles_unseen_text_and_cards(spark, prepared):
     new = local_table(spark, [(7, None, 0, 400.0, 5, "kiosk", float("nan"), None)], schema)
     preparation = Preparation.load(spark, f"{prepared}/state")
     row = preparation.transform(new).first()
+    assert preparation.transform(new.drop("is_fraud")).first() == row
     assert (row.is_fraud, row.channel, row.count1, row.device) == (None, 4, 2.5, 2)
     assert row.amt_vs_mean == pytest.approx(400 - 2321 / 6)
     with pytest.raises(MissingInputError, match="count1"):
@@ -70,6 +71,13 @@ def test_saved_state_handles_unseen_text_and_cards(spark, prepared):
         Preparation.fit(new.drop("is_fraud", "card1"))
 
 
+def test_a_table_without_text_or_identity_columns(spark):
+    columns = "id AS transaction_id", "0 AS is_fraud", "id AS transaction_dt", "id AS transaction_amt", "1 AS card1"
+    payments = spark.range(3).selectExpr(*columns)
+    processed = Preparation.fit(payments).transform(payments)
+    assert [row.amt_vs_mean for row in sorted(processed.collect())] == [-1, 0, 1]
+
+
 def test_a_dropped_card_column_still_groups_the_means(spark, small_data, tmp_path):
     def thin_out(rows):
         return [row | {"card1": None} if i % 3 else row for i, row in enumerate(rows[:90])]
