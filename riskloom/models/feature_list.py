@@ -57,14 +57,21 @@ class FeatureList:
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns of a payment that its vector is made from."""
+        return list(dict.fromkeys([TIME, AMOUNT, CARD, *(name for name in self.names if name not in DERIVED_FEATURES)]))
+
+    def narrow(self, payments: DataFrame, *keep: str) -> DataFrame:
+        """Only the columns ``keep`` and the ``input_columns``, which must all be there."""
+        require_columns(payments, self.input_columns, "the saved feature list")
+        return payments.selectExpr(*map(quoted, dict.fromkeys([*keep, *self.input_columns])))
+
     def with_vectors(self, payments: DataFrame, cards: CardMeans, keep: Sequence[str] = ()) -> DataFrame:
         """The columns ``keep``, each feature's own column, and ``features``, the model vector. Works on streams too."""
-        inputs = [TIME, AMOUNT, CARD, *(name for name in self.names if name not in DERIVED_FEATURES)]
-        require_columns(payments, inputs, "the saved feature list")
-        needed = payments.selectExpr(*map(quoted, dict.fromkeys([*keep, *inputs])))
         text = set(text_columns(payments))
         vector = fragments.array(feature.entry_sql(feature.name in text) for feature in self.features)
-        derived = cards.attach(needed).withColumns(derived_features(cards.own_or_overall()))
+        derived = cards.attach(self.narrow(payments, *keep)).withColumns(derived_features(cards.own_or_overall()))
         return derived.selectExpr("*", f"{vector} AS {FEATURES}")
 
     def audit(self, payments: DataFrame, cards: CardMeans) -> DataFrame:

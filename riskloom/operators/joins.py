@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import task_count
+from riskloom.runtime import materialize, task_count
 from riskloom.schema import ID, require_columns
 from riskloom.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 64 << 20
+BYTES_PER_KEY = 16
 BUSY_KEY_ROWS = 20_000
 MAX_BUSY_KEYS = 100_000
 # A key with BUSY_KEY_ROWS rows shows up about this often in the sample that looks for it.
@@ -20,6 +21,16 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of an integer key, for picking their rows out of a much larger table.
+
+    They are marked for broadcast if their count allows. Left to itself, Spark would find that out only after
+    shuffling the large table.
+    """
+    keys = materialize(rows.select(key).distinct())
+    return F.broadcast(keys) if fits_broadcast(keys.count() * BYTES_PER_KEY) else keys
+
+
 def busy_keys(rows: DataFrame, key: str) -> dict:
     """The values of ``key`` that are too common for one task, each with the number of shares it should get.
 

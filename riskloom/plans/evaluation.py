@@ -10,6 +10,7 @@ from riskloom.models.ensemble import SCORE_COLUMNS, BlendSettings
 from riskloom.models.forest import Forest
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.operators import metrics
+from riskloom.operators.joins import key_set
 from riskloom.operators.profiling import fraud_counts
 from riskloom.operators.versions import current_versions
 from riskloom.plans.scores import Deployment, assess_ensemble, ensemble_entries, score_payments
@@ -150,7 +151,7 @@ def feed_decision_quality(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Judge the deployed models on new feed payments whose label has come in, which calibration never saw."""
     deployment = Deployment.open(spark, data_dir, f"{out_dir or new_folder(spark, 'feed-quality')}/settings")
     saved, feed = deployment.saved, current_versions(read_spread(spark, data_dir, "payment_feed"))
-    corrected = saved.payments.select(ID).join(feed.select(ID), ID, "left_semi")
+    corrected = saved.payments.select(ID).join(key_set(feed, ID), ID, "left_semi")
     unseen = feed.where(f"{LABEL} IS NOT NULL").join(corrected, ID, "left_anti")
     blended = materialize(deployment.decide(saved.vectors(unseen, LABEL)))
     return _compare_models(blended, deployment.settings, metrics.column_aucs(blended, list(SCORE_COLUMNS.values())))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
 from riskloom.functions.fragments import parsed_bigint, parsed_double, quoted
+from riskloom.operators.joins import key_set
 from riskloom.runtime import materialize
 from riskloom.schema import AMOUNT, CARD, ID, LABEL, TIME
 from riskloom.sources.csv_tables import unless_absent
@@ -162,16 +163,15 @@ def take_in(lines: DataFrame, layout: Sequence[Field] = PAYMENT_EXPORT) -> Intak
     names = [field.name for field in layout]
     checked = materialize(validate(lines.withColumn("line_key", F.monotonically_increasing_id()), layout))
     first_lines = checked.where("split_start = 0").groupBy("path").agg(F.min("line_key").alias("line_key"))
-    headers = materialize(
-        checked.join(first_lines, "line_key", "left_semi").select("file_name", "line_key", "line_text")
-    )
+    header_keys = key_set(first_lines, "line_key")
+    headers = checked.join(header_keys, "line_key", "left_semi").select("file_name", "line_text")
 
     as_declared = " AND ".join(f"{quoted(name)} <=> {fragments.text(name)}" for name in names)
     wrong = split_fields(headers, names).where(f"NOT ({as_declared})").orderBy("file_name").first()
     if wrong:
         raise HeaderError(f"{wrong.file_name} begins with {wrong.line_text!r}, not with {','.join(names)!r}")
 
-    faulty = checked.where("reason IS NOT NULL AND line_text != ''").join(headers, "line_key", "left_anti")
+    faulty = checked.where("reason IS NOT NULL AND line_text != ''").join(header_keys, "line_key", "left_anti")
     return Intake(
         accepted=checked.where("reason IS NULL").select("file_name", *map(quoted, names)),
         rejected=faulty.select("file_name", "reason", "column_name", "line_text"),

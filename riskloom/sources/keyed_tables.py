@@ -30,12 +30,12 @@ class KeyedTables:
         return files.exists(self.spark, self._index)
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``only``, just those whose key occurs there."""
+        """The table's current rows; with ``only``, a frame of keys, just the rows that have one of them."""
         entry, key = files.read_json(self.spark, self._index)[name], self.keys[name]
 
         def scan(parts: list[str]) -> DataFrame:
             rows = self._scan(entry, parts)
-            return rows if only is None else rows.join(only.select(key), key, "left_semi")
+            return rows if only is None else rows.join(only, key, "left_semi")
 
         base = scan([entry["base"]]).drop("change_no")
         if not entry["changes"]:

@@ -10,6 +10,7 @@ from riskloom.models.ensemble import SCORE_COLUMNS
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.models.scoring import HISTORY
 from riskloom.operators.history import with_card_history
+from riskloom.operators.joins import key_set
 from riskloom.operators.ordering import first_per_group
 from riskloom.operators.versions import as_oldest_version
 from riskloom.plans.explanations import explain_flagged, explanation_records, reason_rows
@@ -86,17 +87,19 @@ class ArrivalDecisions:
             self._tables.upsert(cards=latest_per_card(stored, ARRIVAL_ORDER), decisions=nothing)
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return start_batches(feed, self.apply, self._folder, trigger)
+        messages = self._deployment.saved.features.narrow(feed, *MESSAGE_KEY)
+        return start_batches(messages, self.apply, self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Decide on the payments that are new in ``batch``. Repeating a batch changes nothing."""
-        decided = self._tables.read("decisions", only=batch)
-        first_messages = first_per_group(self._vectors(batch), [ID], [RECEIVED], 1).join(decided, ID, "left_anti")
-        corrected = self._payments.join(batch, ID, "left_semi").select(ID, F.lit(True).alias("is_correction"))
-        arrivals = materialize(first_messages.join(corrected, ID, "left").fillna({"is_correction": False}))
+        first_messages = materialize(self._vectors(first_per_group(batch, [ID], [RECEIVED], 1)))
+        ids = key_set(first_messages, ID)
+        undecided = first_messages.join(self._tables.read("decisions", only=ids), ID, "left_anti")
+        corrected = self._payments.join(ids, ID, "left_semi").select(ID, F.lit(True).alias("is_correction"))
+        arrivals = materialize(undecided.join(corrected, ID, "left").fillna({"is_correction": False}))
 
         live = arrivals.where("NOT is_correction").drop("is_correction")
-        earlier = materialize(self._tables.read("cards", only=live).selectExpr(CARD, "inline(latest)"))
+        earlier = materialize(self._tables.read("cards", only=key_set(live, CARD)).selectExpr(CARD, "inline(latest)"))
         self._tables.upsert(
             cards=latest_per_card(earlier.unionByName(live), ARRIVAL_ORDER), decisions=self._decide(arrivals, earlier)
         )

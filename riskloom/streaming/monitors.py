@@ -11,10 +11,11 @@ from riskloom.functions.payments import HOUR, period_start
 from riskloom.models.saved import NETWORKS, SavedModels
 from riskloom.models.scoring import HISTORY, with_sequence_probability
 from riskloom.operators.history import HISTORY_LENGTH
+from riskloom.operators.joins import key_set
 from riskloom.operators.ordering import first_per_group
-from riskloom.operators.versions import CorrectableTotals, as_oldest_version, newer_versions
+from riskloom.operators.versions import CorrectableTotals, as_oldest_version, current_versions, newer_versions
 from riskloom.runtime import materialize, new_folder
-from riskloom.schema import CARD, FEATURES, ID, LABEL, RECEIVED, TIME, TIME_ORDER
+from riskloom.schema import CARD, FEATURES, ID, LABEL, MESSAGE_KEY, RECEIVED, TIME, TIME_ORDER
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
 from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
@@ -75,17 +76,20 @@ class CardRisk:
             self._tables.upsert(cards=self._card_rows(stored), versions=stored.limit(0))
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return start_batches(feed, self.apply, self._folder, trigger)
+        return start_batches(self._saved.features.narrow(feed, *MESSAGE_KEY), self.apply, self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert the cards that ``batch`` changes. Repeating a batch changes nothing."""
-        known = self._tables.read("versions", only=batch).select(ID, RECEIVED)
-        changes = materialize(newer_versions(self._vectors(batch), known).drop("replaced"))
-        short = materialize(self._cards_losing_a_payment(changes))
-        gaining = changes.select(CARD).distinct().join(short, CARD, "left_anti")
+        offered = materialize(self._vectors(current_versions(batch)))
+        ids = key_set(offered, ID)
+        known = self._tables.read("versions", only=ids).select(*MESSAGE_KEY)
+        changes = materialize(newer_versions(offered, known).drop("replaced"))
+        short = materialize(self._lost_payments(changes, ids).distinct())
+
+        gaining = key_set(changes.join(short, CARD, "left_anti"), CARD)
         earlier = self._tables.read("cards", only=gaining).selectExpr(CARD, "inline(latest)")
         if not short.isEmpty():
-            earlier = earlier.unionByName(self._all_payments_of(short).drop(RECEIVED))
+            earlier = earlier.unionByName(self._all_payments_of(key_set(short, CARD)).drop(RECEIVED))
         current = earlier.join(changes, ID, "left_anti").unionByName(changes.drop(RECEIVED))
         self._tables.upsert(cards=self._card_rows(current, emptied=short), versions=changes)
 
@@ -97,12 +101,11 @@ class CardRisk:
     def _vectors(self, rows: DataFrame) -> DataFrame:
         return self._saved.vectors(rows, CARD, RECEIVED, *TIME_ORDER)
 
-    def _cards_losing_a_payment(self, changes: DataFrame) -> DataFrame:
-        """The cards with a kept payment that ``changes`` moves to another card or to an earlier time."""
+    def _lost_payments(self, changes: DataFrame, ids: DataFrame) -> DataFrame:
+        """The card of each kept payment that ``changes`` moves to another card or to an earlier time."""
         kept = self._tables.read("cards").selectExpr(CARD, "inline(arrays_zip(latest_ids, latest_times))")
-        rewritten = kept.toDF("old_card", ID, "old_time").join(changes, ID)
-        moved = rewritten.where(f"NOT {CARD} <=> old_card OR {TIME} < old_time")
-        return moved.selectExpr(f"old_card AS {CARD}").distinct()
+        rewritten = kept.toDF("old_card", ID, "old_time").join(ids, ID, "left_semi").join(changes, ID)
+        return rewritten.where(f"NOT {CARD} <=> old_card OR {TIME} < old_time").selectExpr(f"old_card AS {CARD}")
 
     def _all_payments_of(self, cards: DataFrame) -> DataFrame:
         versions = self._tables.read("versions")
