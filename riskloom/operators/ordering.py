@@ -41,20 +41,21 @@ def running_totals(rows: DataFrame, order: Order, measures: Sequence[str], by: S
     ``order`` must be unique within a group, as it is for counts per distinct value.
     """
     ranged = _sorted_ranges(rows, [*by, *order])
-    group = Window.partitionBy(*by)
-    spans = ranged.groupBy(*by, "range_no").agg(*(F.sum(m).alias(m) for m in measures))
-    offsets = spans.select(
-        *by,
-        "range_no",
+    # Joining on a struct lets a null group match itself.
+    group, span = Window.partitionBy(*by), F.struct("range_no", *by) if by else F.col("range_no")
+    sums = ranged.groupBy(*by, "range_no").agg(*(F.sum(m).alias(m) for m in measures))
+    offsets = sums.select(
+        span.alias("range_key"),
         *((F.sum(m).over(group.orderBy("range_no")) - F.col(m)).alias(f"before_{m}") for m in measures),
         *(F.sum(m).over(group).alias(f"total_{m}") for m in measures),
     )
-    so_far = Window.partitionBy(*by, "range_no").orderBy("range_place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range_key").orderBy("range_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({f"running_{m}": F.sum(m).over(so_far) for m in measures})
-        .join(offsets, [*by, "range_no"])
+        ranged.withColumn("range_key", span)
+        .withColumns({f"running_{m}": F.sum(m).over(so_far) for m in measures})
+        .join(offsets, "range_key")
         .withColumns({f"running_{m}": F.expr(f"running_{m} + before_{m}") for m in measures})
-        .drop("range_no", "range_place", *(f"before_{m}" for m in measures))
+        .drop("range_key", "range_no", "range_place", *(f"before_{m}" for m in measures))
     )
 
 

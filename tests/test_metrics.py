@@ -25,6 +25,12 @@ def test_hand_worked_ranking(spark):
     assert summary.best[1:] == (0.6, 1.0, 0.4, 4, 1)
 
 
+def test_null_is_a_group_like_any_other(spark, as_if_large):
+    values = [(*row, region) for row in BY_HAND for region in ("north", None)]
+    summary = metrics.ranking_summary(local_table(spark, values, f"{SCHEMA}, region string"), "score", by=["region"])
+    assert dict(summary.select("region", "roc_auc").collect()) == pytest.approx({"north": 11.5 / 15, None: 11.5 / 15})
+
+
 def test_hand_worked_class_report(spark):
     report = metrics.class_report(local_table(spark, BY_HAND, SCHEMA), F.col("score") > 0.6)
     lines = {row.report_row: row[1:] for row in report.collect()}
