@@ -121,10 +121,15 @@ class Preparation:
         inputs = list(dict.fromkeys([*REQUIRED_COLUMNS, *self.kept]))
         require_columns(joined, inputs, "the saved preparation")
         filled = _filled(joined.selectExpr(*map(quoted, inputs)), self.medians)
-        derived = self.cards.attach(filled).withColumns(derived_features(self.cards.own_or_overall()))
+        # Numbers that no lookup needs pass through the joins as one array, which is copied in a single step.
+        carried = [name for name in inputs if name in self.medians and name not in REQUIRED_COLUMNS]
+        loose = (quoted(name) for name in inputs if name not in carried)
+        packed = filled.selectExpr(*loose, f"{fragments.array(map(quoted, carried))} AS _carried")
+        derived = self.cards.attach(packed).withColumns(derived_features(self.cards.own_or_overall()))
         keys = f"bigint({ID}) AS {ID}", f"int({LABEL}) AS {LABEL}", f"bigint({TIME}) AS {TIME}"
-        encoded = self.codes.encode(derived, joined)
-        return encoded.selectExpr(*keys, *map(quoted, dict.fromkeys([*self.features, CARD])))
+        unpacked = {name: f"_carried[{place}] AS {quoted(name)}" for place, name in enumerate(carried)}
+        outputs = (unpacked.get(name, quoted(name)) for name in dict.fromkeys([*self.features, CARD]))
+        return self.codes.encode(derived, joined).selectExpr(*keys, *outputs)
 
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession
