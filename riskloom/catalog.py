@@ -12,7 +12,7 @@ from riskloom.plans import (
     stages,
     updates,
 )
-from riskloom.streaming import decisions, intake, monitors
+from riskloom.streaming import decisions, identity, intake, monitors
 
 JOBS = {
     job.__name__: job
@@ -88,7 +88,7 @@ JOBS = {
         stages.run_all_stages,
         stages.ensemble_time_holdout,
         intake.stream_csv_ingest,
-        intake.stream_identity_join,
+        identity.stream_identity_join,
         decisions.stream_ensemble_decisions,
         decisions.stream_fraud_alerts,
         decisions.stream_decisions_at_arrival,

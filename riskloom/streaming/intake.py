@@ -1,4 +1,4 @@
-"""Streams that take data in: CSV exports as they land, and identity facts for live payments."""
+"""A stream that takes in CSV exports as they land."""
 
 from functools import partial
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.joins import with_suffixes
 from riskloom.runtime import concurrently, new_folder
-from riskloom.schema import AMOUNT, ID, LABEL, MESSAGE_KEY
+from riskloom.schema import AMOUNT, LABEL
 from riskloom.sources import csv_records, deliveries, files
 from riskloom.sources.tables import local_table, read_table, write_table
-from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, Inbox, deliver_once
+from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, deliver_once
 
 LEDGER_SCHEMA = """file_name string, n_records bigint, n_accepted bigint, n_rejected bigint,
                    n_fraud bigint, total_amount double"""
@@ -69,37 +68,3 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         deliver_once(spark, landing_dir, number, partial(csv_records.land_exports, lines))
         start_csv_ingest(spark, landing_dir, out_dir).awaitTermination()
     return read_ledger(spark, out_dir)
-
-
-def start_identity_join(
-    feed: DataFrame, identity: DataFrame, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Append each message at once without identity, and again with every identity row that it meets.
-
-    An outer stream join would have to give up on late rows before it could emit an unmatched message.
-    """
-    messages, facts = with_suffixes(feed.dropDuplicates(list(MESSAGE_KEY)), identity)
-    matched = messages.join(facts, ID).withColumn("has_identity", F.lit(True))
-    enriched = matched.unionByName(messages.withColumn("has_identity", F.lit(False)), allowMissingColumns=True)
-    writer = enriched.writeStream.format("parquet").trigger(**trigger)
-    return writer.start(f"{out_dir}/enriched", checkpointLocation=f"{out_dir}/checkpoint")
-
-
-def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The left join so far: a message's row without identity counts only until it has a match."""
-    enriched = spark.read.parquet(f"{out_dir}/enriched")
-    matched, waiting = enriched.where("has_identity"), enriched.where("NOT has_identity")
-    return matched.unionByName(waiting.join(matched.select(ID).distinct(), ID, "left_anti"))
-
-
-def stream_identity_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enrich live payments with identity rows from a stream of their own, whichever side comes first."""
-    out_dir = out_dir or new_folder(spark, "identity-stream")
-    feed, identity = read_table(spark, data_dir, "payment_feed"), read_table(spark, data_dir, "payment_identity")
-    feed_inbox = Inbox(spark, f"{out_dir}/feed_inbox", feed.schema)
-    identity_inbox = Inbox(spark, f"{out_dir}/identity_inbox", identity.schema)
-    for turn, (messages, facts) in enumerate(zip(deliveries.by_arrival(feed), deliveries.by_key(identity, ID))):
-        concurrently(spark, partial(feed_inbox.deliver, turn, messages), partial(identity_inbox.deliver, turn, facts))
-        start_identity_join(feed_inbox.stream(), identity_inbox.stream(), out_dir).awaitTermination()
-    enriched = read_enriched(spark, out_dir)
-    return enriched.select(*MESSAGE_KEY, AMOUNT, "has_identity", "device", "device_info", "id_score")

@@ -10,9 +10,11 @@ from riskloom.models.saved import NETWORKS, TREES, SavedModels
 from riskloom.plans.explanations import reason_rows
 from riskloom.plans.ingest_sql import CSV_INGEST
 from riskloom.plans.scores import Deployment
+from riskloom.sources.batch_tables import BatchTable
 from riskloom.sources.deliveries import by_key
 from riskloom.sources.tables import read_table
 from riskloom.streaming import decisions, intake, monitors, results_sql
+from riskloom.streaming.identity import IdentityJoin, stream_identity_join
 from riskloom.streaming.inbox import Inbox
 from tests.support import as_pandas, assert_same_rows, run_sql
 
@@ -74,8 +76,38 @@ def test_identity_rows_come_before_and_after_their_message(spark, awkward_data,
     inbox = Inbox(spark, f"{tmp_path}/identity", identity.schema)
     for number, (feed, facts) in enumerate(zip(shuffled_feed, by_key(identity, "device_info", 3))):
         inbox.deliver(number, facts)
-        intake.start_identity_join(feed, inbox.stream(), str(tmp_path)).awaitTermination()
-    assert_matches(intake.read_enriched(spark, str(tmp_path)), results_sql.ENRICHED_MESSAGES, awkward_data)
+        join = IdentityJoin(spark, str(tmp_path), feed.schema, identity.schema)
+        join.start(feed, inbox.stream()).awaitTermination()
+    assert_matches(join.read(), results_sql.ENRICHED_MESSAGES, awkward_data)
+
+
+def test_identity_stream_recovers_from_a_stop_inside_a_batch(spark, awkward_data, tmp_path, monkeypatch):
+    append = BatchTable.append
+
+    def stop_once_both_sides_are_stored(table, batch_no, rows):
+        if batch_no == 1 and table.folder.endswith("enriched"):
+            raise InterruptedError
+        return append(table, batch_no, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(BatchTable, "append", stop_once_both_sides_are_stored)
+        stream_identity_join(spark, awkward_data, str(tmp_path))
+    resumed = stream_identity_join(spark, awkward_data, str(tmp_path))
+    assert_matches(resumed, results_sql.ENRICHED_MESSAGES, awkward_data)
+
+
+@pytest.mark.parametrize("facts_first", [True, False])
+def test_identity_stream_splits_a_busy_id_over_tasks(spark, as_if_large, tmp_path, facts_first):
+    feed = spark.range(50).selectExpr("id AS transaction_id", "1L AS received_dt")
+    facts = spark.range(0, 900, numPartitions=9).selectExpr("IF(id < 880, 7, id - 860) AS transaction_id", "1 AS x")
+    join = IdentityJoin(spark, str(tmp_path), feed.schema, facts.schema)
+    assert join.read().isEmpty()
+    batches = [(feed.limit(0), facts), (feed, facts.limit(0))]
+    for batch_no, sides in enumerate(batches if facts_first else batches[::-1]):
+        join.apply(batch_no, *sides)
+    assert dict(join.read().groupBy("has_identity").count().collect()) == {True: 900, False: 29}
+    busy = spark.read.parquet(f"{tmp_path}/enriched").where("transaction_id = 7")
+    assert as_pandas(busy.groupBy("_metadata.file_path").count())["count"].max() < 880
 
 
 def test_csv_stream_recovers_from_a_stop_inside_a_batch(spark, awkward_data, tmp_path, monkeypatch):
