@@ -1,27 +1,31 @@
-"""The command line: ``python -m riskloom list | run JOB | stage STAGE``."""
+"""The command line: ``python -m riskloom list | describe JOB | run JOB | stage STAGE | decide RUN``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
-from inspect import signature
+from inspect import getdoc, signature
 
 from riskloom.catalog import JOBS
 from riskloom.plans.stages import STAGE_INPUTS, Stages
 from riskloom.runtime import build_session
 from riskloom.schema import MissingInputError
 from riskloom.sources.csv_records import HeaderError
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import read_table, write_table
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Payment-fraud analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    describe = commands.add_parser("describe", help="explain a job and its result")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
     run = commands.add_parser("run", help="run a job and store its result in OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     stage = commands.add_parser("stage", help="run one stage of run_all_stages from the output of earlier ones")
     stage.add_argument("stage", choices=STAGE_INPUTS)
-    for command in (run, stage):
+    decide = commands.add_parser("decide", help="decide on new raw payments with what run_all_stages learned")
+    decide.add_argument("run_dir", metavar="RUN", help="output folder of that run")
+    for command in (run, stage, decide):
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", required=True, help="folder for everything that is written")
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -35,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
+    if args.command == "describe":
+        print(getdoc(JOBS[args.job]))
+        return
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
@@ -42,6 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if args.command == "stage":
             Stages(spark, args.input, args.output).run(args.stage)
+        elif args.command == "decide":
+            raw = (read_table(spark, args.input, name) for name in ("payments", "payment_identity"))
+            write_table(Stages(spark, args.input, args.run_dir).decide(*raw), f"{args.output}/result").show()
         else:
             job = JOBS[args.job]
             outputs = {"out_dir": args.output} if "out_dir" in signature(job).parameters else {}

@@ -21,13 +21,22 @@ NEIGHBOUR_TOLERANCE = 1.0
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw payments into the ordered numeric vectors that the saved models expect."""
+    """Turn raw payments into the ordered numeric vectors that the saved models expect.
+
+    Returns each payment's id, label and ``features``. Gaps take the saved fill values and text its place among the
+    saved categories, so no entry is null. An error names any needed column that is lacking.
+    """
     saved = SavedModels.load(spark, data_dir)
     return saved.vectors(saved.payments, ID, LABEL)
 
 
 def feed_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the feed against the saved feature list: filled gaps, unlisted text and drift from the scaler."""
+    """Check the feed against the saved feature list: filled gaps, unlisted text and drift from the scaler.
+
+    Scoring accepts broken input without complaint, so this is where it shows. Returns a row per feature, over the
+    current version of each feed payment. A ``mean_standardized`` far from 0 means that the feature has moved since
+    training.
+    """
     saved = SavedModels.load(spark, data_dir)
     return saved.features.audit(current_versions(read_table(spark, data_dir, "payment_feed")), saved.cards)
 
@@ -39,14 +48,22 @@ def _numeric_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit both scalers: on legitimate payments for anomaly detection, and on all payments for sequences."""
+    """Fit both scalers: on legitimate payments for anomaly detection, and on all payments for sequences.
+
+    Returns a row per population ('legit' or 'all') and numeric feature, with the mean and the population standard
+    deviation. Gaps count as 0, and a constant feature gets scale 1 so that dividing by it is safe.
+    """
     vectors, names = _numeric_vectors(spark, data_dir)
     moments = feature_moments(vectors, {"legit": f"{LABEL} = 0", "all": "true"})
     return moments.selectExpr("population", f"{name_of(names)} AS feature", "mean_value", "scale_value")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise every payment's numeric features by the statistics of legitimate payments."""
+    """Standardise every payment's numeric features by the statistics of legitimate payments.
+
+    Fraud is kept out of the statistics so that it stands out against them. ``standardized`` follows the table's
+    column order, and is null if there is no legitimate payment.
+    """
     vectors, _ = _numeric_vectors(spark, data_dir)
     scaler = Scaler.fit(vectors.where(f"{LABEL} = 0"))
     standardized = scaler.column() if scaler else F.lit(None).cast("array<double>")
@@ -54,19 +71,31 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a repeatable random sample of exactly 10,000 payments, or all if there are fewer."""
+    """Store a repeatable random sample of exactly 10,000 payments, or all if there are fewer.
+
+    For exploring on a small machine. Every payment has the same chance, and the draw depends only on its id and the
+    seed. All columns are stored; the main ones are returned.
+    """
     sample = sampling.sample_exact(read_table(spark, data_dir, "payments"), SAMPLE_ROWS)
     stored = write_table(sample.hint("rebalance"), f"{out_dir or new_folder(spark, 'sampled')}/sample")
     return stored.select(ID, LABEL, TIME, AMOUNT, CARD)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split payments at random into 80% training and 20% test rows, with exact class shares."""
+    """Split payments at random into 80% training and 20% test rows, with exact class shares.
+
+    Fraud is so rare that a plain random split could leave the test rows short of it. Returns each payment's
+    ``data_split``, which does not depend on row order or file layout.
+    """
     return sampling.with_stratified_split(read_table(spark, data_dir, "payments").select(ID, LABEL))
 
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all payments in time order, and cut them into training, validation and test periods."""
+    """Number all payments in time order, and cut them into training, validation and test periods.
+
+    For testing a model on payments later than those it learned from. The last fifth is 'test', and the last tenth
+    of the rest 'validation'. ``row_position`` counts from 0, with the id deciding between equal times.
+    """
     payments = read_table(spark, data_dir, "payments").select(*TIME_ORDER)
     numbered, n_rows = with_position(payments, TIME_ORDER, name="row_position")
     period = sampling.period_of(sampling.period_sizes(n_rows), lambda cut: F.col("row_position") < cut)
@@ -79,17 +108,29 @@ def _fraud_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each fraud's five most similar other frauds, exactly."""
+    """Find each fraud's five most similar other frauds, exactly.
+
+    Returns a row per fraud and ``neighbour_rank``, with the Euclidean distance between the unscaled model vectors.
+    The smaller id wins a tie, and a double charge is a neighbour at distance 0.
+    """
     return nearest_neighbours(_fraud_vectors(spark, data_dir))
 
 
 def approx_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five near frauds per fraud at a fraction of the cost; none is over twice as far as the true one."""
+    """Find five near frauds per fraud at a fraction of the cost; none is over twice as far as the true one.
+
+    Has the columns of ``fraud_neighbours``, but searches a smaller radius. Every fraud still gets its five rows
+    with true distances, each at most twice that of the exact neighbour of the same rank.
+    """
     return nearest_neighbours(_fraud_vectors(spark, data_dir), tolerance=NEIGHBOUR_TOLERANCE)
 
 
 def oversample_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebalance payments to one fraud per ten legitimate rows, with synthetic frauds between real ones."""
+    """Rebalance payments to one fraud per ten legitimate rows, with synthetic frauds between real ones.
+
+    Returns every real payment, and enough synthetic ones to reach one fraud per ten legitimate payments. A
+    synthetic row has no id; ``base_id``, ``neighbour_id`` and ``gap`` record where it came from.
+    """
     return oversample(model_input_vectors(spark, data_dir))
 
 
@@ -103,17 +144,29 @@ def _sequence_examples(spark: SparkSession, data_dir: str, out_dir: str | None,
 
 
 def card_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store examples that pair each payment's label with the five payments before it on its card."""
+    """Store examples that pair each payment's label with the five payments before it on its card.
+
+    The stored examples hold whole model vectors; the result shows the history's ids and amounts, oldest first. A
+    card's first five payments give no example, nor does a payment without a card.
+    """
     return _sequence_examples(spark, data_dir, out_dir, by=CARD)
 
 
 def global_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store examples that pair each payment's label with the five payments before it on any card."""
+    """Store examples that pair each payment's label with the five payments before it on any card.
+
+    For patterns that span cards, such as a burst of fraud. As in ``card_sequences``, whole vectors are stored, ids
+    and amounts are returned, and a payment is never in its own history.
+    """
     return _sequence_examples(spark, data_dir, out_dir, by=None)
 
 
 def trailing_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every standardised feature over each payment and the five before it in the whole flow."""
+    """Smooth every standardised feature over each payment and the five before it in the whole flow.
+
+    Returns each payment's ``feature_means`` in the order of the saved feature list. ``n_in_frame`` is 6, except for
+    the very first payments.
+    """
     saved = SavedModels.load(spark, data_dir)
     vectors = saved.vectors(saved.payments, *TIME_ORDER)
     standardized = vectors.withColumn(FEATURES, saved.features.sequence_scaler.column())

@@ -25,7 +25,11 @@ PROBABILITY_BANDS = 10
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the gateway score's full ROC curve, with a point for every distinct score."""
+    """Trace the gateway score's full ROC curve, with a point for every distinct score.
+
+    A point counts the payments at or above its threshold; point 0 flags nothing and has none. Payments without a
+    score are left out, and a rate is null if its class does not occur.
+    """
     return metrics.roc_points(read_table(spark, data_dir, "payments"), GATEWAY_SCORE)
 
 
@@ -35,30 +39,50 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the gateway score ranks fraud, by exact ROC AUC and average precision."""
+    """Measure how well the gateway score ranks fraud, by exact ROC AUC and average precision.
+
+    Returns one row, over the payments that have a score. Nothing is binned: ties count half in the AUC, and
+    precision is not interpolated.
+    """
     return metrics.ranking_summary(read_table(spark, data_dir, "payments"), GATEWAY_SCORE).drop("best")
 
 
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the gateway score that best separates the classes; no row if none separates them at all."""
+    """Choose the gateway score that best separates the classes; no row if none separates them at all.
+
+    Best means the largest recall minus false alarm rate, and the higher score on a tie. ``n_on_threshold`` counts
+    the payments whose fate depends on whether a rule says 'above' or 'at least'.
+    """
     summary = metrics.ranking_summary(read_table(spark, data_dir, "payments"), GATEWAY_SCORE)
     return summary.where("best IS NOT NULL").select("best.*").drop("gain")
 
 
 def approx_roc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the gateway score's AUC and best threshold without sorting its values."""
+    """Estimate the gateway score's AUC and best threshold without sorting its values.
+
+    Returns one row. The counts are exact; the AUC and the threshold come from bins at the frauds' quantiles, and
+    are null if a class does not occur.
+    """
     return metrics.estimated_ranking(read_table(spark, data_dir, "payments"), GATEWAY_SCORE)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 of flagging gateway scores above 0.5, per class and averaged."""
+    """Report precision, recall and F1 of flagging gateway scores above 0.5, per class and averaged.
+
+    Always returns the rows 'Legit', 'Fraud', 'accuracy', 'macro avg' and 'weighted avg'. Payments without a score
+    are left out, and a ratio of nothing is 0.
+    """
     score = F.col(GATEWAY_SCORE)
     scored = read_table(spark, data_dir, "payments").where(score.isNotNull() & ~F.isnan(score))
     return metrics.class_report(scored, exceeds(score))
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen every numeric column, however sparse, for how well it alone separates fraud."""
+    """Screen every numeric column, however sparse, for how well it alone separates fraud.
+
+    Each column is judged on the payments that have it. An AUC below 0.5 is as useful as one above: it means that
+    frauds have the lower values.
+    """
     payments = read_table(spark, data_dir, "payments")
     ranked = metrics.screen_columns(payments, numeric_columns(payments, NOT_FEATURES))
     return ranked.selectExpr("column_name AS feature", "n_scored AS n_present", "n_fraud", "roc_auc")
@@ -75,7 +99,11 @@ def auc_by_stage(vectors: DataFrame, forest: Forest, every: int = TREES_PER_STAG
 
 
 def staged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how the saved tree model's AUC grows as trees are added."""
+    """Track how the saved tree model's AUC grows as trees are added.
+
+    Returns a row for the first tree, every hundredth after it, and the last. A curve that has gone flat shows that
+    fewer trees would do.
+    """
     saved = SavedModels.load(spark, data_dir, TREES)
     return auc_by_stage(saved.payment_vectors(LABEL), saved.forest)
 
@@ -93,7 +121,11 @@ def _decision_quality(flagged: Column) -> list[Column]:
 
 
 def weekly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the saved tree model week by week, to see whether it needs retraining."""
+    """Watch the saved tree model week by week, to see whether it needs retraining.
+
+    Returns each week's volume, mean probability, AUC, and precision and recall at 0.5. A payment counts in the week
+    it was made, however late it was booked. A week with one class has no AUC.
+    """
     saved = SavedModels.load(spark, data_dir, TREES)
     week_no = (period_start(F.col(TIME), WEEK) / WEEK).cast("bigint")
     vectors = saved.payment_vectors(TIME, LABEL).withColumn("week_no", week_no).drop(TIME)
@@ -141,7 +173,11 @@ def _compare_models(blended: DataFrame, settings: BlendSettings, aucs: dict[str,
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the three saved models and their blend: mean score, AUC and the quality of their decisions."""
+    """Compare the three saved models and their blend: mean score, AUC and the quality of their decisions.
+
+    Returns four rows. Each model is judged at the threshold it would run with: 0.5 for trees and sequences, the
+    alarm threshold for the autoencoder, and the calibrated one for the blend.
+    """
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
     settings, aucs = assess_ensemble(ensemble, raw_scores)
     return _compare_models(settings.blend(raw_scores), settings, aucs)
@@ -158,7 +194,11 @@ def feed_decision_quality(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the three models agree, and how much fraud each combination of their flags holds."""
+    """Show where the three models agree, and how much fraud each combination of their flags holds.
+
+    Fraud in the rows where ``tree_flag`` is false and another flag is true is what the two networks add to the
+    trees. ``fraud_amount`` gives it in money.
+    """
     _, scores = score_payments(spark, data_dir, LABEL, AMOUNT)
     return scores.groupBy(
         exceeds(F.col("tree_score")).alias("tree_flag"),
@@ -168,7 +208,11 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the standard ensemble weights against every other split into positive tenths, by exact AUC."""
+    """Test the standard ensemble weights against every other split into positive tenths, by exact AUC.
+
+    Returns all 36 splits, from a single scoring of the payments. ``is_best`` marks one; a tie favours the trees and
+    then the autoencoder.
+    """
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
     triples = {f"blend_{t}_{a}": (t, a, 10 - t - a) for t in range(1, 9) for a in range(1, 10 - t)}
     formula = "({} * tree_score + {} * ae_score + {} * seq_score) / 10"
@@ -181,7 +225,11 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate each saved model and the ensemble, append a run for each to the run log, and return the log."""
+    """Evaluate each saved model and the ensemble, append a run for each to the run log, and return the log.
+
+    The log has a row per run and entry, so that runs with different metrics share one table. Earlier runs are never
+    changed. A metric is null where a missing class leaves it undefined.
+    """
     ensemble, raw_scores = score_payments(spark, data_dir, LABEL)
     (settings, aucs), (precision,) = concurrently(
         spark,

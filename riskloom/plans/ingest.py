@@ -23,14 +23,24 @@ def ingest_folder(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFr
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the archived CSV exports under their declared layout into a typed table, keeping bad lines out."""
+    """Read the archived CSV exports under their declared layout into a typed table, keeping bad lines out.
+
+    The lines are laid out as files and read as a landing folder would be. Returns the accepted records with their
+    file name, repeats included. Rejected lines go to a quarantine table, so one bad line never costs another. A
+    header that differs from the declared layout stops the job.
+    """
     landing_dir = new_folder(spark, "landing")
     csv_records.land_exports(read_table(spark, data_dir, "payment_csv"), landing_dir)
     return ingest_folder(spark, landing_dir, out_dir or new_folder(spark, "ingest"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List every rejected line with its place and first fault, so that the sender can fix it."""
+    """List every rejected line with its place and first fault, so that the sender can fix it.
+
+    ``reason`` is 'malformed' for broken quoting or a wrong field count, 'absent' for a required field without a
+    value, and 'bad_value' for one of the wrong type. For the last two, ``column_name`` is the leftmost field at
+    fault.
+    """
     checked = csv_records.validate(csv_records.records_of(read_spread(spark, data_dir, "payment_csv")))
     rejected = checked.where("reason IS NOT NULL")
     listed = rejected.select("line_id", "file_name", "line_no", "reason", "column_name", "line_text")
@@ -43,18 +53,30 @@ def _well_formed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer from all well-formed records which export columns are integers, decimals or text."""
+    """Infer from all well-formed records which export columns are integers, decimals or text.
+
+    Meant for drafting or checking a declared layout. Returns a row per header column with its counts of absent,
+    numeric and other fields. Whole numbers with gaps count as double, and any junk makes a column text.
+    """
     return csv_tables.infer_types(_well_formed_fields(spark, data_dir), EXPORT_COLUMNS)
 
 
 def csv_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force the feature fields of well-formed records into numbers, with 0 for anything unreadable."""
+    """Force the feature fields of well-formed records into numbers, with 0 for anything unreadable.
+
+    The lenient alternative to quarantine: every well-formed record is kept, under its ``line_id``. ``n_coerced``
+    tells how many of its features had to be zeroed.
+    """
     features = [name for name in EXPORT_COLUMNS if name not in NOT_FEATURES]
     return csv_tables.coerce_numeric(_well_formed_fields(spark, data_dir).select("line_id", *features), features)
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export all payments as CSV, and return the fragile columns and each row's null count as read back."""
+    """Export all payments as CSV, and return the fragile columns and each row's null count as read back.
+
+    Returns a few telling columns of each payment as they were read back, and ``n_null`` over all columns. CSV has
+    one way to say nothing, so NaN and empty text return as null.
+    """
     payments = read_spread(spark, data_dir, "payments")
     path = f"{out_dir or new_folder(spark, 'export')}/payments_export.csv"
     csv_tables.write_csv(payments, path)

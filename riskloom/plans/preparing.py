@@ -63,14 +63,24 @@ def _with_kept_values(processed: DataFrame, preparation: Preparation) -> DataFra
 
 
 def prepare_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the processed table: join identity, drop sparse columns, fill gaps, derive features, encode text."""
+    """Build the processed table: join identity, drop sparse columns, fill gaps, derive features, encode text.
+
+    Every model learns from this table. A payment appears once per identity row, or once without any. Columns that
+    are more than half empty go; numbers are filled with their median and text with 'unknown'. The stored table has
+    named columns, while the result packs the surviving ones into ``kept_values``.
+    """
     payments, identity = read_spread(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
     preparation, processed = prepare(payments, identity, out_dir or new_folder(spark, "prepared"))
     return _with_kept_values(processed, preparation)
 
 
 def prepare_feed_with_saved_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save what preparation learns from history, and prepare the feed's current payments from that alone."""
+    """Save what preparation learns from history, and prepare the feed's current payments from that alone.
+
+    New payments must be coded exactly as the training rows were, so the feed teaches nothing. Text that history
+    never showed gets the first unused code, and a new card is compared with the overall mean amount. The columns
+    are those of ``prepare_payments``; the label may be null.
+    """
     out_dir = out_dir or new_folder(spark, "prepared-feed")
     identity = read_table(spark, data_dir, "payment_identity")
     learned, _ = learn_preparation(read_spread(spark, data_dir, "payments"), identity)
@@ -82,7 +92,12 @@ def prepare_feed_with_saved_state(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def join_identity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store payments with all their device and identity facts, and return the main ones."""
+    """Store payments with all their device and identity facts, and return the main ones.
+
+    No payment is lost, and one with several identity rows is repeated. ``has_identity`` separates a payment without
+    a match from one whose match is blank. A name that both sides use ends in ``_x`` for the payment and ``_y`` for
+    the identity.
+    """
     payments, identity = read_spread(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
     joined = attach_identity(payments, identity, indicator="has_identity")
     stored = write_table(joined, f"{out_dir or new_folder(spark, 'identity')}/joined")
@@ -91,19 +106,32 @@ def join_identity(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def identity_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the identity join will behave: unmatched and multiplied payments, conflicts and orphans."""
+    """Show how the identity join will behave: unmatched and multiplied payments, conflicts and orphans.
+
+    Repeated identity rows silently give a payment extra weight in training, so run this first. Returns counts per
+    ``match_kind``: 'none', 'single', 'repeated' (equal rows), 'conflicting' (differing rows) and 'orphan' (no such
+    payment).
+    """
     payments, identity = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
     return profiling.identity_matches(payments, identity)
 
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each joined column's kind, how full it is, and whether preparation keeps it."""
+    """Show each joined column's kind, how full it is, and whether preparation keeps it.
+
+    Fullness is measured after the identity join, where an unmatched payment lacks every identity column. Only null
+    and NaN are gaps, and a column that is exactly half full is kept.
+    """
     payments, identity = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
     return columns.joined_presence(payments, identity)
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each numeric column's number of gaps and the exact median that fills them."""
+    """Compute each numeric column's number of gaps and the exact median that fills them.
+
+    Returns a row per column, leaving out the id and the label. An even count averages the middle pair, and a column
+    without values has a null median.
+    """
     payments = read_table(spark, data_dir, "payments")
     names = numeric_columns(payments, (ID, LABEL))
     medians, n_rows = concurrently(spark, lambda: columns.exact_medians(payments, names), payments.count)
@@ -112,19 +140,30 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each numeric column's median, within 0.1% by rank, in a single scan."""
+    """Estimate each numeric column's median, within 0.1% by rank, in a single scan.
+
+    For tables on which the several scans of ``column_medians`` cost too much. ``n_present`` is still exact.
+    """
     payments = read_table(spark, data_dir, "payments")
     return columns.estimated_medians(payments, numeric_columns(payments, (ID, LABEL)))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dictionaries that turn each text column's values into integer codes."""
+    """Build the dictionaries that turn each text column's values into integer codes.
+
+    Returns a row per column and value, with its frequency. Codes count from 0 in code point order. Nothing is
+    trimmed or case-folded, and null shares the entry of 'unknown'.
+    """
     payments = read_table(spark, data_dir, "payments")
     return columns.category_codes(payments, text_columns(payments))
 
 
 def amount_vs_card_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each payment lies from its card's mean amount; null without a card."""
+    """Measure how far each payment lies from its card's mean amount; null without a card.
+
+    An amount that is unusual for its card says more than the amount alone. The mean takes in all of the card's
+    payments, this one and later ones too.
+    """
     payments = read_table(spark, data_dir, "payments").select(ID, CARD, AMOUNT)
     difference = F.col(AMOUNT) - F.col("card_mean")
     return CardMeans.fit(payments).attach(payments).select(ID, CARD, "card_mean", difference.alias("amt_vs_mean"))

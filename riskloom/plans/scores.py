@@ -22,7 +22,10 @@ DECISION_COLUMNS = (*SCORE_COLUMNS.values(), "threshold", "prediction")
 
 
 def tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every payment with the saved boosted trees: margin, probability, decision and risk level."""
+    """Score every payment with the saved boosted trees: margin, probability, decision and risk level.
+
+    ``margin`` is in log-odds. A probability above 0.5 is flagged and at least 'MEDIUM'; one above 0.8 is 'HIGH'.
+    """
     saved = SavedModels.load(spark, data_dir, TREES)
     scored = scoring.with_tree_scores(saved.payment_vectors(ID), saved.forest)
     probability = F.col("fraud_probability")
@@ -42,13 +45,21 @@ def with_alarms(errors: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the payments that the saved autoencoder reconstructs worse than 95% of legitimate ones."""
+    """Flag the payments that the saved autoencoder reconstructs worse than 95% of legitimate ones.
+
+    Returns each payment's error and decision, with the exact threshold. Without legitimate payments there is no
+    threshold, and nothing is flagged.
+    """
     errors = _reconstruction_errors(spark, data_dir)
     return with_alarms(errors, metrics.alarm_threshold(errors, "recon_error"))
 
 
 def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the autoencoder's alarm threshold from a sketch, and count what it would flag."""
+    """Estimate the autoencoder's alarm threshold from a sketch, and count what it would flag.
+
+    Returns one row. The threshold is within 0.1% by rank of the 95th percentile of legitimate errors; the counts of
+    each class above it are exact.
+    """
     errors = _reconstruction_errors(spark, data_dir)
     threshold = metrics.estimated_alarm_threshold(errors, "recon_error")
     is_legit, flagged = F.col(LABEL) == 0, exceeds(F.col("recon_error"), threshold)
@@ -61,7 +72,11 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each payment from its card's five previous payments with the saved sequence model."""
+    """Score each payment from its card's five previous payments with the saved sequence model.
+
+    The payment itself is not an input, so this is the risk that its card carried beforehand. Payments without a
+    card or a full history give no row.
+    """
     saved = SavedModels.load(spark, data_dir, NETWORKS)
     vectors = saved.vectors(saved.payments, CARD, *TIME_ORDER)
     examples = history.sequences(vectors, {scoring.HISTORY: FEATURES}).select(ID, CARD, scoring.HISTORY)
@@ -112,7 +127,13 @@ def settle_ensemble(ensemble: Ensemble, raw_scores: DataFrame, out_dir: str, log
 
 
 def ensemble_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Blend the three saved models, choose the best threshold, decide, and save the ensemble's settings."""
+    """Blend the three saved models, choose the best threshold, decide, and save the ensemble's settings.
+
+    Returns a row per payment. Trees, autoencoder and sequence model count 0.7, 0.2 and 0.1; errors are scaled by
+    the largest one, and the sequence model reads the payment's own vector at every step. The threshold maximises
+    recall minus the false alarm rate, and only scores above it are flagged. If no score separates the classes, it
+    is null and nothing is.
+    """
     out_dir = out_dir or new_folder(spark, "ensemble")
     ensemble, raw_scores = score_payments(spark, data_dir, ID, LABEL)
     decided = settle_ensemble(ensemble, raw_scores, out_dir, RunLog(spark, f"{out_dir}/run_log"))
@@ -126,7 +147,11 @@ def _with_card_histories(saved: SavedModels) -> DataFrame:
 
 
 def ensemble_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend the saved models with each card's real history, counting a score on the threshold as fraud."""
+    """Blend the saved models with each card's real history, counting a score on the threshold as fraud.
+
+    Otherwise as ``ensemble_score``. Where ``has_history`` is false, the payment's own vector stands in for the five
+    before it.
+    """
     saved = SavedModels.load(spark, data_dir, TREES, NETWORKS)
     raw_scores = materialize(saved.ensemble.with_raw_scores(_with_card_histories(saved)))
     decided = saved.ensemble.calibrate(raw_scores).decide(raw_scores, inclusive=True)
@@ -168,7 +193,11 @@ class Deployment:
 
 
 def score_feed_with_saved_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide on the feed's current payments from saved models and settings, without labels or recalibration."""
+    """Decide on the feed's current payments from saved models and settings, without labels or recalibration.
+
+    Returns a row per feed payment, independent of all the others. An error beyond the largest seen in calibration
+    gives an ``ae_score`` of 1. The first run in ``out_dir`` calibrates on the stored payments.
+    """
     out_dir = out_dir or new_folder(spark, "feed-decisions")
     deployment = Deployment.open(spark, data_dir, f"{out_dir}/settings")
     vectors = deployment.saved.vectors(current_versions(read_spread(spark, data_dir, "payment_feed")), ID)

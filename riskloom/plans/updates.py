@@ -12,7 +12,11 @@ from riskloom.sources.tables import read_spread, read_table
 
 
 def payments_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed, delivery by delivery, into a stored copy of payments. The newest version wins."""
+    """Merge the feed, delivery by delivery, into a stored copy of payments. The newest version wins.
+
+    A payment's newest message replaces its stored row entirely, so batches may come in any order or twice. Returns
+    the main columns of the merged table, with ``change_kind`` 'kept', 'updated' or 'inserted'.
+    """
     table = PaymentTable(spark, out_dir or new_folder(spark, "merged-payments"))
     table.start_from(read_spread(spark, data_dir, "payments"))
     for delivery in by_arrival(read_table(spark, data_dir, "payment_feed")):
@@ -21,7 +25,11 @@ def payments_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def card_means_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the saved count and mean amount of each card up to date, rewriting only the cards that change."""
+    """Bring the saved count and mean amount of each card up to date, rewriting only the cards that change.
+
+    Only the cards that the feed touches are rewritten, and a correction takes its old amount off its old card.
+    Returns each card that still has payments, with its count before and after and its new mean.
+    """
     payments = read_table(spark, data_dir, "payments")
     cards = CorrectableTotals(spark, out_dir or new_folder(spark, "card-totals"), CARD, F.col(CARD), card_measures())
     cards.start_from(payments)

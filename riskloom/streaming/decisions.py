@@ -41,7 +41,11 @@ def start_ensemble_decisions(
 
 
 def stream_ensemble_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide on each live message once, with the three saved models and fixed ensemble settings."""
+    """Decide on each live message once, with the three saved models and fixed ensemble settings.
+
+    Each version of a payment gets a score and a decision of its own, however late it is; a redelivery gets none.
+    Scores are those of ``score_feed_with_saved_config``.
+    """
     out_dir = out_dir or new_folder(spark, "decision-stream")
     deployment = Deployment.open(spark, data_dir, f"{out_dir}/settings")
     start = partial(start_ensemble_decisions, deployment=deployment, out_dir=out_dir)
@@ -59,7 +63,11 @@ def start_fraud_alerts(
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish an explained JSON alert for every live message that the tree model flags."""
+    """Publish an explained JSON alert for every live message that the tree model flags.
+
+    Returns the alerts as read back, a row per reason. A redelivery raises no second alert, and a correction takes
+    none back.
+    """
     out_dir = out_dir or new_folder(spark, "alert-stream")
     saved = SavedModels.load(spark, data_dir, TREES)
     start = partial(start_fraud_alerts, saved=saved, out_dir=out_dir)
@@ -126,7 +134,11 @@ class ArrivalDecisions:
 
 
 def stream_decisions_at_arrival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide on each live payment at once and for good, from the card history that has arrived so far."""
+    """Decide on each live payment at once and for good, from the card history that has arrived so far.
+
+    Returns a row per payment with its scores, its decision and the ids of the history that was read.
+    ``ArrivalDecisions`` gives the rules.
+    """
     out_dir = out_dir or new_folder(spark, "arrival-stream")
     deployment = Deployment.open(spark, data_dir, f"{out_dir}/settings", with_history=True)
     decisions = ArrivalDecisions(deployment, out_dir)

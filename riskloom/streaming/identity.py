@@ -77,7 +77,11 @@ class IdentityJoin:
 
 
 def stream_identity_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enrich live payments with identity rows from a stream of their own, whichever side comes first."""
+    """Enrich live payments with identity rows from a stream of their own, whichever side comes first.
+
+    Returns a row per message and identity row, or one with ``has_identity`` false while it has none. A redelivered
+    message counts once, whereas every repeat of an identity row counts.
+    """
     out_dir = out_dir or new_folder(spark, "identity-stream")
     feed, identity = read_table(spark, data_dir, "payment_feed"), read_table(spark, data_dir, "payment_identity")
     feed_inbox = Inbox(spark, f"{out_dir}/feed_inbox", feed.schema)

@@ -61,7 +61,11 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest CSV exports as they land, each exactly once, and return the ledger of what every file brought."""
+    """Ingest CSV exports as they land, each exactly once, and return the ledger of what every file brought.
+
+    Records are accepted or quarantined by the rules of ``csv_ingest``. A file with only a header still gets its
+    row, of zeros.
+    """
     out_dir = out_dir or new_folder(spark, "csv-stream")
     landing_dir = f"{out_dir}/landing"
     for number, lines in enumerate(deliveries.by_key(read_table(spark, data_dir, "payment_csv"), "file_name")):

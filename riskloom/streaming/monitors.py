@@ -43,7 +43,11 @@ class HourlyFraudRate:
 
 
 def stream_hourly_fraud_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the fraud rate of each hour current as payments, late labels and corrections stream in."""
+    """Keep the fraud rate of each hour current as payments, late labels and corrections stream in.
+
+    Each payment counts once, by its newest version. The rate is taken over labelled payments only, and is null for
+    an hour that has none yet.
+    """
     out_dir = out_dir or new_folder(spark, "hourly-stream")
     rates = HourlyFraudRate(spark, out_dir)
     backfill(read_table(spark, data_dir, "payment_feed").select(ID, RECEIVED, TIME, LABEL), out_dir, rates.start)
@@ -126,7 +130,11 @@ class CardRisk:
 
 
 def stream_card_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each card's latest five payments from the live feed, and the risk of its next payment."""
+    """Keep each card's latest five payments from the live feed, and the risk of its next payment.
+
+    Starts from the stored payments. A late payment is slotted in by its own time, and a correction may move one to
+    another card. Returns the cards that have five.
+    """
     out_dir = out_dir or new_folder(spark, "card-risk-stream")
     risk = CardRisk(SavedModels.load(spark, data_dir, NETWORKS), out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, risk.start)

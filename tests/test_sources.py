@@ -89,6 +89,8 @@ def test_refreshing_card_means_again_changes_nothing(spark, awkward_data, tmp_pa
 def test_command_line(spark, small_data, tmp_path, capsys):
     main(["list"])
     assert "class_summary" in capsys.readouterr().out
+    main(["describe", "payments_upsert"])
+    assert "change_kind" in capsys.readouterr().out
     main(["run", "class_summary", "--input", small_data, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
     with pytest.raises(SystemExit):
