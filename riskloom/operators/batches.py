@@ -1,4 +1,4 @@
-"""Vector columns as NumPy matrices, one Arrow batch at a time."""
+"""Work on one Arrow batch at a time, with vector columns as NumPy matrices."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -53,3 +53,20 @@ def map_vectors(
                 yield pa.record_batch([*(batch[name] for name in passed_names), *map(to_arrow, results)], all_names)
 
     return rows.mapInArrow(compute, schema)
+
+
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing before it shuffles, so without this a flood of redeliveries
+    of one message would all go to one task.
+    """
+    names = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({name: batch[name] for name in names} | {"_place": np.arange(batch.num_rows)})
+            firsts = places.group_by(names, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.models.ensemble import SCORE_COLUMNS
 from riskloom.models.saved import TREES, SavedModels
 from riskloom.models.scoring import HISTORY
+from riskloom.operators.batches import thin_copies
 from riskloom.operators.history import with_card_history
 from riskloom.operators.joins import key_set
 from riskloom.operators.ordering import first_per_group
@@ -34,7 +35,7 @@ def start_ensemble_decisions(
     feed: DataFrame, deployment: Deployment, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append one decision per message to the table ``decisions``."""
-    vectors = deployment.saved.vectors(feed, *MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
+    vectors = thin_copies(deployment.saved.vectors(feed, *MESSAGE_KEY), MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
     decided = deployment.decide(vectors).select(*MESSAGE_KEY, "score", "prediction")
     writer = decided.writeStream.format("parquet").trigger(**trigger)
     return writer.start(f"{out_dir}/decisions", checkpointLocation=f"{out_dir}/checkpoint")
@@ -57,7 +58,8 @@ def start_fraud_alerts(
     feed: DataFrame, saved: SavedModels, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append a JSON record per flagged message to ``alerts``. Only flagged messages are remembered."""
-    records = explanation_records(explain_flagged(saved.vectors(feed, *MESSAGE_KEY), saved.forest), RECEIVED)
+    vectors = thin_copies(saved.vectors(feed, *MESSAGE_KEY), MESSAGE_KEY)
+    records = explanation_records(explain_flagged(vectors, saved.forest), RECEIVED)
     writer = records.dropDuplicates(["transaction_idx", RECEIVED]).writeStream.format("json").trigger(**trigger)
     return writer.start(f"{out_dir}/alerts", checkpointLocation=f"{out_dir}/checkpoint")
 

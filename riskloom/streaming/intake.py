@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.runtime import concurrently, new_folder
 from riskloom.schema import AMOUNT, LABEL
-from riskloom.sources import csv_records, deliveries, files
-from riskloom.sources.tables import local_table, read_table, write_table
+from riskloom.sources import csv_records, deliveries
+from riskloom.sources.batch_tables import BatchTable
+from riskloom.sources.tables import read_table
 from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, deliver_once
 
 LEDGER_SCHEMA = """file_name string, n_records bigint, n_accepted bigint, n_rejected bigint,
@@ -39,14 +41,16 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Add each new file's rows to the tables ``accepted``, ``quarantine`` and ``ledger``.
 
-    A batch owns one partition of each table, so a batch that is retried replaces its own rows.
+    A batch owns one partition of each table, so a batch that is retried adds only those still lacking.
     """
 
+    def append(name: str, batch_no: int, rows: DataFrame) -> None:
+        BatchTable(spark, f"{out_dir}/{name}", rows.schema).append(batch_no, rows)
+
     def ingest(lines: DataFrame, batch_no: int) -> None:
         intake = csv_records.take_in(lines)
         tables = {"accepted": intake.accepted, "quarantine": intake.rejected, "ledger": _ledger_entries(intake)}
-        writes = (partial(write_table, rows, f"{out_dir}/{name}/batch_no={batch_no}") for name, rows in tables.items())
-        concurrently(lines.sparkSession, *writes)
+        concurrently(lines.sparkSession, *(partial(append, name, batch_no, rows) for name, rows in tables.items()))
 
     lines = csv_records.read_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER), landing_dir)
     return lines.writeStream.foreachBatch(ingest).trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoint")
@@ -54,9 +58,7 @@ def start_csv_ingest(
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """What each export has brought so far. The parts of a long one may have come in different batches."""
-    if not files.exists(spark, f"{out_dir}/ledger"):
-        return local_table(spark, [], LEDGER_SCHEMA)
-    entries = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger").drop("batch_no")
+    entries = BatchTable(spark, f"{out_dir}/ledger", StructType.fromDDL(LEDGER_SCHEMA)).read()
     return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 

@@ -90,7 +90,7 @@ class CardRisk:
         changes = materialize(newer_versions(offered, known).drop("replaced"))
         short = materialize(self._lost_payments(changes, ids).distinct())
 
-        gaining = key_set(changes.join(short, CARD, "left_anti"), CARD)
+        gaining = key_set(changes.select(CARD).distinct().join(short, CARD, "left_anti"), CARD)
         earlier = self._tables.read("cards", only=gaining).selectExpr(CARD, "inline(latest)")
         if not short.isEmpty():
             earlier = earlier.unionByName(self._all_payments_of(key_set(short, CARD)).drop(RECEIVED))

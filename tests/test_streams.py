@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.models.saved import NETWORKS, TREES, SavedModels
+from riskloom.operators.batches import thin_copies
 from riskloom.plans.explanations import reason_rows
 from riskloom.plans.ingest_sql import CSV_INGEST
 from riskloom.plans.scores import Deployment
@@ -71,6 +72,14 @@ def test_message_decisions(spark, awkward_data, shuffled_feed, tmp_path):
     assert_matches(spark.read.parquet(f"{tmp_path}/decisions"), results_sql.MESSAGE_DECISIONS, awkward_data)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE 9223372036854775807 - id END AS transaction_id"
+    flood = spark.range(0, 900, numPartitions=3).selectExpr(key, "id % 2 AS received_dt", "array(1D) AS features")
+    thinned = thin_copies(flood, ["transaction_id", "received_dt"])
+    assert_same_rows(thinned.distinct(), flood.distinct())
+    assert thinned.where("transaction_id = 7").count() == 3 * 2
+
+
 def test_identity_rows_come_before_and_after_their_message(spark, awkward_data, shuffled_feed, tmp_path):
     identity = read_table(spark, awkward_data, "payment_identity")
     inbox = Inbox(spark, f"{tmp_path}/identity", identity.schema)
@@ -111,15 +120,15 @@ def test_identity_stream_splits_a_busy_id_over_tasks(spark, as_if_large, tmp_pat
 
 
 def test_csv_stream_recovers_from_a_stop_inside_a_batch(spark, awkward_data, tmp_path, monkeypatch):
-    write_table = intake.write_table
+    append = BatchTable.append
 
-    def stop_at_the_ledger(rows, path):
-        if "ledger" in path:
+    def stop_at_the_ledger(table, batch_no, rows):
+        if table.folder.endswith("ledger"):
             raise InterruptedError
-        return write_table(rows, path)
+        return append(table, batch_no, rows)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(intake, "write_table", stop_at_the_ledger)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(BatchTable, "append", stop_at_the_ledger)
         intake.stream_csv_ingest(spark, awkward_data, str(tmp_path))
     assert_matches(intake.stream_csv_ingest(spark, awkward_data, str(tmp_path)), results_sql.CSV_LEDGER, awkward_data)
     assert_matches(spark.read.parquet(f"{tmp_path}/accepted"), CSV_INGEST, awkward_data)
