@@ -69,6 +69,7 @@ JOBS = {
         explanations.flagged_reason_text,
         explanations.explain_class_examples,
         explanations.risk_level_reasons,
+        explanations.feed_attribution_shift,
         explanations.sampled_global_importance,
         evaluation.run_metrics_log,
         evaluation.roc_curve,
@@ -84,6 +85,7 @@ JOBS = {
         evaluation.approx_roc_summary,
         evaluation.precision_recall_curve,
         evaluation.probability_calibration,
+        evaluation.tree_cutoff_tradeoffs,
         evaluation.feed_decision_quality,
         stages.run_all_stages,
         stages.ensemble_time_holdout,

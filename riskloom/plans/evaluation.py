@@ -22,6 +22,7 @@ from riskloom.sources.tables import local_table, read_spread, read_table
 GATEWAY_SCORE = "gateway_score"
 TREES_PER_STAGE = 100
 PROBABILITY_BANDS = 10
+CUTOFFS = tuple(step / 20 for step in range(1, 20))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +154,36 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tree_cutoff_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each decision cutoff of the tree model in payments and in money, from 0.05 to 0.95.
+
+    The standard cutoff of 0.5 ignores what mistakes cost. Returns a row per cutoff with the fraud that it would
+    stop, the fraud that it would let through, and the legitimate payments that it would hold up.
+    """
+    saved = SavedModels.load(spark, data_dir, TREES)
+    scored = scoring.with_tree_scores(saved.payment_vectors(LABEL, AMOUNT), saved.forest)
+    n_exceeded = sum(exceeds(F.col("fraud_probability"), cutoff).cast("int") for cutoff in CUTOFFS).alias("n_exceeded")
+    bands = scored.groupBy(LABEL, n_exceeded).agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amount"))
+
+    def total(measure: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(measure))), F.lit(0))
+
+    def describe(place: int, cutoff: float) -> Column:
+        flagged, is_fraud = F.col("n_exceeded") > place, F.col(LABEL) == 1
+        return F.struct(
+            F.lit(cutoff).alias("cutoff"),
+            total("n", flagged & is_fraud).alias("n_caught"),
+            total("n", ~flagged & is_fraud).alias("n_missed"),
+            total("n", flagged & ~is_fraud).alias("n_false_alarms"),
+            total("amount", flagged & is_fraud).alias("caught_amount"),
+            total("amount", ~flagged & is_fraud).alias("missed_amount"),
+            total("amount", flagged & ~is_fraud).alias("false_alarm_amount"),
+        )
+
+    described = F.array(*(describe(place, cutoff) for place, cutoff in enumerate(CUTOFFS)))
+    return bands.agg(described.alias("cutoffs")).select(F.inline("cutoffs"))
+
+
 def _compare_models(blended: DataFrame, settings: BlendSettings, aucs: dict[str, float | None]) -> DataFrame:
     """A row per model and one for the blend, each judged at its own threshold."""
     alarm_score = settings.alarm_threshold and settings.alarm_threshold / (settings.largest_error + GUARD)

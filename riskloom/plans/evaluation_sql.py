@@ -83,6 +83,20 @@ SELECT least(floor(10 * tree_score), 9)::INTEGER AS band_no, count(*) AS n_payme
        n_fraud / n_payments AS fraud_share
 FROM inputs JOIN tree_scores USING (row_key) GROUP BY 1"""
 
+TREE_CUTOFF_TRADEOFFS = f"""
+WITH {model_vectors()}, {TREE_SCORES},
+judged AS (
+    SELECT is_fraud, transaction_amt, tree_score, unnest(range(1, 20)) / 20 AS cutoff
+    FROM inputs JOIN tree_scores USING (row_key))
+SELECT cutoff,
+       count(*) FILTER (is_fraud = 1 AND tree_score > cutoff) AS n_caught,
+       count(*) FILTER (is_fraud = 1 AND tree_score <= cutoff) AS n_missed,
+       count(*) FILTER (is_fraud = 0 AND tree_score > cutoff) AS n_false_alarms,
+       coalesce(sum(transaction_amt) FILTER (is_fraud = 1 AND tree_score > cutoff), 0) AS caught_amount,
+       coalesce(sum(transaction_amt) FILTER (is_fraud = 1 AND tree_score <= cutoff), 0) AS missed_amount,
+       coalesce(sum(transaction_amt) FILTER (is_fraud = 0 AND tree_score > cutoff), 0) AS false_alarm_amount
+FROM judged GROUP BY cutoff"""
+
 
 def _compared(source: str, judged_on_stored: bool) -> str:
     """Thresholds come from the stored payments in ``source``; the figures from those, or from the others."""

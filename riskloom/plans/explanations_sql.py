@@ -1,6 +1,6 @@
 """The results of the explanation jobs in DuckDB SQL."""
 
-from riskloom.plans.shared_sql import ATTRIBUTIONS, RISK_LEVEL, STORED, TREE_SCORES, model_vectors
+from riskloom.plans.shared_sql import ATTRIBUTIONS, CURRENT_FEED, RISK_LEVEL, STORED, TREE_SCORES, model_vectors
 
 
 def explained(source: str = STORED) -> str:
@@ -33,6 +33,12 @@ SELECT row_number() OVER (ORDER BY avg(abs(attribution)) DESC, feature_no)::INTE
        avg(abs(attribution)) AS mean_abs_attribution
 FROM attributions GROUP BY feature, feature_no QUALIFY importance_rank <= 15"""
 
+FEED_ATTRIBUTION_SHIFT = f"""
+WITH RECURSIVE {CURRENT_FEED}, {explained(f"{STORED} UNION ALL BY NAME FROM current_feed")}
+SELECT feature, avg(attribution) FILTER (received_dt IS NULL) AS stored_mean,
+       avg(attribution) FILTER (received_dt IS NOT NULL) AS feed_mean, feed_mean - stored_mean AS shift
+FROM inputs JOIN attributions USING (row_key) GROUP BY feature"""
+
 FLAGGED_REASON_TEXT = f"""
 WITH RECURSIVE {explained()}
 SELECT transaction_id, reason_rank, printf('%.2f%%', 100 * tree_score) AS probability_text,
