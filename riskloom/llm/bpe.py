@@ -8,7 +8,7 @@ import base64
 import heapq
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import accumulate, count, pairwise
 from pathlib import Path
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PACKED_ID = np.dtype("<u4")
 
 # How much text shares one replay.
-REPLAY_SIZE = SliceSize(n_bytes=16 << 20, n_rows=1 << 20)
+REPLAY_SIZE = SliceSize(n_bytes=8 << 20, n_rows=1 << 20)
 # The words of a longer text are taken one at a time, not listed first.
 LISTED_CHARS = 1 << 20
 _NONE = -1
@@ -176,20 +176,23 @@ class BytePairCodec:
         return pc.binary_join(_lists(id_lists.value_lengths().fill_null(0).to_pylist(), tokens), b"")
 
 
-def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Per row: doc_id and ids, an array of integers, or with ``packed`` a binary of four bytes for each id.
 
     There are no special tokens: their spelling in a text is ordinary text. A null or empty text has no ids. Each task
-    replays the merges over its own share of the corpus, so neither words nor ids are shuffled.
+    replays the merges over its own share of the corpus, so neither words nor ids are shuffled. ``round_trip`` adds
+    what ``decode`` would, without a second Python worker for every task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
-    def to_ids(texts: pa.Array) -> list:
+    def to_ids(texts: pa.Array) -> Iterator:
         ids = shared.value.encode(as_strings(texts))
-        return [_packed(ids) if packed else ids]
+        yield _packed(ids) if packed else ids
+        if round_trip:
+            yield shared.value.decode(ids)
 
-    column = "ids binary" if packed else "ids array<int>"
-    return map_column(docs.select("doc_id", "text"), ["text"], to_ids, column, REPLAY_SIZE)
+    columns = ("ids binary" if packed else "ids array<int>") + (", decoded binary" if round_trip else "")
+    return map_column(docs.select("doc_id", "text"), ["text"], to_ids, columns, REPLAY_SIZE)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

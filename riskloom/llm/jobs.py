@@ -67,7 +67,7 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     Per row: doc_id, n_tokens, ids_sha256, decoded_sha256 (equal to the SHA-256 of the text) and the packed ids.
     """
     codec = bpe.BytePairCodec.load(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, codec, packed=True), codec).select(
+    return bpe.encode(docs, codec, packed=True, round_trip=True).select(
         "doc_id",
         (F.length("ids") / bpe.PACKED_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
