@@ -1,14 +1,23 @@
-"""The command line: ``python -m riskloom list | describe JOB | run JOB | stage STAGE | decide RUN``."""
+"""The command line: ``python -m riskloom list | describe | run | stage | decide | explain | publish | deploy``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from inspect import getdoc, signature
 
+from pyspark.sql import SparkSession
+
 from riskloom.catalog import JOBS
-from riskloom.plans.stages import STAGE_INPUTS, Stages
+from riskloom.functions.decisions import FRAUD_CUTOFF
+from riskloom.models import bundles
+from riskloom.models.boosting import Boosting
+from riskloom.models.training import Recipe
+from riskloom.plans.releases import publish
+from riskloom.plans.stages import STAGE_INPUTS, ModelSettings, Stages
 from riskloom.runtime import build_session
 from riskloom.schema import MissingInputError
+from riskloom.sources.csv_raw import MalformedCsvError
 from riskloom.sources.csv_records import HeaderError
 from riskloom.sources.tables import read_table, write_table
 
@@ -18,20 +27,84 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     describe = commands.add_parser("describe", help="explain a job and its result")
-    describe.add_argument("job", choices=JOBS, metavar="JOB")
     run = commands.add_parser("run", help="run a job and store its result in OUTPUT/result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    stage = commands.add_parser("stage", help="run one stage of run_all_stages from the output of earlier ones")
-    stage.add_argument("stage", choices=STAGE_INPUTS)
+    stage = commands.add_parser("stage", help="run one stage of run_all_stages from the output of earlier ones, or all")
     decide = commands.add_parser("decide", help="decide on new raw payments with what run_all_stages learned")
-    decide.add_argument("run_dir", metavar="RUN", help="output folder of that run")
-    for command in (run, stage, decide):
+    explain = commands.add_parser("explain", help="print the reasons of that run's trees for chosen raw payments")
+    release = commands.add_parser("publish", help="write that run's models to OUTPUT as a bundle")
+    deploy = commands.add_parser("deploy", help="make the saved-model jobs on INPUT use a bundle")
+
+    for command in (describe, run):
+        command.add_argument("job", choices=JOBS, metavar="JOB")
+    for command in (decide, explain, release):
+        command.add_argument("run_dir", metavar="RUN", help="output folder of that run")
+    stage.add_argument("stage", choices=[*STAGE_INPUTS, "all"])
+    decide.add_argument("--reasons", action="store_true", help="store decisions with reasons, and JSON explanations")
+    explain.add_argument("ids", metavar="ID", type=int, nargs="+", help="a transaction id")
+    explain.add_argument("--threshold", type=float, default=FRAUD_CUTOFF, help="probability above which it is fraud")
+    deploy.add_argument("bundle", metavar="BUNDLE")
+    for command in (run, stage):
+        command.add_argument("--tree-partitions", type=int, default=Boosting.partitions, help="tasks that fit trees")
+        command.add_argument("--network-width", type=int, default=Recipe.width, help="tasks that train a network")
+    for command in (stage, decide, explain):
+        command.add_argument("--payments", default="payments", help="name or path of the raw payments")
+        command.add_argument("--identity", default="payment_identity", help="name or path of their identity rows")
+    for command in (run, stage, decide, explain, deploy):
         command.add_argument("--input", required=True, help="folder with the input tables")
+    for command in (run, stage, decide, release):
         command.add_argument("--output", required=True, help="folder for everything that is written")
+    for command in (run, stage, decide, explain, release, deploy):
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
     return parser
 
 
+def _sized[Settings: (Boosting, Recipe, ModelSettings)](settings: Settings, args: argparse.Namespace) -> Settings:
+    """The same training settings with the numbers of tasks that were asked for."""
+    if isinstance(settings, Boosting):
+        return replace(settings, partitions=args.tree_partitions)
+    if isinstance(settings, Recipe):
+        return replace(settings, width=args.network_width)
+    return ModelSettings(**{model: _sized(own, args) for model, own in vars(settings).items()})
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    parameters = signature(job).parameters
+    options = {name: _sized(parameters[name].default, args) for name in ("settings", "models") if name in parameters}
+    if "out_dir" in parameters:
+        options["out_dir"] = args.output
+    write_table(job(spark, args.input, **options), f"{args.output}/result").show()
+
+
+def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = Stages(spark, args.input, args.output, _sized(ModelSettings(), args), args.payments, args.identity)
+    if args.stage == "all":
+        run.run_all()
+    else:
+        run.run(args.stage)
+
+
+def _use_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = Stages(spark, args.input, args.run_dir)
+    raw = [read_table(spark, args.input, name) for name in (args.payments, args.identity)]
+    if args.command == "explain":
+        print(*run.explain(*raw, args.ids, args.threshold).toJSON().collect(), sep="\n")
+    elif args.reasons:
+        run.score(*raw, args.output).show()
+    else:
+        write_table(run.decide(*raw), f"{args.output}/result").show()
+
+
+_COMMANDS = {
+    "run": _run_job,
+    "stage": _run_stage,
+    "decide": _use_run,
+    "explain": _use_run,
+    "publish": lambda spark, args: publish(Stages(spark, args.run_dir, args.run_dir), args.output),
+    "deploy": lambda spark, args: bundles.deploy(spark, args.bundle, args.input),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -45,18 +118,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = build_session(master=args.master)
     try:
-        if args.command == "stage":
-            Stages(spark, args.input, args.output).run(args.stage)
-        elif args.command == "decide":
-            raw = (read_table(spark, args.input, name) for name in ("payments", "payment_identity"))
-            write_table(Stages(spark, args.input, args.run_dir).decide(*raw), f"{args.output}/result").show()
-        else:
-            job = JOBS[args.job]
-            outputs = {"out_dir": args.output} if "out_dir" in signature(job).parameters else {}
-            write_table(job(spark, args.input, **outputs), f"{args.output}/result").show()
-    except (MissingInputError, HeaderError) as error:
+        _COMMANDS[args.command](build_session(master=args.master), args)
+    except (MissingInputError, HeaderError, MalformedCsvError) as error:
         parser.exit(1, f"riskloom: {error}\n")
 
 

@@ -8,6 +8,7 @@ from riskloom.plans import (
     learning,
     preparing,
     profiles,
+    releases,
     scores,
     stages,
     updates,
@@ -68,6 +69,7 @@ JOBS = {
         explanations.global_importance,
         explanations.flagged_reason_text,
         explanations.explain_class_examples,
+        explanations.explain_anomalies,
         explanations.risk_level_reasons,
         explanations.feed_attribution_shift,
         explanations.sampled_global_importance,
@@ -89,6 +91,9 @@ JOBS = {
         evaluation.feed_decision_quality,
         stages.run_all_stages,
         stages.ensemble_time_holdout,
+        releases.score_feed_with_trained_models,
+        releases.publish_trained_models,
+        releases.retrain_and_promote_trees,
         intake.stream_csv_ingest,
         identity.stream_identity_join,
         decisions.stream_ensemble_decisions,

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
@@ -13,7 +14,10 @@ from riskloom.functions.payments import DERIVED_FEATURES, derived_features
 from riskloom.operators.cards import CardMeans
 from riskloom.operators.preparation import place_among
 from riskloom.operators.scaling import Scaler
-from riskloom.schema import AMOUNT, CARD, FEATURES, TIME, require_columns, text_columns
+from riskloom.runtime import local_table
+from riskloom.schema import AMOUNT, CARD, FEATURES, TIME, UNKNOWN, require_columns, text_columns
+
+LONGEST_INLINE_LIST = 256
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,19 @@ class Feature:
             return quoted(self.name)
         return fragments.parsed_double(quoted(self.name)) if stored_as_text else fragments.number(self.name)
 
+    def with_code(self, payments: DataFrame) -> DataFrame:
+        """Look the text up by a join if its list, which came with the model, is too long to search for every row."""
+        if len(self.categories) <= LONGEST_INLINE_LIST:
+            return payments
+        schema = f"{quoted(f'{self.name}:code')} int, _category string"
+        codes = F.broadcast(local_table(payments.sparkSession, list(enumerate(self.categories)), schema))
+        is_listed = F.expr(f"coalesce(string({quoted(self.name)}), '{UNKNOWN}') = _category")
+        return payments.join(codes, is_listed, "left").drop("_category")
+
     def entry_sql(self, stored_as_text: bool) -> str:
-        """The feature's entry in the model vector."""
+        """The feature's entry in the model vector, after ``with_code``."""
+        if len(self.categories) > LONGEST_INLINE_LIST:
+            return f"double(coalesce({quoted(f'{self.name}:code')}, {len(self.categories)}))"
         if self.categories:
             return f"double({place_among(self.name, self.categories)})"
         return f"coalesce({self.raw_sql(stored_as_text)}, {fragments.double(self.fill_value)})"
@@ -72,6 +87,8 @@ class FeatureList:
         text = set(text_columns(payments))
         vector = fragments.array(feature.entry_sql(feature.name in text) for feature in self.features)
         derived = cards.attach(self.narrow(payments, *keep)).withColumns(derived_features(cards.own_or_overall()))
+        for feature in self.features:
+            derived = feature.with_code(derived)
         return derived.selectExpr("*", f"{vector} AS {FEATURES}")
 
     def audit(self, payments: DataFrame, cards: CardMeans) -> DataFrame:

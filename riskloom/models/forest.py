@@ -1,19 +1,20 @@
-"""Boosted trees as lookup tables, so that a batch is scored and explained with a few array operations.
+"""Boosted trees as arrays, so that a batch is scored and explained with a few array operations per tree.
 
-Neighbouring leaves share most of their tests. For each such group the outcomes of its tests form one small
-integer, and the margin and the Shapley values that follow from every outcome are worked out once.
+Scoring walks the node arrays. Explaining uses lookup tables: neighbouring leaves share most of their tests, the
+outcomes of such a group's tests form one small integer, and the Shapley values for every outcome are worked out once.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 TESTS_PER_GROUP = 8
-MAX_DEPTH = 12
-MAX_TABLE_BYTES = 512 << 20
+MAX_EXPLAINED_DEPTH = 16
+# A worker keeps this much of its lookup tables. Those of further trees are rebuilt for every batch.
+KEPT_TABLE_BYTES = 256 << 20
 # Attributions are multiples of this, so that values which are equal, or zero, in theory are so in fact.
 ATTRIBUTION_STEP = 2.0**-44
 
@@ -38,13 +39,11 @@ class Leaf:
 class LeafGroup:
     """Bit i of an outcome says that ``tests[i]`` went left. The tables are indexed by outcome."""
 
-    tree_no: int
     tests: list[tuple[int, float]]
-    margins: np.ndarray
     attributions: dict[int, np.ndarray]
 
     @classmethod
-    def tabulate(cls, tree_no: int, leaves: list[Leaf]) -> "LeafGroup":
+    def tabulate(cls, leaves: list[Leaf]) -> "LeafGroup":
         """A leaf is reached with weight prod(f known ? follows[f] : share[f]) over its features.
 
         In such a product game, the Shapley value of f is (follows[f] - share[f]) times the integral over
@@ -68,7 +67,7 @@ class LeafGroup:
             factors = share + t * gain
             integral += weight * factors.prod(axis=0) / factors
         shapley = values @ (gain * integral)
-        return cls(tree_no, tests, values @ follows.prod(axis=0), dict(zip(features, shapley)))
+        return cls(tests, dict(zip(features, shapley)))
 
     def outcomes(self, columns: np.ndarray) -> np.ndarray:
         outcome = np.zeros(columns.shape[1], dtype=np.uint8 if len(self.tests) <= 8 else np.uint16)
@@ -88,19 +87,6 @@ def _tests_of(leaves: list[Leaf]) -> set[tuple[int, float]]:
     return {(step.feature, step.threshold) for leaf in leaves for step in leaf.path}
 
 
-def _leaves(node: dict, nodes: dict, numbers: dict[str, int], path: tuple[Step, ...] = ()) -> Iterator[Leaf]:
-    if node["is_leaf"]:
-        yield Leaf(node["leaf_value"], path)
-        return
-    if len(path) == MAX_DEPTH:
-        raise ValueError(f"tree {node['tree_no']} is deeper than {MAX_DEPTH}")
-    if node["feature"] not in numbers:
-        raise ValueError(f"tree {node['tree_no']} tests {node['feature']!r}, which the feature list lacks")
-    for child, goes_left in ((nodes[node["left_id"]], True), (nodes[node["right_id"]], False)):
-        step = Step(numbers[node["feature"]], node["threshold"], goes_left, child["cover"] / node["cover"])
-        yield from _leaves(child, nodes, numbers, (*path, step))
-
-
 def _grouped(leaves: Iterator[Leaf]) -> Iterator[list[Leaf]]:
     group = []
     for leaf in leaves:
@@ -112,54 +98,99 @@ def _grouped(leaves: Iterator[Leaf]) -> Iterator[list[Leaf]]:
 
 
 @dataclass(frozen=True)
+class Nodes:
+    """An entry per node. ``children`` holds the right child and then the left; a leaf is its own child."""
+
+    feature: np.ndarray
+    children: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+
+    def leaves(self, node: int, path: tuple[Step, ...] = ()) -> Iterator[Leaf]:
+        right, left = self.children[node].tolist()
+        if left == node:
+            yield Leaf(self.value[node], path)
+            return
+        test = self.feature[node].item(), self.threshold[node].item()
+        for child in (left, right):
+            yield from self.leaves(child, (*path, Step(*test, child == left, self.cover[child] / self.cover[node])))
+
+
+@dataclass
 class Forest:
     """Trees over the vector of ``feature_names``. Margins, attributions and ``base_value`` are log-odds."""
 
     feature_names: list[str]
-    groups: list[LeafGroup]
+    nodes: Nodes
+    roots: np.ndarray
+    tree_numbers: list[int]
+    depths: list[int]
     base_value: float
-    max_depth: int
+    _kept_tables: dict[int, list[LeafGroup]] = field(default_factory=dict, init=False)
+    _kept_bytes: int = field(default=0, init=False)
 
     @classmethod
     def from_table(cls, table: pa.Table, feature_names: Sequence[str]) -> "Forest":
         """Build from a node table, in which a vector goes left if its value is at most the threshold."""
-        nodes = {node["node_id"]: node for node in table.sort_by("tree_no").to_pylist()}
-        numbers = {name: number for number, name in enumerate(feature_names)}
-        roots = [node for node in nodes.values() if node["node_depth"] == 0]
-        grouped = [(root["tree_no"], group) for root in roots for group in _grouped(_leaves(root, nodes, numbers))]
-        n_tests = [len(_tests_of(group)) for _, group in grouped]
-        if sum(8 * (n + 1) << n for n in n_tests) > MAX_TABLE_BYTES:
-            raise ValueError("the trees are too large to send to every task")
-        leaves = [leaf for _, group in grouped for leaf in group]
+        rows = table.to_pandas().sort_values("node_id", ignore_index=True)
+        numbers = rows.feature.map({name: number for number, name in enumerate(feature_names)}).mask(rows.is_leaf, 0)
+        if unknown := sorted(set(rows.feature[numbers.isna()])):
+            raise ValueError(f"the trees test {', '.join(unknown)}, which the feature list lacks")
+        children = np.searchsorted(rows.node_id.to_numpy(), rows[["right_id", "left_id"]].to_numpy())
+        columns = (rows[name].to_numpy() for name in ("threshold", "leaf_value", "cover"))
+        roots = rows[rows.node_depth == 0].sort_values("tree_no")
+        mean_leaves = (rows.leaf_value * rows.cover)[rows.is_leaf].groupby(rows.tree_no).sum() / roots.cover.to_numpy()
         return cls(
             list(feature_names),
-            [LeafGroup.tabulate(tree_no, group) for tree_no, group in grouped],
-            base_value=float(sum(leaf.value * np.prod([step.share for step in leaf.path]) for leaf in leaves)),
-            max_depth=max((len(leaf.path) for leaf in leaves), default=0),
+            Nodes(numbers.to_numpy(np.intp), children, *columns),
+            roots.index.to_numpy(),
+            roots.tree_no.tolist(),
+            rows.groupby("tree_no").node_depth.max().tolist(),
+            float(mean_leaves.sum()),
         )
 
     @property
-    def tree_numbers(self) -> list[int]:
-        return sorted({group.tree_no for group in self.groups})
+    def max_depth(self) -> int:
+        return max(self.depths, default=0)
 
     def margins(self, vectors: np.ndarray) -> np.ndarray:
         return self.staged_margins(vectors, [np.inf])[:, 0]
 
     def staged_margins(self, vectors: np.ndarray, last_trees: Sequence[float]) -> np.ndarray:
         """A column per entry of the rising ``last_trees``: the margin of the trees up to that number."""
-        columns = np.ascontiguousarray(vectors.T)
-        gains = np.zeros((len(last_trees) + 1, len(vectors)))
-        for group in self.groups:
-            gains[np.searchsorted(last_trees, group.tree_no)] += group.margins.take(group.outcomes(columns))
+        values, rows, nodes = vectors.ravel(order="F"), np.arange(len(vectors)), self.nodes
+        column_starts, gains = nodes.feature * len(vectors), np.zeros((len(last_trees) + 1, len(vectors)))
+        for reached, tree_no, depth in zip(self.roots, self.tree_numbers, self.depths):
+            for _ in range(depth):
+                goes_left = values.take(column_starts.take(reached) + rows) <= nodes.threshold.take(reached)
+                reached = nodes.children.take(2 * reached + goes_left)
+            gains[np.searchsorted(last_trees, tree_no)] += nodes.value.take(reached)
         return gains[:-1].cumsum(axis=0).T
 
     def explain(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's margin, and each feature's exact Shapley value for it."""
+        if self.max_depth > MAX_EXPLAINED_DEPTH:
+            raise ValueError(f"trees deeper than {MAX_EXPLAINED_DEPTH} can be scored but not explained")
         columns = np.ascontiguousarray(vectors.T)
-        margins, attributions = np.zeros(len(vectors)), np.zeros(columns.shape)
-        for group in self.groups:
-            outcomes = group.outcomes(columns)
-            margins += group.margins.take(outcomes)
-            for feature, table in group.attributions.items():
-                attributions[feature] += table.take(outcomes)
-        return margins, np.rint(attributions.T / ATTRIBUTION_STEP) * ATTRIBUTION_STEP + 0.0
+        attributions = np.zeros(columns.shape)
+        for root in self.roots:
+            for group in self._tables(root):
+                outcomes = group.outcomes(columns)
+                for feature, table in group.attributions.items():
+                    attributions[feature] += table.take(outcomes)
+        return self.margins(vectors), np.rint(attributions.T / ATTRIBUTION_STEP) * ATTRIBUTION_STEP + 0.0
+
+    def _tables(self, root: int) -> Iterator[LeafGroup]:
+        """One tree's lookup tables, built a group at a time and kept while there is room."""
+        if root in self._kept_tables:
+            yield from self._kept_tables[root]
+            return
+        kept = []
+        for group in map(LeafGroup.tabulate, _grouped(self.nodes.leaves(root))):
+            self._kept_bytes += sum(table.nbytes for table in group.attributions.values())
+            if self._kept_bytes <= KEPT_TABLE_BYTES:
+                kept.append(group)
+            yield group
+        if self._kept_bytes <= KEPT_TABLE_BYTES:
+            self._kept_tables[root] = kept

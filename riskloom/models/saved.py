@@ -7,6 +7,7 @@ from functools import cache, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models import bundles
 from riskloom.models.ensemble import Ensemble
 from riskloom.models.feature_list import FeatureList
 from riskloom.models.forest import Forest
@@ -25,8 +26,8 @@ def read_model_table(spark: SparkSession, folder: str, name: str) -> pa.Table:
     return collect_model(read_table(spark, folder, name))
 
 
-def _read_models(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict:
-    reads = (partial(read_model_table, spark, data_dir, name) for name in (FEATURE_LIST, *tables))
+def _read_models(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict:
+    reads = (partial(read_model_table, spark, folder, name) for name in (FEATURE_LIST, *tables))
     feature_table, *model_tables = concurrently(spark, *reads)
     features, stored = FeatureList.from_table(feature_table), dict(zip(tables, model_tables))
     models = {"features": features}
@@ -51,10 +52,16 @@ class SavedModels:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, *tables: str, cards: CardMeans | None = None) -> "SavedModels":
-        """Read the feature list and the models in ``tables``. Given ``cards``, the history is not needed."""
+        """Read the feature list and the models in ``tables``, from the bundle deployed to ``data_dir`` if there is one.
+
+        Card means come from ``cards``, or else from a bundle that a run was published as, or else from the history.
+        """
         read_payments = cache(partial(read_table, spark, data_dir, "payments"))
+        folder = bundles.models_of(spark, data_dir)
+        if cards is None and CardMeans.are_saved(spark, folder):
+            cards = CardMeans.load(spark, folder)
         means, models = concurrently(
-            spark, lambda: cards or CardMeans.fit(read_payments()), lambda: _read_models(spark, data_dir, tables)
+            spark, lambda: cards or CardMeans.fit(read_payments()), lambda: _read_models(spark, folder, tables)
         )
         return cls(read_payments, means, **models)
 

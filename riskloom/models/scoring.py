@@ -29,6 +29,13 @@ def with_tree_scores(vectors: DataFrame, forest: Forest, keep_vectors: bool = Fa
     return map_vectors(vectors, score, "margin double, fraud_probability double", keep_inputs=keep_vectors)
 
 
+def with_probabilities(vectors: DataFrame, forests: dict[str, Forest]) -> DataFrame:
+    """Replace ``features`` by each forest's fraud probability, in a column of the name that it is given."""
+    shared = vectors.sparkSession.sparkContext.broadcast(list(forests.values()))
+    outputs = ", ".join(f"{name} double" for name in forests)
+    return map_vectors(vectors, lambda batch: [sigmoid(forest.margins(batch)) for forest in shared.value], outputs)
+
+
 def with_staged_margins(vectors: DataFrame, forest: Forest, last_trees: Sequence[int]) -> DataFrame:
     """Replace ``features`` by a column ``margin_<t>`` per listed tree: the margin up to and including it."""
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
@@ -36,7 +43,9 @@ def with_staged_margins(vectors: DataFrame, forest: Forest, last_trees: Sequence
     return map_vectors(vectors, lambda batch: shared.value.staged_margins(batch, last_trees).T, outputs)
 
 
-def with_attributions(vectors: DataFrame, forest: Forest, n_reasons: int = N_REASONS) -> DataFrame:
+def with_attributions(
+    vectors: DataFrame, forest: Forest, n_reasons: int = N_REASONS, keep_vectors: bool = False
+) -> DataFrame:
     """Replace ``features`` by the tree scores, all ``attributions``, and the strongest of them as reasons.
 
     ``top_features`` and ``top_attributions`` run from the largest absolute value down, the earlier feature
@@ -53,7 +62,7 @@ def with_attributions(vectors: DataFrame, forest: Forest, n_reasons: int = N_REA
     outputs = """margin double, fraud_probability double, attributions array<double>,
                  top_features array<int>, top_attributions array<double>"""
     names = F.expr(f"transform(top_features, number -> {name_of(forest.feature_names, 'number')})")
-    explained = map_vectors(vectors, explain, outputs).withColumn("top_features", names)
+    explained = map_vectors(vectors, explain, outputs, keep_inputs=keep_vectors).withColumn("top_features", names)
     return explained.withColumn("reasons", reason_shares(F.col("top_features"), F.col("top_attributions")))
 
 
@@ -80,6 +89,26 @@ def with_reconstruction_error(vectors: DataFrame, autoencoder: Network) -> DataF
     return map_vectors(vectors, lambda batch: [shared.value.reconstruction_errors(batch)], "recon_error double")
 
 
+def with_worst_features(vectors: DataFrame, autoencoder: Network, n_reasons: int = N_REASONS) -> DataFrame:
+    """Replace ``features`` by arrays that describe the features reconstructed worst, the earlier one first on a tie.
+
+    They are ``column_no``, ``actual_value``, ``expected_value`` and ``error_share_pct``.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(autoencoder)
+
+    def explain(batch: np.ndarray) -> list[np.ndarray]:
+        scaler = shared.value.scaler
+        output = shared.value.predict(scaler(batch))
+        errors = (output - scaler(batch)) ** 2
+        worst = np.argsort(-errors, axis=1, kind="stable")[:, :n_reasons]
+        described = batch, scaler.mean + scaler.scale * output, 100 * errors / errors.sum(axis=1, keepdims=True)
+        return [worst.astype(np.int32), *(np.take_along_axis(values, worst, axis=1) for values in described)]
+
+    outputs = """column_no array<int>, actual_value array<double>, expected_value array<double>,
+                 error_share_pct array<double>"""
+    return map_vectors(vectors, explain, outputs)
+
+
 def with_sequence_probability(sequences: DataFrame, network: Network) -> DataFrame:
     """Replace ``history``, an array of model vectors with the oldest first, by ``fraud_probability``."""
     shared = sequences.sparkSession.sparkContext.broadcast(network)

@@ -1,18 +1,23 @@
 """The mean amount of each card, computed by aggregation and attached by a size-checked join."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from riskloom.functions import fragments
 from riskloom.functions.decisions import nullable_double
-from riskloom.operators.joins import lookup_join
-from riskloom.runtime import materialize
+from riskloom.operators.joins import busy_among, busy_keys, fits_broadcast, salted_join
+from riskloom.operators.selection import order_statistics
+from riskloom.runtime import materialize, task_count
 from riskloom.schema import AMOUNT, CARD, require_columns
 from riskloom.sources import files
 from riskloom.sources.tables import write_table
 
 BYTES_PER_CARD = 48
+CARD_KEY = "card_key"
 
 
 def card_measures() -> dict[str, Column]:
@@ -34,26 +39,61 @@ def mean_amount() -> Column:
     return F.expr("try_divide(double(total_amount) + total_outsized, n_payments)")
 
 
+@dataclass(frozen=True)
+class FilledCard:
+    """Makes a key of ``card1`` in which a missing card is the median one.
+
+    Integer cards become decimals, which hold every 64-bit value and a median halfway between two. As doubles,
+    different cards above 2^53 would fall together.
+    """
+
+    key_type: str
+    median: str | None
+
+    @classmethod
+    def of(cls, payments: DataFrame, median: float | None) -> "FilledCard":
+        """``median`` is that of the cards as doubles, and is worked out again if it may have been rounded."""
+        if not isinstance(payments.schema[CARD].dataType, IntegralType):
+            return cls("double", None if median is None else repr(median))
+        if median is not None and abs(median) >= 2**51:
+            _, (middle,) = order_statistics(payments, [CARD], lambda sizes: [[(sizes[0] - 1) // 2, sizes[0] // 2]])
+            median = Decimal(sum(middle)) / 2
+        return cls("decimal(21, 1)", None if median is None else str(median))
+
+    def key(self) -> Column:
+        card = F.when(F.expr(fragments.number(CARD)).isNotNull(), F.col(CARD).try_cast(self.key_type))
+        return F.coalesce(card, F.lit(self.median).cast(self.key_type))
+
+
 @dataclass(frozen=True)
 class CardMeans:
-    """A distributed table of (card1, card_mean), its length, and the mean of all payments."""
+    """A distributed table of (card_key, card_mean, n_payments), its length, and the mean of all payments."""
 
     table: DataFrame
     n_cards: int
     overall: float | None
+    filled: FilledCard | None = None
 
     @classmethod
-    def fit(cls, payments: DataFrame) -> "CardMeans":
+    def fit(cls, payments: DataFrame, filled: FilledCard | None = None) -> "CardMeans":
         require_columns(payments, [CARD, AMOUNT], "a card's mean amount")
         sums = [F.sum(value).alias(name) for name, value in card_measures().items()]
-        totals = materialize(payments.groupBy(CARD).agg(*sums))
-        whole = totals.agg(F.count(CARD).alias("n_cards"), *(F.sum(name).alias(name) for name in card_measures()))
+        totals = materialize(payments.groupBy(_key(filled)).agg(*sums))
+        whole = totals.agg(F.count(CARD_KEY).alias("n_cards"), *(F.sum(name).alias(name) for name in card_measures()))
         n_cards, overall = whole.select("n_cards", mean_amount()).first()
-        return cls(totals.where(f"{CARD} IS NOT NULL").select(CARD, mean_amount().alias("card_mean")), n_cards, overall)
+        table = totals.dropna(subset=CARD_KEY).select(CARD_KEY, mean_amount().alias("card_mean"), "n_payments")
+        return cls(table, n_cards, overall, filled)
 
     def attach(self, payments: DataFrame) -> DataFrame:
-        """Add ``card_mean``, which is null for a missing or unknown card."""
-        return lookup_join(payments, self.table, CARD, self.n_cards * BYTES_PER_CARD)
+        """Add ``card_key`` and ``card_mean``, which is null for a missing or unknown card. Works on streams too."""
+        keyed, means = payments.select("*", _key(self.filled)), self.table.drop("n_payments")
+        if fits_broadcast(self.n_cards * BYTES_PER_CARD):
+            return keyed.join(F.broadcast(means), CARD_KEY, "left")
+        if not payments.isStreaming:
+            return salted_join(keyed, means, CARD_KEY, busy_keys(keyed, CARD_KEY))
+        # A stream cannot be sampled ahead, so the cards that were busy in the past are split, as is the missing card.
+        busy = busy_among(self.table.select(CARD_KEY, "n_payments")) | {None: task_count(payments.sparkSession)}
+        return salted_join(keyed, means, CARD_KEY, busy)
 
     def own_or_overall(self) -> Column:
         """After ``attach``: the card's mean, or the mean of all payments where it has none."""
@@ -61,9 +101,19 @@ class CardMeans:
 
     def save(self, folder: str) -> None:
         write_table(self.table, f"{folder}/card_means")
-        summary = {"n_cards": self.n_cards, "overall": self.overall}
+        summary = {"n_cards": self.n_cards, "overall": self.overall, "filled": self.filled and asdict(self.filled)}
         files.write_json(self.table.sparkSession, f"{folder}/card_means.json", summary)
 
+    @staticmethod
+    def are_saved(spark: SparkSession, folder: str) -> bool:
+        return files.exists(spark, f"{folder}/card_means.json")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CardMeans":
-        return cls(spark.read.parquet(f"{folder}/card_means"), **files.read_json(spark, f"{folder}/card_means.json"))
+        summary = files.read_json(spark, f"{folder}/card_means.json")
+        filled = summary["filled"] and FilledCard(**summary["filled"])
+        return cls(spark.read.parquet(f"{folder}/card_means"), summary["n_cards"], summary["overall"], filled)
+
+
+def _key(filled: FilledCard | None) -> Column:
+    return (filled.key() if filled else F.col(CARD)).alias(CARD_KEY)

@@ -15,7 +15,8 @@ from riskloom.functions.fragments import quoted
 from riskloom.operators.joins import attach_identity, with_suffixes
 from riskloom.operators.ordering import with_position
 from riskloom.operators.selection import quantiles
-from riskloom.schema import ID, UNKNOWN, text_columns
+from riskloom.runtime import local_table
+from riskloom.schema import ID, NOT_FEATURES, UNKNOWN, text_columns
 
 # A column is kept as a feature if at least this share of its values is present.
 MIN_PRESENT = 0.5
@@ -49,32 +50,37 @@ def for_every_column(stats: DataFrame, names: Sequence[str]) -> DataFrame:
     return columns.join(stats, "column_no", "left").drop("column_no")
 
 
-def _presence_bits(rows: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, str]]:
-    """The id and one bit per column, packed into bigints; and for each column, the SQL that tests its bit."""
-    words, tests = defaultdict(list), {}
+def _presence_bits(rows: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
+    """The id and one bit per column, packed into bigints; and for each column, its word and its bit."""
+    words, places = defaultdict(list), {}
     for column_no, (name, kind) in enumerate(rows.dtypes):
-        word, bit = f"{prefix}_{column_no // BITS_PER_WORD}", 1 << column_no % BITS_PER_WORD
+        word, bit = places[name] = f"{prefix}_{column_no // BITS_PER_WORD}", 1 << column_no % BITS_PER_WORD
         value = fragments.number(name) if kind in ("float", "double") else quoted(name)
         words[word].append(f"IF({value} IS NULL, 0L, {bit}L)")
-        tests[name] = f"{word} & {bit} != 0"
-    return rows.selectExpr(ID, *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items())), tests
+    return rows.selectExpr(ID, *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items())), places
 
 
 def joined_presence(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> DataFrame:
     """(column_name, column_kind, n_rows, n_present, kept) of the identity join, which here moves only bits."""
     payments, identity = with_suffixes(payments, identity)
     text = {*text_columns(payments), *text_columns(identity)}
-    (left, left_tests), (right, right_tests) = _presence_bits(payments, "own"), _presence_bits(identity, "joined")
-    del right_tests[ID]
+    (left, own), (right, joined) = _presence_bits(payments, "own"), _presence_bits(identity, "joined")
+    places = own | {name: place for name, place in joined.items() if name != ID}
     bits = attach_identity(left, right).drop(ID)
-    described = (
-        f"""struct({fragments.text(name)} AS column_name, '{"text" if name in text else "numeric"}' AS column_kind,
-                   coalesce(sum(n), 0) AS n_rows, coalesce(sum(IF({test}, n, 0)), 0) AS n_present)"""
-        for name, test in (left_tests | right_tests).items()
-    )
-    patterns = bits.groupBy(bits.columns).agg(F.count("*").alias("n"))
-    counted = patterns.selectExpr(f"array({', '.join(described)}) AS described").selectExpr("inline(described)")
-    return counted.withColumn("kept", F.col("n_present") >= F.col("n_rows") * min_present)
+    patterns = bits.groupBy(bits.columns).count().unpivot("count", bits.columns, "word", "bits")
+    flags = patterns.withColumn("bit", F.explode(F.lit([1 << shift for shift in range(BITS_PER_WORD)])))
+    sums = flags.where("bits & bit != 0").groupBy("word", "bit").sum("count").collect()
+    n_present = defaultdict(int, {(word, bit): n for word, bit, n in sums})
+    n_rows = n_present[own[ID]]
+    found = [(name, "text" if name in text else "numeric", n_rows, n_present[place]) for name, place in places.items()]
+    schema = "column_name string, column_kind string, n_rows bigint, n_present bigint"
+    return local_table(bits.sparkSession, found, schema).withColumn("kept", F.col("n_present") >= n_rows * min_present)
+
+
+def dense_columns(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> list[str]:
+    """The feature columns of the identity join that are full enough to keep, in table order."""
+    presence = joined_presence(payments, identity, min_present).collect()
+    return [column.column_name for column in presence if column.kept and column.column_name not in NOT_FEATURES]
 
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, float | None]]:

@@ -5,9 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import materialize, task_count
+from riskloom.runtime import local_table, materialize, task_count
 from riskloom.schema import ID, require_columns
-from riskloom.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_KEY = 16
@@ -34,16 +33,18 @@ def key_set(rows: DataFrame, key: str) -> DataFrame:
 def busy_keys(rows: DataFrame, key: str) -> dict:
     """The values of ``key`` that are too common for one task, each with the number of shares it should get.
 
-    The estimate decides only how work is divided, never a result. A stream has no busy keys, because its
-    trigger bounds each batch.
+    The estimate decides only how work is divided, never a result.
     """
-    if rows.isStreaming:
-        return {}
     fraction = min(1.0, SIGHTINGS_PER_BUSY_KEY / BUSY_KEY_ROWS)
-    per_share, most_shares = fraction * BUSY_KEY_ROWS, task_count(rows.sparkSession)
-    sightings = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
-    busiest = sightings.where(F.col("count") > per_share).orderBy(F.desc("count")).limit(MAX_BUSY_KEYS)
-    return {value: min(math.ceil(seen / per_share), most_shares) for value, seen in busiest.collect()}
+    sample = rows.select(key).sample(fraction, seed=1)
+    return busy_among(sample.groupBy(key).agg(F.count("*") / fraction))
+
+
+def busy_among(counts: DataFrame) -> dict:
+    """``busy_keys`` from a table of each key and its number of rows."""
+    busy = counts.toDF("key", "n_rows").where(F.col("n_rows") > BUSY_KEY_ROWS)
+    busiest, most_shares = busy.orderBy(F.desc("n_rows")).limit(MAX_BUSY_KEYS), task_count(counts.sparkSession)
+    return {value: min(math.ceil(n_rows / BUSY_KEY_ROWS), most_shares) for value, n_rows in busiest.collect()}
 
 
 def _with_shares(rows: DataFrame, key: str, busy: dict) -> DataFrame:
@@ -53,15 +54,19 @@ def _with_shares(rows: DataFrame, key: str, busy: dict) -> DataFrame:
     return rows.join(shares, F.col(key).eqNullSafe(F.col("busy_key")), "left").drop("busy_key")
 
 
-def _scatter(rows: DataFrame, key: str, busy: dict) -> DataFrame:
-    """Deal a busy key's rows to its shares by input partition, which also separates exact copies."""
-    share = F.coalesce(F.pmod(F.spark_partition_id(), "n_shares"), F.lit(0))
-    return _with_shares(rows, key, busy).withColumn("share_no", share).drop("n_shares")
+def _scatter(rows: DataFrame, key: str, busy: dict, name: str = "share_no") -> DataFrame:
+    """Deal a busy key's rows to its shares by input partition, which also separates exact copies.
+
+    A stream, whose copies are thinned beforehand and whose batch may be a single file, is dealt by content.
+    """
+    deal = F.xxhash64("*") if rows.isStreaming else F.spark_partition_id()
+    share = F.coalesce(F.pmod(deal, "n_shares"), F.lit(0)).cast("int")
+    return _with_shares(rows, key, busy).withColumn(name, share).drop("n_shares")
 
 
-def _replicate(rows: DataFrame, key: str, busy: dict) -> DataFrame:
+def _replicate(rows: DataFrame, key: str, busy: dict, name: str = "share_no") -> DataFrame:
     """Copy a busy key's row to each of its shares."""
-    return _with_shares(rows, key, busy).selectExpr("*", "explode(sequence(0, coalesce(n_shares, 1) - 1)) AS share_no")
+    return _with_shares(rows, key, busy).selectExpr("*", f"explode(sequence(0, coalesce(n_shares, 1) - 1)) AS {name}")
 
 
 def lookup_join(
@@ -73,7 +78,11 @@ def lookup_join(
     """
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, "left")
-    busy = busy_keys(rows if same_keys is None else same_keys, key)
+    return salted_join(rows, table, key, busy_keys(rows if same_keys is None else same_keys, key))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, busy: dict) -> DataFrame:
+    """Left-join ``table``, whose keys are unique, by a shuffle in which each ``busy`` key is split into its shares."""
     if not busy:
         return rows.join(table, key, "left")
     joined = _scatter(rows, key, busy).join(_replicate(table, key, busy), [key, "share_no"], "left")
@@ -91,19 +100,25 @@ def with_suffixes(payments: DataFrame, identity: DataFrame) -> tuple[DataFrame,
     )
 
 
-def attach_identity(payments: DataFrame, identity: DataFrame, indicator: str | None = None) -> DataFrame:
+def attach_identity(
+    payments: DataFrame, identity: DataFrame, indicator: str | None = None, ids_repeat: bool = False
+) -> DataFrame:
     """Left-join identity rows to payments; an id with several of them repeats the payment.
 
-    ``indicator`` names an extra column that says whether the row found a match.
+    ``indicator`` names an extra column that says whether the row found a match. An id with very many identity rows
+    is split over tasks, and with ``ids_repeat`` so is one with very many payment rows.
     """
     left, right = with_suffixes(payments, identity.withColumn("_matched", F.lit(True)))
-    busy = busy_keys(identity, ID)
+    on, busy = [ID], busy_keys(identity, ID)
+    if ids_repeat and (crowded := busy_keys(payments, ID)):
+        left, right = _scatter(left, ID, crowded, "lane_no"), _replicate(right, ID, crowded, "lane_no").drop("n_shares")
+        on.append("lane_no")
     if not busy:
-        joined = left.join(right, ID, "left")
+        joined = left.join(right, on, "left")
     else:
         # A busy id has identity rows for certain, so a share that received none must not add a row.
-        shared = _replicate(left, ID, busy).join(_scatter(right, ID, busy), [ID, "share_no"], "left")
+        shared = _replicate(left, ID, busy).join(_scatter(right, ID, busy), [*on, "share_no"], "left")
         joined = shared.where("n_shares IS NULL OR _matched").drop("share_no", "n_shares")
     if indicator:
         joined = joined.withColumn(indicator, F.col("_matched").isNotNull())
-    return joined.drop("_matched")
+    return joined.drop("_matched", *on[1:])

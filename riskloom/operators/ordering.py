@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.runtime import materialize
-from riskloom.sources.tables import local_table
+from riskloom.runtime import local_table, materialize
 
 Order = Sequence[str | Column]
 

@@ -12,22 +12,11 @@ from pyspark.sql import functions as F
 from riskloom.functions import fragments
 from riskloom.functions.fragments import quoted
 from riskloom.functions.payments import DERIVED_FEATURES, derived_features
-from riskloom.operators.cards import CardMeans
-from riskloom.operators.columns import MIN_PRESENT, category_codes, exact_medians
+from riskloom.operators.cards import CARD_KEY, CardMeans, FilledCard
+from riskloom.operators.columns import category_codes, dense_columns, exact_medians
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import concurrently, materialize
-from riskloom.schema import (
-    AMOUNT,
-    CARD,
-    ID,
-    LABEL,
-    NOT_FEATURES,
-    TIME,
-    UNKNOWN,
-    numeric_columns,
-    require_columns,
-    text_columns,
-)
+from riskloom.schema import AMOUNT, CARD, ID, LABEL, TIME, UNKNOWN, numeric_columns, require_columns, text_columns
 from riskloom.sources import files
 from riskloom.sources.tables import write_table
 
@@ -91,30 +80,29 @@ class Preparation:
         return [*self.kept, *DERIVED_FEATURES]
 
     @classmethod
-    def fit(cls, joined: DataFrame, min_present: float = MIN_PRESENT) -> "Preparation":
-        """Learn from payments with their identity columns. ``joined`` is scanned several times."""
+    def fit(cls, joined: DataFrame, kept: list[str] | None = None) -> "Preparation":
+        """Learn from payments with their identity columns. ``joined`` is scanned several times.
+
+        ``kept`` names the feature columns, if ``dense_columns`` has already found them.
+        """
         require_columns(joined, REQUIRED_COLUMNS, "preparation")
-        text = [name for name in text_columns(joined) if name not in NOT_FEATURES]
-        n_rows, *text_counts = joined.selectExpr("count(*)", *(f"count({quoted(name)})" for name in text)).first()
-        kept_text = [name for name, n in zip(text, text_counts) if n >= min_present * n_rows]
+        kept = dense_columns(joined, joined.select(ID).limit(0)) if kept is None else kept
+        numbers, text = numeric_columns(joined), [name for name in text_columns(joined) if name in kept]
 
-        def learn_numbers() -> tuple[list[str], dict, CardMeans]:
-            found = exact_medians(joined, numeric_columns(joined, NOT_FEATURES))
-            kept = [name for name, (n, _) in found.items() if n >= min_present * n_rows]
+        def learn_numbers() -> tuple[dict, CardMeans]:
             # The derived features need a filled card and amount even where those columns are dropped.
-            medians = {name: median for name, (_, median) in found.items() if name in (*kept, CARD, AMOUNT)}
-            return kept, medians, CardMeans.fit(_filled(joined.select(CARD, AMOUNT), medians))
+            found = exact_medians(joined, [name for name in numbers if name in (*kept, CARD, AMOUNT)])
+            medians = {name: median for name, (_, median) in found.items()}
+            filled = FilledCard.of(joined, medians[CARD]) if CARD in medians else None
+            return medians, CardMeans.fit(_filled(joined.select(CARD, AMOUNT), medians), filled)
 
-        (kept_numbers, medians, cards), codes = concurrently(
-            joined.sparkSession, learn_numbers, lambda: TextCodes.fit(joined, kept_text)
-        )
-        return cls([name for name in joined.columns if name in (*kept_numbers, *kept_text)], medians, codes, cards)
+        (medians, cards), codes = concurrently(joined.sparkSession, learn_numbers, lambda: TextCodes.fit(joined, text))
+        return cls([name for name in kept if name in (*numbers, *text)], medians, codes, cards)
 
-    def transform(self, joined: DataFrame) -> DataFrame:
+    def transform(self, joined: DataFrame, with_card_key: bool = False) -> DataFrame:
         """Id, label, time, the kept columns and the derived features. No row depends on another.
 
-        New payments need no label column. A card column too sparse to be a feature comes last, since
-        sequences are still grouped by it.
+        New payments need no label column. ``with_card_key`` adds the exact, filled card that sequences are grouped by.
         """
         if LABEL not in joined.columns:
             joined = joined.withColumn(LABEL, F.lit(None))
@@ -128,7 +116,9 @@ class Preparation:
         derived = self.cards.attach(packed).withColumns(derived_features(self.cards.own_or_overall()))
         keys = f"bigint({ID}) AS {ID}", f"int({LABEL}) AS {LABEL}", f"bigint({TIME}) AS {TIME}"
         unpacked = {name: f"_carried[{place}] AS {quoted(name)}" for place, name in enumerate(carried)}
-        outputs = (unpacked.get(name, quoted(name)) for name in dict.fromkeys([*self.features, CARD]))
+        if CARD in self.medians:
+            unpacked[CARD] = f"double({CARD_KEY}) AS {CARD}"
+        outputs = (unpacked.get(name, quoted(name)) for name in self.features + [CARD_KEY] * with_card_key)
         return self.codes.encode(derived, joined).selectExpr(*keys, *outputs)
 
     def save(self, folder: str) -> None:
@@ -145,6 +135,8 @@ class Preparation:
 
 
 def _filled(rows: DataFrame, medians: dict[str, float | None]) -> DataFrame:
+    """All but the card, which a double may not hold exactly."""
+    gappy = medians.keys() - {CARD}
     return rows.selectExpr(
-        *(f"{fragments.number(c, medians[c])} AS {quoted(c)}" if c in medians else quoted(c) for c in rows.columns)
+        *(f"{fragments.number(c, medians[c])} AS {quoted(c)}" if c in gappy else quoted(c) for c in rows.columns)
     )

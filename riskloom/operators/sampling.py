@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.fragments import quoted
-from riskloom.operators.ordering import with_position
+from riskloom.operators.joins import BYTES_PER_KEY, fits_broadcast
+from riskloom.operators.ordering import first_per_group, with_position
 from riskloom.operators.selection import order_statistics
+from riskloom.runtime import task_count
 from riskloom.schema import ID, LABEL, TIME_ORDER
 
 SEED = 42
+COPIES_PER_LOT = 1 << 20
 
 Periods = Mapping[str, int]
 
@@ -34,14 +37,30 @@ def uniform(seed: int, purpose: str, key: str) -> str:
 def sample_exact(rows: DataFrame, n: int, key: str | None = ID, seed: int = SEED) -> DataFrame:
     """``n`` rows without replacement, or all if there are fewer. ``key`` is a unique integer column.
 
-    A table without one (``key=None``) is drawn by whole rows, so exact copies share their luck.
+    In a table without one (``key=None``), each copy of a repeated row has a chance of its own.
     """
-    drawn = draw(seed, "sample", key or ", ".join(map(quoted, rows.columns)))
+    if key is None:
+        return _sample_with_copies(rows, n, seed)
+    drawn = draw(seed, "sample", key)
     _, (cutoff,) = order_statistics(rows, [drawn], lambda sizes: [[n - 1] if 0 < n < sizes[0] else []])
     if not cutoff:
         return rows if n else rows.limit(0)
-    chosen = rows.where(f"{drawn} <= {cutoff[0]}L")
-    return chosen if key else chosen.withColumn("luck", F.expr(drawn)).orderBy("luck").limit(n).drop("luck")
+    return rows.where(f"{drawn} <= {cutoff[0]}L")
+
+
+def _sample_with_copies(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """Draw on a row's hash and copy number, then fetch each drawn row once and repeat it as often as it won."""
+    names = ", ".join(map(quoted, rows.columns))
+    # The hash skips nulls, so their places are added to it.
+    gaps = ", ".join(f"{quoted(name)} IS NULL" for name in rows.columns)
+    hashed = rows.selectExpr(f"xxhash64({names}, array({gaps})) AS content", "struct(*) AS row")
+    lots = hashed.groupBy("content").count().selectExpr("*", f"explode(sequence(1, count, {COPIES_PER_LOT})) AS first")
+    numbers = f"sequence(first, least(count, first + {COPIES_PER_LOT - 1}))"
+    copies = lots.repartition(task_count(rows.sparkSession)).selectExpr("content", f"explode({numbers}) AS copy_no")
+    wins = copies.orderBy(F.expr(draw(seed, "sample", "content, copy_no"))).limit(n).groupBy("content").count()
+    drawn = hashed.join(F.broadcast(wins) if fits_broadcast(2 * n * BYTES_PER_KEY) else wins, "content")
+    once = first_per_group(drawn, ["content"], ["count"], 1)
+    return once.selectExpr("row", "explode(sequence(1, count))").select("row.*")
 
 
 def class_quotas(sizes: Sequence[int], share: float) -> list[int]:

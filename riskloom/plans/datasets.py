@@ -7,6 +7,7 @@ from riskloom.models.saved import SavedModels
 from riskloom.models.scoring import HISTORY
 from riskloom.operators import history, sampling
 from riskloom.operators.columns import name_of
+from riskloom.operators.near_neighbours import approximate_neighbours
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import with_position
 from riskloom.operators.oversampling import oversample
@@ -17,8 +18,6 @@ from riskloom.runtime import new_folder
 from riskloom.schema import AMOUNT, CARD, FEATURES, ID, LABEL, NOT_FEATURES, TIME, TIME_ORDER, numeric_columns
 from riskloom.sources.tables import read_table, write_table
 
-NEIGHBOUR_TOLERANCE = 1.0
-
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw payments into the ordered numeric vectors that the saved models expect.
@@ -117,12 +116,12 @@ def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five near frauds per fraud at a fraction of the cost; none is over twice as far as the true one.
+    """Find five near frauds per fraud, with work that grows only in proportion to their number.
 
-    Has the columns of ``fraud_neighbours``, but searches a smaller radius. Every fraud still gets its five rows
-    with true distances, each at most twice that of the exact neighbour of the same rank.
+    Has the columns of ``fraud_neighbours``. Every fraud, however isolated, gets its five rows with true distances,
+    but now and then one of them is not among its true five nearest.
     """
-    return nearest_neighbours(_fraud_vectors(spark, data_dir), tolerance=NEIGHBOUR_TOLERANCE)
+    return approximate_neighbours(_fraud_vectors(spark, data_dir))
 
 
 def oversample_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

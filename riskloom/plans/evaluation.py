@@ -14,10 +14,10 @@ from riskloom.operators.joins import key_set
 from riskloom.operators.profiling import fraud_counts
 from riskloom.operators.versions import current_versions
 from riskloom.plans.scores import Deployment, assess_ensemble, ensemble_entries, score_payments
-from riskloom.runtime import concurrently, materialize, new_folder
+from riskloom.runtime import concurrently, local_table, materialize, new_folder
 from riskloom.schema import AMOUNT, ID, LABEL, NOT_FEATURES, TIME, numeric_columns
 from riskloom.sources.run_log import RunLog
-from riskloom.sources.tables import local_table, read_spread, read_table
+from riskloom.sources.tables import read_spread, read_table
 
 GATEWAY_SCORE = "gateway_score"
 TREES_PER_STAGE = 100

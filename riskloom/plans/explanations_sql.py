@@ -1,6 +1,15 @@
 """The results of the explanation jobs in DuckDB SQL."""
 
-from riskloom.plans.shared_sql import ATTRIBUTIONS, CURRENT_FEED, RISK_LEVEL, STORED, TREE_SCORES, model_vectors
+from riskloom.plans.shared_sql import (
+    ATTRIBUTIONS,
+    CURRENT_FEED,
+    RECONSTRUCTION_ERRORS,
+    RISK_LEVEL,
+    STORED,
+    TREE_SCORES,
+    UNITS,
+    model_vectors,
+)
 
 
 def explained(source: str = STORED) -> str:
@@ -62,3 +71,16 @@ WITH RECURSIVE {explained()}
 SELECT risk_level, feature AS top_feature, direction, count(*) AS n_payments,
        count(*) FILTER (is_fraud = 1) AS n_fraud, avg(tree_score) AS mean_probability
 FROM explained WHERE reason_rank = 1 GROUP BY ALL"""
+
+EXPLAIN_ANOMALIES = f"""
+WITH {model_vectors()}, {UNITS}, {RECONSTRUCTION_ERRORS},
+alarms AS (
+    SELECT row_key, transaction_id, recon_error, reconstruction FROM inputs JOIN errors USING (row_key)
+    QUALIFY recon_error > quantile_cont(recon_error, 0.95) FILTER (is_fraud = 0) OVER ()),
+misses AS (
+    SELECT *, reconstruction[feature_no + 1] AS output, (ae_x - output) ** 2 AS error
+    FROM alarms JOIN entries USING (row_key) JOIN model_features USING (feature, feature_no))
+SELECT transaction_id, row_number() OVER (PARTITION BY row_key ORDER BY error DESC, feature_no)::INTEGER AS reason_rank,
+       recon_error, feature, x AS actual_value, ae_mean + ae_scale * output AS expected_value,
+       100 * error / sum(error) OVER (PARTITION BY row_key) AS error_share_pct
+FROM misses QUALIFY reason_rank <= 5"""

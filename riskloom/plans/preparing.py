@@ -7,28 +7,34 @@ from riskloom.functions import fragments
 from riskloom.functions.payments import DERIVED_FEATURES
 from riskloom.operators import columns, profiling
 from riskloom.operators.cards import CardMeans
-from riskloom.operators.joins import attach_identity
+from riskloom.operators.joins import attach_identity, with_suffixes
 from riskloom.operators.preparation import REQUIRED_COLUMNS, Preparation
 from riskloom.operators.sampling import sample_exact
 from riskloom.operators.versions import current_versions
-from riskloom.runtime import concurrently, new_folder
+from riskloom.runtime import concurrently, local_table, new_folder
 from riskloom.schema import AMOUNT, CARD, ID, LABEL, NOT_FEATURES, numeric_columns, require_columns, text_columns
 from riskloom.sources import files
 from riskloom.sources.csv_tables import write_csv
-from riskloom.sources.tables import local_table, read_spread, read_table, write_table
+from riskloom.sources.tables import read_spread, read_table, write_table
 
 SAMPLE_ROWS = 10_000
 
 
 def learn_preparation(payments: DataFrame, identity: DataFrame) -> tuple[Preparation, DataFrame]:
-    """Join once and learn from the result; return what was learned and the stored join."""
+    """Join the columns worth keeping, once, and learn from them; return what was learned and the stored join."""
     require_columns(payments, REQUIRED_COLUMNS, "preparation")
-    joined = write_table(attach_identity(payments, identity), new_folder(payments.sparkSession, "joined"))
-    return Preparation.fit(joined), joined
+    kept = columns.dense_columns(payments, identity)
+    needed = {*REQUIRED_COLUMNS, *kept}
+    sides = (side.drop(*set(side.columns) - needed) for side in with_suffixes(payments, identity))
+    joined = write_table(attach_identity(*sides), new_folder(payments.sparkSession, "joined"))
+    return Preparation.fit(joined, kept), joined
 
 
-def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Preparation, DataFrame]:
-    """Write ``processed`` as Parquet and CSV, a ``sample`` of it, the learned ``state`` and a report."""
+def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Preparation, DataFrame, DataFrame]:
+    """Write ``processed`` as Parquet and CSV, a ``sample`` of it, the learned ``state`` and a report.
+
+    Returns what was learned, the stored join and the processed table.
+    """
     spark = payments.sparkSession
     preparation, joined = learn_preparation(payments, identity)
     processed, _, *input_shapes = concurrently(
@@ -46,14 +52,14 @@ def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Pre
     )
     n_rows = sum(row.n_payments for row in classes)
     widths = {
-        "joined": len(joined.columns),
+        "joined": len(payments.columns) + len(identity.columns) - 1,
         "without_sparse_columns": len(NOT_FEATURES) + len(preparation.kept),
         "processed": len(processed.columns),
     }
     shapes = dict(zip(("payments", "identity"), input_shapes))
     shapes |= {stage: {"n_rows": n_rows, "n_columns": width} for stage, width in widths.items()}
     files.write_report(spark, out_dir, {"shapes": shapes, "classes": [row.asDict() for row in classes]})
-    return preparation, processed
+    return preparation, joined, processed
 
 
 def _with_kept_values(processed: DataFrame, preparation: Preparation) -> DataFrame:
@@ -70,7 +76,7 @@ def prepare_payments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     named columns, while the result packs the surviving ones into ``kept_values``.
     """
     payments, identity = read_spread(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
-    preparation, processed = prepare(payments, identity, out_dir or new_folder(spark, "prepared"))
+    preparation, _, processed = prepare(payments, identity, out_dir or new_folder(spark, "prepared"))
     return _with_kept_values(processed, preparation)
 
 

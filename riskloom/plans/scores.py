@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import exceeds, nullable_double, prediction, risk_level
-from riskloom.models import scoring
+from riskloom.models import bundles, scoring
 from riskloom.models.ensemble import SCORE_COLUMNS, BlendSettings, Ensemble
 from riskloom.models.saved import NETWORKS, TREES, SavedModels
 from riskloom.operators import history, metrics
@@ -169,18 +169,22 @@ class Deployment:
     def open(cls, spark: SparkSession, data_dir: str, folder: str, with_history: bool = False) -> "Deployment":
         """Load the settings in ``folder``. If there are none yet, calibrate on ``payments`` and save them first.
 
-        ``with_history`` calibrates for a sequence model that will read real card histories.
+        A published bundle brings its own. ``with_history`` calibrates for a sequence model that will read real card
+        histories.
         """
         is_calibrated = BlendSettings.are_saved(spark, folder)
         cards = CardMeans.load(spark, folder) if is_calibrated else None
         saved = SavedModels.load(spark, data_dir, TREES, NETWORKS, cards=cards)
-        if not is_calibrated:
+
+        def calibrate() -> BlendSettings:
+            bundle = bundles.models_of(spark, data_dir)
+            if BlendSettings.are_saved(spark, bundle) and not with_history:
+                return BlendSettings.load(spark, bundle)
             inputs = _with_card_histories(saved) if with_history else saved.payment_vectors(LABEL)
-            calibrated, _ = concurrently(
-                spark,
-                lambda: saved.ensemble.calibrate(materialize(saved.ensemble.with_raw_scores(inputs))),
-                lambda: saved.cards.save(folder),
-            )
+            return saved.ensemble.calibrate(materialize(saved.ensemble.with_raw_scores(inputs)))
+
+        if not is_calibrated:
+            calibrated, _ = concurrently(spark, calibrate, lambda: saved.cards.save(folder))
             calibrated.save(spark, folder)
             saved = replace(saved, cards=CardMeans.load(spark, folder))
         settings = BlendSettings.load(spark, folder)

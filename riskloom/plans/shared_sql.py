@@ -177,7 +177,7 @@ def _dense_stack(source: str, network: str, layer_numbers: range) -> str:
 # Needs model_vectors and UNITS.
 RECONSTRUCTION_ERRORS = f"""
 errors AS MATERIALIZED (
-    SELECT row_key, list_distance(x, ae_input) ** 2 / len(x) AS recon_error
+    SELECT row_key, x AS reconstruction, list_distance(x, ae_input) ** 2 / len(x) AS recon_error
     FROM ({_dense_stack("SELECT row_key, ae_input AS x FROM vectors", "autoencoder", range(8))})
     JOIN vectors USING (row_key))"""
 

@@ -6,17 +6,22 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.sources import files
 
-# Applied only where the session leaves them unset.
+# Applied by build_session and when a stream with state starts, and only where the session leaves them unset.
 SESSION_DEFAULTS = {
     # HotSpot never compiles a method above 8000 bytes, which fused code for a hundred columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -30,7 +35,7 @@ SESSION_DEFAULTS = {
 # For sessions that this package starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Lets Spark drop a checkpoint once nothing refers to it, which a long-running stream depends on.
+    # Lets Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,6 +43,7 @@ STARTUP_SETTINGS = {
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
+_scratch: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
 
 
 def build_session(name: str = "riskloom", master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -83,7 +89,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order. Survives executor loss."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scratch.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def scratch_checkpoints() -> Iterator[None]:
+    """On leaving, remove the checkpoints that ``materialize`` wrote inside, so that a stream's do not pile up."""
+    made = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for stored in made:
+            files.remove(stored.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -101,7 +130,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as bundle:
-            for source in sorted(package.rglob("*.py")):
+            for source in sorted(set(package.rglob("*.py")) - set(package.rglob("*_sql.py"))):
                 bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{new_folder(spark, 'package')}.zip"
         files.write_bytes(spark, path, archive.getvalue())
@@ -112,5 +141,5 @@ def ship_package(spark: SparkSession) -> None:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

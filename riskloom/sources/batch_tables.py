@@ -1,46 +1,59 @@
 """Parquet tables that a stream appends to, one partition per micro-batch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import BYTES_PER_KEY, fits_broadcast
 from riskloom.sources import files
+from riskloom.sources.key_ranges import KeyRange, touched_files, write_with_ranges
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A batch's partition appears whole and is never rewritten, so a retried batch adds nothing twice."""
+    """A batch's partition counts once it is published and is never rewritten, so a retry adds nothing twice.
+
+    With ``key``, an integer column, each partition also records the key ranges of its files for ``candidates``.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: str | None = None
+    _known_ranges: dict[int, list[KeyRange]] = field(default_factory=dict, init=False)
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows unless they are there already, and return them as stored."""
-        partition = f"{self.folder}/batch_no={batch_no}"
-        files.create_once(self.spark, partition, rows.write.parquet)
-        return self.spark.read.schema(self.schema).parquet(partition)
+        write = partial(write_with_ranges, rows, key=self.key) if self.key else rows.write.parquet
+        files.publish_once(self.spark, self._partition(batch_no), write)
+        return self._scan([self._partition(batch_no)])
 
     def read(self) -> DataFrame:
-        return self._scan().drop("batch_no")
+        return self._scan(files.published_in(self.spark, self.folder))
 
     def candidates(self, keys: DataFrame, before: int) -> DataFrame:
         """Rows of the batches numbered below ``before``, among them all that match the ``key_set`` ``keys``.
 
-        Of a batch without a match, only the key column is read. Keys that are too many to broadcast leave the
-        other batches whole, since filtering by a shuffle would gather a busy key's rows in one task.
+        Only files whose range holds one of the keys are opened. Keys that are too many to broadcast leave those
+        files whole, since filtering by a shuffle would gather a busy key's rows in one task.
         """
-        stored = self._scan().where(F.col("batch_no") < before)
-        matches = stored.select("batch_no", *keys.columns).distinct().join(keys, keys.columns, "left_semi")
-        holding = [batch_no for (batch_no,) in matches.select("batch_no").distinct().collect()] if before else []
-        rows = stored.where(F.col("batch_no").isin(holding)).drop("batch_no")
+        holding = touched_files([span for batch_no in range(before) for span in self._ranges(batch_no)], keys)
         if holding and fits_broadcast(keys.count() * BYTES_PER_KEY):
-            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-        return rows
+            return self._scan(holding).join(F.broadcast(keys), self.key, "left_semi")
+        return self._scan(holding)
+
+    def _ranges(self, batch_no: int) -> list[KeyRange]:
+        if batch_no not in self._known_ranges:
+            partition = self._partition(batch_no)
+            listed = files.read_json(self.spark, f"{partition}/{files.PUBLISHED}")
+            self._known_ranges[batch_no] = [KeyRange(f"{partition}/{file}", *bounds) for file, *bounds in listed]
+        return self._known_ranges[batch_no]
+
+    def _partition(self, batch_no: int) -> str:
+        return f"{self.folder}/batch_no={batch_no}"
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("batch_no", LongType())]))
-        return reader.parquet(self.folder) if files.exists(self.spark, self.folder) else reader.parquet()
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)

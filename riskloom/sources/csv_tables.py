@@ -1,4 +1,4 @@
-"""Whole tables as CSV with a header: lossless export, and reading under a given or an inferred schema."""
+"""Whole tables as CSV with a header: lossless export and reading back, and the types of text fields."""
 
 from collections.abc import Sequence
 
@@ -35,16 +35,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**DIALECT, **strict).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV of unknown schema, typing each column from all of its rows."""
-    # Files are read in parallel splits unless some quoted field runs over a line break.
-    open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
-    raw = spark.read.options(**DIALECT, multiLine=not open_quotes.isEmpty(), enforceSchema=False).csv(path)
-    fields = raw.selectExpr(*(f"{unless_absent(quoted(name))} AS {quoted(name)}" for name in raw.columns))
-    types = {row.column_name: row.inferred_type for row in infer_types(fields, raw.columns).collect()}
-    return fields.selectExpr(*(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in raw.columns))
-
-
 def unless_absent(field: str) -> str:
     """SQL for a text field, or null where it is one of the ``ABSENT_TOKENS``."""
     return f"IF({field} IN ({', '.join(map(fragments.text, ABSENT_TOKENS))}), NULL, {field})"

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger("riskloom")
 
+PUBLISHED = "_PUBLISHED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,15 +42,40 @@ def _draft_beside(location) -> str:
     return f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}"
 
 
-def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Unless the folder ``path`` exists, let ``write`` fill a draft and then give the draft that name."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def publish_once(spark: SparkSession, path: str, write: Callable[[str], Any]) -> None:
+    """Unless the folder ``path`` is published, let ``write`` fill it, and then mark it with what ``write`` returns.
+
+    Only the marker counts, because an object store renames a folder file by file. A folder without one is kept under
+    a hidden name and written anew.
+    """
+    if exists(spark, f"{path}/{PUBLISHED}"):
         return
+    _, location = _locate(spark, path)
     draft = _draft_beside(location)
-    write(draft)
-    if not system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not rename {draft} to {path}")
+    summary = write(draft)
+    if exists(spark, path):
+        _rename(spark, path, _draft_beside(location))
+    _rename(spark, draft, path)
+    write_json(spark, f"{path}/{PUBLISHED}", summary)
+
+
+def published_in(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders that ``publish_once`` has finished."""
+    system, location = _locate(spark, folder)
+    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    return [f"{folder}/{name}" for name in sorted(names) if exists(spark, f"{folder}/{name}/{PUBLISHED}")]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

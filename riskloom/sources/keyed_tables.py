@@ -1,47 +1,42 @@
 """Parquet tables that take upserts by key."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.ordering import first_per_group
 from riskloom.runtime import concurrently
 from riskloom.sources import files
+from riskloom.sources.key_ranges import KeyRange, touched_files, write_with_ranges
 
 MAX_CHANGE_SETS = 16
 
 
 class KeyedTables:
-    """A few tables in one folder that change together. ``keys`` gives each table's unique column.
+    """A few tables in one folder that change together. ``keys`` gives each table's unique column, or columns.
 
-    An upsert writes only the changed rows, to a new folder, and then lists that folder in ``tables.json``.
-    Nothing listed is ever modified, so a job that stops halfway leaves the last complete tables readable.
-    There must be one writer at a time.
+    A table is a base, cut into files by ranges of its first key, and the last few sets of changes. An upsert writes
+    only the changed rows, to a new folder, and then lists that folder in ``tables.json``. Nothing listed is ever
+    modified, so a job that stops halfway leaves the last complete tables readable. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, str]):
-        self.spark, self.folder, self.keys = spark, folder, keys
+    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, str | Sequence[str]]):
+        self.spark, self.folder = spark, folder
+        self.keys = {name: [key] if isinstance(key, str) else list(key) for name, key in keys.items()}
         self._index = f"{folder}/tables.json"
 
     def exist(self) -> bool:
         return files.exists(self.spark, self._index)
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``only``, a frame of keys, just the rows that have one of them."""
-        entry, key = files.read_json(self.spark, self._index)[name], self.keys[name]
-
-        def scan(parts: list[str]) -> DataFrame:
-            rows = self._scan(entry, parts)
-            return rows if only is None else rows.join(only, key, "left_semi")
-
-        base = scan([entry["base"]]).drop("change_no")
-        if not entry["changes"]:
-            return base
-        changed = scan(entry["changes"])
-        return base.join(changed.select(key), key, "left_anti").unionByName(_newest(changed, key))
+        """The table's current rows; with ``only``, a frame of first keys, just those rows, from just their files."""
+        entry = files.read_json(self.spark, self._index)[name]
+        base = [file for file, _, _ in entry["base"]] if only is None else touched_files(entry["base"], only)
+        return self._current(name, entry, base, only)
 
     def upsert(self, **changes: DataFrame) -> None:
         """Insert or replace rows in the named tables, in all of them or in none. The first call creates them."""
@@ -49,24 +44,37 @@ class KeyedTables:
         writes = [partial(self._add, name, index.get(name), rows) for name, rows in changes.items()]
         files.write_json(self.spark, self._index, index | dict(zip(changes, concurrently(self.spark, *writes))))
 
+    def _current(self, name: str, entry: dict, base: list[str], only: DataFrame | None = None) -> DataFrame:
+        key, schema = self.keys[name], StructType.fromJson(entry["schema"]).add("change_no", "integer")
+
+        def scan(parts: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+            return rows if only is None else rows.join(only, key[0], "left_semi")
+
+        rows = scan(base)
+        if entry["changes"]:
+            changed = scan(entry["changes"])
+            newest = first_per_group(changed, key, [F.desc("change_no")], 1)
+            rows = rows.join(changed.select(*key), key, "left_anti").unionByName(newest)
+        return rows.drop("change_no")
+
     def _add(self, name: str, entry: dict | None, rows: DataFrame) -> dict:
-        """Write ``rows``, and return the table's new entry. Many change sets are merged; the base never is."""
-        part = f"{name}/{uuid.uuid4().hex}"
+        """Write ``rows``, and return the table's new entry."""
         if entry is None:
-            rows.write.parquet(f"{self.folder}/{part}")
-            return {"schema": rows.schema.toNullable().jsonValue(), "base": part, "changes": []}
+            return {"schema": rows.schema.toNullable().jsonValue(), "base": self._write_base(name, rows), "changes": []}
+        part = f"{name}/{uuid.uuid4().hex}"
         conformed = rows.to(StructType.fromJson(entry["schema"]))
         conformed.withColumn("change_no", F.lit(len(entry["changes"]))).write.parquet(f"{self.folder}/{part}")
-        parts = [*entry["changes"], part]
-        if len(parts) > MAX_CHANGE_SETS:
-            return self._add(name, entry | {"changes": []}, _newest(self._scan(entry, parts), self.keys[name]))
-        return entry | {"changes": parts}
-
-    def _scan(self, entry: dict, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"]).add("change_no", "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-
-def _newest(changes: DataFrame, key: str) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("change_no")))
-    return changes.withColumn("change_age", age).where("change_age = 1").drop("change_age", "change_no")
+        entry = entry | {"changes": [*entry["changes"], part]}
+        return self._folded(name, entry) if len(entry["changes"]) > MAX_CHANGE_SETS else entry
+
+    def _folded(self, name: str, entry: dict) -> dict:
+        """Merge the changes into the files of the base that they touch, leaving the others as they are."""
+        touched = touched_files(entry["base"], self._current(name, entry, []).select(self.keys[name][0]))
+        rewritten, replaced = self._write_base(name, self._current(name, entry, touched)), set(touched)
+        return entry | {"base": [span for span in entry["base"] if span[0] not in replaced] + rewritten, "changes": []}
+
+    def _write_base(self, name: str, rows: DataFrame) -> list[KeyRange]:
+        part, key = f"{name}/{uuid.uuid4().hex}", self.keys[name]
+        ranges = write_with_ranges(rows.orderBy(*key), f"{self.folder}/{part}", key[0])
+        return [span._replace(file=f"{part}/{span.file}") for span in ranges]

@@ -4,17 +4,16 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from riskloom.runtime import apply_defaults, new_folder
+from riskloom.runtime import new_folder
 from riskloom.schema import AMOUNT, ID, LABEL, TIME, MissingInputError
 from riskloom.sources import files
-from riskloom.sources.csv_tables import read_csv
+from riskloom.sources.csv_raw import read_csv
 
 # Spellings of the key columns that are common in raw CSV exports.
 CSV_COLUMN_ALIASES = {"TransactionID": ID, "isFraud": LABEL, "TransactionDT": TIME, "TransactionAmt": AMOUNT}
 
+FORMATS = (".parquet", ".csv")
 MAX_MODEL_ROWS = 1_000_000
 SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -22,16 +21,17 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder of files.
 
-    CSV is typed from all of its rows and converted once, so that later passes read single columns.
+    A name that has one of those endings is taken as it is, and may be a full path. CSV is typed from all of its rows
+    and converted once, so that later passes read single columns.
     """
-    apply_defaults(spark)
-    stem = f"{folder}/{name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return spark.read.parquet(f"{stem}.parquet")
-    if files.exists(spark, f"{stem}.csv"):
-        typed = read_csv(spark, f"{stem}.csv").withColumnsRenamed(CSV_COLUMN_ALIASES)
-        return write_table(typed, new_folder(spark, name))
-    raise MissingInputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    stem = name if name.startswith("/") or "://" in name else f"{folder}/{name}"
+    paths = [stem] if stem.endswith(FORMATS) else [stem + ending for ending in FORMATS]
+    path = next((path for path in paths if files.exists(spark, path)), None)
+    if path is None:
+        raise MissingInputError(f"found no table at {' or '.join(paths)}")
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return write_table(read_csv(spark, path).withColumnsRenamed(CSV_COLUMN_ALIASES), new_folder(spark, "typed"))
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -54,13 +54,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
-
-
 def collect_model(parameters: DataFrame) -> pa.Table:
     """Fetch a table of model parameters, refusing one that is too large to send to every task."""
     table = parameters.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()

@@ -16,7 +16,7 @@ from riskloom.operators.ordering import first_per_group
 from riskloom.operators.versions import as_oldest_version
 from riskloom.plans.explanations import explain_flagged, explanation_records, reason_rows
 from riskloom.plans.scores import Deployment
-from riskloom.runtime import materialize, new_folder, task_count
+from riskloom.runtime import apply_defaults, materialize, new_folder, task_count
 from riskloom.schema import CARD, FEATURES, ID, MESSAGE_KEY, RECEIVED, TIME, TIME_ORDER
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
@@ -31,11 +31,17 @@ ALERT_SCHEMA = f"""transaction_idx bigint, fraud_probability double, is_fraud bo
 ARRIVAL_ORDER = (RECEIVED, *TIME_ORDER)
 
 
+def message_vectors(feed: DataFrame, saved: SavedModels) -> DataFrame:
+    """Each message's key and model vector. Redeliveries are thinned first, since the card lookup may shuffle."""
+    return saved.vectors(thin_copies(saved.features.narrow(feed, *MESSAGE_KEY), MESSAGE_KEY), *MESSAGE_KEY)
+
+
 def start_ensemble_decisions(
     feed: DataFrame, deployment: Deployment, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append one decision per message to the table ``decisions``."""
-    vectors = thin_copies(deployment.saved.vectors(feed, *MESSAGE_KEY), MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
+    apply_defaults(feed.sparkSession)
+    vectors = message_vectors(feed, deployment.saved).dropDuplicates(list(MESSAGE_KEY))
     decided = deployment.decide(vectors).select(*MESSAGE_KEY, "score", "prediction")
     writer = decided.writeStream.format("parquet").trigger(**trigger)
     return writer.start(f"{out_dir}/decisions", checkpointLocation=f"{out_dir}/checkpoint")
@@ -58,8 +64,8 @@ def start_fraud_alerts(
     feed: DataFrame, saved: SavedModels, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append a JSON record per flagged message to ``alerts``. Only flagged messages are remembered."""
-    vectors = thin_copies(saved.vectors(feed, *MESSAGE_KEY), MESSAGE_KEY)
-    records = explanation_records(explain_flagged(vectors, saved.forest), RECEIVED)
+    apply_defaults(feed.sparkSession)
+    records = explanation_records(explain_flagged(message_vectors(feed, saved), saved.forest), RECEIVED)
     writer = records.dropDuplicates(["transaction_idx", RECEIVED]).writeStream.format("json").trigger(**trigger)
     return writer.start(f"{out_dir}/alerts", checkpointLocation=f"{out_dir}/checkpoint")
 
@@ -89,23 +95,25 @@ class ArrivalDecisions:
     """
 
     def __init__(self, deployment: Deployment, folder: str):
-        self._deployment, self._payments, self._folder = deployment, deployment.saved.payments, folder
-        self._tables = KeyedTables(self._payments.sparkSession, f"{folder}/tables", {"cards": CARD, "decisions": ID})
+        self._deployment, self._folder, payments = deployment, folder, deployment.saved.payments
+        keys = {"cards": CARD, "decisions": ID, "stored_ids": ID}
+        self._tables = KeyedTables(payments.sparkSession, f"{folder}/tables", keys)
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(last_five(self._payments)))
+            stored = self._vectors(as_oldest_version(last_five(payments)))
             nothing = self._decide(stored.limit(0).withColumn("is_correction", F.lit(False)), stored.limit(0))
-            self._tables.upsert(cards=latest_per_card(stored, ARRIVAL_ORDER), decisions=nothing)
+            cards = latest_per_card(stored, ARRIVAL_ORDER)
+            self._tables.upsert(cards=cards, decisions=nothing, stored_ids=payments.select(ID))
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
         messages = self._deployment.saved.features.narrow(feed, *MESSAGE_KEY)
-        return start_batches(messages, self.apply, self._folder, trigger)
+        return start_batches(messages, lambda batch, _: self.apply(batch), self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Decide on the payments that are new in ``batch``. Repeating a batch changes nothing."""
         first_messages = materialize(self._vectors(first_per_group(batch, [ID], [RECEIVED], 1)))
         ids = key_set(first_messages, ID)
         undecided = first_messages.join(self._tables.read("decisions", only=ids), ID, "left_anti")
-        corrected = self._payments.join(ids, ID, "left_semi").select(ID, F.lit(True).alias("is_correction"))
+        corrected = self._tables.read("stored_ids", only=ids).withColumn("is_correction", F.lit(True))
         arrivals = materialize(undecided.join(corrected, ID, "left").fillna({"is_correction": False}))
 
         live = arrivals.where("NOT is_correction").drop("is_correction")

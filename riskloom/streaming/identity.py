@@ -14,7 +14,7 @@ from riskloom.schema import AMOUNT, ID, MESSAGE_KEY, RECEIVED
 from riskloom.sources import deliveries
 from riskloom.sources.batch_tables import BatchTable
 from riskloom.sources.tables import read_table
-from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, Inbox
+from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, Inbox, start_batches
 
 MATCHED = "has_identity"
 
@@ -23,14 +23,14 @@ class IdentityJoin:
     """Keeps both sides as tables, and adds to ``enriched`` only the pairs that a batch completes.
 
     A stream-stream join would hold all rows of an id in one state partition, and could emit an unmatched message
-    only by giving up on late facts. Here each batch is an ordinary join: an id with very many facts is salted, and
-    one with very many messages is left to Spark's adaptive skew join.
+    only by giving up on late facts. Here each batch is an ordinary join: an id with very many facts or messages is
+    salted, and only stored files whose range of ids the batch touches are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed_schema: StructType, identity_schema: StructType):
         self._spark, self._folder = spark, folder
-        self._messages = BatchTable(spark, f"{folder}/messages", feed_schema)
-        self._facts = BatchTable(spark, f"{folder}/facts", identity_schema)
+        self._messages = BatchTable(spark, f"{folder}/messages", feed_schema, ID)
+        self._facts = BatchTable(spark, f"{folder}/facts", identity_schema, ID)
         joined = attach_identity(self._messages.read().limit(0), self._facts.read().limit(0), MATCHED)
         self._enriched = BatchTable(spark, f"{folder}/enriched", joined.schema)
 
@@ -42,18 +42,18 @@ class IdentityJoin:
             self.apply(batch_no, *sides)
 
         messages, facts = feed.select(F.struct("*").alias("message")), identity.select(F.struct("*").alias("fact"))
-        writer = messages.unionByName(facts, allowMissingColumns=True).writeStream.foreachBatch(apply)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/checkpoint")
+        return start_batches(messages.unionByName(facts, allowMissingColumns=True), apply, self._folder, trigger)
 
     def apply(self, batch_no: int, feed: DataFrame, identity: DataFrame) -> None:
         """Join new messages to all facts so far, and earlier messages to new facts. A repeat changes nothing."""
         (new_messages, message_ids), (new_facts, fact_ids) = concurrently(
             self._spark, partial(self._add_messages, batch_no, feed), partial(self._add_facts, batch_no, identity)
         )
+        join = partial(attach_identity, indicator=MATCHED, ids_repeat=True)
         on_arrival, belated = concurrently(
             self._spark,
-            lambda: attach_identity(new_messages, self._facts.candidates(message_ids, before=batch_no + 1), MATCHED),
-            lambda: attach_identity(self._messages.candidates(fact_ids, before=batch_no), new_facts, MATCHED),
+            lambda: join(new_messages, self._facts.candidates(message_ids, before=batch_no + 1)),
+            lambda: join(self._messages.candidates(fact_ids, before=batch_no), new_facts),
         )
         self._enriched.append(batch_no, on_arrival.unionByName(belated.where(MATCHED)))
 
@@ -87,7 +87,8 @@ def stream_identity_join(spark: SparkSession, data_dir: str, out_dir: str | None
     feed_inbox = Inbox(spark, f"{out_dir}/feed_inbox", feed.schema)
     identity_inbox = Inbox(spark, f"{out_dir}/identity_inbox", identity.schema)
     join = IdentityJoin(spark, out_dir, feed.schema, identity.schema)
-    for turn, (messages, facts) in enumerate(zip(deliveries.by_arrival(feed), deliveries.by_key(identity, ID))):
-        concurrently(spark, partial(feed_inbox.deliver, turn, messages), partial(identity_inbox.deliver, turn, facts))
+    new_messages, new_facts = feed_inbox.undelivered(feed, MESSAGE_KEY), identity_inbox.undelivered(identity)
+    for messages, facts in zip(deliveries.by_arrival(new_messages), deliveries.by_key(new_facts, ID)):
+        concurrently(spark, partial(feed_inbox.deliver, messages), partial(identity_inbox.deliver, facts))
         join.start(feed_inbox.stream(), identity_inbox.stream()).awaitTermination()
     return join.read().select(*MESSAGE_KEY, AMOUNT, MATCHED, "device", "device_info", "id_score")

@@ -7,47 +7,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.runtime import scratch_checkpoints
+from riskloom.schema import MESSAGE_KEY
 from riskloom.sources import files
 from riskloom.sources.deliveries import by_arrival
 
 # Work off what has landed, then stop. Pass {"processingTime": "1 minute"} to keep a stream running instead.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-# Bounds a micro-batch, and with it the rows that one key can bring to one task.
 MAX_BYTES_PER_TRIGGER = 4 << 30
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of Parquet files with a declared schema."""
+    """A folder of Parquet files with a declared schema. Its deliveries are their own record of what has landed."""
 
     spark: SparkSession
     folder: str
     schema: StructType
 
-    def deliver(self, number: int, rows: DataFrame) -> None:
-        """Land a numbered delivery, unless it has landed before."""
-        deliver_once(self.spark, self.folder, number, rows.write.parquet)
+    def deliver(self, rows: DataFrame) -> None:
+        deliver_next(self.spark, self.folder, rows.write.parquet)
+
+    def undelivered(self, archive: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+        """The rows of ``archive`` that have not landed by now, however old. Without ``key``, every repeat counts."""
+        deliveries = files.published_in(self.spark, self.folder)
+        if not deliveries:
+            return archive
+        landed = self.spark.read.schema(self.schema).parquet(*deliveries)
+        if not key:
+            return archive.exceptAll(landed)
+        return archive.join(landed.select(*key).distinct(), list(key), "left_anti")
 
     def stream(self) -> DataFrame:
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
         return self.spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
 
-def deliver_once(spark: SparkSession, folder: str, number: int, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a delivery's subfolder, which appears whole, unless an earlier run has done so."""
-    files.create_once(spark, f"{folder}/delivery-{number:06}", write)
+def deliver_next(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill the subfolder after the last complete delivery, in place of any half-landed one."""
+    files.publish_once(spark, f"{folder}/delivery-{len(files.published_in(spark, folder)):06}", write)
+
+
+def start_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, trigger: dict
+) -> StreamingQuery:
+    """Pass each micro-batch and its number to ``apply``, which must not mind getting one again after a restart."""
 
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_checkpoints():
+            apply(batch, batch_no)
 
-def start_batches(rows: DataFrame, apply: Callable[[DataFrame], None], folder: str, trigger: dict) -> StreamingQuery:
-    """Pass each micro-batch to ``apply``, which must not mind getting one again after a restart."""
-    writer = rows.writeStream.foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def backfill(feed: DataFrame, out_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Replay an archived feed in order of arrival. The stream stops after each delivery and then resumes."""
+    """Replay the archived messages that no earlier run has. The stream stops after each delivery and then resumes."""
     inbox = Inbox(feed.sparkSession, f"{out_dir}/inbox", feed.schema)
-    for number, delivery in enumerate(by_arrival(feed)):
-        inbox.deliver(number, delivery)
+    for delivery in by_arrival(inbox.undelivered(feed, MESSAGE_KEY)):
+        inbox.deliver(delivery)
         start(inbox.stream()).awaitTermination()

@@ -1,5 +1,6 @@
 """A stream that takes in CSV exports as they land."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import concurrently, new_folder
+from riskloom.runtime import concurrently, materialize, new_folder
 from riskloom.schema import AMOUNT, LABEL
-from riskloom.sources import csv_records, deliveries
+from riskloom.sources import csv_records, deliveries, files
 from riskloom.sources.batch_tables import BatchTable
 from riskloom.sources.tables import read_table
-from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, deliver_once
+from riskloom.streaming.inbox import MAX_BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP, deliver_next, start_batches
 
 LEDGER_SCHEMA = """file_name string, n_records bigint, n_accepted bigint, n_rejected bigint,
                    n_fraud bigint, total_amount double"""
@@ -53,7 +54,7 @@ def start_csv_ingest(
         concurrently(lines.sparkSession, *(partial(append, name, batch_no, rows) for name, rows in tables.items()))
 
     lines = csv_records.read_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER), landing_dir)
-    return lines.writeStream.foreachBatch(ingest).trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoint")
+    return start_batches(lines, ingest, out_dir, trigger)
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -62,6 +63,26 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 
+def _unlanded(archive: DataFrame, landing_dir: str) -> DataFrame:
+    """The archived lines that no delivery has covered, with the header of each export that they belong to."""
+    spark = archive.sparkSession
+    landed = files.published_in(spark, landing_dir)
+    if not landed:
+        return archive
+    covered = spark.read.parquet(*(files.read_json(spark, f"{delivery}/{files.PUBLISHED}") for delivery in landed))
+    new = materialize(archive.join(covered, covered.columns, "left_anti"))
+    headers = archive.where("line_no = 1").join(new.select("file_name").distinct(), "file_name", "left_semi")
+    return new.where("line_no > 1").unionByName(headers)
+
+
+def _land(lines: DataFrame, out_dir: str, folder: str) -> str:
+    """Lay the lines out as files in ``folder``, and return the path of a table that records which they were."""
+    covered = f"{out_dir}/covered/{uuid.uuid4().hex}"
+    record = partial(lines.select("file_name", "line_no").write.parquet, covered)
+    concurrently(lines.sparkSession, record, partial(csv_records.land_exports, lines, folder))
+    return covered
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest CSV exports as they land, each exactly once, and return the ledger of what every file brought.
 
@@ -70,7 +91,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark, "csv-stream")
     landing_dir = f"{out_dir}/landing"
-    for number, lines in enumerate(deliveries.by_key(read_table(spark, data_dir, "payment_csv"), "file_name")):
-        deliver_once(spark, landing_dir, number, partial(csv_records.land_exports, lines))
+    for lines in deliveries.by_key(_unlanded(read_table(spark, data_dir, "payment_csv"), landing_dir), "file_name"):
+        deliver_next(spark, landing_dir, partial(_land, lines, out_dir))
         start_csv_ingest(spark, landing_dir, out_dir).awaitTermination()
     return read_ledger(spark, out_dir)

@@ -35,7 +35,8 @@ class HourlyFraudRate:
         self._folder = folder
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return start_batches(feed.select(ID, RECEIVED, TIME, LABEL), self._hours.apply, self._folder, trigger)
+        messages = feed.select(ID, RECEIVED, TIME, LABEL)
+        return start_batches(messages, lambda batch, _: self._hours.apply(batch), self._folder, trigger)
 
     def read(self) -> DataFrame:
         hours = self._hours.read().where("n_payments > 0")
@@ -68,34 +69,42 @@ def latest_per_card(vectors: DataFrame, order: Sequence[str] = TIME_ORDER) -> Da
 class CardRisk:
     """Each card's latest five payments, and the sequence model's risk for its next one.
 
-    A batch usually needs only those five. The history is read again just for a card that loses one of them
-    to a correction, and so needs an older payment back.
+    A batch usually needs only those five. A card that may have lost one of them to a correction looks up its latest
+    ids in ``timeline`` and their vectors in ``versions``. Every read is by key, so none scans the history.
     """
 
     def __init__(self, saved: SavedModels, folder: str):
         self._saved, self._folder = saved, folder
-        self._tables = KeyedTables(saved.payments.sparkSession, f"{folder}/tables", {"cards": CARD, "versions": ID})
+        keys = {"cards": CARD, "versions": ID, "timeline": (CARD, ID)}
+        self._tables = KeyedTables(saved.payments.sparkSession, f"{folder}/tables", keys)
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(last_five(saved.payments)))
-            self._tables.upsert(cards=self._card_rows(stored), versions=stored.limit(0))
+            stored = as_oldest_version(saved.payments)
+            cards = self._card_rows(self._vectors(last_five(stored)))
+            timeline = stored.select(CARD, ID, TIME).dropna(subset=CARD)
+            self._tables.upsert(cards=cards, versions=self._vectors(stored), timeline=timeline)
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return start_batches(self._saved.features.narrow(feed, *MESSAGE_KEY), self.apply, self._folder, trigger)
+        messages = self._saved.features.narrow(feed, *MESSAGE_KEY)
+        return start_batches(messages, lambda batch, _: self.apply(batch), self._folder, trigger)
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert the cards that ``batch`` changes. Repeating a batch changes nothing."""
         offered = materialize(self._vectors(current_versions(batch)))
-        ids = key_set(offered, ID)
-        known = self._tables.read("versions", only=ids).select(*MESSAGE_KEY)
-        changes = materialize(newer_versions(offered, known).drop("replaced"))
-        short = materialize(self._lost_payments(changes, ids).distinct())
+        known = self._tables.read("versions", only=key_set(offered, ID)).select(*MESSAGE_KEY, CARD, TIME)
+        compared = materialize(newer_versions(offered, known))
+        changes = compared.drop("replaced")
+        moved, backdated = f"NOT {CARD} <=> replaced.{CARD}", f"{TIME} < replaced.{TIME}"
+        short = materialize(compared.where(f"{moved} OR {backdated}").select(f"replaced.{CARD}").dropna().distinct())
 
         gaining = key_set(changes.select(CARD).distinct().join(short, CARD, "left_anti"), CARD)
         earlier = self._tables.read("cards", only=gaining).selectExpr(CARD, "inline(latest)")
         if not short.isEmpty():
-            earlier = earlier.unionByName(self._all_payments_of(key_set(short, CARD)).drop(RECEIVED))
+            earlier = earlier.unionByName(self._latest_unchanged(key_set(short, CARD), changes))
         current = earlier.join(changes, ID, "left_anti").unionByName(changes.drop(RECEIVED))
-        self._tables.upsert(cards=self._card_rows(current, emptied=short), versions=changes)
+        # A payment that has left a card stays in its timeline without a time.
+        departures = compared.where(moved).selectExpr(f"replaced.{CARD}", ID, "NULL")
+        timeline = changes.select(CARD, ID, TIME).union(departures).dropna(subset=CARD)
+        self._tables.upsert(cards=self._card_rows(current, emptied=short), versions=changes, timeline=timeline)
 
     def read(self) -> DataFrame:
         """The cards that have five payments."""
@@ -105,16 +114,11 @@ class CardRisk:
     def _vectors(self, rows: DataFrame) -> DataFrame:
         return self._saved.vectors(rows, CARD, RECEIVED, *TIME_ORDER)
 
-    def _lost_payments(self, changes: DataFrame, ids: DataFrame) -> DataFrame:
-        """The card of each kept payment that ``changes`` moves to another card or to an earlier time."""
-        kept = self._tables.read("cards").selectExpr(CARD, "inline(arrays_zip(latest_ids, latest_times))")
-        rewritten = kept.toDF("old_card", ID, "old_time").join(ids, ID, "left_semi").join(changes, ID)
-        return rewritten.where(f"NOT {CARD} <=> old_card OR {TIME} < old_time").selectExpr(f"old_card AS {CARD}")
-
-    def _all_payments_of(self, cards: DataFrame) -> DataFrame:
-        versions = self._tables.read("versions")
-        stored = self._saved.payments.join(cards, CARD, "left_semi").join(versions, ID, "left_anti")
-        return self._vectors(as_oldest_version(stored)).unionByName(versions.join(cards, CARD, "left_semi"))
+    def _latest_unchanged(self, cards: DataFrame, changes: DataFrame) -> DataFrame:
+        """The vectors of each card's last five payments that are not among ``changes``."""
+        timeline = self._tables.read("timeline", only=cards).dropna(subset=TIME)
+        ids = key_set(last_five(timeline.join(changes, ID, "left_anti")), ID)
+        return self._tables.read("versions", only=ids).drop(RECEIVED)
 
     def _card_rows(self, vectors: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
         """A row per card in ``vectors``, and an empty one for each card of ``emptied`` that has no payment left."""

@@ -51,6 +51,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(history, "BLOCK_ROWS", 3)
     monkeypatch.setattr(boxes, "BOX_POINTS", 8)
     monkeypatch.setattr(boxes, "LEVELS_PER_PASS", 2)
+    monkeypatch.setattr(neighbours, "BOXES_PER_TILE", 2)
     monkeypatch.setattr(neighbours, "TILE_RESIDENTS", 12)
     monkeypatch.setattr(neighbours, "TILE_VISITORS", 40)
     monkeypatch.setattr(selection, "BINS_PER_DOUBLING", 1)

@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
-from riskloom.operators import boxes
+from riskloom.operators import near_neighbours
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.oversampling import oversample
 from riskloom.plans import datasets
-from riskloom.sources.tables import local_table
+from riskloom.runtime import local_table
 from tests.support import as_pandas, assert_same_rows
 
 NEIGHBOUR_SCHEMA = "transaction_id bigint, neighbour_rank int, neighbour_id bigint, distance double"
@@ -40,8 +40,7 @@ def test_exact_search_equals_brute_force(spark, as_if_large, n):
     assert_same_rows(nearest_neighbours(vector_table(spark, points)), expected)
 
 
-def test_approximate_search_finds_nearly_all_true_neighbours(spark, data_root, monkeypatch):
-    monkeypatch.setattr(boxes, "BOX_POINTS", 128)
+def test_approximate_search_finds_nearly_all_true_neighbours(spark, data_root):
     data = str(data_root / "sf0.1")
     frauds = as_pandas(datasets.model_input_vectors(spark, data).where("is_fraud = 1").orderBy("transaction_id"))
     keys, points = frauds.transaction_id.to_numpy(), np.vstack(frauds.features)
@@ -53,7 +52,37 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, data_root, m
     assert (found.transaction_id != found.neighbour_id).all()
     assert np.allclose(found.distance, np.linalg.norm(own - other, axis=1))
     assert (distances <= true_distances[:, -1:] + 1e-9).mean() >= 0.9
-    assert (distances <= (1 + datasets.NEIGHBOUR_TOLERANCE) * true_distances + 1e-9).all()
+    assert (distances <= 2 * true_distances + 1e-9).all()
+
+
+def test_approximate_work_grows_in_proportion_on_equally_scaled_features(spark, monkeypatch):
+    pairs = []
+
+    def counting(groups_of):
+        def count_pairs(*arguments):
+            groups = groups_of(*arguments)
+            pairs[-1] += groups.groupBy(groups.columns[0]).count().selectExpr("sum(count * count)").first()[0]
+            return groups
+
+        return count_pairs
+
+    for name in ("candidate_blocks", "neighbourhoods"):
+        monkeypatch.setattr(near_neighbours, name, counting(getattr(near_neighbours, name)))
+    effort = near_neighbours.Effort(orders=6, block_rows=64)
+    for n in (1024, 4096):
+        pairs.append(0)
+        points = np.random.default_rng(n).normal(size=(n, 40))
+        found = as_pandas(near_neighbours.approximate_neighbours(vector_table(spark, points), effort=effort))
+        fifth = np.array([row[3] for row in brute_force(np.arange(n), points)[4::5]])
+        assert len(found) == 5 * n and (found.distance <= fifth[found.transaction_id] + 1e-9).mean() >= 0.9
+    assert pairs[1] <= 4.2 * pairs[0]
+
+
+@pytest.mark.parametrize("search", [nearest_neighbours, near_neighbours.approximate_neighbours])
+def test_a_few_vectors_whose_entries_cannot_be_null(spark, search):
+    vectors = spark.range(4).selectExpr("id AS transaction_id", "array(double(id DIV 2), 1D) AS features")
+    expected = brute_force(np.arange(4), np.array([[0.0], [0.0], [1.0], [1.0]]))
+    assert_same_rows(search(vectors), local_table(spark, expected, NEIGHBOUR_SCHEMA))
 
 
 def test_synthetic_frauds_lie_between_true_neighbours(spark, awkward_data):

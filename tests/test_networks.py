@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -7,9 +8,10 @@ from riskloom.models import shards, training
 from riskloom.models.network import Network
 from riskloom.models.shards import Examples
 from riskloom.models.training import AUTOENCODER, SEQUENCE_MODEL, Recipe, Training
+from riskloom.operators.batches import to_numpy
 from riskloom.operators.scaling import Scaler
 from riskloom.plans import datasets, learning
-from riskloom.sources.tables import local_table
+from riskloom.runtime import local_table
 from tests.support import as_pandas
 
 UNIT = Scaler(np.zeros(3), np.ones(3))
@@ -70,8 +72,12 @@ def finished(examples: Examples, recipe: Recipe, folder) -> Training:
     return run
 
 
-def test_a_stopped_run_resumes_to_the_same_curve(examples, tmp_path, monkeypatch):
-    unbroken = finished(examples, TINY_AUTOENCODER, tmp_path / "unbroken")
+@pytest.mark.parametrize("recipe", [TINY_AUTOENCODER, replace(TINY_SEQUENCE_MODEL, max_epochs=4)], ids=lambda r: r.name)
+def test_a_stopped_run_resumes_to_the_same_curve(examples, recipe, tmp_path, monkeypatch):
+    if recipe.fraud_weight:
+        steps = examples.rows.selectExpr("key", "key % 2 AS is_fraud", "array_repeat(features, 5) AS x", "data_split")
+        examples = replace(examples, rows=steps, inputs="x", steps=5)
+    unbroken = finished(examples, recipe, tmp_path / "unbroken")
     write_json = training.files.write_json
 
     def stop_in_third_epoch(spark, path, content):
@@ -81,14 +87,17 @@ def test_a_stopped_run_resumes_to_the_same_curve(examples, tmp_path, monkeypatch
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(training.files, "write_json", stop_in_third_epoch)
-        finished(examples, TINY_AUTOENCODER, tmp_path / "stopped")
+        finished(examples, recipe, tmp_path / "stopped")
     reordered = replace(examples, rows=examples.rows.repartition(5))
-    resumed = Training(reordered, TINY_AUTOENCODER, str(tmp_path / "stopped"))
+    resumed = Training(reordered, recipe, str(tmp_path / "stopped"))
     assert len(resumed.epochs) == 2
     resumed.run()
     assert resumed.epochs == unbroken.epochs
     with pytest.raises(ValueError, match="other data or settings"):
-        Training(examples, replace(TINY_AUTOENCODER, seed=1), str(tmp_path / "stopped"))
+        Training(examples, replace(recipe, seed=1), str(tmp_path / "stopped"))
+    relabelled = examples.rows.selectExpr("* EXCEPT (is_fraud)", "IF(key = 0, 1, is_fraud) AS is_fraud")
+    with pytest.raises(ValueError, match="other data or settings"):
+        Training(replace(examples, rows=relabelled), recipe, str(tmp_path / "stopped"))
 
 
 def test_a_run_without_progress_stops_after_its_patience(examples, tmp_path):
@@ -97,8 +106,8 @@ def test_a_run_without_progress_stops_after_its_patience(examples, tmp_path):
 
 
 def test_waves_and_tree_merging_give_the_plain_average(examples, tmp_path, monkeypatch):
-    recipe = replace(TINY_AUTOENCODER, max_epochs=2, learning_rate=0.01)
-    monkeypatch.setattr(shards, "shard_layout", lambda *_: (2, 5))
+    recipe = replace(TINY_AUTOENCODER, max_epochs=2, learning_rate=0.01, width=5)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 40)
     plain = finished(examples, recipe, tmp_path / "plain").epochs
     monkeypatch.setattr(shards, "MERGE_FAN_IN", 2)
     merged = finished(examples, recipe, tmp_path / "merged").epochs
@@ -107,9 +116,22 @@ def test_waves_and_tree_merging_give_the_plain_average(examples, tmp_path, monke
 
 @pytest.mark.parametrize("n_rows", [1, 10_000, 10**6, 10**9, 10**12])
 def test_shards_stay_bounded_at_any_size(n_rows):
-    waves, width = shards.shard_layout(n_rows, values_per_row=2000)
-    assert 2 <= width <= shards.MAX_SHARDS_PER_WAVE
-    assert n_rows / (waves * width) * 2000 * 4 <= shards.SHARD_BYTES
+    assert n_rows / (shards.wave_count(n_rows, values_per_row=2000, width=4) * 4) * 2000 * 4 <= shards.SHARD_BYTES
+
+
+@pytest.mark.parametrize("n_rows", [400, 80_000])
+def test_rate_and_width_are_those_of_the_recipe_at_any_size(spark, tmp_path, n_rows):
+    """With one batch per shard, an epoch is Adam's first step, which moves a weight by the learning rate."""
+    split = "IF(id < 40, 'validation', 'train') AS data_split"
+    rows = spark.range(n_rows + 40).selectExpr("id", "0 AS is_fraud", "array(sin(id), cos(id), 1D) AS features", split)
+    examples = Examples(rows, "id", "features", {"train": n_rows, "validation": 40, "test": 0}, UNIT)
+    recipe = replace(TINY_AUTOENCODER, batch_size=n_rows, max_epochs=1, width=3)
+    run = finished(examples, recipe, tmp_path)
+    start, end = Network.initial(recipe.shape, UNIT, recipe.seed), learning.load_network(spark, run.folder, recipe.name)
+    assert np.abs(end.layers[0].params["kernel"] - start.layers[0].params["kernel"]).max() == pytest.approx(0.001, 0.01)
+    recorded = json.loads((tmp_path / "progress.json").read_text())["recipe"]
+    assert (recorded["learning_rate"], recorded["width"]) == (0.001, 3)
+    assert [wave.rows.count() for wave in run._waves] == [3]
 
 
 def assert_stops_by_the_rule(curve, max_epochs: int) -> None:
@@ -133,8 +155,16 @@ def test_autoencoder_learns_and_its_best_weights_reproduce_their_loss(spark, med
     assert errors.mean() == pytest.approx(curve.val_loss.min(), rel=1e-6)
 
 
-def test_sequence_model_learns(spark, medium_data):
-    curve = as_pandas(learning.sequence_epoch_history(spark, medium_data).orderBy("epoch_no"))
+def test_sequence_model_learns_and_its_best_weights_reproduce_their_loss(spark, medium_data, tmp_path):
+    curve = as_pandas(learning.sequence_epoch_history(spark, medium_data, str(tmp_path)).orderBy("epoch_no"))
     assert_stops_by_the_rule(curve, 15)
-    assert curve.n_train[0] + curve.n_validation[0] == datasets.card_sequences(spark, medium_data).count()
+    n_examples = datasets.card_sequences(spark, medium_data, str(tmp_path)).count()
+    assert curve.n_train[0] + curve.n_validation[0] == n_examples
     assert curve.val_auc[curve.is_best].item() >= 0.68
+
+    times = spark.read.parquet(f"{medium_data}/payments.parquet").select("transaction_id", "transaction_dt")
+    examples = spark.read.parquet(f"{tmp_path}/examples").join(times, "transaction_id")
+    validation = examples.orderBy("transaction_dt", "transaction_id").toArrow().slice(curve.n_train[0])
+    p = learning.load_network(spark, str(tmp_path), "sequence").probabilities(to_numpy(validation["history"]))
+    loss = -np.log(np.where(to_numpy(validation["is_fraud"]) == 1, p, 1 - p)).mean()
+    assert loss == pytest.approx(curve.val_loss.min(), rel=1e-5)

@@ -7,9 +7,9 @@ from riskloom.operators.joins import attach_identity
 from riskloom.operators.preparation import Preparation
 from riskloom.plans import datasets, preparing, profiles
 from riskloom.plans.preparing_sql import PREPARE_PAYMENTS
+from riskloom.runtime import local_table
 from riskloom.schema import MissingInputError
 from riskloom.sources.csv_tables import read_export
-from riskloom.sources.tables import local_table
 from tests.awkward import rewrite
 from tests.support import assert_same_rows, plan_of, report_in, run_sql, stored
 
@@ -78,6 +78,17 @@ def test_a_table_without_text_or_identity_columns(spark):
     assert [row.amt_vs_mean for row in sorted(processed.collect())] == [-1, 0, 1]
 
 
+def test_huge_card_numbers_stay_apart_and_sparse_columns_are_not_joined(spark):
+    schema = "transaction_id long, is_fraud int, transaction_dt long, transaction_amt double, card1 long, rare double"
+    cards = [2**53, 2**53 + 1, 2**53 + 2, None]
+    payments = local_table(spark, [(key, 0, key, 100.0 * key, card, None) for key, card in enumerate(cards)], schema)
+    preparation, joined = preparing.learn_preparation(payments, payments.select("transaction_id", "rare"))
+    assert joined.columns == payments.columns[:-1]
+    processed = sorted(preparation.transform(joined, with_card_key=True).collect())
+    assert [row.amt_vs_mean for row in processed] == [0, -100, 0, 100]
+    assert [row.card_key for row in processed] == [*cards[:3], 2**53 + 1]
+
+
 def test_a_dropped_card_column_still_groups_the_means(spark, small_data, tmp_path):
     def thin_out(rows):
         return [row | {"card1": None} if i % 3 else row for i, row in enumerate(rows[:90])]

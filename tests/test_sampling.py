@@ -4,7 +4,7 @@ import pytest
 from riskloom.operators import sampling
 from riskloom.operators.selection import order_statistics, quantiles
 from riskloom.plans import datasets
-from riskloom.sources.tables import local_table
+from riskloom.runtime import local_table
 from tests.support import as_pandas, assert_same_rows, stored
 
 
@@ -52,6 +52,14 @@ def test_sample_of_rows_with_many_copies_has_the_exact_size(spark):
     assert sampling.sample_exact(spark.range(900).selectExpr("id % 3 AS x"), 400, key=None).count() == 400
 
 
+@pytest.mark.parametrize("seed", [4, 42])
+def test_copies_of_a_row_are_drawn_independently(spark, monkeypatch, seed):
+    monkeypatch.setattr(sampling, "COPIES_PER_LOT", 777)
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS x")
+    counts = as_pandas(sampling.sample_exact(rows, 10_000, key=None, seed=seed)).x.value_counts()
+    assert counts.sum() == 10_000 and 3200 <= counts[0] <= 3470 and counts.drop(0).max() == 1
+
+
 @pytest.mark.parametrize("sizes, quotas", [([95, 5], [19, 1]), ([7, 4], [2, 1]), ([3, 0], [1, 0]), ([0, 0], [0, 0])])
 def test_class_quotas(sizes, quotas):
     assert sampling.class_quotas(sizes, 0.2) == quotas

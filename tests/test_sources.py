@@ -1,3 +1,5 @@
+import csv
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -5,11 +7,15 @@ from pyspark.errors import PySparkException
 from riskloom.__main__ import main
 from riskloom.operators.versions import PaymentTable
 from riskloom.plans import ingest, ingest_sql, updates, updates_sql
-from riskloom.sources import csv_records, keyed_tables
-from riskloom.sources.csv_tables import read_csv, read_export, write_csv
+from riskloom.plans.stages import Stages
+from riskloom.runtime import local_table
+from riskloom.sources import csv_records, key_ranges, keyed_tables
+from riskloom.sources.batch_tables import BatchTable
+from riskloom.sources.csv_raw import MalformedCsvError, read_csv
+from riskloom.sources.csv_tables import read_export, write_csv
 from riskloom.sources.deliveries import by_key
 from riskloom.sources.keyed_tables import KeyedTables
-from riskloom.sources.tables import local_table, read_table
+from riskloom.sources.tables import read_table
 from tests.awkward import HEADER, TEXTS
 from tests.support import assert_same_rows, run_sql
 
@@ -30,6 +36,36 @@ def test_raw_csv_is_typed_from_all_rows(spark, tmp_path, note):
     assert sorted(typed.collect()) == [(1, None, "1", None, "2024-01-01", note), (2, 7.0, "1d", None, None, '"x"')]
 
 
+def test_records_that_span_lines_and_splits_are_read_whole(spark, tmp_path):
+    memos = ['"\n' * (key % 4) + f"memo,\r\n\n{key}" * (key % 3) + "." for key in range(300)]
+    with open(tmp_path / "raw.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("key", "line_text"), *enumerate(memos)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    try:
+        assert sorted(read_csv(spark, str(tmp_path / "raw.csv")).collect()) == list(enumerate(memos))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+# Deliberately corrupted records, made up for the test: unclosed quotes, stray quotes, and a short and a long row.
+@pytest.mark.parametrize(
+    "bad", ['9,0,1,5,1,"open', '9,0,1,5,1,"a\n10,0,1,5,1,"b', '9,0,1,5,1,a"b"', "9,0,1,5,1", "9,0,1,1,500.25,1,memo"]
+)
+def test_a_malformed_raw_record_stops_the_prepare_stage(spark, tmp_path, bad):
+    lines = ["transaction_id,is_fraud,transaction_dt,transaction_amt,card1,memo"]
+    lines += [bad if key == 9 else f"{key},0,1,5,1,memo" for key in range(1000)]
+    (tmp_path / "march.csv").write_text("\n".join(lines))
+    with pytest.raises(MalformedCsvError, match="line 11 of .*march.csv"):
+        Stages(spark, str(tmp_path), f"{tmp_path}/out", payments_table="march.csv").run("prepare")
+
+
+def test_reading_a_table_leaves_the_session_as_it_was(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, small_data, "payments")
+    assert session.conf.getAll == before
+
+
 def test_a_second_ingest_leaves_the_same_tables(spark, tmp_path):
     (tmp_path / "in").mkdir()
     # A made-up export with one good and one corrupted record.
@@ -69,6 +105,32 @@ def test_an_upsert_changes_all_tables_or_none(spark, tmp_path, monkeypatch):
     assert sorted(tables.read("a", only=spark.range(3, 5)).collect()) == expected[3:5]
 
 
+def test_a_small_batch_reads_and_rewrites_only_the_files_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(keyed_tables, "MAX_CHANGE_SETS", 0)
+    rows, keys = spark.range(1000).selectExpr("id", "0 AS step"), spark.range(5, 1000, 900)
+    tables = KeyedTables(spark, str(tmp_path), {"a": "id"})
+    batches = BatchTable(spark, f"{tmp_path}/b", rows.schema, "id")
+    tables.upsert(a=rows.repartition(3))
+    batches.append(0, rows)
+    for found in (tables.read("a", only=keys), batches.candidates(keys, before=1)):
+        assert len(found.inputFiles()) == 2 and sorted(found.collect()) == [(5, 0), (905, 0)]
+    before = set(tables.read("a").inputFiles())
+    tables.upsert(a=keys.selectExpr("id", "1 AS step"))
+    assert len(before) >= 10 and len(before - set(tables.read("a").inputFiles())) == 2
+    assert dict(tables.read("a").groupBy("step").count().collect()) == {0: 998, 1: 2}
+
+
+def test_a_half_published_batch_is_not_read_and_is_redone(spark, tmp_path):
+    rows = spark.range(10)
+    table = BatchTable(spark, str(tmp_path), rows.schema)
+    rows.limit(4).write.parquet(f"{tmp_path}/batch_no=0")
+    assert table.read().isEmpty()
+    table.append(0, rows)
+    table.append(0, rows.limit(1))
+    assert_same_rows(table.read(), rows)
+
+
 def test_merge_order_and_repeats_do_not_matter(spark, awkward_data, tmp_path):
     table = PaymentTable(spark, str(tmp_path))
     table.start_from(read_table(spark, awkward_data, "payments"))

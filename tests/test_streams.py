@@ -1,6 +1,8 @@
 """Each stream under shuffled and repeated deliveries, restarted from its stored state every time."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.models.saved import NETWORKS, TREES, SavedModels
 from riskloom.operators.batches import thin_copies
+from riskloom.operators.cards import CardMeans
 from riskloom.plans.explanations import reason_rows
 from riskloom.plans.ingest_sql import CSV_INGEST
 from riskloom.plans.scores import Deployment
+from riskloom.runtime import shared_folder
 from riskloom.sources.batch_tables import BatchTable
 from riskloom.sources.deliveries import by_key
 from riskloom.sources.tables import read_table
 from riskloom.streaming import decisions, intake, monitors, results_sql
 from riskloom.streaming.identity import IdentityJoin, stream_identity_join
 from riskloom.streaming.inbox import Inbox
+from tests.awkward import rewrite
 from tests.support import as_pandas, assert_same_rows, run_sql
 
 
@@ -32,8 +37,8 @@ def shuffled_feed(spark, awkward_data, tmp_path):
     inbox, parts = Inbox(spark, f"{tmp_path}/inbox", feed.schema), by_key(feed, "received_dt", 3)
 
     def streams():
-        for number, rows in enumerate([parts[0], parts[1], parts[2].union(parts[0])]):
-            inbox.deliver(number, rows)
+        for rows in (parts[0], parts[1], parts[2].union(parts[0])):
+            inbox.deliver(rows)
             yield inbox.stream()
 
     return streams()
@@ -44,11 +49,45 @@ def assert_matches(rows, sql: str, data: str) -> None:
     assert_same_rows(rows.select(expected.column_names), expected)
 
 
-def test_hourly_rates(spark, awkward_data, shuffled_feed, tmp_path):
+def test_hourly_rates_leave_no_checkpoints_behind(spark, awkward_data, shuffled_feed, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("**/rdd-*"))
     for feed in shuffled_feed:
         rates = monitors.HourlyFraudRate(spark, str(tmp_path))
         rates.start(feed).awaitTermination()
     assert_matches(rates.read(), results_sql.HOURLY_FRAUD_RATE, awkward_data)
+    assert set(shared.glob("**/rdd-*")) <= before
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (monitors.stream_hourly_fraud_rate, results_sql.HOURLY_FRAUD_RATE),
+        (stream_identity_join, results_sql.ENRICHED_MESSAGES),
+        (intake.stream_csv_ingest, results_sql.CSV_LEDGER),
+    ],
+    ids=["hourly", "identity", "csv"],
+)
+def test_a_second_run_takes_in_all_that_was_added_however_late(spark, awkward_data, tmp_path, job, sql):
+    def every_other(rows):
+        return [row for number, row in enumerate(rows[:-3]) if number % 2 or row.get("line_no") == 1]
+
+    grown = dict.fromkeys(("payment_feed", "payment_identity", "payment_csv"), every_other)
+    job(spark, rewrite(awkward_data, tmp_path, **grown), f"{tmp_path}/out")
+    assert_matches(job(spark, awkward_data, f"{tmp_path}/out"), sql, awkward_data)
+
+
+def test_a_busy_card_reaches_several_tasks_of_a_stream(spark, as_if_large, tmp_path):
+    columns = "id AS transaction_id", "IF(id % 3 = 0, -1, id) AS card1", "double(id % 3) AS transaction_amt"
+    payments = spark.range(0, 900, numPartitions=1).selectExpr(*columns)
+    inbox = Inbox(spark, f"{tmp_path}/inbox", payments.schema)
+    inbox.deliver(payments)
+    joined = CardMeans.fit(payments).attach(inbox.stream()).selectExpr("*", "spark_partition_id() AS task")
+    writer = joined.writeStream.format("parquet").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    rows = as_pandas(spark.read.parquet(f"{tmp_path}/out"))
+    assert len(rows) == 900 and (rows.card_mean == rows.transaction_amt).all()
+    assert rows.task[rows.card1 == -1].nunique() > 2
 
 
 def test_card_risk(saved, awkward_data, shuffled_feed, tmp_path):
@@ -58,14 +97,14 @@ def test_card_risk(saved, awkward_data, shuffled_feed, tmp_path):
     assert_matches(risk.read(), results_sql.CARD_RISK, awkward_data)
 
 
-def test_alerts(spark, saved, awkward_data, shuffled_feed, tmp_path):
+def test_alerts(spark, saved, awkward_data, as_if_large, shuffled_feed, tmp_path):
     for feed in shuffled_feed:
         decisions.start_fraud_alerts(feed, saved, str(tmp_path)).awaitTermination()
     alerts = spark.read.schema(decisions.ALERT_SCHEMA).json(f"{tmp_path}/alerts")
     assert_matches(reason_rows(alerts), results_sql.FRAUD_ALERTS, awkward_data)
 
 
-def test_message_decisions(spark, awkward_data, shuffled_feed, tmp_path):
+def test_message_decisions(spark, awkward_data, as_if_large, shuffled_feed, tmp_path):
     for feed in shuffled_feed:
         deployment = Deployment.open(spark, awkward_data, f"{tmp_path}/settings")
         decisions.start_ensemble_decisions(feed, deployment, str(tmp_path)).awaitTermination()
@@ -83,8 +122,8 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
 def test_identity_rows_come_before_and_after_their_message(spark, awkward_data, shuffled_feed, tmp_path):
     identity = read_table(spark, awkward_data, "payment_identity")
     inbox = Inbox(spark, f"{tmp_path}/identity", identity.schema)
-    for number, (feed, facts) in enumerate(zip(shuffled_feed, by_key(identity, "device_info", 3))):
-        inbox.deliver(number, facts)
+    for feed, facts in zip(shuffled_feed, by_key(identity, "device_info", 3)):
+        inbox.deliver(facts)
         join = IdentityJoin(spark, str(tmp_path), feed.schema, identity.schema)
         join.start(feed, inbox.stream()).awaitTermination()
     assert_matches(join.read(), results_sql.ENRICHED_MESSAGES, awkward_data)
@@ -119,6 +158,16 @@ def test_identity_stream_splits_a_busy_id_over_tasks(spark, as_if_large, tmp_pat
     assert as_pandas(busy.groupBy("_metadata.file_path").count())["count"].max() < 880
 
 
+def test_identity_stream_splits_an_id_with_many_messages(spark, as_if_large, tmp_path):
+    feed = spark.range(900).selectExpr("IF(id < 880, 7, id) AS transaction_id", "id AS received_dt")
+    facts = spark.range(2).selectExpr("7L AS transaction_id", "id AS x")
+    join = IdentityJoin(spark, str(tmp_path), feed.schema, facts.schema)
+    join.apply(0, feed, facts)
+    assert dict(join.read().groupBy("has_identity").count().collect()) == {True: 2 * 880, False: 20}
+    busy = spark.read.parquet(f"{tmp_path}/enriched").where("transaction_id = 7")
+    assert busy.select("_metadata.file_path").distinct().count() > 2
+
+
 def test_csv_stream_recovers_from_a_stop_inside_a_batch(spark, awkward_data, tmp_path, monkeypatch):
     append = BatchTable.append
 
