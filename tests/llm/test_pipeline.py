@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm import jobs
+from riskloom.llm.__main__ import main
 from riskloom.llm.jobs_sql import BASE_RULE_COUNTS
 from riskloom.sources.tables import read_table, write_table
 from tests.llm.test_simhash import plain_fingerprint, reachable
@@ -78,3 +79,9 @@ def test_deduplication_takes_unfiltered_rows_without_broadcasts(spark, odd_data,
 )
 def test_empty_tables_give_empty_results(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
+
+
+def test_the_command_line_stores_a_job_with_its_side_output(spark, small_data, tmp_path):
+    main(["document_shards", "--input", small_data, "--output", str(tmp_path)])
+    counts = {spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("result", "documents")}
+    assert counts == {stored(small_data, "documents").num_rows}
