@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ FAIR_SHARE = 0.25
 # Inside the article, text is dropped as the template's only if this many pages show it.
 CERTAIN_PAGES = 5
 
+_LABELS = HEADINGS | {"th", "dt"}
 # Headings under which an article's comments and suggestions follow.
 _APPENDIX = re.compile(
     r"(\d+ |reader )?comments( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)", re.IGNORECASE
@@ -38,6 +40,15 @@ class _Part:
     regions: list[Element]
 
 
+class _Slot(NamedTuple):
+    """The article's range of blocks, whether a tag declares it, and the regions passed over on the way to it."""
+
+    start: int
+    stop: int
+    is_declared: bool
+    passed_over: list[Element]
+
+
 class _FittedPage:
     def __init__(self, html: str, classes: list[dict], hints: bool):
         self._page = page = Outline(html, hints)
@@ -49,9 +60,15 @@ class _FittedPage:
         self._prose = page.prose_before()
         fixed = (block.prose if shown_on else 0 for block, shown_on in zip(page.blocks, self._shown_on))
         self._fixed = list(accumulate(fixed, initial=0))
-        titles = (element for element in page.elements if element.tag == "h1" and element.start < element.stop)
-        headlines = [title for title in titles if not page.blocks[title.start].furniture]
-        self._headline = min(headlines, key=lambda headline: self._shown_on[headline.start] > 0, default=None)
+        self._headline = self._find_headline()
+
+    def _find_headline(self) -> Element | None:
+        """The top-level heading with the most text under it. One in the template, such as a site's name, comes last."""
+        blocks = self._page.blocks
+        headings = (element for element in self._page.elements if element.tag == "h1" and element.start < element.stop)
+        titles = [title for title in headings if not blocks[title.start].furniture]
+        ends = dict(zip(titles, [*(title.start for title in titles[1:]), len(blocks)]))
+        return max(titles, key=lambda t: (not self._shown_on[t.start], self._varying(t.start, ends[t])), default=None)
 
     def _varying(self, start: int, stop: int) -> int:
         return self._prose[stop] - self._prose[start] - (self._fixed[stop] - self._fixed[start])
@@ -93,55 +110,62 @@ class _FittedPage:
         fair = [part for part in parts if part.weight >= enough and part.spans[-1][1] > body_start]
         return min(fair, key=lambda part: next(span for span in part.spans if span[1] > body_start), default=heaviest)
 
-    def _article(self) -> tuple[int, int, list[Element]]:
-        """The range of blocks in the article's slot, and the regions that were passed over on the way to it."""
-        declared = [e for e in self._page.elements if self._hints and e.tag == "article" and self._holds_headline(e)]
+    def _slot(self) -> _Slot:
+        titled_article = any(self._is_article(e) and self._holds_headline(e) for e in self._page.elements)
         element, passed_over = self._page.elements[0], []
-        while not (self._hints and element.tag == "article") and (parts := self._parts(element)):
+        while not self._is_article(element) and (parts := self._parts(element)):
             part = self._main_part(element, parts)
-            titled = [child for child in element.children if self._holds_headline(child)]
-            if declared and titled:
-                inner = titled
-            elif not part.weight:
+            if not (titled_article or part.weight):
                 break
-            else:
-                inner = part.regions
+            inner = list(filter(self._holds_headline, element.children)) if titled_article else part.regions
             passed_over += [region for other in parts if other is not part for region in other.regions]
             if len(inner) != 1:
-                return part.spans[0][0], part.spans[-1][1], passed_over
+                return _Slot(part.spans[0][0], part.spans[-1][1], False, passed_over)
             element = inner[0]
-        return element.start, element.stop, passed_over
+        return _Slot(element.start, element.stop, self._is_article(element), passed_over)
 
-    def _article_blocks(self) -> list[int]:
-        """The slot's blocks with the headline and lead before them, less furniture and regions of nothing but links."""
-        start, stop, passed_over = self._article()
-        left_out = [region for region in passed_over if region.stop <= start and not self._holds_headline(region)]
-        if self._varying(start, stop):
-            inside = (e for e in self._page.elements if start <= e.start and e.stop <= stop and not e.plain)
-            left_out += [region for region in inside if self._is_menu(region)]
-        if self._headline and not self._shown_on[self._headline.start]:
-            start = min(start, self._headline.start)
-        skipped = {place for region in left_out for place in range(region.start, region.stop)}
-        blocks = self._page.blocks
-        return [place for place in range(start, stop) if place not in skipped and not blocks[place].furniture]
+    def _is_article(self, element: Element) -> bool:
+        return self._hints and element.tag == "article"
 
     def _is_menu(self, region: Element) -> bool:
         if self._varying(region.start, region.stop) or self._holds_headline(region):
             return False
         return any(not block.prose and not block.furniture for block in self._page.blocks[region.start : region.stop])
 
+    def _content(self, slot: _Slot) -> list[int]:
+        """The slot's blocks with the headline and lead before them, less furniture and regions of nothing but links."""
+        blocks, headline = self._page.blocks, self._headline
+        left_out = [e for e in slot.passed_over if e.stop <= slot.start and not self._holds_headline(e)]
+        if self._varying(slot.start, slot.stop):
+            inside = (e for e in self._page.elements if slot.start <= e.start and e.stop <= slot.stop and not e.plain)
+            left_out += filter(self._is_menu, inside)
+        skipped = {place for region in left_out for place in range(region.start, region.stop)}
+        lead = range(headline.start, slot.start) if headline and not self._shown_on[headline.start] else ()
+        places = [place for place in lead if place < headline.stop or blocks[place].prose]
+        places += range(slot.start, slot.stop)
+        return [place for place in places if place not in skipped and not blocks[place].furniture]
+
+    def _before_appendix(self, places: list[int]) -> list[int]:
+        blocks = self._page.blocks
+        headings = (place for place in places[1:] if blocks[place].tag in HEADINGS)
+        end = next((place for place in headings if _APPENDIX.fullmatch(blocks[place].text)), len(blocks))
+        return [place for place in places if place < end]
+
+    def _without_template(self, places: list[int], is_declared: bool) -> list[int]:
+        """Drop fixed text, except for headings within the article. Where no tag bounds that, trim links as well."""
+        blocks = self._page.blocks
+        own = [p for p in places if not self._shown_on[p] and (blocks[p].prose or blocks[p].tag in HEADINGS)]
+        # Pages that share their headline, or all of their text, are versions of one article.
+        if not own or (is_declared and self._shown_on[places[0]] and blocks[places[0]].tag == "h1"):
+            return places
+        if not is_declared:
+            places = [place for place in places if own[0] <= place <= own[-1]]
+        return [p for p in places if self._shown_on[p] < CERTAIN_PAGES or (p < own[-1] and blocks[p].tag in _LABELS)]
+
     def main_text(self) -> str:
-        blocks, places = self._page.blocks, self._article_blocks()
-        if self._hints:
-            appendices = (p for p in places[1:] if blocks[p].tag in HEADINGS and _APPENDIX.fullmatch(blocks[p].text))
-            end = next(appendices, len(blocks))
-            places = [place for place in places if place < end]
-        own = [place for place in places if self._shown_on[place] < CERTAIN_PAGES]
-        # If the pages share their headline, or all of their text, they are versions of one article.
-        if own and not (self._headline and self._headline.start in places and self._shown_on[self._headline.start]):
-            labels = (p for p in places if p < own[-1] and (blocks[p].tag in HEADINGS or blocks[p].tag in ("th", "dt")))
-            places = sorted({*own, *labels})
-        return "\n".join(blocks[place].text for place in places)
+        slot = self._slot()
+        places = self._before_appendix(self._content(slot)) if self._hints else self._content(slot)
+        return "\n".join(self._page.blocks[place].text for place in self._without_template(places, slot.is_declared))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, hints: bool = True) -> DataFrame:

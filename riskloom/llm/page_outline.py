@@ -58,6 +58,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A label such as "has-sidebar" or "tag-cookies" does not say what its element is.
+_QUALIFIER = re.compile(r"^(has|with|no|tag|category)[-_]|[-_](enabled|free)$")
 _SERIAL_NUMBER = re.compile(r"\d{3}|\d[a-zA-Z]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -97,7 +99,8 @@ def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     name = " ".join(sorted(label for label in labels if not _SERIAL_NUMBER.search(label)))
-    parts = (part.rstrip("0123456789") for label in labels for part in re.split("[-_]", label))
+    subjects = (label for label in labels if not _QUALIFIER.search(label))
+    parts = (part.rstrip("0123456789") for label in subjects for part in re.split("[-_]", label))
     words = frozenset(word.lower() for part in parts if part.isalpha() for word in _NAME_WORD.findall(part))
     return name, words, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
@@ -156,7 +159,7 @@ class Outline:
             # What stands between the links of a menu is punctuation, not prose.
             prose = len(text) - self._link_chars if 3 * self._link_chars < 2 * len(text) else 0
             self.blocks.append(Block(text, element.tag, _token(text, element.token + 1), prose))
-            if prose:
+            if prose or element.tag in HEADINGS:
                 self.tokens.append(self.blocks[-1].token)
         self._pieces, self._link_chars = [], 0
 
@@ -236,7 +239,7 @@ class Outline:
         return element
 
     def _mark_furniture(self) -> None:
-        """A form or a "has-sidebar" wrapper around the headline and most of the prose is no furniture after all."""
+        """A form or labelled wrapper around the headline and most of the prose is no furniture after all."""
         prose = self.prose_before()
         headlines = list(accumulate((block.tag == "h1" for block in self.blocks), initial=0))
         marked_to = 0

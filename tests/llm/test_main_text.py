@@ -102,6 +102,9 @@ FURNITURE = f"""
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a>&#233;&#x41;&lt;p&gt;&amp;lt;</p>", "unbroken linkéA<p>&lt;"),
         ("<p>a<script>'</p>'</script><!-- <p>x --><style>p{}</style>b<span hidden>c</span></p>", "ab"),
         ("<article><p>a</p><p><a href=x>whole link</a></p><p>a</p></article>", "a\nwhole link\na"),
+        ("<ul><li><a href=a>A</a></ul><h1>T</h1><p>body</p><ul><li><a href=b>More</a></ul>", "T\nbody"),
+        (f"<div><h1><a href=/>Site</a></h1><a href=a>A</a></div><div><h1>T</h1><p>{LONG}</p></div>", f"T\n{LONG}"),
+        ("<div class='story comments-enabled'><p>a</p><p>b</p></div><div class=comment-body>c</div>", "a\nb"),
         ("<h1>T</h1><p>body</p><h2>3 Comments</h2><p>first!</p>", "T\nbody"),
         ("<P>a<button>never closed</P><p>b<!-- never closed", "a\nb"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
