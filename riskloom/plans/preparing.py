@@ -15,7 +15,7 @@ from riskloom.runtime import concurrently, local_table, new_folder
 from riskloom.schema import AMOUNT, CARD, ID, LABEL, NOT_FEATURES, numeric_columns, require_columns, text_columns
 from riskloom.sources import files
 from riskloom.sources.csv_tables import write_csv
-from riskloom.sources.tables import read_spread, read_table, write_table
+from riskloom.sources.tables import read_spread, read_table, spread, write_table
 
 SAMPLE_ROWS = 10_000
 
@@ -25,8 +25,8 @@ def learn_preparation(payments: DataFrame, identity: DataFrame) -> tuple[Prepara
     require_columns(payments, REQUIRED_COLUMNS, "preparation")
     kept = columns.dense_columns(payments, identity)
     needed = {*REQUIRED_COLUMNS, *kept}
-    sides = (side.drop(*set(side.columns) - needed) for side in with_suffixes(payments, identity))
-    joined = write_table(attach_identity(*sides), new_folder(payments.sparkSession, "joined"))
+    payments, identity = (side.drop(*set(side.columns) - needed) for side in with_suffixes(payments, identity))
+    joined = write_table(attach_identity(spread(payments), identity), new_folder(payments.sparkSession, "joined"))
     return Preparation.fit(joined, kept), joined
 
 
@@ -37,19 +37,22 @@ def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Pre
     """
     spark = payments.sparkSession
     preparation, joined = learn_preparation(payments, identity)
-    processed, _, *input_shapes = concurrently(
+
+    def store_and_export() -> DataFrame:
+        stored = write_table(preparation.transform(joined), f"{out_dir}/processed")
+        write_csv(stored, f"{out_dir}/processed.csv")
+        return stored
+
+    # Rows are prepared one by one, so a prepared sample of the join is a sample of the processed table.
+    processed, _, _, classes, *input_shapes = concurrently(
         spark,
-        lambda: write_table(preparation.transform(joined), f"{out_dir}/processed"),
+        store_and_export,
+        lambda: write_table(preparation.transform(sample_exact(joined, SAMPLE_ROWS, key=None)), f"{out_dir}/sample"),
         lambda: preparation.save(f"{out_dir}/state"),
+        lambda: profiling.class_balance(joined).collect(),
         lambda: profiling.table_shape(payments),
         lambda: profiling.table_shape(identity),
     )
-    classes, *_ = concurrently(
-        spark,
-        profiling.class_balance(joined).collect,
-        lambda: write_csv(processed, f"{out_dir}/processed.csv"),
-        lambda: write_table(sample_exact(processed, SAMPLE_ROWS, key=None), f"{out_dir}/sample"),
-    )
     n_rows = sum(row.n_payments for row in classes)
     widths = {
         "joined": len(payments.columns) + len(identity.columns) - 1,
@@ -75,7 +78,7 @@ def prepare_payments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     are more than half empty go; numbers are filled with their median and text with 'unknown'. The stored table has
     named columns, while the result packs the surviving ones into ``kept_values``.
     """
-    payments, identity = read_spread(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
+    payments, identity = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_identity")
     preparation, _, processed = prepare(payments, identity, out_dir or new_folder(spark, "prepared"))
     return _with_kept_values(processed, preparation)
 
@@ -89,7 +92,7 @@ def prepare_feed_with_saved_state(spark: SparkSession, data_dir: str, out_dir: s
     """
     out_dir = out_dir or new_folder(spark, "prepared-feed")
     identity = read_table(spark, data_dir, "payment_identity")
-    learned, _ = learn_preparation(read_spread(spark, data_dir, "payments"), identity)
+    learned, _ = learn_preparation(read_table(spark, data_dir, "payments"), identity)
     learned.save(f"{out_dir}/state")
 
     preparation = Preparation.load(spark, f"{out_dir}/state")

@@ -55,4 +55,4 @@ def test_no_task_gets_a_busy_cards_whole_join(spark, as_if_large, lopsided):
 def test_card_means_survive_outsized_amounts(spark):
     amounts = [(1, 1e14), (1, 0.01), (1, -1e14), (2, 1e300), (2, 3e300)]
     means = CardMeans.fit(local_table(spark, amounts, "card1 bigint, transaction_amt double"))
-    assert dict(means.table.collect()) == pytest.approx({1: 0.01 / 3, 2: 2e300}, rel=1e-12)
+    assert dict(means.table.drop("n_payments").collect()) == pytest.approx({1: 0.01 / 3, 2: 2e300}, rel=1e-12)
