@@ -129,7 +129,7 @@ def _unpacked(packed: pa.Array) -> pa.ListArray:
 class BytePairCodec:
     """Byte strings ranked in the order that training merged them, and the pattern that cuts text into words.
 
-    A token's rank is its id.
+    A token's rank is its id. Letters and digits are those of the Unicode version that the ``regex`` package knows.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):

@@ -71,7 +71,8 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
         values = parts["segment"][0].as_py() << inner_bits | inner
         return pa.table({"fingerprint": values[counts > 1], "n_seen": counts[counts > 1]})
 
-    built = fingerprints.select("fingerprint").mapInArrow(build, f"{FILTER_COLUMNS}, segment long")
+    # A partition that was sized for texts has too few fingerprints to be worth a filter for every segment.
+    built = fingerprints.select("fingerprint").coalesce(n_segments).mapInArrow(build, f"{FILTER_COLUMNS}, segment long")
     return built.groupBy("segment").applyInArrow(merge, "fingerprint long, n_seen long")
 
 

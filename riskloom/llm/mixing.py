@@ -26,6 +26,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
     def weigh(sources: DataFrame) -> DataFrame:
         numbering = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         ordered = materialize(sources.orderBy(F.asc_nulls_last("source")).withColumns(numbering))
+        # One row per partition, which bounds both the window and the broadcast.
         parts = ordered.groupBy("part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
         before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
         shifts = parts.select("part", (before - F.col("first")).alias("shift"))
