@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources import files
 
-# Applied by build_session and when a stream with state starts, and only where the session leaves them unset.
+# Applied by build_session and when a stream starts, and only where the session leaves them unset.
 SESSION_DEFAULTS = {
     # HotSpot never compiles a method above 8000 bytes, which fused code for a hundred columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import scratch_checkpoints
+from riskloom.runtime import apply_defaults, scratch_checkpoints
 from riskloom.schema import MESSAGE_KEY
 from riskloom.sources import files
 from riskloom.sources.deliveries import by_arrival
@@ -58,6 +58,7 @@ def start_batches(
         with scratch_checkpoints():
             apply(batch, batch_no)
 
+    apply_defaults(rows.sparkSession)
     writer = rows.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
