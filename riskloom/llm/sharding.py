@@ -107,8 +107,11 @@ class Shards:
         """
         manifest = materialize(self.manifest())
         rows = self._with_bucket(self.docs.select(_hash(), F.struct("*").alias("row")))
-        n_tasks = max(task_count(rows.sparkSession), manifest.count() // 4)
+        n_tasks = max(task_count(rows.sparkSession), manifest.count())
+        # Read as a binary fraction, a shard's bits say where its hashes begin, which deals shards to tasks evenly.
+        start = F.conv(F.rpad(F.substring("shard", 2, 32), 32, "0"), 2, 10).cast("long") / (1 << 32)
         named = rows.select("bucket.shard", "hash", F.col("row").dropFields("shard").alias("row"))
-        ordered = named.repartition(n_tasks, "shard").sortWithinPartitions("shard", "hash").select("row.*", "shard")
+        dealt = named.repartitionById(n_tasks, (start * n_tasks).cast("int"))
+        ordered = dealt.sortWithinPartitions("shard", "hash").select("row.*", "shard")
         ordered.write.partitionBy("shard").parquet(f"{folder}/documents", compression="zstd")
         manifest.write.parquet(f"{folder}/manifest")
