@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import HASHED_ROW_BYTES, keep_once, text_hash, text_or_empty
+from riskloom.llm.corpus import HASHED_ROW_BYTES, join_side, keep_once, text_hash, text_or_empty
 from riskloom.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
-from riskloom.operators.joins import key_set, lookup_join
+from riskloom.operators.joins import lookup_join
 from riskloom.runtime import materialize, ship_package
 
 FINGERPRINT_BITS = 56
@@ -87,7 +87,7 @@ def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], bits: int)
     repeated = materialize(repeated_fingerprints(rows, bits))
     suspects = lookup_join(rows, repeated, "fingerprint", repeated.count() * HASHED_ROW_BYTES).where("n_seen > 1")
     # Texts are fetched by row and not by fingerprint, which keeps a flood of copies spread over the tasks.
-    wanted = key_set(suspects.select(F.xxhash64("doc_id", "text_hash").alias("row_key")), "row_key")
+    wanted = join_side(suspects.select(F.xxhash64("doc_id", "text_hash").alias("row_key")).distinct())
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", text_hash()).alias("row_key"))
     fetched = keyed.join(wanted, "row_key", "left_semi").select("doc_id", content)
     groups = fetched.groupBy("content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
