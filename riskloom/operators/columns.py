@@ -4,8 +4,8 @@ Columns are stacked into (column_no, value) rows, so the plan has one small aggr
 table is, and repeated values are combined before anything is shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from riskloom.schema import ID, NOT_FEATURES, UNKNOWN, text_columns
 
 # A column is kept as a feature if at least this share of its values is present.
 MIN_PRESENT = 0.5
-BITS_PER_WORD = 32
+# A word this short has at most 256 values to count, however many rows there are.
+BITS_PER_WORD = 8
 # A KLL sketch of this size (Karnin et al. 2016) has a rank error of about 0.04%.
 SKETCH_SIZE = 8192
 
@@ -50,36 +51,47 @@ def for_every_column(stats: DataFrame, names: Sequence[str]) -> DataFrame:
     return columns.join(stats, "column_no", "left").drop("column_no")
 
 
-def _presence_bits(rows: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
-    """The id and one bit per column, packed into bigints; and for each column, its word and its bit."""
-    words, places = defaultdict(list), {}
-    for column_no, (name, kind) in enumerate(rows.dtypes):
-        word, bit = places[name] = f"{prefix}_{column_no // BITS_PER_WORD}", 1 << column_no % BITS_PER_WORD
-        value = fragments.number(name) if kind in ("float", "double") else quoted(name)
-        words[word].append(f"IF({value} IS NULL, 0L, {bit}L)")
-    return rows.selectExpr(ID, *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items())), places
+class Presence(NamedTuple):
+    column_name: str
+    column_kind: str
+    n_rows: int
+    n_present: int
+    kept: bool
 
 
-def joined_presence(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> DataFrame:
-    """(column_name, column_kind, n_rows, n_present, kept) of the identity join, which here moves only bits."""
+def _presence_bits(rows: DataFrame, name: str) -> tuple[DataFrame, list[list[str]]]:
+    """The id and an array of words with a bit for each column that has a value; and the columns of each word."""
+    values = {c: fragments.number(c) if kind in ("float", "double") else quoted(c) for c, kind in rows.dtypes}
+    lots = [list(values)[first : first + BITS_PER_WORD] for first in range(0, len(values), BITS_PER_WORD)]
+    words = (" | ".join(f"IF({values[c]} IS NULL, 0, {1 << bit})" for bit, c in enumerate(lot)) for lot in lots)
+    return rows.selectExpr(ID, f"{fragments.array(words)} AS {name}"), lots
+
+
+def _presence(payments: DataFrame, identity: DataFrame, min_present: float) -> list[Presence]:
     payments, identity = with_suffixes(payments, identity)
-    text = {*text_columns(payments), *text_columns(identity)}
     (left, own), (right, joined) = _presence_bits(payments, "own"), _presence_bits(identity, "joined")
-    places = own | {name: place for name, place in joined.items() if name != ID}
-    bits = attach_identity(left, right).drop(ID)
-    patterns = bits.groupBy(bits.columns).count().unpivot("count", bits.columns, "word", "bits")
-    flags = patterns.withColumn("bit", F.explode(F.lit([1 << shift for shift in range(BITS_PER_WORD)])))
-    sums = flags.where("bits & bit != 0").groupBy("word", "bit").sum("count").collect()
-    n_present = defaultdict(int, {(word, bit): n for word, bit, n in sums})
-    n_rows = n_present[own[ID]]
-    found = [(name, "text" if name in text else "numeric", n_rows, n_present[place]) for name, place in places.items()]
-    schema = "column_name string, column_kind string, n_rows bigint, n_present bigint"
-    return local_table(bits.sparkSession, found, schema).withColumn("kept", F.col("n_present") >= n_rows * min_present)
+    words = attach_identity(left, right).selectExpr("posexplode(concat(own, nvl(joined, array()))) AS (word_no, word)")
+    lots, n_present = own + joined, dict.fromkeys(payments.columns + identity.columns, 0)
+    for word_no, word, n_rows in words.groupBy("word_no", "word").count().collect():
+        for bit, name in enumerate(lots[word_no]):
+            if word >> bit & 1 and (word_no < len(own) or name != ID):
+                n_present[name] += n_rows
+    text = {*text_columns(payments), *text_columns(identity)}
+    return [
+        Presence(name, "text" if name in text else "numeric", n_present[ID], n, n >= n_present[ID] * min_present)
+        for name, n in n_present.items()
+    ]
+
+
+def joined_presence(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> DataFrame:
+    """The ``Presence`` of each column of the identity join, which here moves only a bit for each value."""
+    schema = "column_name string, column_kind string, n_rows bigint, n_present bigint, kept boolean"
+    return local_table(payments.sparkSession, _presence(payments, identity, min_present), schema)
 
 
 def dense_columns(payments: DataFrame, identity: DataFrame, min_present: float = MIN_PRESENT) -> list[str]:
     """The feature columns of the identity join that are full enough to keep, in table order."""
-    presence = joined_presence(payments, identity, min_present).collect()
+    presence = _presence(payments, identity, min_present)
     return [column.column_name for column in presence if column.kept and column.column_name not in NOT_FEATURES]
 
 

@@ -20,6 +20,7 @@ from riskloom.schema import ID, LABEL, TIME_ORDER
 
 SEED = 42
 COPIES_PER_LOT = 1 << 20
+ROW_HASH = "_row_hash"
 
 Periods = Mapping[str, int]
 
@@ -40,7 +41,7 @@ def sample_exact(rows: DataFrame, n: int, key: str | None = ID, seed: int = SEED
     In a table without one (``key=None``), each copy of a repeated row has a chance of its own.
     """
     if key is None:
-        return _sample_with_copies(rows, n, seed)
+        return sample_with_copies(rows.withColumn(ROW_HASH, row_hash(rows)), n, seed)
     drawn = draw(seed, "sample", key)
     _, (cutoff,) = order_statistics(rows, [drawn], lambda sizes: [[n - 1] if 0 < n < sizes[0] else []])
     if not cutoff:
@@ -48,19 +49,26 @@ def sample_exact(rows: DataFrame, n: int, key: str | None = ID, seed: int = SEED
     return rows.where(f"{drawn} <= {cutoff[0]}L")
 
 
-def _sample_with_copies(rows: DataFrame, n: int, seed: int) -> DataFrame:
-    """Draw on a row's hash and copy number, then fetch each drawn row once and repeat it as often as it won."""
-    names = ", ".join(map(quoted, rows.columns))
-    # The hash skips nulls, so their places are added to it.
-    gaps = ", ".join(f"{quoted(name)} IS NULL" for name in rows.columns)
-    hashed = rows.selectExpr(f"xxhash64({names}, array({gaps})) AS content", "struct(*) AS row")
-    lots = hashed.groupBy("content").count().selectExpr("*", f"explode(sequence(1, count, {COPIES_PER_LOT})) AS first")
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of a whole row. The hash function skips nulls, so their places are added to it."""
+    names = list(map(quoted, rows.columns))
+    gaps = ", ".join(f"{name} IS NULL" for name in names)
+    return F.expr(f"xxhash64({', '.join(names)}, array({gaps}))")
+
+
+def sample_with_copies(hashed: DataFrame, n: int, seed: int = SEED) -> DataFrame:
+    """``sample_exact`` for rows that carry their ``row_hash`` in the column ``ROW_HASH``, which is dropped.
+
+    The draw is on that hash and a copy number. Each drawn row is fetched once, and repeated as often as it won.
+    """
+    lots = hashed.groupBy(ROW_HASH).count().selectExpr("*", f"explode(sequence(1, count, {COPIES_PER_LOT})) AS first")
     numbers = f"sequence(first, least(count, first + {COPIES_PER_LOT - 1}))"
-    copies = lots.repartition(task_count(rows.sparkSession)).selectExpr("content", f"explode({numbers}) AS copy_no")
-    wins = copies.orderBy(F.expr(draw(seed, "sample", "content, copy_no"))).limit(n).groupBy("content").count()
-    drawn = hashed.join(F.broadcast(wins) if fits_broadcast(2 * n * BYTES_PER_KEY) else wins, "content")
-    once = first_per_group(drawn, ["content"], ["count"], 1)
-    return once.selectExpr("row", "explode(sequence(1, count))").select("row.*")
+    copies = lots.repartition(task_count(hashed.sparkSession)).selectExpr(ROW_HASH, f"explode({numbers}) AS copy_no")
+    winners = copies.orderBy(F.expr(draw(seed, "sample", f"{ROW_HASH}, copy_no"))).limit(n)
+    wins = winners.groupBy(ROW_HASH).agg(F.count("*").alias("_n_wins"))
+    drawn = hashed.join(F.broadcast(wins) if fits_broadcast(2 * n * BYTES_PER_KEY) else wins, ROW_HASH)
+    once = first_per_group(drawn, [ROW_HASH], ["_n_wins"], 1)
+    return once.withColumn("_n_wins", F.expr("explode(sequence(1, _n_wins))")).drop(ROW_HASH, "_n_wins")
 
 
 def class_quotas(sizes: Sequence[int], share: float) -> list[int]:

@@ -9,9 +9,9 @@ from riskloom.operators import columns, profiling
 from riskloom.operators.cards import CardMeans
 from riskloom.operators.joins import attach_identity, with_suffixes
 from riskloom.operators.preparation import REQUIRED_COLUMNS, Preparation
-from riskloom.operators.sampling import sample_exact
+from riskloom.operators.sampling import ROW_HASH, row_hash, sample_with_copies
 from riskloom.operators.versions import current_versions
-from riskloom.runtime import concurrently, local_table, new_folder
+from riskloom.runtime import concurrently, local_table, materialize, new_folder
 from riskloom.schema import AMOUNT, CARD, ID, LABEL, NOT_FEATURES, numeric_columns, require_columns, text_columns
 from riskloom.sources import files
 from riskloom.sources.csv_tables import write_csv
@@ -20,13 +20,19 @@ from riskloom.sources.tables import read_spread, read_table, spread, write_table
 SAMPLE_ROWS = 10_000
 
 
-def learn_preparation(payments: DataFrame, identity: DataFrame) -> tuple[Preparation, DataFrame]:
-    """Join the columns worth keeping, once, and learn from them; return what was learned and the stored join."""
+def _dense_join(payments: DataFrame, identity: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The identity join without its sparse columns, and the feature columns that it keeps."""
     require_columns(payments, REQUIRED_COLUMNS, "preparation")
     kept = columns.dense_columns(payments, identity)
     needed = {*REQUIRED_COLUMNS, *kept}
     payments, identity = (side.drop(*set(side.columns) - needed) for side in with_suffixes(payments, identity))
-    joined = write_table(attach_identity(spread(payments), identity), new_folder(payments.sparkSession, "joined"))
+    return attach_identity(spread(payments), identity), kept
+
+
+def learn_preparation(payments: DataFrame, identity: DataFrame) -> tuple[Preparation, DataFrame]:
+    """Join the columns worth keeping, once, and learn from them; return what was learned and the stored join."""
+    joined, kept = _dense_join(payments, identity)
+    joined = write_table(joined, new_folder(payments.sparkSession, "joined"))
     return Preparation.fit(joined, kept), joined
 
 
@@ -36,7 +42,18 @@ def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Pre
     Returns what was learned, the stored join and the processed table.
     """
     spark = payments.sparkSession
-    preparation, joined = learn_preparation(payments, identity)
+    joined, kept = _dense_join(payments, identity)
+    # With each row's hash stored beside it, the draw reads that column alone.
+    hashed = write_table(joined.withColumn(ROW_HASH, row_hash(joined)), new_folder(spark, "joined"))
+    joined = hashed.drop(ROW_HASH)
+    preparation, sample, classes, *input_shapes = concurrently(
+        spark,
+        lambda: Preparation.fit(joined, kept),
+        lambda: materialize(sample_with_copies(hashed, SAMPLE_ROWS)),
+        lambda: profiling.class_balance(joined).collect(),
+        lambda: profiling.table_shape(payments),
+        lambda: profiling.table_shape(identity),
+    )
 
     def store_and_export() -> DataFrame:
         stored = write_table(preparation.transform(joined), f"{out_dir}/processed")
@@ -44,14 +61,11 @@ def prepare(payments: DataFrame, identity: DataFrame, out_dir: str) -> tuple[Pre
         return stored
 
     # Rows are prepared one by one, so a prepared sample of the join is a sample of the processed table.
-    processed, _, _, classes, *input_shapes = concurrently(
+    processed, _, _ = concurrently(
         spark,
         store_and_export,
-        lambda: write_table(preparation.transform(sample_exact(joined, SAMPLE_ROWS, key=None)), f"{out_dir}/sample"),
+        lambda: write_table(preparation.transform(sample), f"{out_dir}/sample"),
         lambda: preparation.save(f"{out_dir}/state"),
-        lambda: profiling.class_balance(joined).collect(),
-        lambda: profiling.table_shape(payments),
-        lambda: profiling.table_shape(identity),
     )
     n_rows = sum(row.n_payments for row in classes)
     widths = {
