@@ -1,7 +1,7 @@
 """A deployed bundle: the saved model tables of a data folder, and the payment history beside them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 import pyarrow as pa
@@ -77,6 +77,10 @@ class SavedModels:
         """The columns ``keep`` and the model vector of each payment or message in ``rows``."""
         return self.features.with_vectors(rows, self.cards, keep).select(*keep, FEATURES)
 
+    def narrowed_to(self, batch: DataFrame) -> "SavedModels":
+        """These models, with no more card means than it takes to score the rows of one micro-batch."""
+        return replace(self, cards=self.cards.narrowed_to(batch))
+
     def payment_vectors(self, *keep: str) -> DataFrame:
         """``vectors`` of the whole history, spread over all cores."""
         return self.vectors(spread(self.payments), *keep)

@@ -1,6 +1,6 @@
 """The mean amount of each card, computed by aggregation and attached by a size-checked join."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +84,19 @@ class CardMeans:
         table = totals.dropna(subset=CARD_KEY).select(CARD_KEY, mean_amount().alias("card_mean"), "n_payments")
         return cls(table, n_cards, overall, filled)
 
+    def narrowed_to(self, batch: DataFrame) -> "CardMeans":
+        """Only the means of the cards in ``batch``, if that makes them few enough to broadcast; else all of them.
+
+        A large table is then scanned and not shuffled, and no card of the batch is gathered in one task.
+        """
+        if fits_broadcast(self.n_cards * BYTES_PER_CARD):
+            return self
+        cards = materialize(batch.select(_key(self.filled)).distinct())
+        n_cards = cards.count()
+        if not fits_broadcast(n_cards * BYTES_PER_CARD):
+            return self
+        return replace(self, table=materialize(self.table.join(F.broadcast(cards), CARD_KEY, "semi")), n_cards=n_cards)
+
     def attach(self, payments: DataFrame) -> DataFrame:
         """Add ``card_key`` and ``card_mean``, which is null for a missing or unknown card. Works on streams too."""
         keyed, means = payments.select("*", _key(self.filled)), self.table.drop("n_payments")

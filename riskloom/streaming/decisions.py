@@ -1,5 +1,6 @@
 """Streams that decide on live payments and raise alerts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from riskloom.operators.ordering import first_per_group
 from riskloom.operators.versions import as_oldest_version
 from riskloom.plans.explanations import explain_flagged, explanation_records, reason_rows
 from riskloom.plans.scores import Deployment
-from riskloom.runtime import apply_defaults, materialize, new_folder, task_count
+from riskloom.runtime import materialize, new_folder, task_count
 from riskloom.schema import CARD, FEATURES, ID, MESSAGE_KEY, RECEIVED, TIME, TIME_ORDER
+from riskloom.sources import files
 from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
 from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
 from riskloom.streaming.monitors import last_five, latest_per_card
 
+DECISION_SCHEMA = f"{ID} bigint, {RECEIVED} bigint, score double, prediction int"
 ALERT_SCHEMA = f"""transaction_idx bigint, fraud_probability double, is_fraud boolean, risk_level string,
                    top_reasons array<struct<feature: string, contribution_pct: double, direction: string>>,
                    {RECEIVED} bigint"""
@@ -31,20 +34,34 @@ ALERT_SCHEMA = f"""transaction_idx bigint, fraud_probability double, is_fraud bo
 ARRIVAL_ORDER = (RECEIVED, *TIME_ORDER)
 
 
-def message_vectors(feed: DataFrame, saved: SavedModels) -> DataFrame:
-    """Each message's key and model vector. Redeliveries are thinned first, since the card lookup may shuffle."""
-    return saved.vectors(thin_copies(saved.features.narrow(feed, *MESSAGE_KEY), MESSAGE_KEY), *MESSAGE_KEY)
+def _start_per_message(
+    feed: DataFrame, saved: SavedModels, write: Callable[[DataFrame, str], None], out_dir: str, name: str, trigger: dict
+) -> StreamingQuery:
+    """Let ``write`` fill one partition of the table ``name`` from the keys and vectors of each batch's new messages.
+
+    Cards are looked up within the batch, where its size and its busy cards can be measured. A join with the stream
+    itself would shuffle a large table of cards on every trigger.
+    """
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        # A batch that is published already must still be read, or its messages would not be remembered.
+        new = materialize(batch)
+        vectors = saved.narrowed_to(new).vectors(new, *MESSAGE_KEY)
+        files.publish_once(batch.sparkSession, f"{out_dir}/{name}/batch_no={batch_no}", partial(write, vectors))
+
+    messages = thin_copies(saved.features.narrow(feed, *MESSAGE_KEY), MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
+    return start_batches(messages, publish, out_dir, trigger)
 
 
 def start_ensemble_decisions(
     feed: DataFrame, deployment: Deployment, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append one decision per message to the table ``decisions``."""
-    apply_defaults(feed.sparkSession)
-    vectors = message_vectors(feed, deployment.saved).dropDuplicates(list(MESSAGE_KEY))
-    decided = deployment.decide(vectors).select(*MESSAGE_KEY, "score", "prediction")
-    writer = decided.writeStream.format("parquet").trigger(**trigger)
-    return writer.start(f"{out_dir}/decisions", checkpointLocation=f"{out_dir}/checkpoint")
+
+    def write(vectors: DataFrame, folder: str) -> None:
+        deployment.decide(vectors).select(*MESSAGE_KEY, "score", "prediction").write.parquet(folder)
+
+    return _start_per_message(feed, deployment.saved, write, out_dir, "decisions", trigger)
 
 
 def stream_ensemble_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,17 +74,18 @@ def stream_ensemble_decisions(spark: SparkSession, data_dir: str, out_dir: str |
     deployment = Deployment.open(spark, data_dir, f"{out_dir}/settings")
     start = partial(start_ensemble_decisions, deployment=deployment, out_dir=out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, start)
-    return spark.read.parquet(f"{out_dir}/decisions")
+    return spark.read.schema(DECISION_SCHEMA).parquet(*files.published_in(spark, f"{out_dir}/decisions"))
 
 
 def start_fraud_alerts(
     feed: DataFrame, saved: SavedModels, out_dir: str, trigger: dict = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append a JSON record per flagged message to ``alerts``. Only flagged messages are remembered."""
-    apply_defaults(feed.sparkSession)
-    records = explanation_records(explain_flagged(message_vectors(feed, saved), saved.forest), RECEIVED)
-    writer = records.dropDuplicates(["transaction_idx", RECEIVED]).writeStream.format("json").trigger(**trigger)
-    return writer.start(f"{out_dir}/alerts", checkpointLocation=f"{out_dir}/checkpoint")
+    """Append a JSON record per flagged message to ``alerts``."""
+
+    def write(vectors: DataFrame, folder: str) -> None:
+        explanation_records(explain_flagged(vectors, saved.forest), RECEIVED).write.json(folder)
+
+    return _start_per_message(feed, saved, write, out_dir, "alerts", trigger)
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +98,7 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     saved = SavedModels.load(spark, data_dir, TREES)
     start = partial(start_fraud_alerts, saved=saved, out_dir=out_dir)
     backfill(read_table(spark, data_dir, "payment_feed"), out_dir, start)
-    reasons = reason_rows(spark.read.schema(ALERT_SCHEMA).json(f"{out_dir}/alerts"))
+    reasons = reason_rows(spark.read.schema(ALERT_SCHEMA).json(files.published_in(spark, f"{out_dir}/alerts")))
     return reasons.select(
         *MESSAGE_KEY, "reason_rank", "fraud_probability", "risk_level", "feature", "contribution_pct", "direction"
     )
@@ -99,7 +117,7 @@ class ArrivalDecisions:
         keys = {"cards": CARD, "decisions": ID, "stored_ids": ID}
         self._tables = KeyedTables(payments.sparkSession, f"{folder}/tables", keys)
         if not self._tables.exist():
-            stored = self._vectors(as_oldest_version(last_five(payments)))
+            stored = deployment.saved.vectors(as_oldest_version(last_five(payments)), CARD, *ARRIVAL_ORDER)
             nothing = self._decide(stored.limit(0).withColumn("is_correction", F.lit(False)), stored.limit(0))
             cards = latest_per_card(stored, ARRIVAL_ORDER)
             self._tables.upsert(cards=cards, decisions=nothing, stored_ids=payments.select(ID))
@@ -110,7 +128,8 @@ class ArrivalDecisions:
 
     def apply(self, batch: DataFrame) -> None:
         """Decide on the payments that are new in ``batch``. Repeating a batch changes nothing."""
-        first_messages = materialize(self._vectors(first_per_group(batch, [ID], [RECEIVED], 1)))
+        saved = self._deployment.saved.narrowed_to(batch)
+        first_messages = materialize(saved.vectors(first_per_group(batch, [ID], [RECEIVED], 1), CARD, *ARRIVAL_ORDER))
         ids = key_set(first_messages, ID)
         undecided = first_messages.join(self._tables.read("decisions", only=ids), ID, "left_anti")
         corrected = self._tables.read("stored_ids", only=ids).withColumn("is_correction", F.lit(True))
@@ -125,9 +144,6 @@ class ArrivalDecisions:
     def read(self) -> DataFrame:
         return self._tables.read("decisions")
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return self._deployment.saved.vectors(rows, CARD, *ARRIVAL_ORDER)
-
     def _decide(self, arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         flow = earlier.unionByName(arrivals.where("NOT is_correction"), allowMissingColumns=True)
         steps = flow.withColumn("step", F.struct(*TIME_ORDER, FEATURES))

@@ -20,6 +20,8 @@ from riskloom.sources.keyed_tables import KeyedTables
 from riskloom.sources.tables import read_table
 from riskloom.streaming.inbox import UNTIL_CAUGHT_UP, backfill, start_batches
 
+VERSION_COLUMNS = (CARD, RECEIVED, *TIME_ORDER)
+
 
 class HourlyFraudRate:
     """Payments, labels and frauds per hour, counting each payment by its current version."""
@@ -79,9 +81,9 @@ class CardRisk:
         self._tables = KeyedTables(saved.payments.sparkSession, f"{folder}/tables", keys)
         if not self._tables.exist():
             stored = as_oldest_version(saved.payments)
-            cards = self._card_rows(self._vectors(last_five(stored)))
+            cards = self._card_rows(saved.vectors(last_five(stored), *VERSION_COLUMNS))
             timeline = stored.select(CARD, ID, TIME).dropna(subset=CARD)
-            self._tables.upsert(cards=cards, versions=self._vectors(stored), timeline=timeline)
+            self._tables.upsert(cards=cards, versions=saved.vectors(stored, *VERSION_COLUMNS), timeline=timeline)
 
     def start(self, feed: DataFrame, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
         messages = self._saved.features.narrow(feed, *MESSAGE_KEY)
@@ -89,7 +91,7 @@ class CardRisk:
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert the cards that ``batch`` changes. Repeating a batch changes nothing."""
-        offered = materialize(self._vectors(current_versions(batch)))
+        offered = materialize(self._saved.narrowed_to(batch).vectors(current_versions(batch), *VERSION_COLUMNS))
         known = self._tables.read("versions", only=key_set(offered, ID)).select(*MESSAGE_KEY, CARD, TIME)
         compared = materialize(newer_versions(offered, known))
         changes = compared.drop("replaced")
@@ -111,9 +113,6 @@ class CardRisk:
         cards = self._tables.read("cards").where("next_fraud_probability IS NOT NULL")
         return cards.select(CARD, "latest_ids", "next_fraud_probability")
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return self._saved.vectors(rows, CARD, RECEIVED, *TIME_ORDER)
-
     def _latest_unchanged(self, cards: DataFrame, changes: DataFrame) -> DataFrame:
         """The vectors of each card's last five payments that are not among ``changes``."""
         timeline = self._tables.read("timeline", only=cards).dropna(subset=TIME)

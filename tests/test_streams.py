@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.models.saved import NETWORKS, TREES, SavedModels
+from riskloom.operators import joins
 from riskloom.operators.batches import thin_copies
-from riskloom.operators.cards import CardMeans
+from riskloom.operators.cards import BYTES_PER_CARD, CardMeans
 from riskloom.plans.explanations import reason_rows
 from riskloom.plans.ingest_sql import CSV_INGEST
 from riskloom.plans.scores import Deployment
 from riskloom.runtime import shared_folder
+from riskloom.sources import files
 from riskloom.sources.batch_tables import BatchTable
 from riskloom.sources.deliveries import by_key
 from riskloom.sources.tables import read_table
@@ -90,6 +92,18 @@ def test_a_busy_card_reaches_several_tasks_of_a_stream(spark, as_if_large, tmp_p
     assert rows.task[rows.card1 == -1].nunique() > 2
 
 
+@pytest.mark.parametrize("broadcast_cards", [0, 100])
+def test_a_card_that_is_busy_only_in_a_batch_stays_spread(spark, as_if_large, monkeypatch, broadcast_cards):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_cards * BYTES_PER_CARD)
+    means = CardMeans.fit(spark.range(5000).selectExpr("id AS card1", "double(id) AS transaction_amt"))
+    batch = spark.range(0, 900, numPartitions=6).selectExpr("IF(id % 30 = 0, nullif(id * 9, 0), 7) AS card1")
+    joined = means.narrowed_to(batch).attach(batch)
+    rows = as_pandas(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(rows) == 900 and rows.card_mean.equals(rows.card1.where(rows.card1 < 5000))
+    assert rows.task[rows.card1 == 7].nunique() > 2
+    assert ("hashpartitioning" in joined._jdf.queryExecution().executedPlan().toString()) == (broadcast_cards == 0)
+
+
 def test_card_risk(saved, awkward_data, shuffled_feed, tmp_path):
     for feed in shuffled_feed:
         risk = monitors.CardRisk(saved, str(tmp_path))
@@ -111,6 +125,23 @@ def test_message_decisions(spark, awkward_data, as_if_large, shuffled_feed, tmp_
     assert_matches(spark.read.parquet(f"{tmp_path}/decisions"), results_sql.MESSAGE_DECISIONS, awkward_data)
 
 
+def test_alerts_recover_from_a_stop_after_a_batch_was_published(spark, awkward_data, tmp_path, monkeypatch):
+    publish_once = files.publish_once
+
+    def stop_once_published(session, path, write):
+        publish_once(session, path, write)
+        if path.endswith("alerts/batch_no=0"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(files, "publish_once", stop_once_published)
+        decisions.stream_fraud_alerts(spark, awkward_data, str(tmp_path))
+    feed = read_table(spark, awkward_data, "payment_feed")
+    Inbox(spark, f"{tmp_path}/inbox", feed.schema).deliver(feed)
+    resumed = decisions.stream_fraud_alerts(spark, awkward_data, str(tmp_path))
+    assert_matches(resumed, results_sql.FRAUD_ALERTS, awkward_data)
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE 9223372036854775807 - id END AS transaction_id"
     flood = spark.range(0, 900, numPartitions=3).selectExpr(key, "id % 2 AS received_dt", "array(1D) AS features")
