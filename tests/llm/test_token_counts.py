@@ -40,6 +40,19 @@ def model_file(scores: dict[str, int], byte_fallback: bool) -> bytes:
     return b"".join(pieces) + nested(2, unigram_with_fallback)
 
 
+def test_counts_of_whole_texts_equal_those_of_sentencepiece(spark, odd_data, tmp_path):
+    model = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.PIECE_FILE)))
+    ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+    # Runs of spaces have the placeholder score -1e9, beside which SentencePiece's 32-bit sums lose the other scores.
+    scores = {model.id_to_piece(i): max(model.get_score(i), -len(model)) for i in ordinary}
+    (tmp_path / jobs.PIECE_FILE).write_bytes(model_file(scores, byte_fallback=True))
+    unigram = SentencePieceProcessor(model_file=str(tmp_path / jobs.PIECE_FILE))
+    docs = stored(odd_data, "documents").to_pylist()
+    expected = [(doc["doc_id"], len(unigram.encode(doc["text"] or ""))) for doc in docs]
+    counts = jobs.token_counts(spark, odd_data, str(tmp_path))
+    assert_same_rows(counts, local_table(spark, expected, "doc_id long, n_tokens long"))
+
+
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @settings(max_examples=300, deadline=None, database=None)
 @given(
