@@ -2,6 +2,9 @@
 
 Cut into d + k blocks, two fingerprints at most d bits apart agree on at least k whole blocks. Each choice of k blocks
 is a join key, and only fingerprints that share a key are compared.
+
+A crowded bucket is hashed into chunks, which are first searched each on its own. That links up most of a crowd of near
+copies, and two fingerprints that are linked already need no comparing. Only the strays then meet the other chunks.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import Forest
+from riskloom.llm.components import Forest, connected_components, relabel
 from riskloom.llm.corpus import HASHED_ROW_BYTES
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import materialize, ship_package, task_count
@@ -35,21 +38,45 @@ def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     return np.array(list(map(sum, combinations(blocks, key_blocks))), np.uint64).view(np.int64).tolist()
 
 
-def cells(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
-    """Rows (cell, fingerprint) in which any two fingerprints with a common key share a cell.
-
-    A bucket is one cell, unless it has more than ``CHUNK_ROWS`` members. It is then hashed into chunks of that size,
-    and every two chunks make a cell, so a crowd of near copies is spread over tasks without losing a link.
-    """
+def bucket_members(fingerprints: DataFrame, masks: list[int]) -> tuple[DataFrame, int]:
+    """Rows (bucket, fingerprint, n_chunks), and the number of crowded buckets. The others' n_chunks is null."""
     keyed = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     members = keyed.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket")
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("n_chunks"))
     crowded = materialize(sizes.where("n_chunks > 1"))
-    chunked = lookup_join(members, crowded, "bucket", crowded.count() * HASHED_ROW_BYTES).selectExpr(
-        "*", "pmod(xxhash64(fingerprint), n_chunks) AS chunk", "explode_outer(sequence(1, n_chunks - 1)) AS step"
+    n_crowded = crowded.count()
+    return lookup_join(members, crowded, "bucket", n_crowded * HASHED_ROW_BYTES), n_crowded
+
+
+def chunk_cells(members: DataFrame) -> DataFrame:
+    """Rows (cell, fingerprint), with a cell for each bucket or, if it is crowded, for each of its chunks."""
+    return members.selectExpr("xxhash64(bucket, pmod(xxhash64(bucket, fingerprint), n_chunks)) AS cell", "fingerprint")
+
+
+def stray_cells(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (cell, fingerprint) in which two members of a crowded bucket share a cell unless ``labels`` links them.
+
+    The strays are those outside the bucket's largest component. They and that component are chunked apart, and each
+    chunk of strays makes a cell with every other chunk. A bucket without strays makes none.
+    """
+    crowd = members.where("n_chunks IS NOT NULL").selectExpr("bucket", "fingerprint", "fingerprint AS label")
+    crowd = materialize(relabel(crowd, "label", labels))
+    components = crowd.groupBy("bucket", "label").count()
+    layouts = components.groupBy("bucket").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"),
+        F.ceil(F.max("count") / CHUNK_ROWS).alias("n_linked"),
+        F.ceil((F.sum("count") - F.max("count")) / CHUNK_ROWS).alias("n_stray"),
     )
-    paired = chunked.selectExpr("*", "(chunk + step) % n_chunks AS partner")
-    return paired.selectExpr("xxhash64(bucket, least(chunk, partner), greatest(chunk, partner)) AS cell", "fingerprint")
+    layouts = materialize(layouts.where("n_stray > 0"))
+    unsettled = lookup_join(crowd, layouts, "bucket", layouts.count() * HASHED_ROW_BYTES).where("n_stray > 0")
+    paired = unsettled.withColumn("draw", F.xxhash64("fingerprint")).selectExpr(
+        "bucket",
+        "fingerprint",
+        "IF(label = largest, n_stray + pmod(draw, n_linked), pmod(draw, n_stray)) AS chunk",
+        "explode(sequence(0, IF(label = largest, n_stray, n_stray + n_linked) - 1)) AS partner",
+    )
+    cell = "xxhash64(bucket, least(chunk, partner), greatest(chunk, partner)) AS cell"
+    return paired.where("chunk != partner").selectExpr(cell, "fingerprint")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -75,22 +102,31 @@ def _verified_links(cell: np.ndarray, fingerprints: np.ndarray, max_distance: in
     return forest.spanning_links(names)
 
 
+def _links_within(cells: DataFrame, n_rows: int, max_distance: int) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, members in _whole_cells(batches):
+            yield _verified_links(cell, members, max_distance)
+
+    ship_package(cells.sparkSession)
+    n_tasks = max(task_count(cells.sparkSession), n_rows // TASK_ROWS)
+    return cells.repartition(n_tasks, "cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+
+
 def connecting_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) with the same connected components as all pairs at most ``max_distance`` bits apart.
 
     ``fingerprints`` is a stored table of distinct values of ``fingerprint``. The join on the keys is a sort and merge
-    that returns a spanning forest in place of the matching pairs, so it never has more rows out than in.
+    that returns a spanning forest in place of the matching pairs, so it never has more rows out than in. Its work is
+    linear, except that the strays of a crowded bucket are compared with all of that bucket.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    spark, n_fingerprints = fingerprints.sparkSession, fingerprints.count()
-    ship_package(spark)
+    n_fingerprints = fingerprints.count()
     masks = block_masks(max_distance, n_fingerprints)
-    n_tasks = max(task_count(spark), n_fingerprints * len(masks) // TASK_ROWS)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, members in _whole_cells(batches):
-            yield _verified_links(cell, members, max_distance)
-
-    gathered = cells(fingerprints, masks).repartition(n_tasks, "cell").sortWithinPartitions("cell")
-    return gathered.mapInArrow(link, "a long, b long")
+    members, n_crowded = bucket_members(fingerprints, masks)
+    links = _links_within(chunk_cells(members), n_fingerprints * len(masks), max_distance)
+    if not n_crowded:
+        return links
+    labels = connected_components(links)
+    strays = stray_cells(members, labels)
+    return labels.toDF("a", "b").where("a != b").union(_links_within(strays, strays.count(), max_distance))

@@ -1,3 +1,4 @@
+import math
 import re
 from itertools import combinations
 
@@ -8,7 +9,7 @@ from xxhash import xxh64_intdigest
 from riskloom.llm import components, hamming, jobs, simhash
 from riskloom.runtime import local_table
 from tests.llm.samples import ODD_TEXTS, prose
-from tests.support import assert_same_rows, stored
+from tests.support import as_pandas, assert_same_rows, stored
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -61,13 +62,34 @@ def test_a_crowd_of_near_copies_is_split_over_cells_without_losing_a_link(spark,
     signed = values.view(np.int64).tolist()
     table = local_table(spark, list(zip(signed)), "fingerprint long")
 
-    cell_sizes = hamming.cells(table, hamming.block_masks(4, len(values))).groupBy("cell").count()
-    assert 16 < cell_sizes.groupBy().max("count").first()[0] <= 64
+    members, _ = hamming.bucket_members(table, hamming.block_masks(4, len(values)))
+    nothing_linked = local_table(spark, [], "node long, label long")
+    for cells in (hamming.chunk_cells(members), hamming.stray_cells(members, nothing_linked)):
+        assert 16 < cells.groupBy("cell").count().groupBy().max("count").first()[0] <= 64
     labels = dict(components.connected_components(hamming.connecting_links(table, 4)).collect())
     found = np.array([labels.get(value, value) for value in signed])
     assert ((found[:, None] == found) == reachable(values)).all()
 
 
+@pytest.mark.parametrize("n_strays", [0, 1, 40])
+def test_a_stray_meets_its_whole_bucket_and_linked_chunks_are_not_paired(spark, monkeypatch, n_strays):
+    monkeypatch.setattr(hamming, "CHUNK_ROWS", 16)
+    members, n_crowded = hamming.bucket_members(spark.range(400).toDF("fingerprint"), [0])
+    labels = spark.range(n_strays, 400).selectExpr("id AS node", "399L AS label")
+    rows = as_pandas(hamming.stray_cells(members, labels))
+    met = rows[rows.fingerprint < n_strays].merge(rows, on="cell").groupby("fingerprint_x").fingerprint_y.nunique()
+    assert n_crowded == 1 and met.tolist() == [400] * n_strays
+    assert len(rows) <= 2 * 400 * math.ceil(n_strays / 16)
+
+
+def test_links_between_chunks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "CHUNK_ROWS", 8)
+    monkeypatch.setattr(hamming, "block_masks", lambda *_: [0])
+    twins = [(value, value ^ 0b1111) for value in np.random.default_rng(3).integers(2**63, size=100).tolist()]
+    table = local_table(spark, [(value,) for pair in twins for value in pair], "fingerprint long")
+    assert set(map(frozenset, hamming.connecting_links(table, 4).collect())) == set(map(frozenset, twins))
+
+
 def test_contraction_joins_up_chains_and_stars(spark, monkeypatch):
     monkeypatch.setattr(components, "FINAL_LINKS", 30)
     links = [(i, i + 1) for i in range(200)] + [(-1, -i) for i in range(2, 100)] + [(500, 501), (501, 500), (7, 7)]
