@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from riskloom.llm.slices import SliceSize, as_bytes, as_strings, map_column
+from riskloom.llm.slices import SliceSize, as_bytes, as_strings, map_column, prepare_workers, slices
 
 # The pattern that cuts text into words for the 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,8 +28,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A token id in packed form: unsigned, 32 bits, little-endian.
 PACKED_ID = np.dtype("<u4")
 
-# How much text shares one replay.
+# How much text shares one replay, and how much of it is held as strings, ids or decoded bytes at a time.
 REPLAY_SIZE = SliceSize(n_bytes=8 << 20, n_rows=1 << 20)
+LOT_SIZE = SliceSize(n_bytes=1 << 18)
+# Pairs enter a new index this many at a time.
+INDEXED_AT_ONCE = 1 << 17
 # The words of a longer text are taken one at a time, not listed first.
 LISTED_CHARS = 1 << 20
 _NONE = -1
@@ -65,9 +69,10 @@ class _Replay:
         starts = self._bounds[self._bounds < len(positions)]
         self._previous[starts] = self._next[starts - 1] = _NONE
         self._pair_rank = np.full(len(positions), _NONE, np.int32)
-        self._index: dict[int, list[np.ndarray]] = {}
+        self._index: dict[int, bytearray] = {}
         self._pending: list[int] = []
-        self._note_pairs(positions)
+        for start in range(0, len(positions), INDEXED_AT_ONCE):
+            self._note_pairs(positions[start : start + INDEXED_AT_ONCE])
 
     def _note_pairs(self, lefts: np.ndarray) -> None:
         lefts = lefts[self._next[lefts] != _NONE]
@@ -77,9 +82,9 @@ class _Replay:
         starts = (ranks[1:] != ranks[:-1]).nonzero()[0]
         for rank, (start, stop) in zip(ranks[starts + 1].tolist(), pairwise([*starts.tolist(), None])):
             if rank not in self._index:
-                self._index[rank] = []
+                self._index[rank] = bytearray()
                 heapq.heappush(self._pending, rank)
-            self._index[rank].append(lefts[start:stop])
+            self._index[rank] += lefts[start:stop].tobytes()
 
     def _leftmost(self, lefts: np.ndarray) -> np.ndarray:
         """Of pairs that overlap, as in "aaaa", the first merges and then every other one."""
@@ -104,7 +109,7 @@ class _Replay:
         """The token ids of each word."""
         while self._pending:
             rank = heapq.heappop(self._pending)
-            seen = np.concatenate(self._index.pop(rank))
+            seen = np.frombuffer(self._index.pop(rank), np.int32)
             if len(lefts := seen[self._pair_rank[seen] == rank]):
                 self._merge(self._leftmost(np.sort(lefts)), rank)
             if self._pending and self._pending[0] < rank:
@@ -117,8 +122,8 @@ def _lists(lengths: Iterable[int], values: pa.Array | np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(list(accumulate(lengths, initial=0)), values)
 
 
-def _packed(id_lists: pa.ListArray) -> list[bytes]:
-    return [ids.values.to_numpy().astype(PACKED_ID).tobytes() for ids in id_lists]
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype(PACKED_ID).tobytes() for ids in id_lists], pa.binary())
 
 
 def _unpacked(packed: pa.Array) -> pa.ListArray:
@@ -158,15 +163,28 @@ class BytePairCodec:
             return self._pattern.findall(text, concurrent=False)
         return (match[0] for match in self._pattern.finditer(text))
 
+    def _numbered_words(self, lots: Iterable[Iterable[str]]) -> tuple[list[bytes], list[tuple[array, list[int]]]]:
+        """The distinct words; and for each lot, the numbers of its words and where each of its texts ends."""
+        numbers, numbered = defaultdict(count().__next__), []
+        for texts in lots:
+            occurrences, ends = array("i"), [0]
+            for text in texts:
+                occurrences.extend(map(numbers.__getitem__, self._words(text)))
+                ends.append(len(occurrences))
+            numbered.append((occurrences, ends))
+        return [word.encode() for word in numbers], numbered
+
+    def encode_lots(self, lots: Iterable[Iterable[str]]) -> Iterator[pa.ListArray]:
+        """For one lot after another, the ids of each text, from one replay over the distinct words of all lots."""
+        words, numbered = self._numbered_words(lots)
+        distinct = _Replay(words, self._merges).run()
+        for occurrences, ends in numbered:
+            by_word = distinct.take(np.asarray(occurrences))
+            yield pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
+
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        """The ids of each text, from one replay over the distinct words of them all."""
-        numbers, occurrences, ends = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            occurrences.extend(map(numbers.__getitem__, self._words(text)))
-            ends.append(len(occurrences))
-        distinct = _Replay([word.encode() for word in numbers], self._merges).run()
-        by_word = distinct.take(np.asarray(occurrences))
-        return pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
+        """The ids of each text."""
+        return next(self.encode_lots([texts]))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null where an id is null or names no token."""
@@ -183,16 +201,19 @@ def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False, round_tr
     replays the merges over its own share of the corpus, so neither words nor ids are shuffled. ``round_trip`` adds
     what ``decode`` would, without a second Python worker for every task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-
-    def to_ids(texts: pa.Array) -> Iterator:
-        ids = shared.value.encode(as_strings(texts))
-        yield _packed(ids) if packed else ids
-        if round_trip:
-            yield shared.value.decode(ids)
-
-    columns = ("ids binary" if packed else "ids array<int>") + (", decoded binary" if round_trip else "")
-    return map_column(docs.select("doc_id", "text"), ["text"], to_ids, columns, REPLAY_SIZE)
+    prepare_workers(docs.sparkSession)
+    shared, texts = docs.sparkSession.sparkContext.broadcast(codec), docs.select("doc_id", "text")
+    made = ("ids binary" if packed else "ids array<int>") + (", decoded binary" if round_trip else "")
+    schema = StructType([texts.schema[0], *StructType.fromDDL(made)])
+
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in slices(batches, "text", REPLAY_SIZE):
+            lots = list(slices([share], "text", LOT_SIZE))
+            for lot, ids in zip(lots, shared.value.encode_lots(as_strings(lot["text"]) for lot in lots)):
+                decoded = [shared.value.decode(ids)] if round_trip else []
+                yield pa.record_batch([lot["doc_id"], _packed(ids) if packed else ids, *decoded], schema.names)
+
+    return texts.mapInArrow(to_ids, schema)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

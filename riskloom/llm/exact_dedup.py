@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import HASHED_ROW_BYTES, join_side, keep_once, text_hash, text_or_empty
 from riskloom.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
+from riskloom.llm.slices import prepare_workers
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import materialize, ship_package
 
@@ -79,6 +80,7 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
 def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], bits: int) -> DataFrame:
     if not 1 <= bits <= 60:
         raise ValueError("a fingerprint has 1 to 60 bits")
+    prepare_workers(docs.sparkSession)
     content = normalise(text_or_empty()).cast("binary").alias("content")
     digests = materialize(docs.select("doc_id", text_hash(), F.sha2(content, 256).alias("text_sha256")))
     leading_bits = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")

@@ -6,18 +6,31 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riskloom.runtime import ship_package
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 class SliceSize(NamedTuple):
     n_bytes: int = 2 << 20
     n_rows: int = 512
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and limit batches to ``BATCH_BYTES`` unless the session sets its own limit.
+
+    Each task holds a batch several times over outside the heap, and Spark's default lets one grow eight times as large.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: SliceSize = SliceSize()) -> Iterator[pa.RecordBatch]:
     """Cut batches where ``column`` reaches either limit of ``size``. A longer value stays whole."""
     for batch in batches:
@@ -47,7 +60,7 @@ def map_column(
 
     Slices are measured by the first input. Other columns pass through, unless an output takes their name.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     made = StructType.fromDDL(outputs)
     passed = [field for field in rows.schema if field.name not in inputs and field.name.lower() not in made.names]
     passed_names, types = [field.name for field in passed], [to_arrow_type(field.dataType) for field in made]

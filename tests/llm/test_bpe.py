@@ -45,6 +45,14 @@ def test_one_replay_over_many_texts_equals_encoding_each(either, texts):
     assert codec.decode(ids).to_pylist() == list(map(str.encode, texts))
 
 
+def test_lots_and_an_index_built_in_steps_give_the_same_ids(either, monkeypatch):
+    codec, library = either
+    monkeypatch.setattr(bpe, "INDEXED_AT_ONCE", 3)
+    lots = [["aaaaaaa banana's", ""], [], ["banana  漢字 aaaaaaa\n"]]
+    expected = [list(map(library.encode_ordinary, lot)) for lot in lots]
+    assert [ids.to_pylist() for ids in codec.encode_lots(lots)] == expected
+
+
 def test_the_replay_reaches_every_token(either):
     codec, library = either
     words = [token.decode(errors="ignore") for token in codec.ranks]
