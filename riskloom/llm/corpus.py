@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.screening import screen
 from riskloom.operators.joins import fits_broadcast
 from riskloom.runtime import materialize
 
@@ -35,6 +36,15 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored.count() * HASHED_ROW_BYTES) else stored
 
 
+def rows_to_join(rows: DataFrame, side: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The wide ``rows`` that must enter a join with a ``join_side``, and those that have no match and can go round it.
+
+    A broadcast join moves no rows, so they are screened only ahead of a shuffle.
+    """
+    n_keys = side.count()
+    return (rows, rows.limit(0)) if fits_broadcast(n_keys * HASHED_ROW_BYTES) else screen(rows, side, key, n_keys)
+
+
 def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Left-join ``facts``, a stored table with one row per ``key`` and that group's size in ``n_rows``.
 
@@ -51,14 +61,16 @@ def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (doc_id, text_hash, kept) keeps, one for each id and text.
 
-    Only the exceptions are joined, so the texts are not shuffled while those fit a broadcast.
+    Only the exceptions are joined. No text is shuffled while those fit a broadcast, and beyond that only the texts
+    that ``screen`` lets through.
     """
     tallies = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept")
     )
     exceptions = join_side(tallies.where("n_rows > 1 OR NOT kept"))
     rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
-    staying = rows.join(exceptions, "key", "left_anti")
+    rows, ordinary = rows_to_join(rows, exceptions, "key")
+    staying = rows.join(exceptions, "key", "left_anti").unionByName(ordinary)
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
         first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import HASHED_ROW_BYTES, join_side, keep_once, text_hash, text_or_empty
+from riskloom.llm.corpus import HASHED_ROW_BYTES, join_side, keep_once, rows_to_join, text_hash, text_or_empty
 from riskloom.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
 from riskloom.llm.slices import prepare_workers
 from riskloom.operators.joins import lookup_join
@@ -91,7 +91,8 @@ def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], bits: int)
     # Texts are fetched by row and not by fingerprint, which keeps a flood of copies spread over the tasks.
     wanted = join_side(suspects.select(F.xxhash64("doc_id", "text_hash").alias("row_key")).distinct())
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", text_hash()).alias("row_key"))
-    fetched = keyed.join(wanted, "row_key", "left_semi").select("doc_id", content)
+    likely, _ = rows_to_join(keyed, wanted, "row_key")
+    fetched = likely.join(wanted, "row_key", "left_semi").select("doc_id", content)
     groups = fetched.groupBy("content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = materialize(groups.select(F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import WORD, join_side, text_or_empty, with_group_facts
+from riskloom.llm.corpus import WORD, join_side, rows_to_join, text_or_empty, with_group_facts
 from riskloom.llm.pivotal import round_dependently
 from riskloom.runtime import materialize
 
@@ -95,8 +95,9 @@ class Mix:
         return cls(docs, sizes, sources, join_side(round_dependently(units, largest or 0, seed)))
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        rated = with_group_facts(rows, self.sources, "source_key")
-        marked = rated.join(self.rounded_up.withColumn("extra", F.lit(1)), ["group", "id"], "left")
+        likely, rounded_down = rows_to_join(with_group_facts(rows, self.sources, "source_key"), self.rounded_up, "id")
+        marked = likely.join(self.rounded_up.withColumn("extra", F.lit(1)), ["group", "id"], "left")
+        marked = marked.unionByName(rounded_down, allowMissingColumns=True)
         return marked.withColumn("copies", (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int"))
 
     def report(self) -> DataFrame:
