@@ -6,7 +6,7 @@ from inspect import signature
 
 from riskloom.llm import jobs
 from riskloom.runtime import build_session
-from riskloom.sources.tables import write_table
+from riskloom.sources import files
 
 JOBS = (
     jobs.page_texts,
@@ -33,7 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
     outputs = {"out_dir": args.output} if "out_dir" in signature(args.job).parameters else {}
-    write_table(args.job(build_session(master=args.master), args.input, **outputs), f"{args.output}/result").show()
+    spark, result = build_session(master=args.master), f"{args.output}/result"
+    if files.exists(spark, result):
+        parser.error(f"{result} exists already; name another output folder")
+    args.job(spark, args.input, **outputs).write.parquet(result)
+    spark.read.parquet(result).show()
 
 
 if __name__ == "__main__":

@@ -85,3 +85,10 @@ def test_the_command_line_stores_a_job_with_its_side_output(spark, small_data, t
     main(["document_shards", "--input", small_data, "--output", str(tmp_path)])
     counts = {spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("result", "documents")}
     assert counts == {stored(small_data, "documents").num_rows}
+
+
+def test_the_command_line_leaves_an_earlier_result_alone(spark, small_data, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/result")
+    with pytest.raises(SystemExit):
+        main(["token_counts", "--input", small_data, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
