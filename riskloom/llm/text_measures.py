@@ -8,6 +8,8 @@ from riskloom.llm.corpus import WORD, bind
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 WINDOW_WORDS = 8
+# Equal windows agree at these places too, and others seldom do, so hashing the rest would rule out little more.
+HASHED_PLACES = (0, 2, 5, 7)
 
 
 def _n_matching(text: Column, character: str) -> Column:
@@ -34,12 +36,13 @@ def _n_covered(starts: Column) -> Column:
 
 def _n_repeat_words(words: Column) -> Column:
     """Distinct hashes prove that most texts repeat no window. In the others, the windows themselves are compared."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+        joined = F.concat_ws(" ", *(words[start + place] for place in range(WINDOW_WORDS)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + place] for place in HASHED_PLACES)))
     exact = bind(bind(F.sort_array(F.transform(starts, window)), _repeated_starts), _n_covered)
     return F.when(F.size(words) <= WINDOW_WORDS, 0).when(bind(hashes, _n_surplus) == 0, 0).otherwise(exact)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from riskloom.llm import jobs, risk_control
 from riskloom.llm.jobs_sql import BASE_RULE_COUNTS
 from riskloom.llm.quality_rules import QualityRules, RiskLimits
+from riskloom.llm.text_measures import measure
 from riskloom.runtime import local_table
-from tests.llm.samples import prose
+from tests.llm.samples import documents, prose
 from tests.support import as_pandas, assert_same_rows, plan_of, run_sql, stored
 
 
@@ -21,6 +22,14 @@ def test_base_counts_match_their_sql(spark, odd_data):
     assert rows["kept"].to_pylist() == [not failed for failed in rows["base_failed"].to_pylist()]
 
 
+def test_a_window_repeats_only_if_all_eight_words_do(spark):
+    window = "a b c d e f g h"
+    near_misses = [f"{window} {window.replace(word, 'x')}" for word in window.split()]
+    texts = [*near_misses, f"{window} {window}", f"x {window} y {window} z", f"{window} i {window} i j"]
+    counts = documents(spark, texts).select("doc_id", measure(F.col("text"))).orderBy("doc_id").collect()
+    assert [row.n_repeat_words for row in counts] == [0] * 8 + [16, 16, 18]
+
+
 def test_calibrated_rules_drop_junk_and_keep_clean_documents(spark, medium_data):
     rows = as_pandas(jobs.rule_verdicts(spark, medium_data)).merge(stored(medium_data, "labels").to_pandas())
     kept = rows[~rows.base_failed].groupby("quality").kept.mean()
