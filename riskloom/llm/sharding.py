@@ -14,8 +14,8 @@ from riskloom.llm.corpus import join_side, text_or_empty
 from riskloom.runtime import materialize, task_count
 
 MAX_SHARD_BYTES = 16 << 20
-# The text that one task writes. A task for every shard would cut a large shuffle into millions of slivers.
-TASK_BYTES = 1 << 30
+# Small shards share a writing task up to about this much text, which a small executor can still sort in memory.
+TASK_BYTES = 128 << 20
 HASH_BITS = 64
 # The directory grows by levels of this many bits, and only under the slots that need it.
 LEVEL_BITS = 8
@@ -109,8 +109,8 @@ class Shards:
         """
         manifest = materialize(self.manifest())
         rows = self._with_bucket(self.docs.select(_hash(), F.struct("*").alias("row")))
-        n_bytes = manifest.agg(F.sum("shard_bytes")).first()[0] or 0
-        n_tasks = max(task_count(rows.sparkSession), n_bytes // TASK_BYTES)
+        n_shards, n_bytes = manifest.agg(F.count("*"), F.sum("shard_bytes")).first()
+        n_tasks = max(task_count(rows.sparkSession), min(n_shards, (n_bytes or 0) // TASK_BYTES))
         # Read as a binary fraction, a shard's bits say where its hashes begin, which deals shards to tasks evenly.
         start = F.conv(F.rpad(F.substring("shard", 2, 32), 32, "0"), 2, 10).cast("long") / (1 << 32)
         named = rows.select("bucket.shard", "hash", F.col("row").dropFields("shard").alias("row"))
