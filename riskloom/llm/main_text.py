@@ -8,7 +8,7 @@ with a fair amount that follows the headline. This finds even a one-line article
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.page_outline import HEADINGS, Element, Outline
-from riskloom.llm.page_templates import deduce_templates, host_of, nest, with_classes
+from riskloom.llm.page_templates import CERTAIN_PAGES, deduce_templates, host_of, nest, with_classes
 from riskloom.llm.slices import as_strings, map_column
 
 # The part after the headline is the article if it weighs this share of the heaviest part.
 FAIR_SHARE = 0.25
-# Inside the article, text is dropped as the template's only if this many pages show it.
-CERTAIN_PAGES = 5
 
 _LABELS = HEADINGS | {"th", "dt"}
 # Headings under which an article's comments and suggestions follow.
@@ -53,15 +51,46 @@ class _FittedPage:
     def __init__(self, html: str, classes: list[dict], hints: bool):
         self._page = page = Outline(html, hints)
         self._hints = hints
-        fitting = [classes[number] for number in nest(page.tokens, [members["tokens"] for members in classes])]
-        self._usual_prose = {token: prose for c in fitting for token, prose in zip(c["tokens"], c["prose"])}
-        n_pages = {token: members["n_pages"] for members in fitting for token in members["tokens"]}
-        self._shown_on = [n_pages.get(block.token, 0) for block in page.blocks]
         self._prose = page.prose_before()
-        fixed = (block.prose if shown_on else 0 for block, shown_on in zip(page.blocks, self._shown_on))
+        self._usual_prose, self._n_pages = {}, {}
+        levels = [self._fitting(list(level)) for _, level in groupby(classes, lambda members: members["depth"])]
+        self._learn(levels[0] if levels else [], refines=False)
+        for fitting in levels[1:]:
+            refines = self._knows_article()
+            if not (refines and self._are_versions(fitting)):
+                self._learn(fitting, refines)
+
+    def _fitting(self, classes: list[dict]) -> list[dict]:
+        return [classes[number] for number in nest(self._page.tokens, [members["tokens"] for members in classes])]
+
+    def _learn(self, fitting: list[dict], refines: bool) -> None:
+        """Add a layout's classes. One that only ``refines`` the last, as by many comments, keeps its weights."""
+        blocks = self._page.blocks
+        usual = {token: prose for members in fitting for token, prose in zip(members["tokens"], members["prose"])}
+        self._usual_prose = usual | self._usual_prose if refines else usual
+        self._n_pages = {token: c["n_pages"] for c in fitting for token in c["tokens"]} | self._n_pages
+        self._shown_on = [self._n_pages.get(block.token, 0) for block in blocks]
+        fixed = (block.prose if shown_on else 0 for block, shown_on in zip(blocks, self._shown_on))
         self._fixed = list(accumulate(fixed, initial=0))
         self._headline = self._find_headline()
 
+    def _opening(self) -> list[int]:
+        """The first two blocks of varying prose from the headline on; without a headline, the two longest."""
+        blocks = self._page.blocks
+        varying = [place for place, block in enumerate(blocks) if block.prose and not self._shown_on[place]]
+        if self._headline is None:
+            return sorted(varying, key=lambda place: -blocks[place].prose)[:2]
+        return [place for place in varying if place >= self._headline.start][:2]
+
+    def _knows_article(self) -> bool:
+        """Whether the classes so far hold every element around the opening of the article."""
+        around = (e for place in self._opening() for e in self._page.elements if e.start <= place < e.stop)
+        return all(element.token in self._usual_prose for element in around)
+
+    def _are_versions(self, fitting: list[dict]) -> bool:
+        """Whether a layout's pages share the article's first block, so that their common text is no template."""
+        return any(self._page.blocks[place].token in c["tokens"] for place in self._opening()[:1] for c in fitting)
+
     def _find_headline(self) -> Element | None:
         """The top-level heading with the most text under it. One in the template, such as a site's name, comes last."""
         blocks = self._page.blocks
@@ -179,7 +208,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, hint
     trusts what the markup declares, such as ``<nav>``, ``<article>`` or ``class="comments"``.
     """
     templates = deduce_templates(pages, hints) if templates is None else templates
-    fitted = with_classes(pages.select("page_id", "url", "html", host_of(F.col("url"))), templates)
+    fitted = with_classes(pages.select("page_id", "url", "html", host_of(F.col("url"))), templates, hints)
 
     def extract(htmls: pa.Array, class_lists: pa.Array) -> list:
         inputs = zip(as_strings(htmls), class_lists.to_pylist())

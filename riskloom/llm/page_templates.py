@@ -4,11 +4,16 @@ A token's occurrence vector lists how often it occurs on each page of a host. To
 writes out share their vector, whereas content hardly ever does. A class of such tokens is valid if they always come
 in the same order, and if it lies wholly in a gap of the class around it. The valid classes, nested, are the template,
 and their gaps are the slots that content fills.
+
+Pages with a class that is rare on their host, or that does not fit the host's template, are split off as a layout and
+deduced again, as if they were a host of their own, until no such class is left. A layout is named by the elements that
+marked it off, from the outermost one in.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,17 +23,22 @@ from riskloom.llm.corpus import HASHED_ROW_BYTES
 from riskloom.llm.page_outline import Outline
 from riskloom.llm.slices import as_strings, map_column
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.ordering import first_per_group
 from riskloom.runtime import materialize
 
-# A class must occur on this many pages and this share of its host's pages. The share bounds a host's template at
-# twenty times the tokens of its average page, however many pages it has.
+# A class must occur on this many pages.
 MIN_PAGES = 2
+# Inside the article, text is dropped as the template's only if this many pages show it.
+CERTAIN_PAGES = 5
+# A class on less than this share of a layout's pages marks off a narrower layout. That bounds each template at twenty
+# times the tokens of its average page, however many pages it has.
 MIN_PAGE_SHARE = 0.05
-# It must be in order and nested on this share of its pages, which forgives a few broken ones.
+# A class must be in order and nested on this share of its pages, which forgives a few broken ones.
 MIN_VALID_SHARE = 0.9
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _BYTES_PER_TOKEN = 64
+_WHOLE_HOST = "CAST(array() AS array<struct<weight: long, token: long>>)"
 
 
 def host_of(url: Column) -> Column:
@@ -66,12 +76,66 @@ def nest(tokens: Sequence[int], classes: Sequence[Sequence[int]]) -> dict[int, t
     return {number: parent for number, parent in parents.items() if number not in invalid and number not in unfinished}
 
 
-def with_classes(pages: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each page ``classes``, those of its host, by broadcast if they fit and else with busy hosts salted."""
-    members = F.struct("class_id", "n_pages", "tokens", "prose")
-    by_host = classes.groupBy("host").agg(F.sort_array(F.collect_list(members)).alias("classes"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("layout_id", F.xxhash64("host", "layout"))
+
+
+def _layout_bytes(rows: DataFrame) -> int:
+    row_bytes = 2 * F.octet_length("host") + F.size("layout") * _BYTES_PER_TOKEN + HASHED_ROW_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _with_own_classes(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each page ``classes``, those of its layout, by broadcast if they fit and else with busy layouts salted."""
+    members = F.struct("depth", "class_id", "n_pages", "tokens", "prose")
+    by_layout = _keyed(classes).groupBy("layout_id").agg(F.sort_array(F.collect_list(members)).alias("classes"))
     n_bytes = classes.agg(F.sum(F.size("tokens") * _BYTES_PER_TOKEN + F.octet_length("host"))).first()[0]
-    return lookup_join(pages, materialize(by_host), "host", n_bytes or 0)
+    return lookup_join(_keyed(pages), materialize(by_layout), "layout_id", n_bytes or 0).drop("layout_id")
+
+
+def _marked_layouts(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    """(host, page, layout): those of ``layouts`` directly inside a page's own whose mark is among its ``elements``."""
+    outer, token = F.slice("layout", 1, F.size("layout") - 1), F.element_at("layout", -1)["token"]
+    marks = layouts.select(F.xxhash64("host", outer, token).alias("mark"), "layout")
+    elements = pages.select("host", "layout", "page", F.explode("elements").alias("token"))
+    held = elements.select("host", "page", F.xxhash64("host", "layout", "token").alias("mark"))
+    return lookup_join(held, marks, "mark", _layout_bytes(layouts)).where("layout IS NOT NULL").drop("mark")
+
+
+def _heaviest(marked: DataFrame) -> DataFrame:
+    """Each page's layout with the heaviest marks; of two nested ones, the narrower."""
+    return marked.groupBy("host", "page").agg(F.max("layout").alias("layout"))
+
+
+def _with_layout(pages: DataFrame, layouts: DataFrame, depth: int, hints: bool) -> DataFrame:
+    """Give each page its narrowest ``layout``. Only pages of a host that has ``layouts`` are read for that."""
+
+    def elements(htmls: pa.Array) -> list:
+        return [[sorted({element.token for element in Outline(html, hints).elements}) for html in as_strings(htmls)]]
+
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    hosts = layouts.select("host", F.expr(_WHOLE_HOST).alias("layout")).distinct()
+    divided = lookup_join(pages.select("host", "page", "html"), hosts, "host", _layout_bytes(hosts)).dropna()
+    remaining, levels = materialize(map_column(divided, ["html"], elements, "elements array<long>").distinct()), []
+    for _ in range(depth):
+        chosen = _heaviest(_marked_layouts(remaining, layouts))
+        remaining = materialize(remaining.drop("layout").join(chosen, ["host", "page"]))
+        levels.append(remaining)
+    placed = materialize(_heaviest(reduce(DataFrame.unionByName, levels)))
+    joined = lookup_join(pages, placed.drop("host"), "page", _layout_bytes(placed))
+    return joined.withColumn("layout", F.coalesce("layout", F.expr(_WHOLE_HOST))).drop("page")
+
+
+def with_classes(pages: DataFrame, templates: DataFrame, hints: bool = True) -> DataFrame:
+    """Give each of ``pages`` (host, html) ``classes``: those of its layout and the ones around it, outermost first."""
+    depth = templates.agg(F.max("depth")).first()[0]
+    if not depth:
+        return _with_own_classes(pages.withColumn("layout", F.expr(_WHOLE_HOST)), templates).drop("layout")
+    around = "explode(transform(sequence(0, size(narrowest)), depth -> slice(narrowest, 1, depth))) AS layout"
+    nested = materialize(templates.selectExpr("host", "layout AS narrowest").distinct().selectExpr("*", around))
+    inherited = _with_own_classes(nested, templates).selectExpr("host", "narrowest AS layout", "inline(classes)")
+    layouts = materialize(nested.select("host", "layout").where(F.size("layout") > 0).distinct())
+    return _with_own_classes(_with_layout(pages, layouts, depth, hints), inherited).drop("layout")
 
 
 def _tokenised(pages: DataFrame, hints: bool) -> DataFrame:
@@ -94,25 +158,39 @@ def _tokenised(pages: DataFrame, hints: bool) -> DataFrame:
 
 
 def _candidate_classes(pages: DataFrame) -> DataFrame:
-    """Group frequent tokens by occurrence vector. A vector is held as a sum of hashes, which tasks add up first."""
+    """Group shared tokens by occurrence vector. A vector is held as a sum of hashes, which tasks add up first."""
     tallies = F.arrays_zip(F.array_distinct("tokens").alias("token"), "counts", "prose")
-    hashed = pages.select("host", F.xxhash64("tokens").alias("page"), tallies.alias("tallies"))
-    occurrences = hashed.select("host", "page", F.posexplode("tallies")).select("host", "page", "pos", "col.*")
-    vectors = occurrences.groupBy("host", "token").agg(
+    hashed = _keyed(pages).select("layout_id", F.xxhash64("tokens").alias("page"), tallies.alias("tallies"))
+    occurrences = hashed.select("*", F.posexplode("tallies")).select("layout_id", "page", "pos", "col.*")
+    vectors = occurrences.groupBy("layout_id", "token").agg(
         F.bit_xor(F.xxhash64("page", "counts")).alias("class_id"),
         F.count("*").alias("n_pages"),
         F.sum("pos").alias("place"),
         (F.sum("prose") / F.sum("counts")).alias("prose"),
     )
-    hosts = materialize(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-    n_bytes = hosts.agg(F.sum(2 * F.octet_length("host") + HASHED_ROW_BYTES)).first()[0]
-    shared = lookup_join(vectors.where(F.col("n_pages") >= MIN_PAGES), hosts, "host", n_bytes or 0, same_keys=pages)
-    frequent = shared.where(F.col("n_pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
     members = F.sort_array(F.collect_list(F.struct("place", "token", "prose"))).alias("members")
-    classes = frequent.groupBy("host", "class_id", "n_pages").agg(members)
+    classes = vectors.where(F.col("n_pages") >= MIN_PAGES).groupBy("layout_id", "class_id", "n_pages").agg(members)
     # Only elements have prose. Text that shares its vector with none is a popular passage or a copied article.
     anchored = classes.where(F.exists("members.prose", lambda prose: prose.isNotNull()))
-    return anchored.select("host", "class_id", "n_pages", F.col("members.token").alias("tokens"), "members.prose")
+    layouts = materialize(_keyed(pages.groupBy("host", "layout").agg(F.count("*").alias("layout_pages"))))
+    sized = lookup_join(anchored, layouts, "layout_id", _layout_bytes(layouts), same_keys=_keyed(pages))
+    described = "host", "layout", "size(layout) AS depth", "layout_pages"
+    return sized.selectExpr(*described, "class_id", "n_pages", "members.token AS tokens", "members.prose")
+
+
+def _split_off(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pages that have any of ``classes``, each in the layout of the one that accounts for the most elements."""
+    anchors = F.filter("tokens", lambda _, place: F.get("prose", place).isNotNull())
+    mark = F.struct((F.col("n_pages") * F.size(anchors)).alias("weight"), F.array_min(anchors).alias("token"))
+    layouts = classes.select("host", F.concat("layout", F.array(mark)).alias("layout"))
+    named = pages.withColumn("page", F.xxhash64("host", "layout", "tokens"))
+    elements = F.filter(F.array_distinct("tokens"), lambda _, place: F.get("prose", place).isNotNull())
+    marked = materialize(_marked_layouts(named.withColumn("elements", elements), layouts))
+    chosen = _heaviest(marked)
+    # A layout that lost most of its pages to a heavier one still learns from enough of them to be certain.
+    lent = first_per_group(marked, ["host", "layout"], ["page"], CERTAIN_PAGES)
+    members = chosen.unionByName(lent.join(chosen.drop("page").distinct(), ["host", "layout"])).distinct()
+    return named.drop("layout").join(members, ["host", "page"]).drop("page")
 
 
 def _fits(token_lists: pa.Array, class_lists: pa.Array) -> list:
@@ -124,18 +202,32 @@ def _fits(token_lists: pa.Array, class_lists: pa.Array) -> list:
     return [list(map(fit, token_lists.to_pylist(), class_lists.to_pylist()))]
 
 
+def _valid_classes(pages: DataFrame, candidates: DataFrame) -> DataFrame:
+    trials = _with_own_classes(pages.select("host", "layout", "tokens"), candidates).where("classes IS NOT NULL")
+    fit_type = "struct<class_id: long, parent: struct<class_id: long, gap: int>>"
+    tried = map_column(_keyed(trials).drop("host", "layout"), ["tokens", "classes"], _fits, f"fits array<{fit_type}>")
+    fits = tried.select("layout_id", F.inline("fits"))
+    verdicts = fits.groupBy("layout_id", "class_id").agg(F.count("*").alias("n_valid"), F.min("parent").alias("parent"))
+    judged = _keyed(candidates).join(verdicts, ["layout_id", "class_id"])
+    return judged.where(F.col("n_valid") >= MIN_VALID_SHARE * F.col("n_pages")).drop("layout_id", "n_valid")
+
+
 def deduce_templates(pages: DataFrame, hints: bool = True) -> DataFrame:
-    """The valid classes of every host of ``pages`` (url, html), from all of its pages, as a stored table.
+    """The valid classes of every layout of every host of ``pages`` (url, html), as a stored table.
 
-    Per class: host, class_id, n_pages, tokens (in order), prose (for a token that starts an element, the mean number
-    of prose characters in it) and parent (the class_id and gap that it nests in; null for the outermost). Copies of a
-    page count once. Pages without a host or without content teach nothing, and one page alone makes no template.
+    Per class: host, layout (empty for the whole host), depth (the length of that), class_id, n_pages, tokens (in
+    order), prose (for a token that starts an element, the mean number of prose characters in it) and parent (the
+    class_id and gap that it nests in; null for the outermost). Copies of a page count once. Pages without a host or
+    without content teach nothing, and one page alone makes no template.
     """
-    tokenised = materialize(_tokenised(pages, hints))
-    candidates = materialize(_candidate_classes(tokenised))
-    trials = with_classes(tokenised.select("host", "tokens"), candidates).where("classes IS NOT NULL")
-    fit_type = "struct<class_id: long, parent: struct<class_id: long, gap: int>>"
-    fits = map_column(trials, ["tokens", "classes"], _fits, f"fits array<{fit_type}>").select("host", F.inline("fits"))
-    verdicts = fits.groupBy("host", "class_id").agg(F.count("*").alias("n_valid"), F.min("parent").alias("parent"))
-    judged = candidates.join(verdicts, ["host", "class_id"])
-    return materialize(judged.where(F.col("n_valid") >= MIN_VALID_SHARE * F.col("n_pages")).drop("n_valid"))
+    remaining, levels = materialize(_tokenised(pages, hints)).withColumn("layout", F.expr(_WHOLE_HOST)), []
+    while True:
+        candidates = materialize(_candidate_classes(remaining))
+        frequent = candidates.where(F.col("n_pages") >= MIN_PAGE_SHARE * F.col("layout_pages"))
+        levels.append(materialize(_valid_classes(remaining, frequent.drop("layout_pages"))))
+        # Each layout has fewer pages than the one around it, so this ends.
+        optional = candidates.where("n_pages < layout_pages")
+        left_over = materialize(optional.join(levels[-1], ["host", "layout", "class_id"], "left_anti"))
+        if left_over.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        remaining = materialize(_split_off(remaining, left_over))

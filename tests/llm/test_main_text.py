@@ -65,6 +65,58 @@ def test_a_template_separates_what_no_markup_does(spark, as_if_large):
     assert _FittedPage(pages[0][2], [], hints=True).main_text() != articles[0]
 
 
+def site_of(layout: str, numbers: range) -> list[tuple[str, str]]:
+    """(html, article) for pages that fill ``layout`` with a title and a body."""
+    texts = [(prose(10**6 + number, 4), prose(2 * 10**6 + number, 50)) for number in numbers]
+    return [(layout.format(*text), "\n".join(text)) for text in texts]
+
+
+def on_one_host(spark, site: list[tuple[str, str]]):
+    return local_table(spark, [(n, f"https://plain.example/{n}", page) for n, (page, _) in enumerate(site)], PAGES)
+
+
+def wrong_pages(spark, site: list[tuple[str, str]], templates=None) -> list[int]:
+    texts = extract_main_text(on_one_host(spark, site), templates).collect()
+    assert sorted(row.page_id for row in texts) == list(range(len(site)))
+    return sorted(row.page_id for row in texts if row.text != site[row.page_id][1])
+
+
+def small_layout(n_pages: int) -> list[tuple[str, str]]:
+    return [(page, article) for (_, _, page), article in zip(*unlabelled_site(n_pages))]
+
+
+def test_a_small_layout_on_a_busy_host_has_its_own_template(spark, as_if_large):
+    # Both layouts start with bare divs, which play other parts in each.
+    busy = site_of("<div><h1>{}</h1><p>{}</p></div><div>All rights reserved</div>", range(229))
+    *small, unseen = small_layout(13)
+    templates = deduce_templates(on_one_host(spark, small + busy))
+    assert wrong_pages(spark, [*small, unseen, small[0], *busy], templates) == []
+
+
+def test_layouts_are_found_however_many_and_however_deep(spark):
+    layout = "<div class={0}><h1>{{}}</h1><div>Follow {0} today!</div><p>{{}}</p></div>"
+    site = [page for n in range(30) for page in site_of(layout.format(f"desk{n}"), range(100 * n, 100 * n + 100))]
+    frame = "<section>" * 4 + "{}" + "</section>" * 4
+    site += site_of(frame.format(layout.format("wide")), range(3000, 3120))
+    site += site_of(frame.format(layout.format("narrow")), range(3120, 3125))
+    templates = deduce_templates(on_one_host(spark, site))
+    assert wrong_pages(spark, site, templates) == []
+    assert {members.depth for members in templates.collect()} == {0, 1, 2}
+
+
+def test_a_rare_part_does_not_cost_a_page_its_article(spark):
+    layout = "<div><h1>{}</h1><div>Sign up!</div><p>{}</p>EXTRA</div><div><h3>Views</h3>REMARKS</div>"
+    usual = layout.replace("EXTRA", "")
+    pages = site_of(usual, range(303)) + site_of(layout.replace("EXTRA", "<figure></figure>"), range(303, 304)) * 6
+    site = []
+    for number, (page, article) in enumerate(pages):
+        remarks = (f"<div><p>{prose(-99 * number - i, 15)}</p></div>" for i in range(40 if number < 3 else 1))
+        site.append((page.replace("REMARKS", "".join(remarks)), article))
+    gallery = "<section></section>" * 40
+    site += [(page + gallery * (number > 0), article) for number, (page, article) in enumerate(small_layout(12))]
+    assert wrong_pages(spark, site) == []
+
+
 def test_versions_of_one_article_keep_their_text(spark):
     page = "<div>{}</div><article><h1>Same title</h1><p>Same body.</p><p>Seen {} times.</p></article>"
     pages = [(number, "http://mirror.example/", page.format(prose(number, 30), number)) for number in range(8)]
