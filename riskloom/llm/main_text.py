@@ -7,6 +7,7 @@ with a fair amount that follows the headline. This finds even a one-line article
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -27,6 +28,9 @@ _LABELS = HEADINGS | {"th", "dt"}
 _APPENDIX = re.compile(
     r"(\d+ |reader )?comments( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)", re.IGNORECASE
 )
+# Elements that always end the sections in them, and elements that only frame a heading.
+_SECTIONS = frozenset("section article main aside details".split())
+_HEADING_FRAMES = frozenset("header hgroup summary".split())
 
 
 @dataclass(slots=True)
@@ -174,11 +178,31 @@ class _FittedPage:
         places += range(slot.start, slot.stop)
         return [place for place in places if place not in skipped and not blocks[place].furniture]
 
-    def _before_appendix(self, places: list[int]) -> list[int]:
+    def _sections(self) -> Iterator[tuple[Element, int]]:
+        """Each heading, and where its section stops: with its element, or at the next heading of no lower level."""
+        blocks, root = self._page.blocks, self._page.elements[0]
+        ends, unfinished, headings = {root: root.stop}, [], []
+        for element in self._page.elements:
+            for child in element.children:
+                # A section goes on after an element that holds nothing but its heading.
+                is_frame = element.tag in _HEADING_FRAMES or (child.start, child.stop) == (element.start, element.stop)
+                ends[child] = ends[element] if is_frame and element.tag not in _SECTIONS else element.stop
+            if element.tag in HEADINGS and element.start < element.stop and not blocks[element.start].furniture:
+                while unfinished and unfinished[-1].tag >= element.tag:
+                    earlier = unfinished.pop()
+                    ends[earlier] = min(ends[earlier], element.start)
+                unfinished.append(element)
+                headings.append(element)
+        return ((heading, ends[heading]) for heading in headings)
+
+    def _without_appendices(self, places: list[int]) -> list[int]:
+        """Drop the sections of comments and suggestions, and keep the article's text after them."""
         blocks = self._page.blocks
-        headings = (place for place in places[1:] if blocks[place].tag in HEADINGS)
-        end = next((place for place in headings if _APPENDIX.fullmatch(blocks[place].text)), len(blocks))
-        return [place for place in places if place < end]
+        starts = {p for p in places[1:] if blocks[p].tag in HEADINGS and _APPENDIX.fullmatch(blocks[p].text)}
+        if not starts:
+            return places
+        dropped = {p for title, end in self._sections() if title.start in starts for p in range(title.start, end)}
+        return [place for place in places if place not in dropped]
 
     def _without_template(self, places: list[int], is_declared: bool) -> list[int]:
         """Drop fixed text, except for headings within the article. Where no tag bounds that, trim links as well."""
@@ -193,7 +217,7 @@ class _FittedPage:
 
     def main_text(self) -> str:
         slot = self._slot()
-        places = self._before_appendix(self._content(slot)) if self._hints else self._content(slot)
+        places = self._without_appendices(self._content(slot)) if self._hints else self._content(slot)
         return "\n".join(self._page.blocks[place].text for place in self._without_template(places, slot.is_declared))
 
 
@@ -205,7 +229,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, hint
 
     ``templates`` is an earlier result of ``deduce_templates``; by default they are deduced from these pages. A page
     whose url is null, or whose host has no template, is one big slot and is weighed by its own text. ``hints`` also
-    trusts what the markup declares, such as ``<nav>``, ``<article>`` or ``class="comments"``.
+    trusts what the markup declares, such as ``<nav>``, ``<article>`` or ``class="comments"``, and drops the section
+    under a heading such as "Comments" or "Related stories".
     """
     templates = deduce_templates(pages, hints) if templates is None else templates
     fitted = with_classes(pages.select("page_id", "url", "html", host_of(F.col("url"))), templates, hints)

@@ -167,3 +167,22 @@ FURNITURE = f"""
 )
 def test_a_page_without_a_template(page, text):
     assert _FittedPage(page, [], hints=True).main_text() == text
+
+
+@pytest.mark.parametrize(
+    ("rest", "kept"),
+    [
+        ("<h2>Comments</h2><p>b</p><h2>Loops</h2><p>c</p>", ["Loops", "c"]),
+        ("<h3>Comments</h3><h4>Newest</h4><p>b</p><h2>Loops</h2><p>c</p>", ["Loops", "c"]),
+        ("<section><h2>Related stories</h2><p>b</p></section><p>c</p>", ["c"]),
+        ("<div><h2>Comments</h2><div class=comment>b</div></div><p>c</p>", ["c"]),
+        ("<section><h2>Comments</h2></section><p>c</p>", ["c"]),
+        ("<div><h2>Comments</h2></div><p>b</p><h2>Loops</h2><p>c</p>", ["Loops", "c"]),
+        ("<section><header><h2>Comments</h2><p>one so far</p></header><p>b</p></section><p>c</p>", ["c"]),
+        ("<h2>Related posts</h2><p>b</p><h2>Loops</h2><p>c</p><h2>Comments</h2><p>d</p>", ["Loops", "c"]),
+        ("<h2>Comments</h2><aside><h2>Offers</h2></aside><p>b</p>", []),
+    ],
+)
+def test_only_the_section_of_comments_or_suggestions_is_dropped(rest, kept):
+    page = f"<article><h1>T</h1><p>a</p>{rest}</article>"
+    assert _FittedPage(page, [], hints=True).main_text().split("\n") == ["T", "a", *kept]
