@@ -1,14 +1,18 @@
-"""Each vector's approximately nearest others, with work in proportion to the number of vectors.
+"""Each vector's approximately nearest others, searched until a measured share of them are true ones.
 
 The vectors are put in several random orders that keep near ones together, and each order is cut into blocks that are
 searched exactly. A neighbour's neighbours are then tried too (Dong, Charikar and Li 2011, "Efficient k-nearest
 neighbor graph construction for generic similarity measures"). Blocks and neighbourhoods have a fixed size, whatever
-the scale of the features and however many vectors are equal.
+the scale of the features and however many vectors are equal, so one such sweep takes linear work.
+
+After each sweep, hits are counted for a random sample whose true neighbours are known. Sweeps in new orders follow
+until the sample shows ``MIN_HIT_RATE``, or until they have cost as much as all pairs and the exact search takes over.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.batches import map_vectors, to_numpy
-from riskloom.operators.neighbours import PAIR_SCHEMA, keyed_points, nearest_in_tile, no_pairs, ranked_neighbours
+from riskloom.operators.neighbours import (
+    PAIR_SCHEMA,
+    copy_numbers,
+    keyed_points,
+    nearest_in_tile,
+    nearest_neighbours,
+    no_pairs,
+    ranked_neighbours,
+)
 from riskloom.operators.ordering import first_per_group, with_position
 from riskloom.operators.sampling import SEED, draw
-from riskloom.runtime import materialize, task_count
+from riskloom.runtime import materialize, ship_package, task_count
 from riskloom.schema import FEATURES, ID
 
+log = logging.getLogger("riskloom")
+
 PLANES_PER_ORDER = 48
 PLANE_SAMPLE_ROWS = 1024
+MIN_HIT_RATE = 0.9
+PROBE_ROWS = 2048
+# The probes' hit rate must clear the minimum by this many standard errors.
+PROBE_MARGIN = 3
 
 
 @dataclass(frozen=True)
 class Effort:
-    """A vector is compared with at most ``orders * block_rows + passes * (2 * tracked + 1) ** 2`` others on average.
+    """A sweep compares a vector with at most ``orders * block_rows + passes * (2 * tracked + 1) ** 2`` on average.
 
-    Raise these for very many vectors whose features are independent and equally scaled, the hardest case.
+    Very many vectors whose features are independent and equally scaled, the hardest case, take several sweeps.
     """
 
     orders: int = 12
@@ -85,14 +103,32 @@ def _improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(map(np.concatenate, zip(*pairs))), ["key", "neighbour_id", "distance"])
 
 
-def approximate_neighbours(vectors: DataFrame, k: int = 5, key: str = ID, effort: Effort = Effort()) -> DataFrame:
-    """As ``nearest_neighbours``, but a true neighbour may be missed. Every row gets ``k``, at true distances."""
-    if not k <= effort.tracked < effort.block_rows // 2:
-        raise ValueError("at least k neighbours must be tracked, and fewer than half a block")
-    points, n_tasks = keyed_points(vectors, key), task_count(vectors.sparkSession)
-    n_points = points.count()
-    if n_points < 2:
-        return ranked_neighbours(no_pairs(points), k, key)
+def _probes(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """(key, radius): a random sample of the points, each with the distance to the true ``k``-th nearest of all."""
+    ship_package(points.sparkSession)
+    probes = points.orderBy(F.expr(draw(seed, "probes", "key"))).limit(PROBE_ROWS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block = pa.table(batch).filter(copy_numbers(to_numpy(batch[FEATURES])) <= k)
+            row, _, _, distance = nearest_in_tile(probes, block, k)
+            yield pa.record_batch({"key": to_numpy(probes["key"])[row], "distance": distance})
+
+    nearest = first_per_group(points.mapInArrow(search, "key bigint, distance double"), ["key"], ["distance"], k)
+    return materialize(nearest.groupBy("key").agg(F.max("distance").alias("radius")))
+
+
+def _hit_rate(found: DataFrame, probes: DataFrame, k: int, n_points: int) -> tuple[float, float]:
+    """The share of the probes' first ``k`` neighbours that lie within their true radius, and its standard error."""
+    judged = found.where(F.col("rank") <= k).join(F.broadcast(probes), "key")
+    shares = judged.groupBy("key").agg(F.expr("avg(int(distance <= radius)) AS share"))
+    rate, variance, n_probes = shares.agg(F.avg("share"), F.var_samp("share"), F.count("*")).first()
+    return rate, math.sqrt(variance / n_probes * (1 - n_probes / n_points))
+
+
+def _sweep(points: DataFrame, n_points: int, known: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """Each point's nearest others by ``rank``, from the pairs already ``known`` and those that ``effort`` finds."""
+    n_tasks = task_count(points.sparkSession)
 
     def search_block(block: pa.Table) -> pa.Table:
         row, _, neighbour, distance = nearest_in_tile(block, block, effort.tracked)
@@ -103,11 +139,34 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, key: str = ID, effort
         return materialize(first_per_group(distinct, ["key"], ["distance", "neighbour_id"], effort.tracked, "rank"))
 
     blocks = candidate_blocks(points, n_points, effort).join(points, "key").repartition(n_tasks, "block")
-    found = best(blocks.groupBy("block").applyInArrow(search_block, PAIR_SCHEMA))
+    found = best(blocks.groupBy("block").applyInArrow(search_block, PAIR_SCHEMA).union(known))
     for remaining in reversed(range(effort.passes)):
         wanted = found.where(F.col("rank") <= (effort.tracked if remaining else k))
         reach = points.join(wanted.groupBy("key").agg(F.max("distance").alias("radius")), "key")
         members = neighbourhoods(found, effort.tracked).join(reach, "key").repartition(n_tasks, "hub")
         gathered = members.groupBy("hub").agg(F.expr(f"sort_array(collect_list(struct(key, radius, {FEATURES})))"))
         found = best(found.drop("rank").union(gathered.toDF("hub", "members").mapInArrow(_improvements, PAIR_SCHEMA)))
-    return ranked_neighbours(found, k, key)
+    return found
+
+
+def approximate_neighbours(vectors: DataFrame, k: int = 5, key: str = ID, effort: Effort = Effort()) -> DataFrame:
+    """As ``nearest_neighbours``, but up to a tenth of true neighbours may be missed. Every row gets ``k``.
+
+    Distances are true ones. ``effort`` sizes one sweep, and so decides how many are needed.
+    """
+    if not k <= effort.tracked < effort.block_rows // 2:
+        raise ValueError("at least k neighbours must be tracked, and fewer than half a block")
+    points = keyed_points(vectors, key)
+    n_points = points.count()
+    if n_points < 2:
+        return ranked_neighbours(no_pairs(points), k, key)
+
+    probes, found = _probes(points, k, effort.seed), no_pairs(points)
+    compared = effort.orders * effort.block_rows + effort.passes * (2 * effort.tracked + 1) ** 2
+    for done in range(math.ceil(n_points / compared)):
+        found = _sweep(points, n_points, found.drop("rank"), k, replace(effort, seed=effort.seed + done))
+        rate, error = _hit_rate(found, probes, k, n_points)
+        log.info("neighbours of %d vectors, sweep %d: hit rate %.4f +- %.4f", n_points, done + 1, rate, error)
+        if rate - PROBE_MARGIN * error >= MIN_HIT_RATE:
+            return ranked_neighbours(found, k, key)
+    return nearest_neighbours(points.withColumnRenamed("key", key), k, key)

@@ -116,7 +116,7 @@ def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five near frauds per fraud, with work that grows only in proportion to their number.
+    """Find five near frauds per fraud, in sweeps of linear work, until a sample shows that 90% are true neighbours.
 
     Has the columns of ``fraud_neighbours``. Every fraud, however isolated, gets its five rows with true distances,
     but now and then one of them is not among its true five nearest.

@@ -78,6 +78,22 @@ def test_approximate_work_grows_in_proportion_on_equally_scaled_features(spark,
     assert pairs[1] <= 4.2 * pairs[0]
 
 
+@pytest.mark.parametrize(
+    ("effort", "ends_exact"),
+    [
+        (near_neighbours.Effort(orders=2, block_rows=32, tracked=10, passes=1), False),
+        (near_neighbours.Effort(orders=1, block_rows=750, tracked=5, passes=0), True),
+    ],
+)
+def test_the_search_goes_on_where_one_sweep_misses_too_many(spark, effort, ends_exact):
+    points = np.random.default_rng(5).normal(size=(1500, 200 if ends_exact else 10))
+    found = as_pandas(near_neighbours.approximate_neighbours(vector_table(spark, points), effort=effort))
+    fifth = np.array([row[3] for row in brute_force(np.arange(1500), points)[4::5]])
+    hit_rate = (found.distance <= fifth[found.transaction_id] + 1e-9).mean()
+    assert len(found) == len(found.drop_duplicates(["transaction_id", "neighbour_id"])) == 5 * 1500
+    assert hit_rate >= 0.9 and (hit_rate == 1) == ends_exact
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, near_neighbours.approximate_neighbours])
 def test_a_few_vectors_whose_entries_cannot_be_null(spark, search):
     vectors = spark.range(4).selectExpr("id AS transaction_id", "array(double(id DIV 2), 1D) AS features")
