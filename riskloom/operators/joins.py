@@ -5,11 +5,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.fragments import quoted
 from riskloom.runtime import local_table, materialize, task_count
-from riskloom.schema import ID, require_columns
+from riskloom.schema import ID, require_columns, text_columns
 
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_KEY = 16
+# What a row costs in a hash table, besides its values.
+BYTES_PER_ENTRY = 48
 BUSY_KEY_ROWS = 20_000
 MAX_BUSY_KEYS = 100_000
 # A key with BUSY_KEY_ROWS rows shows up about this often in the sample that looks for it.
@@ -20,6 +23,13 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as a hash table. Spark goes by their compressed files, which can be far smaller."""
+    texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows))
+    row_bytes = " + ".join([f"{BYTES_PER_ENTRY + 8 * len(rows.columns)}L", *texts])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def key_set(rows: DataFrame, key: str) -> DataFrame:
     """The distinct values of an integer key, for picking their rows out of a much larger table.
 
@@ -113,11 +123,16 @@ def attach_identity(
     if ids_repeat and (crowded := busy_keys(payments, ID)):
         left, right = _scatter(left, ID, crowded, "lane_no"), _replicate(right, ID, crowded, "lane_no").drop("n_shares")
         on.append("lane_no")
+    n_bytes = measured_bytes(identity)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right if fits_broadcast(n_bytes) else right.hint("merge"), on, "left")
+
     if not busy:
-        joined = left.join(right, on, "left")
+        joined = join(left, right, on)
     else:
         # A busy id has identity rows for certain, so a share that received none must not add a row.
-        shared = _replicate(left, ID, busy).join(_scatter(right, ID, busy), [*on, "share_no"], "left")
+        shared = join(_replicate(left, ID, busy), _scatter(right, ID, busy), [*on, "share_no"])
         joined = shared.where("n_shares IS NULL OR _matched").drop("share_no", "n_shares")
     if indicator:
         joined = joined.withColumn(indicator, F.col("_matched").isNotNull())

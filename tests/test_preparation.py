@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from riskloom.operators import joins
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.preparation import Preparation
 from riskloom.plans import datasets, preparing, profiles
@@ -132,3 +133,10 @@ def test_profile_tables_add_up(spark, awkward_data, tmp_path):
 
 def test_profiles_read_only_their_columns(spark, small_data):
     assert "struct<is_fraud:int,transaction_dt:bigint>" in plan_of(profiles.fraud_rate_by_hour(spark, small_data))
+
+
+def test_identity_rows_that_only_look_small_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    spark.range(5000).toDF("transaction_id").write.parquet(f"{tmp_path}/identity")
+    joined = attach_identity(spark.range(6000).toDF("transaction_id"), spark.read.parquet(f"{tmp_path}/identity"))
+    assert len(joined.collect()) == 6000 and "Broadcast" not in plan_of(joined)
