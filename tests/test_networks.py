@@ -168,3 +168,11 @@ def test_sequence_model_learns_and_its_best_weights_reproduce_their_loss(spark,
     p = learning.load_network(spark, str(tmp_path), "sequence").probabilities(to_numpy(validation["history"]))
     loss = -np.log(np.where(to_numpy(validation["is_fraud"]) == 1, p, 1 - p)).mean()
     assert loss == pytest.approx(curve.val_loss.min(), rel=1e-5)
+
+
+def test_more_examples_widen_the_waves_and_all_are_visited(examples, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 30)
+    waves, _ = examples.shard(seed=1, width=2, max_waves=AUTOENCODER.max_waves)
+    contents = [list(shards.unpack_shards(wave.rows.toArrow().to_batches())) for wave in waves]
+    assert [len(wave) for wave in contents] == [6, 6]
+    assert len(np.unique(np.vstack([inputs for wave in contents for _, inputs, _ in wave]), axis=0)) == 360
