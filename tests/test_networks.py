@@ -176,3 +176,13 @@ def test_more_examples_widen_the_waves_and_all_are_visited(examples, monkeypatch
     contents = [list(shards.unpack_shards(wave.rows.toArrow().to_batches())) for wave in waves]
     assert [len(wave) for wave in contents] == [6, 6]
     assert len(np.unique(np.vstack([inputs for wave in contents for _, inputs, _ in wave]), axis=0)) == 360
+
+
+def test_stored_sequences_take_a_fraction_of_their_size_without_loss(spark):
+    steps = np.random.default_rng(0).poisson(1, size=(4000, 5, 3)).astype(float)
+    rows = [(key, 0, x.tolist(), "train") for key, x in enumerate(steps)]
+    table = local_table(spark, rows, "key bigint, is_fraud int, x array<array<double>>, data_split string")
+    (wave,), _ = Examples(table, "key", "x", {"train": 4000, "validation": 0, "test": 0}, UNIT, 5).shard(1, width=1)
+    stored = wave.rows.toArrow()
+    ((_, inputs, _),) = shards.unpack_shards(stored.to_batches())
+    assert (inputs == steps).all() and stored.nbytes < inputs.nbytes / 3
