@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from riskloom.operators import joins
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.preparation import Preparation
+from riskloom.operators.scaling import vector_of
 from riskloom.plans import datasets, preparing, profiles
 from riskloom.plans.preparing_sql import PREPARE_PAYMENTS
 from riskloom.runtime import local_table
@@ -140,3 +142,16 @@ def test_identity_rows_that_only_look_small_are_not_broadcast(spark, tmp_path, m
     spark.range(5000).toDF("transaction_id").write.parquet(f"{tmp_path}/identity")
     joined = attach_identity(spark.range(6000).toDF("transaction_id"), spark.read.parquet(f"{tmp_path}/identity"))
     assert len(joined.collect()) == 6000 and "Broadcast" not in plan_of(joined)
+
+
+def test_wide_rows_are_prepared_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    names = "transaction_id", "is_fraud", "transaction_dt", "transaction_amt", "card1", *(f"v{i}" for i in range(70))
+    session.range(2).selectExpr(*(f"id AS {name}" for name in names)).write.parquet(f"{tmp_path}/payments")
+    payments = session.read.parquet(f"{tmp_path}/payments")
+    preparation = Preparation.fit(payments)
+    processed = preparation.transform(payments)
+    for rows in (processed, processed.select(vector_of(preparation.features))):
+        rows.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
