@@ -10,17 +10,21 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.batches import in_lots
 from riskloom.operators.columns import for_every_column, stack_numbers
-from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.selection import quantiles
-from riskloom.runtime import task_count
+from riskloom.runtime import ship_package, task_count
 from riskloom.schema import CLASS_NAMES, LABEL
 
 ALARM_QUANTILE = 0.95
 MAX_SCORE_BINS = 1000
 # An approximate percentile's rank error is at most one part in this many.
 SKETCH_ACCURACY = 2500
+# A task ranks about this many scores at a time.
+SCORES_PER_RANGE = 2_000_000
+SAMPLE_PER_RANGE = 64
+TALLY = np.dtype([("score", np.float64), ("n_rows", np.int32)])
 
 
 def _labelled_scores(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -133,32 +137,56 @@ def roc_auc(rows: DataFrame, score: str, by: str) -> DataFrame:
     return ranges.withColumn("n_earlier", earlier).groupBy(by).agg(auc)
 
 
+def _tallies(scores: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """The distinct scores with their counts, packed for each range between the ``edges``."""
+    distinct, counts = np.unique(scores, return_counts=True)
+    tally = np.empty(len(distinct), TALLY)
+    tally["score"], tally["n_rows"] = distinct, counts
+    return [part.tobytes() for part in np.split(tally, np.searchsorted(distinct, edges))]
+
+
+def _rank_range(key: tuple, tallies: pa.Table) -> pa.Table:
+    """A range's class counts, and its ``wins``: the pairs within it that the fraud leads, ties counting half."""
+    legit, fraud = (np.frombuffer(b"".join(tallies[name].to_pylist()), TALLY) for name in ("legit", "fraud"))
+    order = np.argsort(legit["score"])
+    ranked, below = legit["score"][order], np.r_[0, legit["n_rows"][order].cumsum(dtype=np.int64)]
+    beaten = sum(below[np.searchsorted(ranked, fraud["score"], side)] for side in ("left", "right")) / 2
+    found = *(part.as_py() for part in key), int(fraud["n_rows"].sum()), int(below[-1]), beaten @ fraud["n_rows"]
+    return pa.table([[value] for value in found], ["column_no", "range_no", "n_fraud", "n_legit", "wins"])
+
+
 def column_aucs(rows: DataFrame, scores: Sequence[str]) -> dict[str, float | None]:
     """The exact AUC of each of several score columns that have no gaps.
 
-    While the frauds' scores are few enough to broadcast, legitimate rows are ranked against them where they
-    lie. Beyond that, all scores are sorted.
+    Each column is cut into ranges that are ranked on their own, and a fraud also beats all legitimate rows of lower
+    ranges. Scores are shuffled as packed arrays. A sample places the cuts, which decide only how work is divided.
     """
     n_fraud, n_legit = rows.agg(*class_counts()).first()
     if not (n_fraud and n_legit):
         return dict.fromkeys(scores)
-    if not fits_broadcast(8 * n_fraud * len(scores)):
-        found = dict(roc_auc(stack_numbers(rows, scores, [LABEL]), "value", "column_no").collect())
-        return {name: found[column_no] for column_no, name in enumerate(scores)}
-
-    frauds = rows.where(f"{LABEL} = 1").selectExpr(*scores).toArrow()
-    shared = rows.sparkSession.sparkContext.broadcast([np.sort(column.to_numpy()) for column in frauds.columns])
-
-    def count_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wins = np.zeros(len(scores))
-        for batch in batches:
-            for column_no, fraud in enumerate(shared.value):
-                legit = np.sort(batch[column_no].to_numpy())
-                beaten = sum(np.searchsorted(fraud, legit, side).sum() for side in ("left", "right")) / 2
-                wins[column_no] += len(fraud) * len(legit) - beaten
-        yield pa.record_batch({"column_no": np.arange(len(wins)), "wins": wins})
-
-    counted = rows.where(f"{LABEL} = 0").selectExpr(*scores).mapInArrow(count_wins, "column_no bigint, wins double")
+    ship_package(rows.sparkSession)
+    values, n_rows = rows.selectExpr(*(f"double({name}) AS {name}" for name in scores), LABEL), n_fraud + n_legit
+    edges = [np.empty(0)] * len(scores)
+    if n_rows > SCORES_PER_RANGE:
+        sample = values.drop(LABEL).sample(SAMPLE_PER_RANGE / SCORES_PER_RANGE, seed=1).toArrow()
+        edges = [np.sort(column.to_numpy())[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE] for column in sample.columns]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in in_lots(batches, lambda batch: batch.num_rows * len(edges), SCORES_PER_RANGE):
+            *columns, labels = (column.to_numpy() for column in pa.Table.from_batches(lot).columns)
+            for column_no, (column, cuts) in enumerate(zip(columns, edges)):
+                legit, fraud = (_tallies(column[labels == label], cuts) for label in (0, 1))
+                cells = [column_no] * len(legit), range(len(legit)), legit, fraud
+                yield pa.record_batch(list(cells), ["column_no", "range_no", "legit", "fraud"])
+
+    ranges = (
+        values.mapInArrow(deal, "column_no bigint, range_no bigint, legit binary, fraud binary")
+        .repartition(math.ceil(n_rows * len(scores) / SCORES_PER_RANGE), "column_no", "range_no")
+        .groupBy("column_no", "range_no")
+        .applyInArrow(_rank_range, "column_no bigint, range_no bigint, n_fraud bigint, n_legit bigint, wins double")
+    )
+    lower = F.sum("n_legit").over(Window.partitionBy("column_no").orderBy("range_no")) - F.col("n_legit")
+    counted = ranges.withColumn("wins", F.col("wins") + F.col("n_fraud") * lower.cast("double"))
     wins = dict(counted.groupBy("column_no").sum("wins").collect())
     return {name: wins[column_no] / (n_fraud * n_legit) for column_no, name in enumerate(scores)}
 

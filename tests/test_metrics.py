@@ -87,3 +87,15 @@ def test_ensemble_saves_settings_reports_and_appends_to_the_log(spark, small_dat
     log = evaluation.run_metrics_log(spark, small_data, str(tmp_path))
     logged = [row.entry_value for row in log.where("entry_name = 'ensemble_auc'").collect()]
     assert logged == pytest.approx([pairwise_auc(decided.score, decided.is_fraud)] * 2)
+
+
+@pytest.mark.parametrize("per_range", [100, 10_000])
+def test_many_aucs_are_exact_without_a_row_for_each_score(spark, as_if_large, monkeypatch, per_range):
+    monkeypatch.setattr(metrics, "SCORES_PER_RANGE", per_range)
+    monkeypatch.setattr(metrics, "stack_numbers", None)
+    columns = {"spread": "sin(id) + is_fraud / 3", "tied": "double(id % 3)", "zeros": "IF(id % 2 = 0, 0D, -0D)"}
+    rows = spark.range(0, 600, numPartitions=3).selectExpr("id", "int(id % 6 = 2) AS is_fraud")
+    rows = rows.withColumns({name: F.expr(formula) for name, formula in columns.items()})
+    table = as_pandas(rows)
+    expected = {name: pairwise_auc(table[name], table.is_fraud) for name in columns}
+    assert metrics.column_aucs(rows, list(columns)) == pytest.approx(expected, abs=1e-12)
