@@ -186,3 +186,9 @@ def test_stored_sequences_take_a_fraction_of_their_size_without_loss(spark):
     stored = wave.rows.toArrow()
     ((_, inputs, _),) = shards.unpack_shards(stored.to_batches())
     assert (inputs == steps).all() and stored.nbytes < inputs.nbytes / 3
+
+
+def test_every_shard_is_a_task_of_its_own(examples, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 15)
+    waves, _ = examples.shard(seed=1, width=4, max_waves=SEQUENCE_MODEL.max_waves)
+    assert [wave.rows.selectExpr("spark_partition_id()").distinct().count() for wave in waves] == [12, 12]
