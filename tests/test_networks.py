@@ -192,3 +192,17 @@ def test_every_shard_is_a_task_of_its_own(examples, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 15)
     waves, _ = examples.shard(seed=1, width=4, max_waves=SEQUENCE_MODEL.max_waves)
     assert [wave.rows.selectExpr("spark_partition_id()").distinct().count() for wave in waves] == [12, 12]
+
+
+def test_the_results_of_a_wide_wave_are_collected_as_one(examples, monkeypatch):
+    (wave,), _ = examples.shard(seed=1, width=12)
+    collected, to_arrow = [], type(wave.rows).toArrow
+
+    def counting(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    expected = np.vstack(as_pandas(examples.rows.where("data_split = 'train'")).features).mean(axis=0)
+    monkeypatch.setattr(type(wave.rows), "toArrow", counting)
+    assert wave.average(lambda _, inputs, labels: inputs.mean(axis=0)) == pytest.approx(expected, abs=1e-6)
+    assert [table.num_rows for table in collected] == [1]
