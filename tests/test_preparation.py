@@ -144,6 +144,13 @@ def test_identity_rows_that_only_look_small_are_not_broadcast(spark, tmp_path, m
     assert len(joined.collect()) == 6000 and "Broadcast" not in plan_of(joined)
 
 
+def test_large_lookups_do_not_sort_the_payments(spark, as_if_large):
+    payments = spark.range(90).selectExpr("id AS transaction_id", "id % 30 AS card1")
+    cards = spark.range(30).selectExpr("id AS card1", "id AS found")
+    joined = joins.lookup_join(attach_identity(payments, payments.select("transaction_id")), cards, "card1", 1)
+    assert sorted(row.found for row in joined.collect()) == sorted([*range(30)] * 3) and "Sort" not in plan_of(joined)
+
+
 def test_wide_rows_are_prepared_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
