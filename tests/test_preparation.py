@@ -151,6 +151,13 @@ def test_large_lookups_do_not_sort_the_payments(spark, as_if_large):
     assert sorted(row.found for row in joined.collect()) == sorted([*range(30)] * 3) and "Sort" not in plan_of(joined)
 
 
+def test_the_identity_join_gets_more_tasks_as_it_grows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 100 * (joins.BYTES_PER_ENTRY + 8))
+    for n_rows in (10_000, 20_000):
+        joined = attach_identity(spark.range(30_000).toDF("transaction_id"), spark.range(n_rows).toDF("transaction_id"))
+        assert joined.rdd.getNumPartitions() == n_rows // 100 and "Sort" not in plan_of(joined)
+
+
 def test_wide_rows_are_prepared_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
