@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ log = logging.getLogger("riskloom")
 
 PLANES_PER_ORDER = 48
 PLANE_SAMPLE_ROWS = 1024
+PAIRS_PER_CHUNK = 4096
+POINTS_PER_TASK = 16_384
 MIN_HIT_RATE = 0.9
 PROBE_ROWS = 2048
 # The probes' hit rate must clear the minimum by this many standard errors.
@@ -88,19 +91,25 @@ def neighbourhoods(found: DataFrame, size: int) -> DataFrame:
     return own.union(admirers).distinct()
 
 
-def _improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs within each neighbourhood that are nearer than the first one's last wanted neighbour so far."""
-    for batch in batches:
-        members, bounds, pairs = batch["members"].flatten(), np.cumsum(batch["members"].value_lengths()), []
-        keys, radii, vectors = (to_numpy(members.field(name)) for name in ("key", "radius", FEATURES))
-        for start, stop in zip([0, *bounds], bounds):
-            centred = vectors[start:stop] - vectors[start]
-            products = centred @ centred.T
-            squares = products.diagonal()[:, None] + products.diagonal() - 2 * products
-            np.fill_diagonal(squares, np.inf)
-            own, other = np.add(np.nonzero(squares < radii[start:stop, None] ** 2), start)
-            pairs.append((keys[own], keys[other], np.sqrt(((vectors[own] - vectors[other]) ** 2).sum(axis=1))))
-        yield pa.record_batch(list(map(np.concatenate, zip(*pairs))), ["key", "neighbour_id", "distance"])
+def _improvements(members: pa.Table) -> pa.Table:
+    """The pairs that share one of their ``hubs`` and are nearer than the first one's last wanted neighbour so far."""
+    members = members.sort_by("key")
+    keys, radii, vectors = (to_numpy(members[name]) for name in ("key", "radius", FEATURES))
+    listed = members["hubs"].combine_chunks()
+    hubs, rows, pairs = to_numpy(listed.flatten()), to_numpy(listed.value_parent_indices()), []
+    order = np.argsort(hubs, kind="stable")
+    for group in np.split(rows[order], np.unique(hubs[order], return_index=True)[1][1:]):
+        centred = vectors[group] - vectors[group[0]]
+        products = centred @ centred.T
+        squares = products.diagonal()[:, None] + products.diagonal() - 2 * products
+        np.fill_diagonal(squares, np.inf)
+        own, other = np.nonzero(squares < radii[group, None] ** 2)
+        pairs.append(group[own] * len(keys) + group[other])
+    own, other = np.divmod(pd.unique(np.concatenate(pairs)), len(keys))
+    distance = np.empty(len(own))
+    for chunk in (slice(start, start + PAIRS_PER_CHUNK) for start in range(0, len(own), PAIRS_PER_CHUNK)):
+        distance[chunk] = np.sqrt(((vectors[own[chunk]] - vectors[other[chunk]]) ** 2).sum(axis=1))
+    return pa.table({"key": keys[own], "neighbour_id": keys[other], "distance": distance})
 
 
 def _probes(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -128,24 +137,29 @@ def _hit_rate(found: DataFrame, probes: DataFrame, k: int, n_points: int) -> tup
 
 def _sweep(points: DataFrame, n_points: int, known: DataFrame, k: int, effort: Effort) -> DataFrame:
     """Each point's nearest others by ``rank``, from the pairs already ``known`` and those that ``effort`` finds."""
-    n_tasks = task_count(points.sparkSession)
+    n_tasks = max(task_count(points.sparkSession), math.ceil(n_points / POINTS_PER_TASK))
 
     def search_block(block: pa.Table) -> pa.Table:
         row, _, neighbour, distance = nearest_in_tile(block, block, effort.tracked)
         return pa.table({"key": block["key"].take(row), "neighbour_id": neighbour, "distance": distance})
 
     def best(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.repartition("key").groupBy("key", "neighbour_id").agg(F.min("distance").alias("distance"))
+        by_pair = pairs.repartition(n_tasks, "key").groupBy("key", "neighbour_id")
+        distinct = by_pair.agg(F.min("distance").alias("distance"))
         return materialize(first_per_group(distinct, ["key"], ["distance", "neighbour_id"], effort.tracked, "rank"))
 
-    blocks = candidate_blocks(points, n_points, effort).join(points, "key").repartition(n_tasks, "block")
+    placed = candidate_blocks(points, n_points, effort)
+    # The hubs of a block have most of their neighbours in common, so a vector travels once for all of them.
+    homes = placed.where(F.col("block") < math.ceil(n_points / effort.block_rows)).withColumnRenamed("key", "hub")
+    blocks = placed.join(points, "key").repartition(n_tasks, "block")
     found = best(blocks.groupBy("block").applyInArrow(search_block, PAIR_SCHEMA).union(known))
     for remaining in reversed(range(effort.passes)):
         wanted = found.where(F.col("rank") <= (effort.tracked if remaining else k))
         reach = points.join(wanted.groupBy("key").agg(F.max("distance").alias("radius")), "key")
-        members = neighbourhoods(found, effort.tracked).join(reach, "key").repartition(n_tasks, "hub")
-        gathered = members.groupBy("hub").agg(F.expr(f"sort_array(collect_list(struct(key, radius, {FEATURES})))"))
-        found = best(found.drop("rank").union(gathered.toDF("hub", "members").mapInArrow(_improvements, PAIR_SCHEMA)))
+        housed = neighbourhoods(found, effort.tracked).join(homes, "hub")
+        members = housed.groupBy("block", "key").agg(F.collect_list("hub").alias("hubs")).join(reach, "key")
+        nearer = members.repartition(n_tasks, "block").groupBy("block").applyInArrow(_improvements, PAIR_SCHEMA)
+        found = best(found.drop("rank").union(nearer))
     return found
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.operators import near_neighbours
@@ -120,3 +121,10 @@ def test_oversampling_tops_up_to_the_ratio_whatever_the_layout(spark, as_if_larg
     balanced = oversample(rows).toArrow()
     assert balanced.num_rows == 200 + n_fraud + n_added
     assert_same_rows(oversample(rows.repartition(3)), balanced)
+
+
+def test_a_pair_that_shares_several_hubs_is_measured_once():
+    hubs, vectors = [[7, 8, 9], [9, 8, 7], [9], [6]], [[0.0], [3.0], [4.0], [0.5]]
+    members = pa.table({"key": [2, 1, 3, 4], "radius": [3.5] * 4, "features": vectors, "hubs": hubs})
+    found = near_neighbours._improvements(members).to_pylist()
+    assert sorted(tuple(pair.values()) for pair in found) == [(1, 2, 3), (1, 3, 1), (2, 1, 3), (3, 1, 1)]
