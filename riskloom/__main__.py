@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     deploy.add_argument("bundle", metavar="BUNDLE")
     for command in (run, stage):
         command.add_argument("--tree-partitions", type=int, default=Boosting.partitions, help="tasks that fit trees")
-        command.add_argument("--network-width", type=int, default=Recipe.width, help="tasks that train a network")
+        command.add_argument("--network-width", type=int, default=Recipe.width, help="fewest tasks for a network")
     for command in (stage, decide, explain):
         command.add_argument("--payments", default="payments", help="name or path of the raw payments")
         command.add_argument("--identity", default="payment_identity", help="name or path of their identity rows")
