@@ -206,3 +206,20 @@ def test_the_results_of_a_wide_wave_are_collected_as_one(examples, monkeypatch):
     monkeypatch.setattr(type(wave.rows), "toArrow", counting)
     assert wave.average(lambda _, inputs, labels: inputs.mean(axis=0)) == pytest.approx(expected, abs=1e-6)
     assert [table.num_rows for table in collected] == [1]
+
+
+def test_sequences_are_stored_only_as_compressed_shards(spark, tmp_path, monkeypatch):
+    vectors = spark.range(90).selectExpr("id", "id % 2 AS is_fraud", "id % 3 AS card1", "array(sin(id)) AS features")
+    stored_types, checkpoint = set(), type(vectors).checkpoint
+
+    def recording(rows):
+        stored_types.update(kind for _, kind in rows.dtypes)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(vectors), "checkpoint", recording)
+    examples = learning._sequence_examples(vectors, ("id",), test_share=0.2)
+    run = Training(examples, TINY_SEQUENCE_MODEL, str(tmp_path))
+    assert sum(examples.sizes.values()) == 75 and "array<array<double>>" not in stored_types
+    seen = examples.rows.where("data_split != 'test'")
+    (checksum,) = seen.selectExpr("bit_xor(xxhash64(id, data_split, is_fraud, history))").first()
+    assert run._identity["checksum"] == checksum
