@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.models import shards, training
+from riskloom.models import layers, shards, training
 from riskloom.models.network import Network
 from riskloom.models.shards import Examples
 from riskloom.models.training import AUTOENCODER, SEQUENCE_MODEL, Recipe, Training
@@ -223,3 +223,17 @@ def test_sequences_are_stored_only_as_compressed_shards(spark, tmp_path, monkeyp
     seen = examples.rows.where("data_split != 'test'")
     (checksum,) = seen.selectExpr("bit_xor(xxhash64(id, data_split, is_fraud, history))").first()
     assert run._identity["checksum"] == checksum
+
+
+def test_an_lstm_follows_its_equations_and_can_skip_the_gradient_of_its_input():
+    rng = np.random.default_rng(0)
+    params, x = layers.initial_params("lstm", 3, 4, rng), rng.normal(size=(5, 9, 3))
+    hidden = cell = np.zeros((9, 4))
+    for step in x:
+        i, f, g, o = np.hsplit(step @ params["kernel"] + hidden @ params["recurrent"] + params["bias"], 4)
+        cell = layers.sigmoid(f) * cell + layers.sigmoid(i) * np.tanh(g)
+        hidden = layers.sigmoid(o) * np.tanh(cell)
+    output, back = layers.lstm(params, x, steps=5)
+    assert output[-1] == pytest.approx(hidden, abs=1e-12)
+    (dx, whole), (skipped, found) = back(output, True), back(output, False)
+    assert dx.shape == x.shape and skipped is None and all((found[name] == whole[name]).all() for name in params)
