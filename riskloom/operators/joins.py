@@ -12,6 +12,8 @@ from riskloom.schema import ID, require_columns, text_columns
 MAX_BROADCAST_BYTES = 64 << 20
 # A hash table cannot spill, so each task gets one that fits a small executor.
 HASH_TABLE_BYTES = 16 << 20
+# It may be this many times larger where that spares the other side a sorted shuffle.
+HASH_TABLE_STRETCH = 4
 BYTES_PER_KEY = 16
 # What a row costs in a hash table, besides its values.
 BYTES_PER_ENTRY = 48
@@ -33,10 +35,17 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def hash_join(rows: DataFrame, table: DataFrame, on: list[str], table_bytes: int) -> DataFrame:
-    """Left-join in enough tasks for each to hold its part of ``table``, so that ``rows`` are not sorted or spilled."""
-    n_tasks = math.ceil(table_bytes / HASH_TABLE_BYTES)
-    if n_tasks > 1:
-        n_tasks = max(n_tasks, task_count(rows.sparkSession))
+    """Left-join in enough tasks for each to hold its part of ``table``, so that ``rows`` are not sorted or spilled.
+
+    Spark writes a shuffle straight to its files only up to a set number of tasks. Beyond it, rows are first gathered
+    in memory and spilled, which writes wide ones twice. The join keeps to that number while its hash tables allow.
+    """
+    spark, needed = rows.sparkSession, math.ceil(table_bytes / HASH_TABLE_BYTES)
+    if needed > 1:
+        n_tasks = max(needed, task_count(spark))
+        most_unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+        if max(needed / HASH_TABLE_STRETCH, spark.sparkContext.defaultParallelism) <= most_unsorted:
+            n_tasks = min(n_tasks, most_unsorted)
         rows, table = rows.repartition(n_tasks, *on), table.repartition(n_tasks, *on)
     return rows.join(table.hint("shuffle_hash"), on, "left")
 

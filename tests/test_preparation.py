@@ -169,3 +169,11 @@ def test_wide_rows_are_prepared_by_methods_that_the_jvm_compiles(spark, tmp_path
     for rows in (processed, processed.select(vector_of(preparation.features))):
         rows.explain("codegen")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(6400, 200), (8000, 200), (8010, 801)])
+def test_the_identity_join_avoids_a_sorted_shuffle_while_its_tables_fit(spark, monkeypatch, n_rows, n_tasks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 10 * (joins.BYTES_PER_ENTRY + 8))
+    joined = attach_identity(spark.range(9000).toDF("transaction_id"), spark.range(n_rows).toDF("transaction_id"))
+    assert set(re.findall(r"hashpartitioning\(transaction_id#\w+, (\d+)\)", plan_of(joined))) == {str(n_tasks)}
