@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.operators import near_neighbours
-from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.neighbours import nearest_in_tile, nearest_neighbours
 from riskloom.operators.oversampling import oversample
 from riskloom.plans import datasets
 from riskloom.runtime import local_table
@@ -41,6 +41,22 @@ def test_exact_search_equals_brute_force(spark, as_if_large, n):
     assert_same_rows(nearest_neighbours(vector_table(spark, points)), expected)
 
 
+def test_a_large_tile_is_searched_exactly_without_ranking_every_resident(monkeypatch):
+    points = np.vstack([np.random.default_rng(4).normal(size=(1000, 3)), awkward_points()])
+    keys, n_ranked, partition = np.arange(len(points)), [], np.partition
+    tile, expected = pa.table({"key": keys, "features": list(points)}), brute_force(keys, points)
+
+    def watched(values, kth, axis=-1, **options):
+        if axis == 1:
+            n_ranked.append(values.shape[1])
+        return partition(values, kth, axis, **options)
+
+    monkeypatch.setattr(np, "partition", watched)
+    row, rank, neighbour, distance = nearest_in_tile(tile, tile, 5)
+    assert list(zip(row, rank + 1, neighbour, distance)) == expected
+    assert max(n_ranked) < len(points) / 4
+
+
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, data_root):
     data = str(data_root / "sf0.1")
     frauds = as_pandas(datasets.model_input_vectors(spark, data).where("is_fraud = 1").orderBy("transaction_id"))
